@@ -4,13 +4,18 @@ import re
 from collections.abc import Mapping
 
 from castnet.functions.literals import first_case, quote
-from castnet.functions.text import SPACE, first_token
+from castnet.functions.text import SPACE, first_token, trimmed
 
 _INTEGER = f"^{SPACE}*+([+-]?[0-9]++)"
 
 
 def integer(text: str, sql_type: str = "bigint") -> str:
-    """A sign and ASCII digits, with nothing around them but white space."""
+    """An optional sign and ASCII digits, with nothing around them."""
+    return _captured(text, r"^([+-]?[0-9]++)\z", sql_type)
+
+
+def padded_integer(text: str, sql_type: str = "bigint") -> str:
+    """An integer with nothing around it but white space."""
     return _captured(text, rf"{_INTEGER}{SPACE}*+\z", sql_type)
 
 
@@ -20,8 +25,8 @@ def leading_integer(text: str, sql_type: str = "bigint") -> str:
 
 
 def grouped_integer(text: str, sql_type: str = "bigint") -> str:
-    """An integer that may hold commas: `1,037` gives 1037."""
-    return integer(f"replace({text}, ',', '')", sql_type)
+    """A padded integer that may hold commas: `1,037` gives 1037."""
+    return integer(f"replace({trimmed(text)}, ',', '')", sql_type)
 
 
 def percent(text: str, sql_type: str = "int") -> str:

@@ -173,10 +173,10 @@ def _count_common(candidates: DataFrame, arcs: DataFrame) -> DataFrame:
     saltings = {end: Salting.measure(compared, [end, f"{end}_piece"], LIST_FAN_OUT) for end in "ab"}
     for end, salting in saltings.items():
         keys = [end, f"{end}_piece"]
-        compared = salting.join(compared, lists.toDF(*keys, f"{end}_partners"), keys)
+        compared = salting.join(compared, lists.toDF(*keys, f"{end}_partners"), keys, "left")
     return summarize(
         compared,
         candidates.columns,
-        common_partners="sum(size(array_intersect(a_partners, b_partners)))",
-        is_tied="bool_or(array_contains(b_partners, a))",
+        common_partners="sum(array_size(array_intersect(a_partners, b_partners)))",
+        is_tied="bool_or(array_contains(b_partners, a) IS TRUE)",
     )

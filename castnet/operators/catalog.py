@@ -27,6 +27,9 @@ TABLE_REFERENCES = (
 GRAPH_KEYS = {"vertices": ("id",)}
 GRAPH_REFERENCES = (("edges", "src", "vertices"), ("edges", "dst", "vertices"))
 
+_DIRECTORY_ENTRY = """
+    star struct<star_name string, star_url string, gender string, videos_count_all string>"""
+
 
 class IntegrityError(Exception):
     """Written tables break a key or a reference, or do not hold what was written."""
@@ -154,16 +157,14 @@ def check_integrity(
 
 def parse_directory(entries: DataFrame) -> DataFrame:
     """Add the fields of each directory entry's JSON `payload`. Unusable ones lack a `star_name`."""
-    fields = "star struct<star_name string, star_url string, gender string, videos_count_all string>"
-    parsed = entries.selectExpr("*", f"explode(array({payloads.json_values('payload', fields)})) AS _json")
+    values = payloads.json_values("payload", _DIRECTORY_ENTRY)
     star = f"{payloads.whole_object('_json')}.star"
-    count = f"regexp_substr({star}.videos_count_all, {quote(r'^[+-]?[0-9]+\z')})"
-    return parsed.selectExpr(
+    return entries.selectExpr("*", f"explode(array({values})) AS _json").selectExpr(
         "* EXCEPT (_json)",
         f"{star}.star_name AS star_name",
         f"{star}.star_url AS url",
         f"{star}.gender AS gender",
-        f"try_cast({count} AS int) AS videos_count",
+        f"{numbers.integer(f'{star}.videos_count_all', 'int')} AS videos_count",
     )
 
 

@@ -46,7 +46,7 @@ def normalize_counts(
     factors in `suffixes`), `percent` (`87%`) and `grouped` (`1,037`).
     """
     parsers = {
-        "plain": numbers.integer,
+        "plain": numbers.padded_integer,
         "leading": numbers.leading_integer,
         "abbreviated": lambda text: numbers.abbreviated_count(text, suffixes),
         "percent": numbers.percent,

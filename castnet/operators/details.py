@@ -26,7 +26,7 @@ ENGAGEMENT_FIELDS = {
     "views_text": "_player.views.text",
     "loaded": "_player.age.text",
     "likes": "_player.likes.text",
-    "accurate_likes": numbers.integer("_player.likes.exact"),
+    "accurate_likes": numbers.padded_integer("_player.likes.exact"),
 }
 LABEL_FIELDS = {
     "production": "_player.production.label.text",
@@ -156,13 +156,14 @@ def _with_structured_data(pages: DataFrame) -> DataFrame:
     parsed = pages.withColumn("_json", expr(values)).selectExpr(
         "* EXCEPT (_json)", f"explode(array({payloads.whole_object('_json')})) AS _data"
     )
-    views = "get_json_object(_data.interactionStatistic, '$[0].userInteractionCount')"
+    count = "get_json_object(_data.interactionStatistic, '$[0].userInteractionCount')"
+    views = numbers.integer(f"replace({count}, ',', '')")
     return parsed.selectExpr("*", f"{times.iso_seconds('_data.duration')} AS _seconds").selectExpr(
         "* EXCEPT (_data, _seconds)",
         f"{payloads.json_string('_data.author')} AS author",
         f"{times.clock_text('_seconds')} AS duration",
         f"{times.first_date(payloads.json_string('_data.uploadDate'))} AS upload_date",
-        f"{numbers.grouped_integer(views)} AS accurate_views",
+        f"{views} AS accurate_views",
     )
 
 

@@ -101,7 +101,7 @@ def performer_cards(
     cards = _explode_elements(
         pages,
         _href=_first_valid("element.links", "candidate.href", is_profile),
-        site_rank=_first_valid("reverse(element.ranks)", numbers.integer(text, "int")),
+        site_rank=_first_valid("reverse(element.ranks)", numbers.padded_integer(text, "int")),
         video_count=_first_valid("element.video_counts", numbers.leading_integer(text, "int")),
         view_count=_first_valid(
             "element.view_counts", numbers.abbreviated_count(text, site.count_suffixes)

@@ -106,5 +106,5 @@ def prune(frame: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> Dat
 
 
 def _key_hash(keys: Sequence[str], key_types: Sequence[str]) -> str:
-    typed = (f"cast({identifier(key)} AS {key_type})" for key, key_type in zip(keys, key_types))
+    typed = (f"try_cast({identifier(key)} AS {kind})" for key, kind in zip(keys, key_types))
     return f"xxhash64({', '.join(typed)})"

@@ -1,5 +1,5 @@
 """Complete jobs: each reads tables from a data folder and returns its result as a DataFrame.
 
 A job is a function `(spark, data_dir, **options)`. Those that write tables take `output_dir`;
-without one they write to a new folder under `spark.checkpoint.dir`. `python -m castnet` lists them.
+without one they write to a new folder under `spark.checkpoint.dir`. `castnet --help` lists them.
 """

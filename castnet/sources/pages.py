@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castnet.functions.literals import quote
+from castnet.functions import payloads
 from castnet.sources.tables import SCHEMAS
 
 _COLUMNS = ("page_id", "url", "fetched_at", "html")
@@ -29,16 +29,14 @@ def scan_pages(
 
 
 def _json_lines(spark: SparkSession, path: str) -> DataFrame:
-    schema = quote(SCHEMAS["captures"] + ", _damaged string")
-    parsed = f"from_json(value, {schema}, map('columnNameOfCorruptRecord', '_damaged'))"
     lines = spark.read.text(path).where("trim(value) != ''")
+    values = payloads.json_values("value", SCHEMAS["captures"])
     # As a generator's input, each line is parsed once and not again for the later filter.
     entries = lines.selectExpr(
-        "_metadata.file_path AS source_file", "value", f"inline(array({parsed}))"
-    )
-    return entries.selectExpr(
-        "*", f"if(_damaged IS NULL AND {_IDENTIFIED}, NULL, value) AS damaged_text"
+        "_metadata.file_path AS source_file", "value", f"explode(array({values})) AS parsed"
     )
+    fields = (f"{payloads.whole_object('parsed')}.{name} AS {name}" for name in _COLUMNS)
+    return entries.selectExpr("*", *fields, f"if({_IDENTIFIED}, NULL, value) AS damaged_text")
 
 
 def _parquet_rows(spark: SparkSession, path: str) -> DataFrame:
