@@ -5,9 +5,8 @@ is never mistaken for an element. All repetition is possessive, which keeps the
 the call stack on pages of any size. For nested elements see `castnet.functions.elements`.
 """
 
-import json
 import re
-from html.entities import html5
+from html.entities import entitydefs, html5
 
 from castnet.functions.literals import quote
 
@@ -37,15 +36,22 @@ MARKUP = "|".join(
     ]
 )
 
-# Spark searches a map from its start, so the entities that pages use most come first.
-NAMED_ENTITIES = {
-    "&" + name: html5[name] for name in ("amp;", "quot;", "lt;", "gt;", "apos;", "nbsp;", *html5)
-}
+NAMED_ENTITIES = {"&" + name: text for name, text in html5.items()}
+
 # HTML reads the numeric references 128 to 159 as Windows-1252.
 WINDOWS_CHARACTERS = "".join(
     bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
 )
 
+# The named entities as one text of " &name;=value" entries, which is far cheaper to ship to tasks
+# than a map literal. It is searched from the end, so HTML 4's entities and then XML's come last.
+_ENTITY_TABLE = quote(
+    "".join(
+        f" &{name}={html5[name]}"
+        for name in sorted(html5, key=lambda name: (html5[name] in "&<>\"'", name[:-1] in entitydefs))
+    )
+)
+
 
 def attribute_values(html: str, tag: str, attribute: str) -> str:
     """The attribute's value, not yet decoded, on every `tag` that has it, in document order."""
@@ -90,15 +96,14 @@ def script_body(html: str, media_type: str) -> str:
 
 def decoded(text: str) -> str:
     """The text with its character references replaced by the characters they stand for."""
-    names = json.dumps(NAMED_ENTITIES, ensure_ascii=False, separators=(",", ":"))
     pieces = f"regexp_extract_all({text}, {quote(f'{ENTITY}|&|[^&]++')}, 0)"
+    named = f"substring_index(substring_index({_ENTITY_TABLE}, piece || '=', -1), ' ', 1)"
     replacement = f"""CASE
         WHEN startswith(piece, '&#') THEN {_numbered_character("piece")}
-        WHEN startswith(piece, '&') AND piece != '&'
-        THEN coalesce(from_json({quote(names)}, 'map<string, string>')[piece], piece)
+        WHEN startswith(piece, '&') AND piece != '&' THEN array_remove(array({named}, piece), '')[0]
         ELSE piece END"""
     replaced = f"array_join(transform({pieces}, piece -> {replacement}), '')"
-    return f"if({text} RLIKE {quote(ENTITY)}, {replaced}, {text})"
+    return f"if(contains({text}, '&'), {replaced}, {text})"
 
 
 def _numbered_character(entity: str) -> str:

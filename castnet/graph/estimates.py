@@ -6,20 +6,24 @@ exactly.
 """
 
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from castnet.functions.literals import first_case
 from castnet.graph.network import Messenger, Network, vector
-from castnet.graph.paths import WORD_BITS, frontiers
+from castnet.graph.paths import WORD_BITS, search
 from castnet.operators.ordered import top_k
 from castnet.operators.reduce import summarize, union_all
 from castnet.sources.scratch import checkpoint
 
+# From a performer's `chains` and the `total` credit it gets from farther out: the credit it passes
+# inwards for each chain that leads to it, and its own share, summed over the origins.
+_CREDIT = """zip_with(chains, coalesce(total, array()),
+    (n, onward) -> if(n > 0, 1 / n + coalesce(onward, 0), 0)) AS credit"""
+_SHARE = "aggregate(zip_with(chains, total, (n, onward) -> n * onward), 0D, (a, b) -> a + b) AS share"
+
 
 @dataclass(frozen=True)
 class Origins:
@@ -28,27 +32,16 @@ class Origins:
     rows: DataFrame
     weights: list[float]
 
-    def as_bits(self) -> DataFrame:
-        bits = vector("if(word = {i}, shiftleft(1L, bit), 0L)", len(self.weights))
-        return self.rows.selectExpr("slug", "0 AS batch", f"{bits} AS bits")
-
-    def reached(self, levels: Iterable[DataFrame]) -> DataFrame:
-        """`(slug, hops, others)`: the estimated number of performers at each distance."""
-        others = " + ".join(f"{w!r}D * bit_count(bits[{i}])" for i, w in enumerate(self.weights))
-        counts = [
-            level.selectExpr("slug", f"{hops} AS hops", "bits") for hops, level in enumerate(levels)
-        ]
-        arrivals = union_all(counts or [self.as_bits().selectExpr("slug", "0 AS hops", "bits")])
-        return arrivals.where("hops > 0").selectExpr("slug", "hops", f"{others} AS others")
 
-
-def sample_origins(network: Network, messenger: Messenger, size: int, seed: int) -> Origins:
+def sample_origins(network: Network, size: int, seed: int) -> Origins:
     """About `size` performers with ties, stratified by how many they can reach in two hops.
 
     The few next to a hub account for most short distances, and a plain sample would catch too few
     or too many of them. Half of the sample is shared out by head count and half by reach.
     """
-    reach = summarize(messenger.send(network.degrees), ["slug"], reach="sum(degree)")
+    degrees = network.degrees.selectExpr("slug AS src", "degree")
+    partners = network.hubs.join(network.arcs, degrees, ["src"])
+    reach = summarize(partners.withColumnRenamed("dst", "slug"), ["slug"], reach="sum(degree)")
     reach = checkpoint(reach.selectExpr("*", "int(log(8, reach)) AS stratum"))
     strata = sorted(summarize(reach, ["stratum"], n="count(*)", mass="sum(reach)").take(WORD_BITS))
     heads, mass = sum(s.n for s in strata), sum(s.mass for s in strata)
@@ -69,16 +62,14 @@ def sample_origins(network: Network, messenger: Messenger, size: int, seed: int)
     rows = shuffled.where(f"{place} IS NOT NULL").selectExpr(
         "slug", f"int({place} div {WORD_BITS}) AS word", f"{place} % {WORD_BITS} AS bit"
     )
-    return Origins(rows, weights or [1.0])
+    return Origins(checkpoint(rows), weights or [1.0])
 
 
 def approx_closeness(network: Network, sample_size: int = 1024, seed: int = 0) -> DataFrame:
     """`(slug, closeness)`: the mean over all other performers of 1 / distance, 0 if unreachable."""
-    with network.messenger() as messenger:
-        origins = sample_origins(network, messenger, sample_size, seed)
-        reached = origins.reached(frontiers(messenger, origins.as_bits(), len(origins.weights)))
+    reached = _reached(network, sample_origins(network, sample_size, seed))
     others = max(network.performers.count() - 1, 1)
-    closeness = f"least(coalesce(sum(others / hops), 0) / {others}, 1)"
+    closeness = f"least(coalesce(sum(arrived / hops), 0) / {others}, 1)"
     return summarize(union_all([reached, network.performers]), ["slug"], closeness=closeness)
 
 
@@ -86,13 +77,10 @@ def approx_separation(
     network: Network, max_hops: int = 10, sample_size: int = 1024, seed: int = 0
 ) -> DataFrame:
     """`(hops, pairs_within, all_pairs)` for 1 to `max_hops` hops. One hop is counted exactly."""
-    with network.messenger() as messenger:
-        origins = sample_origins(network, messenger, sample_size, seed)
-        levels = frontiers(messenger, origins.as_bits(), len(origins.weights))
-        reached = origins.reached(islice(levels, max_hops + 1))
+    reached = _reached(network, sample_origins(network, sample_size, seed), max_hops)
     size, ties = network.links.selectExpr("count_if(src = dst)", "count_if(src != dst)").first()
     all_pairs = math.comb(size, 2)
-    within = "coalesce(sum(if(hops BETWEEN 2 AND {i} + 1, others / 2, 0)), 0)"
+    within = "coalesce(sum(if(hops BETWEEN 2 AND {i} + 1, arrived / 2, 0)), 0)"
     totals = reached.selectExpr(f"{vector(within, max_hops)} AS farther")
     return totals.selectExpr("posexplode(farther) AS (place, pairs)").selectExpr(
         "place + 1 AS hops",
@@ -107,8 +95,8 @@ def approx_betweenness(network: Network, sample_size: int = 256, seed: int = 0)
     This is Brandes's algorithm (2001) from sampled origins, 64 to a row: shortest chains are
     counted outwards, then each performer's share of those beyond it is summed inwards.
     """
+    origins = sample_origins(network, sample_size, seed)
     with network.messenger() as messenger:
-        origins = sample_origins(network, messenger, sample_size, seed)
         shares = _chain_shares(messenger, _chain_counts(messenger, origins))
     size = network.performers.count()
     weight = f"array({', '.join(f'{w!r}D' for w in origins.weights)})[word]"
@@ -117,19 +105,36 @@ def approx_betweenness(network: Network, sample_size: int = 256, seed: int = 0)
     return summarize(union_all(terms), ["slug"], betweenness=betweenness)
 
 
+def _reached(network: Network, origins: Origins, max_hops: int | None = None) -> DataFrame:
+    """`(slug, hops, arrived)`: the estimated number of other performers at each distance."""
+    words = len(origins.weights)
+    bits = vector("if(word = {i}, shiftleft(1L, bit), 0L)", words)
+    start = origins.rows.selectExpr("slug", "0 AS batch", f"{bits} AS bits")
+    heads = " + ".join(f"{w!r}D * bit_count(bits[{i}])" for i, w in enumerate(origins.weights))
+    with network.messenger(network.arcs_and_loops) as messenger:
+        return search(messenger, start, max_hops, words, heads).where("hops > 0")
+
+
 def _chain_counts(messenger: Messenger, origins: Origins) -> list[DataFrame]:
-    """Per distance, `(slug, word, chains)`: the shortest chains from each origin that far away."""
-    # An origin that has already reached a performer adds minus infinity, which cancels its count.
-    arrival = "if(known AND chains[{i}] > 0, double('-inf'), chains[{i}])"
-    fresh = vector(f"greatest(sum({arrival}), 0D)", WORD_BITS)
+    """Per distance, `(slug, word, chains)`: the shortest chains from each origin that far away.
+
+    Ties are undirected, so an origin that reached a performer before did so in the last two
+    levels. There it adds minus infinity, which cancels whatever arrives now.
+    """
     start = vector("if(bit = {i}, 1D, 0D)", WORD_BITS)
-    level = checkpoint(origins.rows.selectExpr("slug", "word", f"{start} AS chains"))
-    levels, recent = [], []
+    level = origins.rows.selectExpr("slug", "word", f"{start} AS chains")
+    levels = []
     while not level.isEmpty():
         levels.append(level)
-        recent = [*recent[-1:], level.selectExpr("*", "true AS known")]
-        heard = summarize(union_all([messenger.send(level), *recent]), ["slug", "word"], chains=fresh)
-        level = checkpoint(heard.where("array_max(chains) > 0"))
+        known = union_all(levels[-2:]).selectExpr(
+            "slug", "word", "transform(chains, n -> if(n > 0, double('-inf'), 0)) AS chains"
+        )
+        heard = _add_up(messenger.send(level).select("slug", "word", "chains").union(known))
+        level = checkpoint(
+            heard.where("array_max(total) > 0").selectExpr(
+                "slug", "word", "transform(total, n -> greatest(n, 0)) AS chains"
+            )
+        )
     return levels
 
 
@@ -138,20 +143,14 @@ def _chain_shares(messenger: Messenger, levels: list[DataFrame]) -> list[DataFra
     shares, beyond = [], None
     for level in reversed(levels[1:]):
         if beyond is None:
-            level = level.selectExpr("*", f"array_repeat(0D, {WORD_BITS}) AS onward")
+            level = level.selectExpr("*", "cast(NULL AS array<double>) AS total")
         else:
-            onward = vector("sum(per_chain[{i}])", WORD_BITS)
-            received = summarize(messenger.send(beyond), ["slug", "word"], onward=onward)
-            level = level.join(received, ["slug", "word"], "left")
-        settled = checkpoint(
-            level.selectExpr(
-                "slug",
-                "word",
-                "zip_with(chains, coalesce(onward, array()), "
-                "(n, x) -> if(n > 0, 1 / n + coalesce(x, 0), 0)) AS per_chain",
-                "aggregate(zip_with(chains, onward, (n, x) -> n * x), 0D, (a, b) -> a + b) AS share",
-            )
-        )
-        shares.append(settled.drop("per_chain"))
+            level = level.join(_add_up(messenger.send(beyond), "credit"), ["slug", "word"], "left")
+        settled = checkpoint(level.selectExpr("slug", "word", _CREDIT, _SHARE))
+        shares.append(settled.drop("credit"))
         beyond = settled.drop("share")
     return shares
+
+
+def _add_up(messages: DataFrame, column: str = "chains") -> DataFrame:
+    return summarize(messages, ["slug", "word"], total=vector(f"sum({column}[{{i}}])", WORD_BITS))

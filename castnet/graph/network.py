@@ -1,6 +1,5 @@
 """The network itself, and the join that its iterative algorithms repeat."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,7 +12,7 @@ from castnet.operators.skew import Salting
 from castnet.sources.scratch import checkpoint, stage
 
 STEPS_PER_CHECKPOINT = 5
-MIN_ARCS_PER_PARTITION = 10_000
+MIN_ARCS_PER_PARTITION = 4000
 
 
 @dataclass(frozen=True)
@@ -90,19 +89,23 @@ class Messenger:
     """Delivers each performer's state to its partners. Use it in a `with` block.
 
     The arcs are partitioned, sorted and cached once, so each step shuffles only the state and the
-    partly aggregated messages. Lost cache blocks are rebuilt from the stored network.
+    partly aggregated messages. Lost cache blocks are rebuilt from the stored network. Arcs too few
+    to fill the session's partitions are left to adaptive execution, which uses fewer tasks.
     """
 
     def __init__(self, arcs: DataFrame, hubs: Salting, size: int):
         self._hubs = hubs
         self._keys = hubs.keys(["slug"])
-        most = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(most, math.ceil(size / MIN_ARCS_PER_PARTITION)))
-        routes = hubs.split(arcs.withColumnRenamed("src", "slug"), ["slug"])
-        self._routes = routes.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
+        self._routes = hubs.split(arcs.withColumnRenamed("src", "slug"), ["slug"])
+        self._partitions = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._is_pinned = size >= self._partitions * MIN_ARCS_PER_PARTITION
 
     def __enter__(self) -> "Messenger":
-        self._routes.persist()
+        if self._is_pinned:
+            partitioned = self._routes.repartition(self._partitions, *self._keys)
+            self._routes = partitioned.sortWithinPartitions(*self._keys).persist()
+            # The optimiser relies on a cache's partitioning only once the cache is filled.
+            self._routes.count()
         return self
 
     def __exit__(self, *_) -> None:
@@ -110,8 +113,9 @@ class Messenger:
 
     def send(self, state: DataFrame) -> DataFrame:
         """Each row of `state` once per arc out of its `slug`, which becomes the `sender`."""
-        rows = self._hubs.replicate(state, ["slug"]).hint("merge")
-        return self._routes.join(rows, self._keys).selectExpr(
+        rows = self._hubs.replicate(state, ["slug"])
+        joined = self._routes.join(rows.hint("merge") if self._is_pinned else rows, self._keys)
+        return joined.selectExpr(
             "dst AS slug", "slug AS sender", f"* EXCEPT (dst, {', '.join(self._keys)})"
         )
 

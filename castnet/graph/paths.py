@@ -1,11 +1,8 @@
 """Breadth-first search from many performers at once: distances and shortest chains."""
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame
 
-from castnet.graph.network import Messenger, Network, vector
+from castnet.graph.network import STEPS_PER_CHECKPOINT, Messenger, Network, repeat, vector
 from castnet.operators.ordered import number_rows
 from castnet.operators.reduce import summarize, union_all
 from castnet.operators.skew import prune, salted_join
@@ -14,34 +11,59 @@ from castnet.sources.scratch import checkpoint
 WORD_BITS = 64
 
 
-def frontiers(messenger: Messenger, origins: DataFrame, words: int = 1) -> Iterator[DataFrame]:
-    """Yield, for 0, 1, 2... hops, who is first reached at that distance and from which origins.
+def search(
+    messenger: Messenger,
+    origins: DataFrame,
+    max_hops: int | None = None,
+    words: int = 1,
+    measure: str = "bits[0]",
+) -> DataFrame:
+    """`(slug, batch, hops, arrived)`: what first reaches each performer at each distance.
 
-    Rows are `(slug, batch, bits)`, with one bit in an array of `words` integers for each origin of
-    the batch, so a single message serves all of them. Ties are undirected: whoever was reached
-    before is in one of the last two frontiers, and no set of all visited is needed.
+    `origins (slug, batch, bits)` gives each origin of a batch one bit in an array of `words`
+    integers, so that one message serves them all. `arrived` is the growth of `measure`, a number
+    to which every bit adds something; by default, it is the new bits themselves. The messenger must
+    include loops, through which performers keep their state. Only those with news send further.
     """
-    fresh = vector("bit_or(if(known, 0, bits[{i}])) & ~bit_or(if(known, bits[{i}], 0))", words)
-    frontier, recent = checkpoint(origins), []
-    while not frontier.isEmpty():
-        yield frontier
-        recent = [*recent[-1:], frontier.selectExpr("*", "true AS known")]
-        heard = union_all([messenger.send(frontier), *recent])
-        reached = summarize(heard, ["slug", "batch"], bits=fresh)
-        frontier = checkpoint(reached.where(f"bits != array_repeat(0L, {words})"))
+
+    def hop(state: DataFrame, logged: int) -> DataFrame:
+        heard = messenger.send(state).where(f"sender = slug OR {has_news(logged)}")
+        merged = summarize(
+            heard,
+            ["slug", "batch"],
+            bits=vector("bit_or(bits[{i}])", words),
+            log=vector("sum(if(sender = slug, log[{i}], 0))", logged),
+        )
+        return merged.selectExpr("slug", "batch", "bits", f"array_append(log, {measure}) AS log")
+
+    def has_news(logged: int) -> str:
+        return f"log[{logged - 1}] != log[{logged - 2}]"
+
+    # `log` holds the measure after each of the latest hops, the last two at least.
+    state = origins.selectExpr("slug", "batch", "bits", f"array(0, {measure}) AS log")
+    arrivals, hops = [state.selectExpr("slug", "batch", "0 AS hops", "log[1] AS arrived")], 0
+    while max_hops is None or hops < max_hops:
+        steps = STEPS_PER_CHECKPOINT if max_hops is None else min(STEPS_PER_CHECKPOINT, max_hops - hops)
+        for step in range(steps):
+            state = hop(state, 2 + step)
+        state = checkpoint(state)
+        growth = ", ".join(f"{hops + i}, log[{i + 1}] - log[{i}]" for i in range(1, steps + 1))
+        arrivals.append(state.selectExpr("slug", "batch", f"stack({steps}, {growth}) AS (hops, arrived)"))
+        state = state.selectExpr("slug", "batch", "bits", "slice(log, -2, 2) AS log")
+        hops += steps
+        if state.where(has_news(2)).isEmpty():
+            break
+    return union_all(arrivals).where("arrived != 0")
 
 
 def connection_distances(network: Network, requests: DataFrame) -> DataFrame:
     """`(request_id, slug, hops)` for everyone within `max_hops` of each request's `from_slug`."""
     asked = _with_origin_numbers(network, requests.select("request_id", "from_slug", "max_hops"))
-    with network.messenger() as messenger:
-        levels = list(_frontiers_for(messenger, asked))
-    if not levels:
-        return asked.selectExpr("request_id", "from_slug AS slug", "0 AS hops").limit(0)
-    arrivals = union_all([f.selectExpr("*", f"{hops} AS hops") for hops, f in enumerate(levels)])
+    with network.messenger(network.arcs_and_loops) as messenger:
+        arrivals = _search_for(messenger, asked)
     distances = (
         arrivals.selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS bit")
-        .where("getbit(bits[0], bit) = 1")
+        .where("getbit(arrived, bit) = 1")
         .select("batch", "bit", "slug", "hops")
     )
     answers = salted_join(distances, asked, ["batch", "bit"])
@@ -61,14 +83,14 @@ def connection_paths(casts: DataFrame, requests: DataFrame) -> DataFrame:
     questions = _with_origin_numbers(network, salted_join(questions, targets, ["to_slug"]))
     ends = ["from_slug", "to_slug"]
     pairs = questions.drop("max_hops").distinct()
-    with network.messenger() as messenger:
-        chains = _shortest_chains(network, messenger, pairs, _frontiers_for(messenger, questions))
+    with network.messenger(network.arcs_and_loops) as messenger:
+        chains = _shortest_chains(network, messenger, pairs, _search_for(messenger, questions))
 
     known = pairs.selectExpr(*ends, "true AS is_known")
     known = known.join(_with_videos(chains, casts), ends, "left")
     hops = "size(chain) - 1"
     connected = f"chain IS NOT NULL AND (max_hops IS NULL OR {hops} <= max_hops)"
-    return salted_join(requests, checkpoint(known), ends, "left").selectExpr(
+    return salted_join(requests, known, ends, "left").selectExpr(
         "request_id",
         f"CASE WHEN {connected} THEN 'connected' WHEN is_known THEN 'unreachable' "
         "ELSE 'unknown' END AS status",
@@ -88,28 +110,31 @@ def _with_origin_numbers(network: Network, requests: DataFrame) -> DataFrame:
     return checkpoint(salted_join(requests, numbered, ["from_slug"]))
 
 
-def _frontiers_for(messenger: Messenger, asked: DataFrame) -> Iterator[DataFrame]:
-    """The frontiers of the requests' origins, as far as any of the requests looks."""
+def _search_for(messenger: Messenger, asked: DataFrame) -> DataFrame:
+    """Search from the requests' origins, as far as any of the requests looks."""
     farthest = asked.selectExpr("if(bool_or(max_hops IS NULL), NULL, max(max_hops))").first()[0]
     origins = asked.selectExpr("from_slug AS slug", "batch", "array(shiftleft(1L, bit)) AS bits")
-    levels = None if farthest is None else max(farthest + 1, 0)
-    return islice(frontiers(messenger, origins.distinct()), levels)
+    return search(messenger, origins.distinct(), farthest)
 
 
 def _shortest_chains(
-    network: Network, messenger: Messenger, pairs: DataFrame, search: Iterator[DataFrame]
+    network: Network, messenger: Messenger, pairs: DataFrame, arrivals: DataFrame
 ) -> DataFrame:
-    """Walk from each `to_slug` back to its origin, one frontier at a time."""
-    targets = checkpoint(pairs.selectExpr("*", "to_slug AS slug", "array_repeat('', 0) AS chain"))
-    keys = pairs.columns
-    walks = targets.limit(0)
-    for level in reversed(list(search)):
-        options = messenger.send(walks).select(*targets.columns).unionByName(targets)
-        closer = network.hubs.join(options, level, ["slug"], also_on=["batch"])
+    """Walk from each `to_slug` back to its origin, always on to the partner nearest to it."""
+    from_origin = "getbit(arrived, bit) = 1"
+
+    def step(walks: DataFrame) -> DataFrame:
+        around = network.hubs.join(messenger.send(walks), arrivals, ["slug"], also_on=["batch"])
+        onward = "if(slug = sender, chain, array(slug) || chain) AS chain"
         chosen = summarize(
-            closer.where("getbit(bits[0], bit) = 1"), keys, chain="min(array(slug) || chain)"
+            around.where(from_origin), pairs.columns, chain=f"min(struct(hops, {onward})).chain"
         )
-        walks = checkpoint(chosen.selectExpr("*", "chain[0] AS slug"))
+        return chosen.selectExpr("*", "chain[0] AS slug")
+
+    targets = pairs.selectExpr("*", "to_slug AS slug", "array(to_slug) AS chain")
+    targets = checkpoint(targets.join(arrivals, ["slug", "batch"]).where(from_origin))
+    longest = targets.selectExpr("coalesce(max(hops), 0)").first()[0]
+    walks = repeat(step, targets.drop("hops", "arrived"), longest)
     return walks.select("from_slug", "to_slug", "chain")
 
 

@@ -7,7 +7,7 @@ tags there are, and training is a series of gradient sums with no join or shuffl
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ MIN_HASH_BITS = 10
 MAX_HASH_BITS = 20
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
+AGE_RESOLUTION = 4
 
 # Ridge penalties, as the number of neutral observations that each feature starts out with.
 PRODUCTION_PRIOR = 3.0
@@ -47,7 +48,7 @@ def predict_production(video_records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -
     training, unseen = videos.where("is_training"), videos.where("NOT is_training")
     size, has_both = training.selectExpr("count(*)", "min(label) < max(label)").first()
     if has_both:
-        hasher = _hasher(size, "features")
+        hasher = _hasher(size)
         model = LogisticRegression(**_ridge(PRODUCTION_PRIOR, size)).fit(hasher.transform(training))
         unseen = model.transform(hasher.transform(unseen))
     probability = vector_to_array("probability")[1] if has_both else lit(0.5)
@@ -65,27 +66,26 @@ def predict_video_views(video_records: DataFrame, cutoff: str = DEFAULT_CUTOFF)
     The target is ln(1 + views). It is learned from earlier videos' cast, labels, author and age
     when scraped; no view or like count serves as evidence.
     """
-    age = f"greatest(datediff({times.utc_day('scraped_at')}, upload_day), 0)"
+    days = f"greatest(datediff({times.utc_day('scraped_at')}, upload_day), 0)"
+    # A feature's value is the number of times its trait occurs, so this one is the log of the age.
+    age = f"array_repeat('age', int(round({AGE_RESOLUTION} * log1p({days}))))"
     videos = checkpoint(
         _described_videos(video_records, cutoff)
         .where("upload_day IS NOT NULL")
         .selectExpr(
             "url",
             "is_early",
-            "array_append(traits, 'production:' || coalesce(production, '')) AS traits",
-            f"log1p({age}) AS log_age",
+            f"traits || array('production:' || coalesce(production, '')) || {age} AS traits",
             "if(accurate_views >= 0, log1p(accurate_views), NULL) AS label",
         )
     )
     training, unseen = videos.where("is_early AND label IS NOT NULL"), videos.where("NOT is_early")
     size, mean, spread = training.selectExpr("count(*)", "avg(label)", "stddev(label)").first()
     if spread:
-        hasher = _hasher(size, "hashed")
-        assembler = VectorAssembler(inputCols=["hashed", "log_age"], outputCol="features")
+        hasher = _hasher(size)
         # The solver divides the penalty by the spread of the target.
         learner = LinearRegression(solver="l-bfgs", **_ridge(VIEWS_PRIOR * spread, size))
-        model = learner.fit(assembler.transform(hasher.transform(training)))
-        unseen = model.transform(assembler.transform(hasher.transform(unseen)))
+        unseen = learner.fit(hasher.transform(training)).transform(hasher.transform(unseen))
     else:
         unseen = unseen.withColumn("prediction", lit(mean or 0.0))
     return unseen.selectExpr("url", "label AS actual_log_views", "prediction AS predicted_log_views")
@@ -111,9 +111,9 @@ def _described_videos(video_records: DataFrame, cutoff: str) -> DataFrame:
     )
 
 
-def _hasher(training_rows: int, output: str) -> HashingTF:
+def _hasher(training_rows: int) -> HashingTF:
     bits = min(max(training_rows.bit_length() + 2, MIN_HASH_BITS), MAX_HASH_BITS)
-    return HashingTF(inputCol="traits", outputCol=output, numFeatures=2**bits, binary=True)
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=2**bits)
 
 
 def _ridge(prior: float, training_rows: int) -> dict:

@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql.functions import broadcast, expr, row_number
 
+from castnet.functions.literals import identifiers
 from castnet.operators.reduce import summarize
 from castnet.operators.skew import salted_join
 from castnet.sources.scratch import checkpoint
@@ -38,32 +39,28 @@ class OrderedGroups:
     ranged: DataFrame
     keys: Sequence[str]
     order: Order
+    range_count: int
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], order: Order) -> "OrderedGroups":
         ranged = frame.repartitionByRange(*keys, *order)
         # The bounds come from a sample; the checkpoint fixes them for every reader and retry.
-        return cls(checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _range")), keys, order)
+        ranged = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _range"))
+        return cls(ranged, keys, order, ranged.rdd.getNumPartitions())
 
     def running(
         self, name: str, function: str, value: str, inclusive: bool = True
     ) -> "OrderedGroups":
         """Add the `sum`, `max` or `min` of `value` over the group's rows up to each row."""
         part = [*self.keys, "_range"]
-        earlier_ranges = _preceding(self.keys, ["_range"], inclusive=False)
-        # Only one group can reach into a range from before it: at most one row per partition.
-        carried = (
-            summarize(self.ranged, part, _total=f"{function}({value})")
-            .select(
-                expr(f"struct({', '.join(part)}) AS _part"),
-                expr(f"{function}(_total)").over(earlier_ranges).alias("_carried"),
-            )
-            .where("_carried IS NOT NULL")
-        )
         within = expr(f"{function}({value})").over(_preceding(part, self.order, inclusive))
+        if self.range_count <= 1:
+            return replace(self, ranged=self.ranged.withColumn(name, within))
+        # Only one group can reach into a range from before it: at most one row per partition.
+        carried = broadcast(self._carried(function, value))
         ranged = (
             self.ranged.withColumn("_within", within)
-            .join(broadcast(carried), expr(f"struct({', '.join(part)}) = _part"), "left")
+            .join(carried, expr(f"struct({identifiers(part)}) = _part"), "left")
             .withColumn(name, expr(_COMBINE[function]))
             .drop("_part", "_carried", "_within")
         )
@@ -72,6 +69,16 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.ranged.drop("_range")
 
+    def _carried(self, function: str, value: str) -> DataFrame:
+        """The aggregate over a group's earlier ranges, for each later range that it reaches."""
+        part = [*self.keys, "_range"]
+        earlier_ranges = _preceding(self.keys, ["_range"], inclusive=False)
+        totals = summarize(self.ranged, part, _total=f"{function}({value})")
+        return totals.select(
+            expr(f"struct({identifiers(part)}) AS _part"),
+            expr(f"{function}(_total)").over(earlier_ranges).alias("_carried"),
+        ).where("_carried IS NOT NULL")
+
 
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `number`, each row's position in its group, from 1."""

@@ -51,7 +51,8 @@ def spark():
 
 
 @pytest.fixture
-def cluster_like(spark):
+def cluster_like(spark, monkeypatch):
+    monkeypatch.setattr("castnet.graph.network.MIN_ARCS_PER_PARTITION", 1)
     before = {key: spark.conf.get(key, None) for key in CLUSTER_LIKE}
     for key, value in CLUSTER_LIKE.items():
         spark.conf.set(key, value)
