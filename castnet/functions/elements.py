@@ -9,6 +9,7 @@ import re
 import sys
 from bisect import bisect_right
 from collections import defaultdict
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +34,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TEXT = "text()"
 TRAILING_TEXT = "trailing-text()"
 
+# Bounds on what a worker holds as Python objects, however large its Arrow batch is.
+PAGES_PER_SLICE = 32
+REMEMBERED_TAGS = 4096
+
 # HTML's elements without an end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -84,8 +89,9 @@ def select_elements(html: Column | str, selection: Selection) -> Column:
 
     def elements(pages: pa.Array) -> pa.Array:
         tags = _Tags(selection.selectors())
-        found = [_Page(page or "", tags).select(selection) for page in pages.to_pylist()]
-        return pa.array(found, result_type)
+        found = (_Page(page.as_py() or "", tags).select(selection) for page in pages)
+        slices = [pa.array(some, result_type) for some in batched(found, PAGES_PER_SLICE)]
+        return pa.chunked_array(slices, result_type).combine_chunks()
 
     return arrow_udf(elements, from_arrow_type(result_type))(html)
 
@@ -93,7 +99,7 @@ def select_elements(html: Column | str, selection: Selection) -> Column:
 class _Tags(dict):
     """Markup to `(name, depth change, attributes, matching selectors)`.
 
-    Pages of one site repeat most of their tags, so each is analysed once per Arrow batch.
+    Pages of one site repeat most of their tags, so most are analysed only once.
     """
 
     def __init__(self, selectors: set[str]):
@@ -106,6 +112,8 @@ class _Tags(dict):
         tag = _TAG.fullmatch(markup)
         if not tag:
             return "", 0, None, ()
+        if len(self) >= REMEMBERED_TAGS:
+            self.clear()
         closing, name, rest = tag.groups()
         name, attributes, matches = name.lower(), None, ()
         if not closing and name in self.rules:

@@ -1,7 +1,7 @@
 """HTML lookups that need no knowledge of nesting, as JVM regular expressions.
 
 Each pattern walks the page token by token, so markup inside comments, scripts and attribute values
-is never mistaken for an element. All repetition is possessive, which keeps the walk linear and off
+is never mistaken for an element. Groups repeat possessively, which keeps the walk linear and off
 the call stack on pages of any size. For nested elements see `castnet.functions.elements`.
 """
 
@@ -12,14 +12,14 @@ from castnet.functions.literals import quote
 
 # These fragments mean the same to Java and Python, under the flags `i` and `s`.
 NAME_END = r"(?=[\s/>])"
-ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
+ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*+"""
 ATTRIBUTE_NAME = r"[^\s/>=]++"
 ATTRIBUTE_VALUE = r"""\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)["']?+"""
 ENTITY = r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]++(?:;|(?!=)))"
 
 
 def _raw_text(name: str) -> str:
-    return f"(?:[^<]++|<(?!/{name}{NAME_END}))*+"
+    return f"(?:[^<]+|<(?!/{name}{NAME_END}))*+"
 
 
 def _start_tag(name: str) -> str:
@@ -29,7 +29,7 @@ def _start_tag(name: str) -> str:
 # Everything that is not text. A construct left open runs to the end of the page.
 MARKUP = "|".join(
     [
-        "<!--(?:[^-]++|-(?!->))*+(?:-->)?+",
+        "<!--(?:[^-]+|-(?!->))*+(?:-->)?+",
         *(_start_tag(name) + _raw_text(name) for name in ("script", "style")),
         f"</?[a-z]{ATTRIBUTES}>?+",
         "<[!?/][^>]*+>?+",
@@ -124,7 +124,7 @@ def _attribute(name: str) -> str:
 
 
 def _tokens_before(stop: str) -> str:
-    return f"(?:[^<]++|(?!{_uncaptured(stop)})(?:{MARKUP}|<))*+"
+    return f"(?:[^<]+|(?!{_uncaptured(stop)})(?:{MARKUP}|<))*+"
 
 
 def _next(wanted: str, then: str = "") -> str:

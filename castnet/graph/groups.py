@@ -7,13 +7,19 @@ from castnet.operators.reduce import summarize
 from castnet.operators.skew import salted_join
 from castnet.sources.scratch import checkpoint, stage
 
-# The largest h such that h partners have a value of at least h, from counts by descending value.
+# The largest h such that h performers have a degree of at least h, from their counts by degree.
 _H_INDEX = """aggregate(
-    sort_array(collect_list(struct(core, partners)), false),
+    sort_array(collect_list(struct(degree, performers)), false),
     struct(0L AS seen, 0L AS h),
     (sofar, x) -> struct(
-        sofar.seen + x.partners AS seen,
-        greatest(sofar.h, least(x.core, sofar.seen + x.partners)) AS h)).h"""
+        sofar.seen + x.performers AS seen,
+        greatest(sofar.h, least(x.degree, sofar.seen + x.performers)) AS h)).h"""
+
+# `support[i]` counts the partners whose estimate is above i. Apply the `changes` to it, and keep
+# the levels that still have enough partners.
+_SUPPORT = """filter(
+    transform(support, (n, i) -> aggregate(changes, n, (sum, c) -> sum + if(c.core > i, c.net, 0))),
+    (n, i) -> n > i)"""
 
 
 def network_components(network: Network) -> DataFrame:
@@ -29,32 +35,38 @@ def network_components(network: Network) -> DataFrame:
 def network_cores(network: Network) -> DataFrame:
     """`(slug, degree, core_number)`: the deepest k-core that each performer belongs to.
 
-    Starting from degrees, everyone repeatedly takes the h-index of their partners' values, which
-    converges to the core numbers (Lü et al., 2016). Partners are counted by value first; a network
-    with m ties has only about 2 * sqrt(m) different degrees.
+    Starting from an upper bound, everyone repeatedly takes the h-index of their partners'
+    estimates, which converges to the core numbers (Montresor et al., 2013). Only changes are sent,
+    and they are counted by value before they reach a performer, so a hub gets a short list.
     """
 
     def step(state: DataFrame) -> DataFrame:
-        values = summarize(
-            messenger.send(state.select("slug", "core")),
-            ["slug", "core"],
-            partners="count_if(sender != slug)",
-            is_own="bool_or(sender = slug)",
+        heard = messenger.send(state).where("sender = slug OR size(support) != previous")
+        entries = heard.selectExpr(
+            "slug",
+            "if(sender = slug, support, NULL) AS support",
+            "posexplode(if(sender = slug, array(0), array(previous, size(support)))) AS (is_new, core)",
         )
-        return summarize(
-            values,
+        netted = summarize(entries, ["slug", "support", "core"], net="sum(2 * is_new - 1)")
+        inbox = summarize(
+            netted,
             ["slug"],
-            degree="sum(partners)",
-            previous="max(if(is_own, core, NULL))",
-            core=_H_INDEX,
+            support="any_value(support, true)",
+            changes="collect_list(if(core > 0, struct(core, net), NULL))",
+        )
+        return inbox.selectExpr(
+            "slug", "size(support) AS previous", f"if(size(changes) > 0, {_SUPPORT}, support) AS support"
         )
 
+    degrees = checkpoint(network.degrees)
+    deepest = summarize(degrees, ["degree"], performers="count(*)").selectExpr(_H_INDEX).first()[0]
+    state = degrees.selectExpr(
+        "slug", "0 AS previous", f"array_repeat(0L, int(least(degree, {deepest}))) AS support"
+    )
     with network.messenger(network.arcs_and_loops) as messenger:
-        state = network.degrees.selectExpr("slug", "degree AS core")
-        while True:
+        while not state.where("size(support) != previous").isEmpty():
             state = repeat(step, state, STEPS_PER_CHECKPOINT)
-            if state.where("core != previous").isEmpty():
-                return state.selectExpr("slug", "degree", "int(core) AS core_number")
+    return degrees.join(state, "slug").selectExpr("slug", "degree", "size(support) AS core_number")
 
 
 def label_communities(network: Network, iterations: int = 10) -> DataFrame:

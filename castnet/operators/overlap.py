@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import desc
 
 from castnet.operators.ordered import number_rows, take_spans, top_k
-from castnet.operators.reduce import summarize
+from castnet.operators.reduce import summarize, union_all
 from castnet.operators.skew import Salting
 from castnet.sources.scratch import checkpoint
 
@@ -59,16 +59,19 @@ def _popular_items(holdings: DataFrame, by_item: Salting) -> DataFrame:
 
 
 def _join_matches(marked: DataFrame, by_item: Salting) -> DataFrame:
-    """One row per shared item, except those that are popular for both owners."""
-    probes = by_item.split(marked.where("is_seed"), ["item"]).selectExpr(
-        "* EXCEPT (is_popular)",
-        "explode(if(is_popular, array(false), array(false, true))) AS is_popular",
-    )
+    """One row per shared item, except those that are popular for both owners.
+
+    Of a hot item's holdings nearly all are popular ones, so those are the side that is split.
+    """
+    probes = marked.where("is_seed")
     postings = marked.selectExpr(
-        "item", "is_popular", "owner AS other", "popular.item AS other_popular"
+        "item", "owner AS other", "popular.item AS other_popular", "is_popular AS other_is_popular"
     )
-    joined = probes.join(
-        by_item.replicate(postings, ["item"]), by_item.keys(["item", "is_popular"])
+    joined = union_all(
+        [
+            by_item.join(probes, postings.where("NOT other_is_popular"), ["item"]),
+            by_item.join(postings.where("other_is_popular"), probes.where("NOT is_popular"), ["item"]),
+        ]
     )
     return joined.selectExpr("owner", "other", "weight", f"{_POPULAR_SCORE} AS popular_score")
 

@@ -10,6 +10,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Iterative jobs leave a checkpoint per step; let Spark drop those that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Their steps generate the same code again and again; keep it compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording a call site for every column costs a dozen calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
