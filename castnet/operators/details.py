@@ -7,7 +7,7 @@ still takes one scan and one shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
-from castnet.functions import markup, numbers, payloads, times
+from castnet.functions import markup, numbers, payloads, times, urls
 from castnet.functions.elements import TEXT, Selection, every, first, select_elements
 from castnet.functions.literals import aliased
 from castnet.functions.text import trimmed
@@ -44,7 +44,7 @@ _JSON_LD = "author variant, duration string, uploadDate variant, interactionStat
 
 def extract_page_head(captures: DataFrame, choose: Choice = latest_captures) -> DataFrame:
     """The title, canonical link (`url`) and preload link (`img_url`) of pages of any kind."""
-    return _with_head(read_pages(fetched_pages(captures, DEFAULT_SITE), choose, _head=_raw_head()))
+    return _with_head(read_pages(fetched_pages(captures), choose, _head=_raw_head()))
 
 
 def extract_structured_data(
@@ -77,19 +77,14 @@ def extract_video_details(
     captures: DataFrame, site: SiteProfile = DEFAULT_SITE, choose: Choice = latest_captures
 ) -> DataFrame:
     """Each video page's whole record. One that lacks a field has `status` `incomplete`."""
-    css = site.selectors
-    pages = read_pages(
-        fetched_pages(captures, site, "video"),
-        choose,
-        _head=_raw_head(),
-        _json=_raw_json(),
-        _player=_raw_player(css, {**_counters(css), **_labels(css)}),
-    )
-    records = _with_structured_data(_with_head(pages)).selectExpr(
-        "* EXCEPT (_player)", *aliased({**ENGAGEMENT_FIELDS, **LABEL_FIELDS, **UNFILLED_FIELDS})
-    )
-    status = f"if({all_present(DETAIL_FIELDS)}, 'ok', 'incomplete')"
-    return records.selectExpr("*", f"{status} AS status")
+    return _detail_records(fetched_pages(captures, site, "video"), site, choose)
+
+
+def linked_video_details(captures: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """`page_url`, `status` and the record of every page that a video link may name, on any host."""
+    linkable = captures.where(urls.link_tests("url", site)["is_video"])
+    records = _detail_records(fetched_pages(linkable), site, latest_captures)
+    return records.select("page_url", "status", *DETAIL_FIELDS)
 
 
 def canonical_videos(details: DataFrame, *columns: str) -> DataFrame:
@@ -123,8 +118,23 @@ def enrich_video_cards(
 
 
 def _requested_details(rows: DataFrame, captures: DataFrame, site: SiteProfile) -> DataFrame:
-    details = extract_video_details(prune(captures, "url", rows, "page_url"), site)
-    return details.select("page_url", "status", *DETAIL_FIELDS)
+    return linked_video_details(prune(captures, "url", rows, "page_url"), site)
+
+
+def _detail_records(pages: DataFrame, site: SiteProfile, choose: Choice) -> DataFrame:
+    css = site.selectors
+    pages = read_pages(
+        pages,
+        choose,
+        _head=_raw_head(),
+        _json=_raw_json(),
+        _player=_raw_player(css, {**_counters(css), **_labels(css)}),
+    )
+    records = _with_structured_data(_with_head(pages)).selectExpr(
+        "* EXCEPT (_player)", *aliased({**ENGAGEMENT_FIELDS, **LABEL_FIELDS, **UNFILLED_FIELDS})
+    )
+    status = f"if({all_present(DETAIL_FIELDS)}, 'ok', 'incomplete')"
+    return records.selectExpr("*", f"{status} AS status")
 
 
 def _raw_head() -> Column:

@@ -49,7 +49,7 @@ def extract_blocks(
     else:
         blocks = select_elements("html", items)
     return _explode_elements(
-        read_pages(fetched_pages(pages, DEFAULT_SITE), choose, _elements=blocks),
+        read_pages(fetched_pages(pages), choose, _elements=blocks),
         block_text=trimmed("element.text"),
         href=_first_valid("element.links", "candidate.href"),
     )
@@ -70,9 +70,7 @@ def extract_links(
     pages: DataFrame, pattern: str | None = None, choose: Choice = latest_captures
 ) -> DataFrame:
     """Every anchor of every page, repeats kept; with `pattern`, those whose href matches it."""
-    links = explode_links(
-        read_pages(fetched_pages(pages, DEFAULT_SITE), choose, hrefs=anchor_hrefs())
-    )
+    links = explode_links(read_pages(fetched_pages(pages), choose, hrefs=anchor_hrefs()))
     return links.where(f"href RLIKE {quote(pattern)}") if pattern else links
 
 

@@ -36,7 +36,7 @@ def all_rows(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def fetched_pages(captures: DataFrame, site: SiteProfile, *kinds: str) -> DataFrame:
+def fetched_pages(captures: DataFrame, site: SiteProfile = DEFAULT_SITE, *kinds: str) -> DataFrame:
     """The successful fetches of the given kinds, or of any, with `url` renamed to `page_url`."""
     wanted = urls.has_kind("url", site, *kinds) if kinds else "true"
     return captures.where(f"html IS NOT NULL AND {wanted}").withColumnRenamed("url", "page_url")

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from castnet.sources.files import Files
 from castnet.sources.scratch import scratch_folder
 
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -33,14 +35,16 @@ FORMAT_OPTIONS = {
 
 
 class OutputFolder:
-    """A folder with one subfolder per table. Writing a table again replaces that table only.
+    """A folder with one subfolder per table. Without a path, it is under `spark.checkpoint.dir`.
 
-    Without a path, the tables go to a new folder under `spark.checkpoint.dir`.
+    Writing a table again replaces that table only. What was there is kept under `_replaced`, so
+    neither a failed rerun nor a mistyped output folder can destroy anything.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.root = path or scratch_folder(spark, "output")
+        self._files = Files(spark, self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -54,8 +58,8 @@ class OutputFolder:
     ) -> DataFrame:
         """Write a table and return what its files hold, read with the same schema."""
         options = {"format": file_format, **FORMAT_OPTIONS[file_format]}
-        partitions = list(partition_by) or None
-        records.write.save(self.path(name), mode="overwrite", partitionBy=partitions, **options)
+        self._make_way(name)
+        records.write.save(self.path(name), partitionBy=list(partition_by) or None, **options)
         return self.spark.read.load(self.path(name), schema=records.schema, **options)
 
     def write_all(
@@ -65,17 +69,20 @@ class OutputFolder:
         writes = [partial(self.write, name, table, file_format) for name, table in tables.items()]
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
-    def replace_partitions(self, name: str, records: DataFrame, column: str, values: Sequence) -> None:
-        """Replace a Parquet table's partitions for the given values, and only those."""
-        # A dynamic overwrite would leave a partition alone if no new row falls into it.
-        existing = matching_paths(self.spark, f"{self.path(name)}/{column}=*")
-        outdated = {path.rpartition("=")[2] for path in existing} & set(map(str, values))
-        if outdated:
-            refilled = records.select(column).distinct().take(len(values))
-            for value in outdated - {str(row[0]) for row in refilled}:
-                self.write(f"{name}/{column}={value}", records.drop(column).limit(0))
-        writer = records.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=column)
+    def replace_partitions(
+        self, name: str, records: DataFrame, column: str, values: Sequence
+    ) -> None:
+        """Replace a Parquet table's partitions for the given values, even if they get no rows."""
+        # An append would also publish the finished tasks that a killed run left in `_temporary`.
+        for folder in ("_temporary", *(f"{column}={value}" for value in values)):
+            self._make_way(f"{name}/{folder}")
+        rebalanced = records.hint("rebalance", column)
+        rebalanced.write.parquet(self.path(name), mode="append", partitionBy=column)
+
+    def _make_way(self, name: str) -> None:
+        if self._files.exists(self.path(name)):
+            kept = f"_replaced/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            self._files.move(self.path(name), self.path(kept))
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
@@ -83,11 +90,3 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, on any file system that Spark can read."""
-    context = spark.sparkContext
-    glob = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    statuses = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob)
-    return [status.getPath().toString() for status in statuses or ()]

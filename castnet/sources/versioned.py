@@ -1,6 +1,7 @@
 """A Parquet table that takes batches of changes atomically, for upserts and streaming sinks."""
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from castnet.operators.reduce import latest
 from castnet.operators.skew import prune
-from castnet.sources.outputs import matching_paths
+from castnet.sources.files import Files
 
 SNAPSHOT_INTERVAL = 16
 
-_COMMITTED = re.compile(r"(.*/(changes|snapshot)-(\d+))/_SUCCESS")
+_COMMITTED = re.compile(r"(.*/(changes|snapshot)-(\d+)-\w+)/_SUCCESS")
 
 
 class VersionedTable:
@@ -31,6 +32,7 @@ class VersionedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self._files = Files(spark, path)
 
     def next_version(self) -> int:
         """The lowest version that `commit` would still accept."""
@@ -55,8 +57,8 @@ class VersionedTable:
         if is_snapshot:
             rows = self._resolve(self._scan(self._needed(folders)).unionByName(rows))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        folder = f"{self.path}/{'snapshot' if is_snapshot else 'changes'}-{version:010d}"
-        writer.parquet(folder, mode="overwrite")
+        kind = "snapshot" if is_snapshot else "changes"
+        writer.parquet(f"{self.path}/{kind}-{version:010d}-{uuid.uuid4().hex}")
 
     def _current(self, before: int | None, near: DataFrame | None) -> DataFrame:
         folders = {v: f for v, f in self._folders().items() if before is None or v < before}
@@ -74,7 +76,7 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _folders(self) -> dict[int, tuple[str, str]]:
-        markers = map(_COMMITTED.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
+        markers = map(_COMMITTED.fullmatch, self._files.matching(f"{self.path}/*/_SUCCESS"))
         return {int(marker[3]): (marker[2], marker[1]) for marker in markers if marker}
 
     @staticmethod

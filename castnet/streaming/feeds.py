@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from castnet.operators import extract
-from castnet.operators.details import extract_video_details, join_details
+from castnet.operators.details import join_details, linked_video_details
 from castnet.operators.listings import album_contents, follow_albums
 from castnet.operators.pages import distinct_captures
 from castnet.site import DEFAULT_SITE, SiteProfile
@@ -54,7 +54,7 @@ def video_feed(
     The stored pages are parsed once, when the job is built, and not for every batch.
     """
     fields = "page_url", "status", "author", "upload_date", "accurate_views", "performers"
-    details = stage(extract_video_details(stored, site).select(*fields))
+    details = stage(linked_video_details(stored, site).select(*fields))
     cards = stream_listing(captures, "videos", site).selectExpr(
         "page_id", "pos", *extract.VIDEO_CARD_FIELDS, "url AS page_url"
     )

@@ -249,7 +249,7 @@ class Crawl:
         return [(int(m[2]), self.latest[m[0]]) for m in self.listings.get(listing, ())]
 
     def _record(self, url):
-        page = self._page(url, "video")
+        page = self.latest.get(url, {}).get("page")
         missing = NO_RECORD | {"status": "not_captured" if url else "invalid"}
         return {"page_url": url} | (detail_record(page) if page else missing)
 

@@ -87,6 +87,7 @@ def test_a_rerun_replaces_its_tables_and_nothing_else(spark, awkward, out):
     assert tuples_of(spark.read.parquet(f"{out}/top_performers"), "seq") == [(1,), (2,)]
     assert {*tuples_of(links, "seq")} == {(1,), (2,)}
     assert Path(out, "keep.txt").exists()
+    assert spark.read.parquet(f"{out}/_replaced/top_performers/*").count() == 5
 
 
 def test_rejected_lookups_give_their_reason(spark, tmp_path, out):
@@ -153,8 +154,8 @@ def test_a_versioned_table_ignores_unfinished_and_repeated_writes(spark, out, mo
     assert tuples_of(stored.read()) == []
     stored.commit(rows.selectExpr("id", "id AS value"), 0)
     stored.commit(rows.selectExpr("id", "-1L AS value"), 0)
-    Path(out, "changes-0000000001").mkdir()
-    Path(out, "changes-0000000001", "part-0.parquet").write_text("cut off on purpose")
+    Path(out, "changes-0000000001-stopped").mkdir()
+    Path(out, "changes-0000000001-stopped", "part-0.parquet").write_text("cut off on purpose")
     assert tuples_of(stored.read()) == [(0, 0), (1, 1), (2, 2)]
     stored.commit(rows.where("id > 0").selectExpr("id", "7L AS value"), 1, deleted="id = 2")
     stored.commit(rows.where("id = 0").selectExpr("id", "8L AS value"), 2)
