@@ -51,7 +51,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"castnet {arguments.job}")
     result = job(spark, arguments.data_dir, **options)
     if arguments.output and not writes_tables:
-        result = OutputFolder(spark, arguments.output).write(arguments.job, result, arguments.format)
+        result = OutputFolder(spark, arguments.output).write(
+            arguments.job, result, arguments.format
+        )
     if arguments.show:
         result.show(arguments.show, truncate=60)
 

@@ -45,12 +45,8 @@ WINDOWS_CHARACTERS = "".join(
 
 # The named entities as one text of " &name;=value" entries, which is far cheaper to ship to tasks
 # than a map literal. It is searched from the end, so HTML 4's entities and then XML's come last.
-_ENTITY_TABLE = quote(
-    "".join(
-        f" &{name}={html5[name]}"
-        for name in sorted(html5, key=lambda name: (html5[name] in "&<>\"'", name[:-1] in entitydefs))
-    )
-)
+_BY_RARITY = sorted(html5, key=lambda name: (html5[name] in "&<>\"'", name[:-1] in entitydefs))
+_ENTITY_TABLE = quote("".join(f" &{name}={html5[name]}" for name in _BY_RARITY))
 
 
 def attribute_values(html: str, tag: str, attribute: str) -> str:

@@ -18,20 +18,36 @@ from castnet.operators.ordered import top_k
 from castnet.operators.reduce import summarize, union_all
 from castnet.sources.scratch import checkpoint
 
+# How many words of origins' bits, or how many origins' chain counts, travel in one row.
+WORDS_PER_ROW = 10
+COUNTS_PER_ROW = 32
+
 # From a performer's `chains` and the `total` credit it gets from farther out: the credit it passes
 # inwards for each chain that leads to it, and its own share, summed over the origins.
 _CREDIT = """zip_with(chains, coalesce(total, array()),
     (n, onward) -> if(n > 0, 1 / n + coalesce(onward, 0), 0)) AS credit"""
-_SHARE = "aggregate(zip_with(chains, total, (n, onward) -> n * onward), 0D, (a, b) -> a + b) AS share"
+_SHARE = """aggregate(
+    zip_with(chains, total, (n, onward) -> n * onward), 0D, (a, b) -> a + b) AS share"""
 
 
 @dataclass(frozen=True)
 class Origins:
-    """Sampled performers `(slug, word, bit)`; one in word `w` stands for `weights[w]` performers."""
+    """Sampled performers `(slug, number)`, and for each 64 numbers how many each stands for."""
 
     rows: DataFrame
     weights: list[float]
 
+    def weight(self, number: str) -> str:
+        """The weight of the origin with a number; 0 past the last."""
+        weights = ", ".join(f"{weight!r}D" for weight in self.weights)
+        return f"coalesce(get(array({weights}), int(({number}) div {WORD_BITS})), 0)"
+
+    def in_batches(self, size: int) -> DataFrame:
+        """`(slug, batch, slot)`."""
+        return self.rows.selectExpr(
+            "slug", f"number div {size} AS batch", f"number % {size} AS slot"
+        )
+
 
 def sample_origins(network: Network, size: int, seed: int) -> Origins:
     """About `size` performers with ties, stratified by how many they can reach in two hops.
@@ -58,10 +74,7 @@ def sample_origins(network: Network, size: int, seed: int) -> Origins:
         most = max(most, drawn)
 
     shuffled = top_k(reach, ["stratum"], [expr(f"xxhash64({int(seed)}L, slug)"), "slug"], most)
-    place = f"int({first_case(numbering)})"
-    rows = shuffled.where(f"{place} IS NOT NULL").selectExpr(
-        "slug", f"int({place} div {WORD_BITS}) AS word", f"{place} % {WORD_BITS} AS bit"
-    )
+    rows = shuffled.selectExpr("slug", f"int({first_case(numbering)}) AS number").dropna()
     return Origins(checkpoint(rows), weights or [1.0])
 
 
@@ -92,65 +105,70 @@ def approx_separation(
 def approx_betweenness(network: Network, sample_size: int = 256, seed: int = 0) -> DataFrame:
     """`(slug, betweenness)`: the mean share of others' shortest chains that pass through it.
 
-    This is Brandes's algorithm (2001) from sampled origins, 64 to a row: shortest chains are
-    counted outwards, then each performer's share of those beyond it is summed inwards.
+    This is Brandes's algorithm (2001) from sampled origins: shortest chains are counted outwards,
+    then each performer's share of those beyond it is summed inwards.
     """
     origins = sample_origins(network, sample_size, seed)
     with network.messenger() as messenger:
         shares = _chain_shares(messenger, _chain_counts(messenger, origins))
     size = network.performers.count()
-    weight = f"array({', '.join(f'{w!r}D' for w in origins.weights)})[word]"
-    terms = [network.performers.selectExpr("slug", "0 AS word", "0D AS share"), *shares]
+    weight = origins.weight(f"batch * {COUNTS_PER_ROW}")
+    terms = [network.performers.selectExpr("slug", "0 AS batch", "0D AS share"), *shares]
     betweenness = f"least(sum({weight} * share) / {max((size - 1) * (size - 2), 1)}D, 1)"
     return summarize(union_all(terms), ["slug"], betweenness=betweenness)
 
 
 def _reached(network: Network, origins: Origins, max_hops: int | None = None) -> DataFrame:
     """`(slug, hops, arrived)`: the estimated number of other performers at each distance."""
-    words = len(origins.weights)
-    bits = vector("if(word = {i}, shiftleft(1L, bit), 0L)", words)
-    start = origins.rows.selectExpr("slug", "0 AS batch", f"{bits} AS bits")
-    heads = " + ".join(f"{w!r}D * bit_count(bits[{i}])" for i, w in enumerate(origins.weights))
-    with network.messenger(network.arcs_and_loops) as messenger:
-        return search(messenger, start, max_hops, words, heads).where("hops > 0")
+    size = WORDS_PER_ROW * WORD_BITS
+    own_bit = f"if(slot div {WORD_BITS} = {{i}}, shiftleft(1L, slot % {WORD_BITS}), 0L)"
+    start = origins.in_batches(size).selectExpr("*", f"{vector(own_bit, WORDS_PER_ROW)} AS bits")
+    heads = " + ".join(
+        f"bit_count(bits[{i}]) * {origins.weight(f'batch * {size} + {i * WORD_BITS}')}"
+        for i in range(WORDS_PER_ROW)
+    )
+    with network.messenger() as messenger:
+        arrivals = search(messenger, start, max_hops, WORDS_PER_ROW)
+    return checkpoint(arrivals.where("hops > 0")).selectExpr("slug", "hops", f"{heads} AS arrived")
 
 
 def _chain_counts(messenger: Messenger, origins: Origins) -> list[DataFrame]:
-    """Per distance, `(slug, word, chains)`: the shortest chains from each origin that far away.
+    """Per distance, `(slug, batch, chains)`: the shortest chains from each origin that far away.
 
     Ties are undirected, so an origin that reached a performer before did so in the last two
     levels. There it adds minus infinity, which cancels whatever arrives now.
     """
-    start = vector("if(bit = {i}, 1D, 0D)", WORD_BITS)
-    level = origins.rows.selectExpr("slug", "word", f"{start} AS chains")
+    start = vector("if(slot = {i}, 1D, 0D)", COUNTS_PER_ROW)
+    level = origins.in_batches(COUNTS_PER_ROW).selectExpr("slug", "batch", f"{start} AS chains")
     levels = []
     while not level.isEmpty():
         levels.append(level)
         known = union_all(levels[-2:]).selectExpr(
-            "slug", "word", "transform(chains, n -> if(n > 0, double('-inf'), 0)) AS chains"
+            "slug", "batch", "transform(chains, n -> if(n > 0, double('-inf'), 0)) AS chains"
         )
-        heard = _add_up(messenger.send(level).select("slug", "word", "chains").union(known))
+        heard = _add_up(messenger.send(level).select("slug", "batch", "chains").union(known))
         level = checkpoint(
             heard.where("array_max(total) > 0").selectExpr(
-                "slug", "word", "transform(total, n -> greatest(n, 0)) AS chains"
+                "slug", "batch", "transform(total, n -> greatest(n, 0)) AS chains"
             )
         )
     return levels
 
 
 def _chain_shares(messenger: Messenger, levels: list[DataFrame]) -> list[DataFrame]:
-    """Per distance, `(slug, word, share)`: a performer's share of the chains that go on past it."""
+    """Per distance, `(slug, batch, share)`: a performer's share of the chains going on past it."""
     shares, beyond = [], None
     for level in reversed(levels[1:]):
         if beyond is None:
             level = level.selectExpr("*", "cast(NULL AS array<double>) AS total")
         else:
-            level = level.join(_add_up(messenger.send(beyond), "credit"), ["slug", "word"], "left")
-        settled = checkpoint(level.selectExpr("slug", "word", _CREDIT, _SHARE))
+            level = level.join(_add_up(messenger.send(beyond), "credit"), ["slug", "batch"], "left")
+        settled = checkpoint(level.selectExpr("slug", "batch", _CREDIT, _SHARE))
         shares.append(settled.drop("credit"))
         beyond = settled.drop("share")
     return shares
 
 
 def _add_up(messages: DataFrame, column: str = "chains") -> DataFrame:
-    return summarize(messages, ["slug", "word"], total=vector(f"sum({column}[{{i}}])", WORD_BITS))
+    total = vector(f"sum({column}[{{i}}])", COUNTS_PER_ROW)
+    return summarize(messages, ["slug", "batch"], total=total)

@@ -42,10 +42,11 @@ def network_cores(network: Network) -> DataFrame:
 
     def step(state: DataFrame) -> DataFrame:
         heard = messenger.send(state).where("sender = slug OR size(support) != previous")
+        told = "if(sender = slug, array(0), array(previous, size(support)))"
         entries = heard.selectExpr(
             "slug",
             "if(sender = slug, support, NULL) AS support",
-            "posexplode(if(sender = slug, array(0), array(previous, size(support)))) AS (is_new, core)",
+            f"posexplode({told}) AS (is_new, core)",
         )
         netted = summarize(entries, ["slug", "support", "core"], net="sum(2 * is_new - 1)")
         inbox = summarize(
@@ -55,7 +56,9 @@ def network_cores(network: Network) -> DataFrame:
             changes="collect_list(if(core > 0, struct(core, net), NULL))",
         )
         return inbox.selectExpr(
-            "slug", "size(support) AS previous", f"if(size(changes) > 0, {_SUPPORT}, support) AS support"
+            "slug",
+            "size(support) AS previous",
+            f"if(size(changes) > 0, {_SUPPORT}, support) AS support",
         )
 
     degrees = checkpoint(network.degrees)
@@ -146,7 +149,9 @@ def _contract(network: Network, links: DataFrame, labels: DataFrame) -> Network:
 
 def _volumes(groups: Network) -> DataFrame:
     """`(slug, volume, inside)`: the summed strength of a group's members and the weight within."""
-    ends = groups.links.selectExpr("explode(array(src, dst)) AS slug", "src = dst AS loop", "weight")
+    ends = groups.links.selectExpr(
+        "explode(array(src, dst)) AS slug", "src = dst AS loop", "weight"
+    )
     return summarize(ends, ["slug"], volume="sum(weight)", inside="sum(if(loop, weight, 0)) / 2")
 
 
@@ -155,7 +160,8 @@ def _best_merges(groups: Network, total: int) -> DataFrame:
     volumes = _volumes(groups).select("slug", "volume")
     gain = f"weight / {total} - at_src.volume / {total} * (at_dst.volume / {total}) / 2"
     offers = groups.with_ends(groups.links, volumes).selectExpr(
-        "explode(array(src, dst)) AS slug", f"struct(if(src = dst, 0, {gain}) AS gain, src, dst) AS tie"
+        "explode(array(src, dst)) AS slug",
+        f"struct(if(src = dst, 0, {gain}) AS gain, src, dst) AS tie",
     )
     choices = summarize(offers, ["slug"], tie="max(tie)")
     backers = summarize(choices, ["tie"], slugs="collect_list(slug)")

@@ -52,7 +52,9 @@ def network_triangles(network: Network) -> DataFrame:
     closed = salted_join(wedges, lists.toDF("middle", "further"), ["middle"], fan_out=LIST_FAN_OUT)
     corners = (
         closed.selectExpr("low", "middle", "array_intersect(above, further) AS tops")
-        .selectExpr("size(tops) AS found", "posexplode_outer(array(low, middle) || tops) AS (place, id)")
+        .selectExpr(
+            "size(tops) AS found", "posexplode_outer(array(low, middle) || tops) AS (place, id)"
+        )
         .where("found > 0")
     )
     counts = summarize(corners, ["id"], triangles="sum(if(place < 2, found, 1))")
@@ -73,7 +75,9 @@ def similar_performers(
     (prefix filtering; Xiao et al., 2008). Candidates meet only there, so never through a hub alone.
     """
     vertices, ties = _ranked(network)
-    arcs = ties.selectExpr("stack(2, low, low_degree, high, high, high_degree, low) AS (id, n, partner)")
+    arcs = ties.selectExpr(
+        "stack(2, low, low_degree, high, high, high_degree, low) AS (id, n, partner)"
+    )
     arcs = checkpoint(number_rows(arcs.where(f"n >= {min_common}"), ["id"], ["partner"]))
     candidates = checkpoint(_prefix_candidates(arcs, min_jaccard, min_common))
     similar = _count_common(candidates, arcs).selectExpr(

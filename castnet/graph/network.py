@@ -12,7 +12,7 @@ from castnet.operators.skew import Salting
 from castnet.sources.scratch import checkpoint, stage
 
 STEPS_PER_CHECKPOINT = 5
-MIN_ARCS_PER_PARTITION = 4000
+MIN_ARCS_PER_PARTITION = 10_000
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,12 @@ class Network:
     @cached_property
     def degrees(self) -> DataFrame:
         """`(slug, degree, strength)`: every performer's number of ties and their summed weight."""
-        ends = self.arcs_and_loops.selectExpr("src AS slug", "if(src = dst, NULL, weight) AS weight")
-        return summarize(ends, ["slug"], degree="count(weight)", strength="coalesce(sum(weight), 0)")
+        ends = self.arcs_and_loops.selectExpr(
+            "src AS slug", "if(src = dst, NULL, weight) AS weight"
+        )
+        return summarize(
+            ends, ["slug"], degree="count(weight)", strength="coalesce(sum(weight), 0)"
+        )
 
     @cached_property
     def hubs(self) -> Salting:

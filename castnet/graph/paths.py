@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from castnet.graph.network import STEPS_PER_CHECKPOINT, Messenger, Network, repeat, vector
+from castnet.graph.network import Messenger, Network, repeat, vector
 from castnet.operators.ordered import number_rows
 from castnet.operators.reduce import summarize, union_all
 from castnet.operators.skew import prune, salted_join
@@ -10,64 +10,44 @@ from castnet.sources.scratch import checkpoint
 
 WORD_BITS = 64
 
+_FROM_ORIGIN = "getbit(bits[0], bit) = 1"
+
 
 def search(
-    messenger: Messenger,
-    origins: DataFrame,
-    max_hops: int | None = None,
-    words: int = 1,
-    measure: str = "bits[0]",
+    messenger: Messenger, origins: DataFrame, max_hops: int | None = None, words: int = 1
 ) -> DataFrame:
-    """`(slug, batch, hops, arrived)`: what first reaches each performer at each distance.
+    """`(slug, batch, bits, hops)`: the origins that first reach each performer at each distance.
 
     `origins (slug, batch, bits)` gives each origin of a batch one bit in an array of `words`
-    integers, so that one message serves them all. `arrived` is the growth of `measure`, a number
-    to which every bit adds something; by default, it is the new bits themselves. The messenger must
-    include loops, through which performers keep their state. Only those with news send further.
+    integers, so that one message serves them all. Ties are undirected: whoever was reached before
+    is in one of the last two frontiers, and no set of all visited is needed.
     """
-
-    def hop(state: DataFrame, logged: int) -> DataFrame:
-        heard = messenger.send(state).where(f"sender = slug OR {has_news(logged)}")
-        merged = summarize(
-            heard,
-            ["slug", "batch"],
-            bits=vector("bit_or(bits[{i}])", words),
-            log=vector("sum(if(sender = slug, log[{i}], 0))", logged),
-        )
-        return merged.selectExpr("slug", "batch", "bits", f"array_append(log, {measure}) AS log")
-
-    def has_news(logged: int) -> str:
-        return f"log[{logged - 1}] != log[{logged - 2}]"
-
-    # `log` holds the measure after each of the latest hops, the last two at least.
-    state = origins.selectExpr("slug", "batch", "bits", f"array(0, {measure}) AS log")
-    arrivals, hops = [state.selectExpr("slug", "batch", "0 AS hops", "log[1] AS arrived")], 0
-    while max_hops is None or hops < max_hops:
-        steps = STEPS_PER_CHECKPOINT if max_hops is None else min(STEPS_PER_CHECKPOINT, max_hops - hops)
-        for step in range(steps):
-            state = hop(state, 2 + step)
-        state = checkpoint(state)
-        growth = ", ".join(f"{hops + i}, log[{i + 1}] - log[{i}]" for i in range(1, steps + 1))
-        arrivals.append(state.selectExpr("slug", "batch", f"stack({steps}, {growth}) AS (hops, arrived)"))
-        state = state.selectExpr("slug", "batch", "bits", "slice(log, -2, 2) AS log")
-        hops += steps
-        if state.where(has_news(2)).isEmpty():
-            break
-    return union_all(arrivals).where("arrived != 0")
+    fresh = vector("bit_or(if(known, 0, bits[{i}])) & ~bit_or(if(known, bits[{i}], 0))", words)
+    frontier, recent, arrivals = checkpoint(origins.select("slug", "batch", "bits")), [], []
+    while True:
+        arrivals.append(frontier.selectExpr("*", f"{len(arrivals)} AS hops"))
+        if (max_hops is not None and len(arrivals) > max_hops) or frontier.isEmpty():
+            return union_all(arrivals)
+        recent = [*recent[-1:], frontier.selectExpr("*", "true AS known")]
+        heard = union_all([messenger.send(frontier), *recent])
+        reached = summarize(heard, ["slug", "batch"], bits=fresh)
+        frontier = checkpoint(reached.where(f"bits != array_repeat(0L, {words})"))
 
 
 def connection_distances(network: Network, requests: DataFrame) -> DataFrame:
     """`(request_id, slug, hops)` for everyone within `max_hops` of each request's `from_slug`."""
     asked = _with_origin_numbers(network, requests.select("request_id", "from_slug", "max_hops"))
-    with network.messenger(network.arcs_and_loops) as messenger:
+    with network.messenger() as messenger:
         arrivals = _search_for(messenger, asked)
     distances = (
         arrivals.selectExpr("*", f"explode(sequence(0, {WORD_BITS - 1})) AS bit")
-        .where("getbit(arrived, bit) = 1")
+        .where(_FROM_ORIGIN)
         .select("batch", "bit", "slug", "hops")
     )
     answers = salted_join(distances, asked, ["batch", "bit"])
-    return answers.where("max_hops IS NULL OR hops <= max_hops").select("request_id", "slug", "hops")
+    return answers.where("max_hops IS NULL OR hops <= max_hops").select(
+        "request_id", "slug", "hops"
+    )
 
 
 def connection_paths(casts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -120,21 +100,23 @@ def _search_for(messenger: Messenger, asked: DataFrame) -> DataFrame:
 def _shortest_chains(
     network: Network, messenger: Messenger, pairs: DataFrame, arrivals: DataFrame
 ) -> DataFrame:
-    """Walk from each `to_slug` back to its origin, always on to the partner nearest to it."""
-    from_origin = "getbit(arrived, bit) = 1"
+    """Walk from each `to_slug` back to its origin, always on to the partner nearest to it.
+
+    The messenger includes loops, on which a walk that has arrived waits for the others.
+    """
 
     def step(walks: DataFrame) -> DataFrame:
         around = network.hubs.join(messenger.send(walks), arrivals, ["slug"], also_on=["batch"])
         onward = "if(slug = sender, chain, array(slug) || chain) AS chain"
         chosen = summarize(
-            around.where(from_origin), pairs.columns, chain=f"min(struct(hops, {onward})).chain"
+            around.where(_FROM_ORIGIN), pairs.columns, chain=f"min(struct(hops, {onward})).chain"
         )
         return chosen.selectExpr("*", "chain[0] AS slug")
 
     targets = pairs.selectExpr("*", "to_slug AS slug", "array(to_slug) AS chain")
-    targets = checkpoint(targets.join(arrivals, ["slug", "batch"]).where(from_origin))
+    targets = checkpoint(targets.join(arrivals, ["slug", "batch"]).where(_FROM_ORIGIN))
     longest = targets.selectExpr("coalesce(max(hops), 0)").first()[0]
-    walks = repeat(step, targets.drop("hops", "arrived"), longest)
+    walks = repeat(step, targets.drop("hops", "bits"), longest)
     return walks.select("from_slug", "to_slug", "chain")
 
 

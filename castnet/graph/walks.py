@@ -18,28 +18,27 @@ SEEDS_PER_ROW = 16
 def network_centrality(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """`(slug, degree, strength, pagerank)`, with PageRank weighted by tie strength.
 
-    Performers without ties spread their score over everyone. They all have the same score, so it
-    is tracked as a single number and costs no pass over the data.
+    Performers without ties spread their score over everyone. They all have the same one, the
+    `base` that everybody gets, which follows from its previous value and costs no extra pass.
     """
     degrees = checkpoint(network.degrees)
     size, loners = degrees.selectExpr("greatest(count(*), 1)", "count_if(degree = 0)").first()
-    base = 1 / size
+    base = f"({1 - damping!r}D + {damping * loners!r}D * max(base)) / {size}"
 
     def step(scores: DataFrame) -> DataFrame:
-        nonlocal base
-        base = (1 - damping + damping * loners * base) / size
         return summarize(
             messenger.send(scores),
             ["slug"],
-            degree="count(*)",
             strength="sum(weight)",
-            pagerank=f"{base!r}D + {damping!r}D * sum(weight * pagerank / strength)",
+            base=base,
+            pagerank=f"{base} + {damping!r}D * sum(weight * pagerank / greatest(strength, 1))",
         )
 
-    with network.messenger() as messenger:
-        start = degrees.where("degree > 0").selectExpr("*", f"{base!r}D AS pagerank")
-        tied = repeat(step, start, iterations)
-    return tied.unionByName(degrees.where("degree = 0").selectExpr("*", f"{base!r}D AS pagerank"))
+    idle = degrees.where("degree = 0").selectExpr("slug AS src", "slug AS dst", "0L AS weight")
+    start = degrees.selectExpr("*", f"1D / {size} AS base", f"1D / {size} AS pagerank")
+    with network.messenger(network.arcs.unionByName(idle)) as messenger:
+        scores = repeat(step, start, iterations)
+    return degrees.join(scores.select("slug", "pagerank"), "slug")
 
 
 def network_video_search(

@@ -88,7 +88,9 @@ def predict_video_views(video_records: DataFrame, cutoff: str = DEFAULT_CUTOFF)
         unseen = learner.fit(hasher.transform(training)).transform(hasher.transform(unseen))
     else:
         unseen = unseen.withColumn("prediction", lit(mean or 0.0))
-    return unseen.selectExpr("url", "label AS actual_log_views", "prediction AS predicted_log_views")
+    return unseen.selectExpr(
+        "url", "label AS actual_log_views", "prediction AS predicted_log_views"
+    )
 
 
 def _described_videos(video_records: DataFrame, cutoff: str) -> DataFrame:

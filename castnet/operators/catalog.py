@@ -103,8 +103,9 @@ def property_graph(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     authored = tables["videos"].where("author != ''")
 
     def vertices(label: str, rows: DataFrame, key: str, caption: str | None = None) -> DataFrame:
-        columns = f"'{label}:' || {key} AS id", f"'{label}' AS label", f"{caption or key} AS caption"
-        return rows.selectExpr(*columns)
+        return rows.selectExpr(
+            f"'{label}:' || {key} AS id", f"'{label}' AS label", f"{caption or key} AS caption"
+        )
 
     def edges(kind: str, rows: DataFrame, src: str, dst: str) -> DataFrame:
         return rows.selectExpr(f"{src} AS src", f"{dst} AS dst", f"'{kind}' AS type")
@@ -182,6 +183,8 @@ def latest_performers(directory: DataFrame) -> DataFrame:
 def _bridge(videos: DataFrame, values: str, normal_form: Callable[[str], str]) -> DataFrame:
     """`(url, target_key, pos)` for each distinct value of a list, at its first position."""
     entry = f"struct({normal_form('value')} AS target_key, pos AS pos)"
-    entries = videos.selectExpr("url", f"sort_array(transform({values}, (value, pos) -> {entry})) AS e")
+    entries = videos.selectExpr(
+        "url", f"sort_array(transform({values}, (value, pos) -> {entry})) AS e"
+    )
     is_first = "x.target_key != '' AND x.target_key IS DISTINCT FROM get(e, i - 1).target_key"
     return entries.selectExpr("url", f"inline(filter(e, (x, i) -> {is_first}))")

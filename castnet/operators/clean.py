@@ -61,7 +61,9 @@ def normalize_times(
     records: DataFrame, duration: str = "duration", date: str = "upload_date"
 ) -> DataFrame:
     """Add `duration_seconds`, `clock_text` and `upload_day`, read from two text columns."""
-    timed = records.withColumn("duration_seconds", expr(times.duration_seconds(identifier(duration))))
+    timed = records.withColumn(
+        "duration_seconds", expr(times.duration_seconds(identifier(duration)))
+    )
     return timed.selectExpr(
         "*",
         f"{times.clock_text('duration_seconds')} AS clock_text",

@@ -160,7 +160,9 @@ def extract_albums(
     captures: DataFrame, site: SiteProfile = DEFAULT_SITE, choose: Choice = latest_captures
 ) -> DataFrame:
     """`album_url`, the first album link in each block of the album listings that has one."""
-    found = select_elements("html", every(site.selectors.album_block, links=every("a", href="href")))
+    found = select_elements(
+        "html", every(site.selectors.album_block, links=every("a", href="href"))
+    )
     pages = read_pages(fetched_pages(captures, site, "album_listing"), choose, _elements=found)
     is_album = urls.link_tests("candidate.href", site)["is_album"]
     album_url = _first_valid("element.links", urls.absolute("candidate.href", site), is_album)

@@ -12,7 +12,7 @@ from castnet.sources.scratch import checkpoint
 
 
 def classify_links(links: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
-    """Add a flag per kind of link. They can overlap: a video thumbnail passes as a profile photo."""
+    """Add a flag per kind of link. They overlap: a video thumbnail passes as a profile photo."""
     tests = urls.link_tests("href", site)
     return links.selectExpr("*", *(f"coalesce({test}, false) AS {f}" for f, test in tests.items()))
 

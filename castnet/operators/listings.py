@@ -39,12 +39,8 @@ def take_listing(plans: DataFrame, items: DataFrame, position: str = "pos") -> D
         f"{position} AS position",
         f"struct({payload}) AS item",
     ).where("page_num IS NOT NULL")
-    bookmarks = plans.selectExpr(
-        "listing",
-        "request_id",
-        "wanted",
-        f"stack(2, first_page, -1, coalesce(last_page, {LAST_POSSIBLE_PAGE}), 1) AS (page_num, side)",
-    )
+    ends = f"stack(2, first_page, -1, coalesce(last_page, {LAST_POSSIBLE_PAGE}), 1)"
+    bookmarks = plans.selectExpr("listing", "request_id", "wanted", f"{ends} AS (page_num, side)")
     order = ["page_num", "side", "position", "request_id"]
     groups = OrderedGroups.of(union_all([entries, bookmarks]), ["listing"], order)
     counted = checkpoint(groups.running("number", "sum", "int(side = 0)").rows())
@@ -91,7 +87,9 @@ def list_videos(
 
 def album_contents(captures: DataFrame, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
     """`(preview_url, album_url, preview_pos, photo_url)` for every preview that has a photo."""
-    previews = extract.extract_album_previews(captures, site).withColumnRenamed("pos", "preview_pos")
+    previews = extract.extract_album_previews(captures, site).withColumnRenamed(
+        "pos", "preview_pos"
+    )
     photos = extract.extract_photo_urls(captures, site)
     return salted_join(checkpoint(previews), photos, ["preview_url"])
 

@@ -70,7 +70,9 @@ def _join_matches(marked: DataFrame, by_item: Salting) -> DataFrame:
     joined = union_all(
         [
             by_item.join(probes, postings.where("NOT other_is_popular"), ["item"]),
-            by_item.join(postings.where("other_is_popular"), probes.where("NOT is_popular"), ["item"]),
+            by_item.join(
+                postings.where("other_is_popular"), probes.where("NOT is_popular"), ["item"]
+            ),
         ]
     )
     return joined.selectExpr("owner", "other", "weight", f"{_POPULAR_SCORE} AS popular_score")

@@ -50,7 +50,9 @@ def video_listing_plans(requests: DataFrame, site: SiteProfile = DEFAULT_SITE) -
     Any keyword, even a lone facet, makes the request a search, which has its own sort words.
     """
     is_search = f"size({KEYWORDS}) > 0"
-    search_url, browse_url = (quote(site.base_url + p) for p in (site.search_path, site.videos_path))
+    search_url, browse_url = (
+        quote(site.base_url + p) for p in (site.search_path, site.videos_path)
+    )
     code = f"if({is_search}, {sort_choice(site.search_sorts)}, {sort_choice(site.browse_sorts)})"
     listing = _listing(
         f"if({is_search}, {search_url}, {browse_url})",

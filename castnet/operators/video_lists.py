@@ -92,9 +92,14 @@ def performer_videos(
         performer_video_urls(lookups, site), [*LIST_KEYS, "error"], lookups="count(*)"
     )
     pages = checkpoint(video_list_pages(captures, site, lookups, with_links=True))
-    stops = summarize(pages.where("status != 'ok'"), LIST_KEYS, stop="min(struct(page_num, status))")
+    stops = summarize(
+        pages.where("status != 'ok'"), LIST_KEYS, stop="min(struct(page_num, status))"
+    )
     lists = requested.join(stops, list(LIST_KEYS), "left").selectExpr(
-        *LIST_KEYS, "coalesce(error, stop.status) AS reason", "lookups", "stop.page_num AS stop_page"
+        *LIST_KEYS,
+        "coalesce(error, stop.status) AS reason",
+        "lookups",
+        "stop.page_num AS stop_page",
     )
     kept = _before_stop(salted_join(pages, lists, LIST_KEYS))
     links = (
@@ -126,7 +131,9 @@ def top_performer_videos(
     listed = performers.select("seq", *LIST_KEYS, "site_rank")
     links = checkpoint(links)
     without_links = listed.join(links.select(*LIST_KEYS).distinct(), list(LIST_KEYS), "left_anti")
-    rows = salted_join(links, listed, LIST_KEYS).unionByName(without_links, allowMissingColumns=True)
+    rows = salted_join(links, listed, LIST_KEYS).unionByName(
+        without_links, allowMissingColumns=True
+    )
     return rows.select("seq", *LIST_KEYS, "site_rank", "page_num", "pos", "video_url")
 
 

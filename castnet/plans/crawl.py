@@ -21,7 +21,9 @@ def load_pages(
     tables = {"captures.parquet": captures, "unreadable_pages": unreadable}
     loaded = OutputFolder(spark, output_dir).write_all(tables)["captures.parquet"]
     return loaded.selectExpr(
-        "* EXCEPT (html)", "bigint(octet_length(html)) AS html_bytes", "sha2(html, 256) AS html_sha256"
+        "* EXCEPT (html)",
+        "bigint(octet_length(html)) AS html_bytes",
+        "sha2(html, 256) AS html_sha256",
     )
 
 

@@ -95,7 +95,9 @@ def _write_days(output: OutputFolder, records: DataFrame, days: Sequence[date])
         "daily_quarantine": filter_incomplete(records, DETAIL_FIELDS),
     }
     writes = [
-        partial(output.replace_partitions, name, table.drop("is_valid", "members"), "load_day", days)
+        partial(
+            output.replace_partitions, name, table.drop("is_valid", "members"), "load_day", days
+        )
         for name, table in tables.items()
     ]
     concurrently(output.spark, *writes)

@@ -81,7 +81,7 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different videos, performers and authors in each category, monthly and overall."""
+    """Estimate the different videos, performers and authors per category, monthly and overall."""
     return reports.category_reach(read_table(spark, data_dir, "video_records"))
 
 

@@ -100,7 +100,9 @@ def take_listing(
     The card last seen at each position of a page counts, if it is complete.
     """
     plans = requests.video_listing_plans(read_table(spark, data_dir, "listing_requests"), site)
-    shown = latest(read_table(spark, data_dir, "card_records"), ["listing_url", "pos"], RECORD_ORDER)
+    shown = latest(
+        read_table(spark, data_dir, "card_records"), ["listing_url", "pos"], RECORD_ORDER
+    )
     cards = filter_complete(shown, VIDEO_CARD_FIELDS)
     return listings.take_listing(
         plans, cards.selectExpr("listing_url AS page_url", "pos", *VIDEO_CARD_FIELDS)
@@ -183,7 +185,7 @@ def album_listing_urls(
 def performer_video_urls(
     spark: SparkSession, data_dir: str, *, site: SiteProfile = DEFAULT_SITE
 ) -> DataFrame:
-    """Plan the URL of each looked-up performer's video list, or say what is wrong with the lookup."""
+    """Plan the URL of each looked-up performer's video list, or say why there is none."""
     planned = requests.performer_video_urls(read_table(spark, data_dir, "performer_lookups"), site)
     return planned.select("lookup_id", "list_url", "error")
 

@@ -17,5 +17,7 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """A job's statement, complete with the shared terms."""
-    shared, body = (files(__name__).joinpath(f"{n}.sql").read_text("utf-8") for n in (_SHARED, name))
+    shared, body = (
+        files(__name__).joinpath(f"{n}.sql").read_text("utf-8") for n in (_SHARED, name)
+    )
     return f"{shared}SELECT * FROM (\n{body})"

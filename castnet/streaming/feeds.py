@@ -72,7 +72,11 @@ def photo_feed(
         "page_id", "pos AS album_pos", "album_url"
     )
     return _append_joined(
-        albums, lambda batch: follow_albums(batch, contents), output, "photo_feed", PHOTO_FEED_SCHEMA
+        albums,
+        lambda batch: follow_albums(batch, contents),
+        output,
+        "photo_feed",
+        PHOTO_FEED_SCHEMA,
     )
 
 

@@ -51,7 +51,7 @@ def append_to(stream: DataFrame, output: OutputFolder, name: str) -> StreamJob:
 def upsert_into(
     aggregate: DataFrame, keys: Sequence[str], output: OutputFolder, name: str
 ) -> StreamJob:
-    """Keep a table equal to a streaming aggregate, writing only the rows that each batch changes."""
+    """Keep a table equal to a streaming aggregate, writing only the rows that a batch changes."""
     table = VersionedTable(output.spark, output.path(name), aggregate.schema, keys)
     writer = checkpointed(aggregate, output, name).outputMode("update")
     return StreamJob([writer.foreachBatch(_committing(table))], table.read)

@@ -27,11 +27,11 @@ def upsert_performers(records: DataFrame, output: OutputFolder) -> StreamJob:
 
     Sightings without a slug go to `rejected_sightings`.
     """
-    fields = identifiers(name for name in (*PERFORMER_FIELDS, "record_id", "scraped_at") if name != "slug")
+    profile = identifiers(name for name in PERFORMER_FIELDS if name != "slug")
     performers = summarize(
         records.where("slug != ''"),
         ["slug"],
-        newest=f"max_by(struct({fields}), {_POSITION})",
+        newest=f"max_by(struct({profile}, record_id, scraped_at), {_POSITION})",
         first_seen="min(scraped_at)",
     )
     table = upsert_into(

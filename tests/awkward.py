@@ -13,7 +13,9 @@ from tests.naive.basics import BASE
 from tests.support import instant
 
 NAMES = [f"Player {number}" for number in range(70)] + ["Zoë O'Neil", "РЕКА Зорвэ", "風景", "Al Ell"]
-ODD_NAMES = [None, "", " ", "--", " PLAYER\xa00 ", "Playr 1", "Player 1x", "Al El", "Al Elll", "Zoe O Neil"]
+ODD_NAMES = [
+    None, "", " ", "--", " PLAYER\xa00 ", "Playr 1", "Player 1x", "Al El", "Al Elll", "Zoe O Neil"
+]
 LABELS = ["Dance", " dance\n", "Short Film", "RIVER", "río", "a,b", 'say "hi"', "\xa0", "", None]
 TITLES = [
     "River & rain",
@@ -26,19 +28,54 @@ TITLES = [
     None,
 ]
 COUNTS = [
-    *("7", " 12 Views", "+5", "-3", "007", "0", "4.1M", "3B", "0.0000005M", "16.7K\xa0Views", "1.M"),
+    *(
+        "7",
+        " 12 Views",
+        "+5",
+        "-3",
+        "007",
+        "0",
+        "4.1M",
+        "3B",
+        "0.0000005M",
+        "16.7K\xa0Views",
+        "1.M",
+    ),
     *("1,234", " 1,2 ", ", 5", "1.5", "2m", "٣", "9223372036854775807", "9223372036854775808"),
     *("9223372036.854775807B", "9223372036.854775808B", "1.99999999999999999999999M", "", None),
 ]
 DURATIONS = [
-    *("PT5M3S", "PT754S", "PT1H02M03S", "PT100H", "PT", "pt5m", "PT3S5M", "PT1.5S", "PT9999999999S"),
-    *("4:31", " 1:02:03\n", "75:10", "00:75:10", "05", "1:2", "596523:14:07", "596523:14:08", "", None),
+    *(
+        "PT5M3S",
+        "PT754S",
+        "PT1H02M03S",
+        "PT100H",
+        "PT",
+        "pt5m",
+        "PT3S5M",
+        "PT1.5S",
+        "PT9999999999S",
+    ),
+    *(
+        "4:31",
+        " 1:02:03\n",
+        "75:10",
+        "00:75:10",
+        "05",
+        "1:2",
+        "596523:14:07",
+        "596523:14:08",
+        "",
+        None,
+    ),
 ]
 DATES = [
     *("2021-05-06", "2022-05-31", "2023-03-01T23:30:00-05:00", "2023-12-31", "2024-01-01"),
     *("on 2024-02-29!", "2023-02-30 2023-02-01", "0000-01-01", "24-1-1", "", None),
 ]
-SORTS = [None, "", "rank", "Most VIEWED", "recently viewed", "top rated", "rating", "LONGEST", "new"]
+SORTS = [
+    None, "", "rank", "Most VIEWED", "recently viewed", "top rated", "rating", "LONGEST", "new"
+]
 KEYWORDS = [
     *(None, [], [None], [""], ["river"], ["RIVER", "rain"], ["pro"], ["home", "dance", "pro"]),
     *([" río ", None, "a~b*c"], ["nature", "river", "nature"], ["absent", "river"], ["short-film"]),
@@ -78,7 +115,9 @@ class AwkwardCrawl:
         return self.random.sample(delivered, len(delivered))
 
     def _slug(self):
-        return self._mostly(f"player-{self._skewed(range(12))}", "", "al-ell", "zoë-o-neil", "a?b=1")
+        return self._mostly(
+            f"player-{self._skewed(range(12))}", "", "al-ell", "zoë-o-neil", "a?b=1"
+        )
 
     def _profile(self):
         return f"/{self.pick(['star', 'model'])}/{self._slug()}"
@@ -98,7 +137,8 @@ class AwkwardCrawl:
         """An element in varying case, quoting and attribute order, at times left open."""
         name, mark = self._mostly(name, name.upper()), self.pick("\"'")
         pairs = [
-            f" {key.strip('_').replace('_', '-')}{self._mostly('=', ' = ')}{mark}{escape(value)}{mark}"
+            f" {key.strip('_').replace('_', '-')}{self._mostly('=', ' = ')}"
+            f"{mark}{escape(value)}{mark}"
             for key, value in attributes.items()
             if value is not None
         ]
@@ -142,7 +182,9 @@ class AwkwardCrawl:
 
     def _album_block(self):
         album = self._mostly(f"/album/{self._skewed(range(8))}", "/albums/misc", f"{BASE}/album/1")
-        return self._tag("div", f"<div></div>{self._tag('a', 'x', href=album)}", class_="album-block")
+        return self._tag(
+            "div", f"<div></div>{self._tag('a', 'x', href=album)}", class_="album-block"
+        )
 
     def _listing(self, kind):
         if kind == "photos":
@@ -161,7 +203,9 @@ class AwkwardCrawl:
             "interactionStatistic": self._mostly([views, 1], [], [{}, views], views),
         }
         text = json.dumps(data, indent=self.pick([None, 1]))
-        return self._mostly(text, text[:-1], text * 2, f"[{text}]", "{'author': \"O'Neil\"}", "null")
+        return self._mostly(
+            text, text[:-1], text * 2, f"[{text}]", "{'author': \"O'Neil\"}", "null"
+        )
 
     def _video_page(self, path):
         tag = self._tag
@@ -211,13 +255,17 @@ class AwkwardCrawl:
             images = (self._tag("img", src=self._image(f)) for f in ("logo", "pics/albums"))
             pages.append((f"/photo/{number}", self._page("".join(images))))
         rows = [{"url": BASE + path, "html": html} for path, html in pages]
-        rows.append({"url": "https://other.example/watch.php?key=v0", "html": self._video_page("/")})
+        rows.append(
+            {"url": "https://other.example/watch.php?key=v0", "html": self._video_page("/")}
+        )
         return self._log(rows, "page_id", "fetched_at", [0, 1, 23.999999, 24, 30.5, 72])
 
     def pages(self):
         def item():
             inner = self._mostly("", "<ul><li>in&shy;ner<li>most</ul>", DECOYS)
-            return self._tag("li", self._tag("a", " &euro;&#150;5\xa0", href=self.pick(LABELS)) + inner)
+            return self._tag(
+                "li", self._tag("a", " &euro;&#150;5\xa0", href=self.pick(LABELS)) + inner
+            )
 
         menus = (self._tag("nav", self._tag("ul", "".join(self._some(item, 6)))) for _ in range(30))
         return [{"page_id": n, "html": self._page(menu * 2)} for n, menu in enumerate(menus)]
@@ -247,7 +295,9 @@ class AwkwardCrawl:
         ]
 
     def video_lookups(self):
-        urls = [None, "", self._video(), BASE + "/album/1", "https://other.example/watch.php?key=v0"]
+        urls = [
+            None, "", self._video(), BASE + "/album/1", "https://other.example/watch.php?key=v0"
+        ]
         return [
             {
                 "lookup_id": number,
@@ -312,7 +362,16 @@ class AwkwardCrawl:
         )
 
     def link_records(self):
-        odd = [None, "", "#", "/album/7", "/albums/", "/photo/13", "/model/superstar/", "HTTP://x/star/a"]
+        odd = [
+            None,
+            "",
+            "#",
+            "/album/7",
+            "/albums/",
+            "/photo/13",
+            "/model/superstar/",
+            "HTTP://x/star/a",
+        ]
         images = [self._image(folder) for folder in ("p", "videos", "pics/albums")]
         return self._log(
             {

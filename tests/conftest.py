@@ -19,6 +19,12 @@ CLUSTER_LIKE = {
     ROWS_PER_LANE_SETTING: "32",
 }
 
+# Thousands of tiny tasks run fastest with the quick compiler and a small young generation.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=400m "
+    "-XX:+UseParallelGC -Xmn600m"
+)
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -41,8 +47,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny tasks run faster in a small young generation and small buffers.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=400m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -108,7 +108,9 @@ def video_cards(page):
 
 def albums(page):
     for pos, block in enumerate(page.all("div", "album-block")):
-        yield {"pos": pos, "album_url": absolute(first_of(h for h in block.hrefs() if "/album/" in h))}
+        yield {
+            "pos": pos, "album_url": absolute(first_of(h for h in block.hrefs() if "/album/" in h))
+        }
 
 
 def complete(cards):
@@ -193,7 +195,9 @@ def listing_of(request):
         return first_of(code for word, code in pairs if word in (request["sort_by"] or "").lower())
 
     if request["kind"] == "performers":
-        path, query = "/performers", {"o": code("view:mv trend:t subs:ms alpha:a videos:nv random:r")}
+        path, query = "/performers", {
+            "o": code("view:mv trend:t subs:ms alpha:a videos:nv random:r")
+        }
     elif request["kind"] == "photos":
         topics = [word for word in words if word in ("nature", "city", "sport", "music", "misc")]
         path = "/albums/" + "-".join(topics)
@@ -232,7 +236,9 @@ class Crawl:
 
     @staticmethod
     def _latest(fetches):
-        return last_by((f for f in fetches if f["html"] is not None), "url", "fetched_at", "page_id")
+        return last_by(
+            (f for f in fetches if f["html"] is not None), "url", "fetched_at", "page_id"
+        )
 
     def _rows(self, kind, read, every_fetch=False):
         return [
@@ -477,7 +483,9 @@ class Crawl:
 
     def stream_capture_health(self):
         def group(fetch):
-            return fetch["fetched_at"].replace(minute=0, second=0, microsecond=0), fetch["page_kind"]
+            return fetch["fetched_at"].replace(
+                minute=0, second=0, microsecond=0
+            ), fetch["page_kind"]
 
         for (hour, kind), fetches in grouped(self.classify_pages(), group).items():
             titles = [fetch["title"] or "" for fetch in fetches]

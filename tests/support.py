@@ -46,11 +46,15 @@ def tuples_of(result, *columns: str) -> list[tuple]:
 
 def assert_rows(result, expected) -> None:
     """Compare in any order. Expected rows are dicts that have at least the result's columns."""
-    wanted = sorted((tuple(row[name] for name in result.columns) for row in expected), key=_sort_key)
+    wanted = sorted(
+        (tuple(row[name] for name in result.columns) for row in expected), key=_sort_key
+    )
     found = tuples_of(result)
     for found_row, wanted_row in zip(found, wanted):
         assert all(map(_equal, found_row, wanted_row)), f"found {found_row}, wanted {wanted_row}"
-    assert len(found) == len(wanted), f"unmatched: {(found[len(wanted) :] + wanted[len(found) :])[:3]}"
+    assert len(found) == len(
+        wanted
+    ), f"unmatched: {(found[len(wanted) :] + wanted[len(found) :])[:3]}"
 
 
 def _sort_key(value):

@@ -31,7 +31,9 @@ def largest_share(rows, partition="spark_partition_id()"):
 def test_salted_join_equals_a_plain_join(skewed, how):
     rows = [("hot", 1), ("hot", 2), ("3", 3), ("absent", 4), (None, 5)]
     few = skewed.sparkSession.createDataFrame(rows, "key string, value int")
-    assert tuples_of(salted_join(skewed, few, ["key"], how)) == tuples_of(skewed.join(few, "key", how))
+    assert tuples_of(salted_join(skewed, few, ["key"], how)) == tuples_of(
+        skewed.join(few, "key", how)
+    )
 
 
 def test_salted_join_spreads_the_hot_key(skewed):

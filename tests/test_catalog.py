@@ -64,7 +64,9 @@ def test_view_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
         values, slack = sorted(views[category]), 0.002 * n + 1
         for q, value in zip((0.5, 0.9, 0.99), quantiles):
             assert value in values
-            assert bisect_left(values, value) + 1 - slack <= q * n <= bisect_right(values, value) + slack
+            assert bisect_left(
+                values, value
+            ) + 1 - slack <= q * n <= bisect_right(values, value) + slack
 
 
 def test_random_order_is_repeatable_and_unrelated_to_the_data(spark, data_dir):

@@ -52,11 +52,15 @@ def test_a_profile_adapts_the_main_job_to_another_site(spark, tmp_path, capsys):
 
     assert capsys.readouterr().out.count("https://it's.example/clip/9") == 2
     performers = spark.read.parquet(f"{tmp_path}/out/top_performers")
-    assert tuples_of(performers, "slug", "profile_type", "view_count") == [("ann", "artist", 1500)] * 2
+    assert tuples_of(
+        performers, "slug", "profile_type", "view_count"
+    ) == [("ann", "artist", 1500)] * 2
 
 
 def test_a_result_is_written_under_the_name_of_its_job(spark, data_set, tmp_path):
-    options = ["--output", str(tmp_path), "--format", "json", "--set", 'options=["view"]', "--set", "k=2"]
+    options = [
+        "--output", str(tmp_path), "--format", "json", "--set", 'options=["view"]', "--set", "k=2"
+    ]
     main(["sort_videos", data_set("sf0.001"), *options])
     written = spark.read.json(f"{tmp_path}/sort_videos")
     assert tuples_of(written, "sort_option", "seq") == [("view", 1), ("view", 2)]

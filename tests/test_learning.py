@@ -70,7 +70,9 @@ def test_partnerships(spark, data_dir):
     for slug, rows in found.items():
         _, places, candidates, scores = map(list, zip(*rows))
         assert places == list(range(1, len({*candidates}) + 1)) and len(places) <= 10
-        assert all(other in old and other != slug and other not in old[slug] for other in candidates)
+        assert all(
+            other in old and other != slug and other not in old[slug] for other in candidates
+        )
         assert scores == sorted(scores, reverse=True) and 0 < scores[-1] <= scores[0] <= 1
     hits = [
         any(row[2] in newcomers for row in found.get(slug, ()))
@@ -104,7 +106,9 @@ def test_predictions_with_too_little_to_learn_from(spark):
     assert tuples_of(videos.predict_production(records)) == [("late", None, 0.5, "professional")]
     assert tuples_of(videos.predict_video_views(records)) == [("late", None, 0.0)]
     records = frame(spark, "video_records", [late, early | {"accurate_views": 9}])
-    assert tuples_of(videos.predict_video_views(records)) == [("late", None, pytest.approx(math.log(10)))]
+    assert tuples_of(videos.predict_video_views(records)) == [
+        ("late", None, pytest.approx(math.log(10)))
+    ]
 
 
 def test_every_performer_gets_a_unit_vector(spark, data_dir):

@@ -56,7 +56,9 @@ def test_titles(spark):
         "<title>cut off": "cut off",
         "<titles>no</titles>": None,
     }
-    assert evaluate(spark, titles, expr(markup.element_text(markup.title_element("html")))) == titles
+    assert evaluate(
+        spark, titles, expr(markup.element_text(markup.title_element("html")))
+    ) == titles
 
 
 def test_links_of_the_head(spark):
@@ -96,8 +98,8 @@ def test_nested_elements_end_where_they_should(spark):
 )
 def test_blocks_follow_their_selectors(spark, container, item, blocks):
     html = (
-        "<ul><li class=x>z</ul><nav><ul><li> a<ul><li>b<li><a>c</a><a href=1></ul><li class=x>d</nav>"
-        "<nav id=second><li>e"
+        "<ul><li class=x>z</ul><nav><ul><li> a<ul><li>b<li><a>c</a><a href=1></ul><li class=x>d"
+        "</nav><nav id=second><li>e"
     )
     pages = frame(spark, "pages", [{"page_id": 1, "html": html}, {"page_id": 2}])
     found = tuples_of(extract_blocks(pages, container, item), "pos", "block_text", "href")

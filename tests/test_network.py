@@ -27,7 +27,9 @@ def network(casts):
 
 def build(spark, all_casts):
     """The same network for Spark and for the textbook algorithms."""
-    members = spark.createDataFrame([(sorted(cast),) for cast in all_casts], "members array<string>")
+    members = spark.createDataFrame(
+        [(sorted(cast),) for cast in all_casts], "members array<string>"
+    )
     return Network.from_casts(members), naive.network_of(all_casts)
 
 
@@ -102,7 +104,9 @@ def test_modularity_communities(spark, data_dir, network):
     result = jobs.network_modularity_communities(spark, data_dir)
     labels = dict(tuples_of(result, "slug", "community"))
     quality, best_merge = naive.modularity(network, labels)
-    assert_rows(result, [row | {"modularity": quality} for row in named_groups(labels, "community")])
+    assert_rows(
+        result, [row | {"modularity": quality} for row in named_groups(labels, "community")]
+    )
     assert labels.keys() == network.keys()
     component = naive.components(network)
     for name, members in grouped(labels, labels.get).items():
@@ -144,7 +148,9 @@ def test_paths(spark, data_dir, network, casts):
 
 def test_video_search(spark, data_dir, network, casts):
     found = grouped(tuples_of(jobs.network_video_search(spark, data_dir)), lambda row: row[0])
-    seeds = {request["from_slug"] for request in table(data_dir, "connection_requests")} & {*network}
+    seeds = {
+        request["from_slug"] for request in table(data_dir, "connection_requests")
+    } & {*network}
     assert found.keys() <= seeds
     for seed in seeds:
         ranks = naive.personal_pagerank(network, seed)
@@ -192,7 +198,9 @@ def test_a_long_chain_is_one_component(spark):
 
 
 def test_a_network_can_be_built_from_ties_in_either_direction(spark):
-    ties = spark.createDataFrame([("b", "a", 1), ("a", "b", 2), ("c", "c", 9)], ["src", "dst", "weight"])
+    ties = spark.createDataFrame(
+        [("b", "a", 1), ("a", "b", 2), ("c", "c", 9)], ["src", "dst", "weight"]
+    )
     stored = Network.from_ties(ties, spark.createDataFrame([("d",)], ["slug"]))
     assert tuples_of(stored.ties) == [("a", "b", 3)]
     assert tuples_of(stored.degrees) == [("a", 1, 3), ("b", 1, 3), ("c", 0, 0), ("d", 0, 0)]
@@ -203,7 +211,9 @@ def test_distances_from_more_origins_than_one_word_has_bits(spark):
     requests = [{"request_id": n, "from_slug": f"p{n}"} for n in range(150)]
     result = paths.connection_distances(stored, frame(spark, "connection_requests", requests))
     assert tuples_of(result) == sorted(
-        (n, slug, hops) for n in range(150) for slug, hops in naive.distances(network, f"p{n}").items()
+        (n, slug, hops)
+        for n in range(150)
+        for slug, hops in naive.distances(network, f"p{n}").items()
     )
 
 
@@ -229,4 +239,6 @@ def test_assortativity_of_a_regular_network_is_undefined(spark):
     stored, _ = build(spark, [{"a", "b", "c"}])
     no_types = spark.createDataFrame([], "slug string, profile_type string")
     [summary] = rows_of(neighbourhoods.network_summary(stored, no_types))
-    assert (summary["density"], summary["assortativity"], summary["same_type_share"]) == (1, None, None)
+    assert (summary["density"], summary["assortativity"], summary["same_type_share"]) == (
+        1, None, None
+    )

@@ -19,7 +19,9 @@ from tests.naive import pages
 from tests.naive.basics import BASE, current_videos, table
 from tests.support import add_file, assert_rows, instant, rows_of, tuples_of
 
-HARD_TEXTS = ['a,"b"', "back\\slash\\", '\\"', " pad ", "\r\n", "a\nb\rc\r\nd", "#1", "🎬\xa0\0", '""']
+HARD_TEXTS = [
+    'a,"b"', "back\\slash\\", '\\"', " pad ", "\r\n", "a\nb\rc\r\nd", "#1", "🎬\xa0\0", '""'
+]
 
 
 @pytest.fixture
@@ -51,7 +53,9 @@ def test_damaged_json_lines_are_set_aside_with_their_text(spark, tmp_path, out):
     page = {"page_id": 1, "url": "u", "fetched_at": instant(1e-9), "html": "".join(HARD_TEXTS)}
     line = json.dumps(page, default=lambda time: time.isoformat())
     # Corrupted on purpose.
-    damaged = [line[:-1], "not json", '{"page_id": "x"}', '{"html": "no id"}', line + line, f"[{line}]"]
+    damaged = [
+        line[:-1], "not json", '{"page_id": "x"}', '{"html": "no id"}', line + line, f"[{line}]"
+    ]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "pages.json").write_text("\n".join([line, *damaged, "", line]))
     crawl.load_pages(spark, str(tmp_path / "in"), out)
@@ -195,9 +199,15 @@ def test_the_daily_load_resumes_with_the_unfinished_days(spark, awkward, out, mo
     again = daily.daily_catalog_load(spark, awkward, out, first_day=day, last_day=day, reload=True)
     assert_rows(again, [row for row in expected if str(row["load_day"]) == day])
     assert written == [1, 2, 2, 4, 2]
-    counted = {"daily_videos": "loaded_records", "daily_cast": "cast_rows", "daily_quarantine": "quarantined"}
+    counted = {
+        "daily_videos": "loaded_records",
+        "daily_cast": "cast_rows",
+        "daily_quarantine": "quarantined",
+    }
     for name, column in counted.items():
-        assert daily_counts(spark, out, name) == {r["load_day"]: r[column] for r in expected if r[column]}
+        assert daily_counts(spark, out, name) == {
+            r["load_day"]: r[column] for r in expected if r[column]
+        }
 
 
 def test_a_late_capture_reloads_its_own_day(spark, awkward, tmp_path, out):
@@ -205,7 +215,10 @@ def test_a_late_capture_reloads_its_own_day(spark, awkward, tmp_path, out):
     url = next(r["page_url"] for r in source.extract_video_details() if r["status"] == "ok")
 
     def load(*fetches):
-        rows = [{"page_id": h, "url": url, "fetched_at": instant(h), "html": html} for h, html in fetches]
+        rows = [
+            {"page_id": h, "url": url, "fetched_at": instant(h), "html": html}
+            for h, html in fetches
+        ]
         daily.daily_catalog_load(spark, add_file(tmp_path, "captures", rows), out)
         return [daily_counts(spark, out, name) for name in ("daily_videos", "daily_quarantine")]
 

@@ -17,12 +17,16 @@ from tests.support import add_file, assert_rows, instant, tuples_of
 
 
 def in_order(records):
-    return sorted(last_by(records, "record_id").values(), key=lambda r: (r["scraped_at"], r["record_id"]))
+    return sorted(
+        last_by(records, "record_id").values(), key=lambda r: (r["scraped_at"], r["record_id"])
+    )
 
 
 def expected_rows(job, data_dir):
     if job == "stream_upsert_performers":
-        named = (record for record in in_order(table(data_dir, "performer_records")) if record["slug"])
+        named = (
+            record for record in in_order(table(data_dir, "performer_records")) if record["slug"]
+        )
         groups = grouped(named, lambda record: record["slug"]).values()
         return [seen[-1] | {"first_seen": seen[0]["scraped_at"]} for seen in groups]
     if job == "stream_new_videos":
@@ -35,7 +39,9 @@ def expected_rows(job, data_dir):
         ]
     if job == "stream_coappearance_edges":
         ties = network.network_of(network.casts(data_dir).values())
-        return [{"src": a, "dst": b, "weight": w} for a in ties for b, w in ties[a].items() if a < b]
+        return [
+            {"src": a, "dst": b, "weight": w} for a in ties for b, w in ties[a].items() if a < b
+        ]
     return getattr(pages.crawl(data_dir), job)()
 
 
@@ -70,7 +76,9 @@ def test_small_batches_restarts_and_replays_change_nothing(
     monkeypatch.setattr(versioned, "SNAPSHOT_INTERVAL", 2)
     spark, whole = cluster_like, data_set("awkward")
     output = OutputFolder(spark, str(tmp_path / "out"))
-    at_rest = [read_table(spark, whole, source)] if build in (feeds.video_feed, feeds.photo_feed) else []
+    at_rest = [read_table(spark, whole, source)] if build in (
+        feeds.video_feed, feeds.photo_feed
+    ) else []
 
     def deliver(*parts):
         for part in parts:
@@ -108,7 +116,9 @@ def test_ties_survive_a_stop_between_their_two_tables(spark, tmp_path, monkeypat
 def test_sightings_without_a_slug_are_set_aside(spark, tmp_path):
     slugs = ["a", "", None]
     rows = [{"record_id": n, "scraped_at": instant(), "slug": slug} for n, slug in enumerate(slugs)]
-    streams.stream_upsert_performers(spark, add_file(tmp_path, "performer_records", rows), f"{tmp_path}/out")
+    streams.stream_upsert_performers(
+        spark, add_file(tmp_path, "performer_records", rows), f"{tmp_path}/out"
+    )
     rejected = spark.read.parquet(f"{tmp_path}/out/rejected_sightings")
     assert tuples_of(rejected, "record_id") == [(1,), (2,)]
 
