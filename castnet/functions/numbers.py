@@ -3,8 +3,8 @@
 import re
 from collections.abc import Mapping
 
-from castnet.functions.literals import first_case, quote
-from castnet.functions.text import SPACE, first_token, trimmed
+from castnet.functions.literals import quote
+from castnet.functions.text import SPACE, trimmed
 
 _INTEGER = f"^{SPACE}*+([+-]?[0-9]++)"
 
@@ -41,11 +41,11 @@ def abbreviated_count(text: str, suffixes: Mapping[str, int]) -> str:
     """
     if not suffixes:
         return leading_integer(text)
-    token = first_token(text)
     any_suffix = "|".join(map(re.escape, suffixes))
-    pattern = quote(rf"^([0-9]++)(?:(\.[0-9]{{1,18}})[0-9]*+)?({any_suffix})\z")
-    whole, fraction, suffix = (f"regexp_extract({token}, {pattern}, {n})" for n in (1, 2, 3))
-    factor = first_case({f"{suffix} = {quote(s)}": f"{int(f)}L" for s, f in suffixes.items()})
+    decimal = r"([0-9]++)(?:(\.[0-9]{1,18})[0-9]*+)?"
+    pattern = quote(rf"^{SPACE}*+{decimal}({any_suffix})(?:{SPACE}|\z)")
+    whole, fraction, suffix = (f"regexp_extract({text}, {pattern}, {n})" for n in (1, 2, 3))
+    factor = f"map({', '.join(f'{quote(s)}, {int(f)}L' for s, f in suffixes.items())})[{suffix}]"
     scaled_fraction = (
         f"cast('0' || {fraction} AS decimal(18, 18)) * cast({factor} AS decimal(19, 0))"
     )
@@ -53,7 +53,7 @@ def abbreviated_count(text: str, suffixes: Mapping[str, int]) -> str:
         f"try_add(try_multiply(try_cast({whole} AS bigint), {factor}), "
         f"cast({scaled_fraction} AS bigint))"
     )
-    return f"if({token} RLIKE {pattern}, {scaled}, {leading_integer(text)})"
+    return f"if({text} RLIKE {pattern}, {scaled}, {leading_integer(text)})"
 
 
 def _captured(text: str, pattern: str, sql_type: str) -> str:

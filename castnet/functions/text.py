@@ -9,7 +9,6 @@ WHITE_SPACE = (
 )
 SPACE = r"\p{IsWhite_Space}"
 
-_TOKEN = quote(f"[^{SPACE}]+")
 _WORD = quote(r"[\p{L}\p{N}]+")
 _NOT_WORD = quote(r"[^\p{L}\p{N}]+")
 
@@ -19,11 +18,6 @@ def trimmed(text: str) -> str:
     return f"btrim({text}, {quote(WHITE_SPACE)})"
 
 
-def first_token(text: str) -> str:
-    """The first run of characters other than white space; empty if there is none."""
-    return f"regexp_extract({text}, {_TOKEN}, 0)"
-
-
 def slug(name: str) -> str:
     """A display name in the form that profile URLs use: `Ann O'Neil` gives `ann-o-neil`."""
     return f"btrim(regexp_replace(lower({name}), {_NOT_WORD}, '-'), '-')"

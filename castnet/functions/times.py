@@ -1,11 +1,11 @@
 """Durations, dates and UTC periods. None of them depends on the session's time zone."""
 
 from castnet.functions.literals import quote
-from castnet.functions.text import trimmed
+from castnet.functions.text import SPACE
 
 # Both patterns capture hours, minutes and seconds, in that order.
-_ISO = quote(r"^PT(?=[0-9])(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?\z")
-_CLOCK = quote(r"^(?:([0-9]+):(?=[0-5][0-9]:))?([0-9]+):([0-5][0-9])\z")
+_ISO = "PT(?=[0-9])(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?"
+_CLOCK = "(?:([0-9]+):(?=[0-5][0-9]:))?([0-9]+):([0-5][0-9])"
 _DATE = quote("[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
@@ -15,9 +15,9 @@ def iso_seconds(text: str) -> str:
 
 
 def duration_seconds(text: str) -> str:
-    """The seconds in `H:MM:SS`, `M:SS` or an ISO duration; null beyond 32 bits."""
-    text = trimmed(text)
-    return f"try_cast(coalesce({_seconds(text, _CLOCK)}, {_seconds(text, _ISO)}) AS int)"
+    """The seconds in a trimmed `H:MM:SS`, `M:SS` or ISO duration; null beyond 32 bits."""
+    clock, iso = (_seconds(text, f"{SPACE}*+{form}{SPACE}*+") for form in (_CLOCK, _ISO))
+    return f"try_cast(coalesce({clock}, {iso}) AS int)"
 
 
 def clock_text(seconds: str) -> str:
@@ -42,7 +42,8 @@ def utc_hour(instant: str) -> str:
     return f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)"
 
 
-def _seconds(text: str, pattern: str) -> str:
+def _seconds(text: str, form: str) -> str:
+    pattern = quote(rf"^{form}\z")
     hours, minutes, seconds = (
         f"try_cast('0' || regexp_extract({text}, {pattern}, {n}) AS bigint)" for n in (1, 2, 3)
     )

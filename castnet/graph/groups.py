@@ -39,7 +39,46 @@ def network_cores(network: Network) -> DataFrame:
     estimates, which converges to the core numbers (Montresor et al., 2013). Only changes are sent,
     and they are counted by value before they reach a performer, so a hub gets a short list.
     """
+    return network.on_integers(_core_numbers)
 
+
+def label_communities(network: Network, iterations: int = 10) -> DataFrame:
+    """`(slug, community, community_size)` by weighted, simultaneous label propagation."""
+    labels = network.on_integers(_propagate_labels, iterations, also=["label"])
+    return _named_groups(labels, "community", by="label")
+
+
+def modularity_communities(network: Network, tolerance: float = 0.001) -> DataFrame:
+    """`(slug, community, community_size, modularity)`, each group named by its smallest slug.
+
+    It starts from label propagation. In each pass, any two groups that are each other's best
+    partner merge; such merges share no group, so their gains add up exactly. It stops once a pass
+    would gain no more than `tolerance`, when no single merge can either.
+    """
+    grouped = _named_groups(network.on_integers(_merged_groups, tolerance), "community")
+    return grouped.select("slug", "community", "community_size", "modularity")
+
+
+def _connected_clusters(network: Network, depth: int) -> DataFrame:
+    """`(slug, label)`, with equal labels exactly for connected vertices."""
+
+    def step(labels: DataFrame) -> DataFrame:
+        least = f"min(struct(xxhash64({depth}, label), label)).label"
+        return summarize(messenger.send(labels), ["slug"], label=least)
+
+    with network.messenger(network.arcs_and_loops) as messenger:
+        start = network.performers.selectExpr("slug", "slug AS label")
+        labels = repeat(step, start, STEPS_PER_CHECKPOINT)
+    crossing = network.with_ends(network.ties, labels).where("at_src != at_dst")
+    clusters = Network.from_ties(
+        crossing.selectExpr("at_src.label AS src", "at_dst.label AS dst", "weight")
+    )
+    if clusters.links.isEmpty():
+        return labels
+    return _relabel(labels, _connected_clusters(clusters, depth + 1))
+
+
+def _core_numbers(network: Network) -> DataFrame:
     def step(state: DataFrame) -> DataFrame:
         heard = messenger.send(state).where("sender = slug OR size(support) != previous")
         told = "if(sender = slug, array(0), array(previous, size(support)))"
@@ -72,20 +111,22 @@ def network_cores(network: Network) -> DataFrame:
     return degrees.join(state, "slug").selectExpr("slug", "degree", "size(support) AS core_number")
 
 
-def label_communities(network: Network, iterations: int = 10) -> DataFrame:
-    """`(slug, community, community_size)` by weighted, simultaneous label propagation."""
-    labels = _propagate_labels(network, iterations).selectExpr("slug", "label AS community")
-    sizes = summarize(labels, ["community"], community_size="count(*)")
-    return salted_join(labels, sizes, ["community"]).select("slug", "community", "community_size")
+def _propagate_labels(network: Network, iterations: int) -> DataFrame:
+    """`(slug, label)`. A performer backs its own label with the weight of its heaviest tie."""
+    loops = summarize(
+        network.arcs_and_loops, ["src"], weight="max(if(src = dst, 1, weight))"
+    ).selectExpr("src", "src AS dst", "weight")
 
+    def step(labels: DataFrame) -> DataFrame:
+        votes = summarize(messenger.send(labels), ["slug", "label"], votes="sum(weight)")
+        return summarize(votes, ["slug"], label="min(struct(-votes, label)).label")
 
-def modularity_communities(network: Network, tolerance: float = 0.001) -> DataFrame:
-    """`(slug, community, community_size, modularity)`, each group named by its smallest slug.
+    with network.messenger(network.arcs.unionByName(loops)) as messenger:
+        return repeat(step, network.performers.selectExpr("slug", "slug AS label"), iterations)
 
-    It starts from label propagation. In each pass, any two groups that are each other's best
-    partner merge; such merges share no group, so their gains add up exactly. It stops once a pass
-    would gain no more than `tolerance`, when no single merge can either.
-    """
+
+def _merged_groups(network: Network, tolerance: float) -> DataFrame:
+    """`(slug, label, modularity)`."""
     labels = _propagate_labels(network, iterations=10)
     total = network.ties.selectExpr("coalesce(sum(weight), 1)").first()[0]
     groups = _contract(network, network.ties, labels)
@@ -102,40 +143,7 @@ def modularity_communities(network: Network, tolerance: float = 0.001) -> DataFr
     final = renamings.pop()
     while renamings:
         final = _relabel(renamings.pop(), final)
-    return _named_groups(final, "community").selectExpr("*", f"{modularity!r}D AS modularity")
-
-
-def _connected_clusters(network: Network, depth: int) -> DataFrame:
-    """`(slug, label)`, with equal labels exactly for connected vertices."""
-
-    def step(labels: DataFrame) -> DataFrame:
-        least = f"min(struct(xxhash64({depth}, label), label)).label"
-        return summarize(messenger.send(labels), ["slug"], label=least)
-
-    with network.messenger(network.arcs_and_loops) as messenger:
-        start = network.performers.selectExpr("slug", "slug AS label")
-        labels = repeat(step, start, STEPS_PER_CHECKPOINT)
-    crossing = network.with_ends(network.ties, labels).where("at_src != at_dst")
-    clusters = Network.from_ties(
-        crossing.selectExpr("at_src.label AS src", "at_dst.label AS dst", "weight")
-    )
-    if clusters.links.isEmpty():
-        return labels
-    return _relabel(labels, _connected_clusters(clusters, depth + 1))
-
-
-def _propagate_labels(network: Network, iterations: int) -> DataFrame:
-    """`(slug, label)`. A performer backs its own label with the weight of its heaviest tie."""
-    loops = summarize(
-        network.arcs_and_loops, ["src"], weight="max(if(src = dst, 1, weight))"
-    ).selectExpr("src", "src AS dst", "weight")
-
-    def step(labels: DataFrame) -> DataFrame:
-        votes = summarize(messenger.send(labels), ["slug", "label"], votes="sum(weight)")
-        return summarize(votes, ["slug"], label="min(struct(-votes, label)).label")
-
-    with network.messenger(network.arcs.unionByName(loops)) as messenger:
-        return repeat(step, network.performers.selectExpr("slug", "slug AS label"), iterations)
+    return final.selectExpr("*", f"{modularity!r}D AS modularity")
 
 
 def _contract(network: Network, links: DataFrame, labels: DataFrame) -> Network:
@@ -177,7 +185,8 @@ def _relabel(labels: DataFrame, renaming: DataFrame) -> DataFrame:
     return renamed.selectExpr("slug", "coalesce(renamed, label) AS label")
 
 
-def _named_groups(labels: DataFrame, name: str) -> DataFrame:
+def _named_groups(labels: DataFrame, name: str, by: str = "slug") -> DataFrame:
+    """Replace `label` with the group's `name`, the least of its column `by`, and its size."""
     labels = checkpoint(labels)
-    groups = summarize(labels, ["label"], **{name: "min(slug)", f"{name}_size": "count(*)"})
+    groups = summarize(labels, ["label"], **{name: f"min({by})", f"{name}_size": "count(*)"})
     return salted_join(labels, groups, ["label"]).drop("label")

@@ -1,6 +1,6 @@
 """The network itself, and the join that its iterative algorithms repeat."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from castnet.operators.pairs import count_cooccurrences
 from castnet.operators.reduce import summarize
-from castnet.operators.skew import Salting
+from castnet.operators.skew import Salting, salted_join
 from castnet.sources.scratch import checkpoint, stage
 
 STEPS_PER_CHECKPOINT = 5
@@ -84,6 +84,23 @@ class Network:
             arcs = self.hubs.join(arcs, at_end, [end])
         return arcs
 
+    def on_integers(
+        self, algorithm: Callable[..., DataFrame], *args, also: Sequence[str] = ()
+    ) -> DataFrame:
+        """Run an algorithm with integers for slugs, which makes each of its steps cheaper.
+
+        The integers sort as the slugs do. The result's `slug` is translated back, and `also` these.
+        """
+        in_order = self.performers.select("slug").orderBy("slug")
+        ids = checkpoint(in_order.selectExpr("slug", "monotonically_increasing_id() AS id"))
+        links = self.with_ends(self.links, ids)
+        links = links.selectExpr("at_src.id AS src", "at_dst.id AS dst", "weight")
+        result = algorithm(Network(checkpoint(links)), *args)
+        for name in also:
+            named = salted_join(result, ids.toDF("_name", name), [name])
+            result = named.drop(name).withColumnRenamed("_name", name)
+        return ids.join(result.withColumnRenamed("slug", "id"), "id").drop("id")
+
     def messenger(self, arcs: DataFrame | None = None) -> "Messenger":
         """A `Messenger` along this network's arcs, or along a variation of them."""
         return Messenger(self.arcs if arcs is None else arcs, self.hubs, 2 * self.links.count())

@@ -16,7 +16,12 @@ SEEDS_PER_ROW = 16
 
 
 def network_centrality(network: Network, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """`(slug, degree, strength, pagerank)`, with PageRank weighted by tie strength.
+    """`(slug, degree, strength, pagerank)`, with PageRank weighted by tie strength."""
+    return network.on_integers(_centrality, iterations, damping)
+
+
+def _centrality(network: Network, iterations: int, damping: float) -> DataFrame:
+    """PageRank by power iteration.
 
     Performers without ties spread their score over everyone. They all have the same one, the
     `base` that everybody gets, which follows from its previous value and costs no extra pass.

@@ -10,7 +10,7 @@ from castnet.operators.reduce import RECORD_ORDER, latest, summarize, union_all
 from castnet.site import DEFAULT_SITE, SiteProfile
 from castnet.sources.scratch import checkpoint, stage
 
-# The relational model: each table's key, and the (table, column, parent table) of each reference.
+# The relational model: each table's key, and foreign keys as (table, column, parent table).
 TABLE_KEYS = {
     "performers": ("slug",),
     "videos": ("url",),
@@ -19,20 +19,20 @@ TABLE_KEYS = {
     "video_tags": ("url", "target_key"),
 }
 BRIDGES = {"cast": "video_cast", "category": "video_categories", "tag": "video_tags"}
-TABLE_REFERENCES = (
+TABLE_FOREIGN_KEYS = (
     *((bridge, "url", "videos") for bridge in BRIDGES.values()),
     ("video_cast", "target_key", "performers"),
 )
 
 GRAPH_KEYS = {"vertices": ("id",)}
-GRAPH_REFERENCES = (("edges", "src", "vertices"), ("edges", "dst", "vertices"))
+GRAPH_FOREIGN_KEYS = (("edges", "src", "vertices"), ("edges", "dst", "vertices"))
 
 _DIRECTORY_ENTRY = """
     star struct<star_name string, star_url string, gender string, videos_count_all string>"""
 
 
 class IntegrityError(Exception):
-    """Written tables break a key or a reference, or do not hold what was written."""
+    """Written tables break a key or a foreign key, or do not hold what was written."""
 
 
 def current_videos(records: DataFrame, *columns: str) -> DataFrame:
@@ -130,9 +130,9 @@ def property_graph(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def check_integrity(
     tables: Mapping[str, DataFrame],
     keys: Mapping[str, Sequence[str]],
-    references: Sequence[tuple[str, str, str]],
+    foreign_keys: Sequence[tuple[str, str, str]],
 ) -> None:
-    """Raise `IntegrityError` if a key is repeated or a reference finds no row.
+    """Raise `IntegrityError` if a key is repeated or a foreign key finds no row.
 
     Every key that is defined or referred to must be defined exactly once, which one aggregate can
     tell for all tables together. Unlike a join, it is indifferent to popular keys.
@@ -143,7 +143,7 @@ def check_integrity(
         return tables[table].selectExpr(f"{quote(owner)} AS owner", key, f"{defines} AS defines")
 
     definitions = [mentions(table, columns, table, 1) for table, columns in keys.items()]
-    uses = [mentions(table, [column], parent, 0) for table, column, parent in references]
+    uses = [mentions(table, [column], parent, 0) for table, column, parent in foreign_keys]
     counts = summarize(union_all(definitions + uses), ["owner", "key"], defined="sum(defines)")
     faults = summarize(
         counts.where("defined != 1"),

@@ -10,7 +10,7 @@ from castnet.functions.literals import aliased, quote
 from castnet.operators import extract
 from castnet.operators.ordered import top_k
 from castnet.operators.pages import fetched_pages, latest_captures, page_status
-from castnet.operators.reduce import summarize
+from castnet.operators.reduce import summarize, union_all
 from castnet.operators.requests import performer_video_urls
 from castnet.operators.skew import prune, salted_join
 from castnet.site import DEFAULT_SITE, SiteProfile
@@ -18,6 +18,8 @@ from castnet.sources.scratch import checkpoint
 
 LIST_KEYS = ("slug", "profile_type")
 
+_LINK_COLUMNS = ("page_num", "pos", "video_url")
+
 
 def video_list_pages(
     captures: DataFrame,
@@ -48,10 +50,9 @@ def video_list_pages(
 
 
 def with_stop_page(pages: DataFrame, keys: Sequence[str] = LIST_KEYS) -> DataFrame:
-    """Add `stop_page`, the list's lowest page whose status is not `ok`; null if there is none."""
+    """Add `stop_page` and `stop_status` from the list's lowest page that is not `ok`, if any."""
     pages = checkpoint(pages)
-    stops = summarize(pages.where("status != 'ok'"), keys, stop_page="min(page_num)")
-    return salted_join(pages, stops, keys, "left")
+    return salted_join(pages, _stops(pages, keys), keys, "left")
 
 
 def truncate_at_end_page(pages: DataFrame, keys: Sequence[str] = LIST_KEYS) -> DataFrame:
@@ -70,7 +71,7 @@ def performer_lookup_status(
         with_stop_page(video_list_pages(captures, site, lookups)),
         LIST_KEYS,
         usable_pages="int(count_if(stop_page IS NULL OR page_num < stop_page))",
-        status="coalesce(max(if(page_num = stop_page, status, NULL)), 'unfinished')",
+        status="coalesce(max(stop_status), 'unfinished')",
     )
     return salted_join(performer_video_urls(lookups, site), lists, LIST_KEYS, "left").selectExpr(
         "* EXCEPT (error, status, usable_pages)",
@@ -92,22 +93,10 @@ def performer_videos(
         performer_video_urls(lookups, site), [*LIST_KEYS, "error"], lookups="count(*)"
     )
     pages = checkpoint(video_list_pages(captures, site, lookups, with_links=True))
-    stops = summarize(
-        pages.where("status != 'ok'"), LIST_KEYS, stop="min(struct(page_num, status))"
-    )
-    lists = requested.join(stops, list(LIST_KEYS), "left").selectExpr(
-        *LIST_KEYS,
-        "coalesce(error, stop.status) AS reason",
-        "lookups",
-        "stop.page_num AS stop_page",
-    )
-    kept = _before_stop(salted_join(pages, lists, LIST_KEYS))
-    links = (
-        extract.explode_links(kept)
-        .where(f"startswith(href, {quote(site.video_link_prefix)})")
-        .selectExpr(*LIST_KEYS, "page_num", "pos", f"{urls.absolute('href', site)} AS video_url")
-    )
-    return links, lists.where("reason != 'end'").drop("stop_page")
+    lists = _with_stops(requested, pages)
+    links = _video_links(lists, pages, site).select(*LIST_KEYS, *_LINK_COLUMNS)
+    verdicts = lists.selectExpr(*LIST_KEYS, "coalesce(error, stop_status) AS reason", "lookups")
+    return links, verdicts.where("reason != 'end'")
 
 
 def top_performers(
@@ -127,14 +116,31 @@ def top_performer_videos(
     performers: DataFrame, captures: DataFrame, site: SiteProfile = DEFAULT_SITE
 ) -> DataFrame:
     """Each of `top_performers` with each of their video links, or with nulls if they have none."""
-    links, _ = performer_videos(performers, captures, site)
     listed = performers.select("seq", *LIST_KEYS, "site_rank")
-    links = checkpoint(links)
-    without_links = listed.join(links.select(*LIST_KEYS).distinct(), list(LIST_KEYS), "left_anti")
-    rows = salted_join(links, listed, LIST_KEYS).unionByName(
-        without_links, allowMissingColumns=True
+    pages = checkpoint(video_list_pages(captures, site, listed, with_links=True))
+    links = _video_links(_with_stops(listed, pages), pages, site)
+    links = checkpoint(links.select(*listed.columns, *_LINK_COLUMNS))
+    return union_all([links, listed.join(links.select("seq").distinct(), "seq", "left_anti")])
+
+
+def _with_stops(lists: DataFrame, pages: DataFrame) -> DataFrame:
+    return lists.join(_stops(pages, LIST_KEYS), list(LIST_KEYS), "left")
+
+
+def _stops(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return summarize(
+        pages.where("status != 'ok'"),
+        keys,
+        stop_page="min(page_num)",
+        stop_status="min_by(status, page_num)",
     )
-    return rows.select("seq", *LIST_KEYS, "site_rank", "page_num", "pos", "video_url")
+
+
+def _video_links(lists: DataFrame, pages: DataFrame, site: SiteProfile) -> DataFrame:
+    """Each row of `lists` with each video link on its pages before its `stop_page`."""
+    kept = _before_stop(salted_join(pages, lists, LIST_KEYS))
+    links = extract.explode_links(kept).where(f"startswith(href, {quote(site.video_link_prefix)})")
+    return links.selectExpr("*", f"{urls.absolute('href', site)} AS video_url")
 
 
 def _before_stop(pages: DataFrame) -> DataFrame:

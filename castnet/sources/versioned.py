@@ -33,6 +33,7 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self._files = Files(spark, path)
+        self._written: dict[int, tuple[str, str]] = {}
 
     def next_version(self) -> int:
         """The lowest version that `commit` would still accept."""
@@ -58,7 +59,9 @@ class VersionedTable:
             rows = self._resolve(self._scan(self._needed(folders)).unionByName(rows))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         kind = "snapshot" if is_snapshot else "changes"
-        writer.parquet(f"{self.path}/{kind}-{version:010d}-{uuid.uuid4().hex}")
+        folder = f"{self.path}/{kind}-{version:010d}-{uuid.uuid4().hex}"
+        writer.parquet(folder)
+        self._written = {**folders, version: (kind, folder)}
 
     def _current(self, before: int | None, near: DataFrame | None) -> DataFrame:
         folders = {v: f for v, f in self._folders().items() if before is None or v < before}
@@ -76,6 +79,9 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _folders(self) -> dict[int, tuple[str, str]]:
+        """Each version's kind and path. Once it has written, the only writer need not list them."""
+        if self._written:
+            return self._written
         markers = map(_COMMITTED.fullmatch, self._files.matching(f"{self.path}/*/_SUCCESS"))
         return {int(marker[3]): (marker[2], marker[1]) for marker in markers if marker}
 

@@ -132,7 +132,7 @@ def test_repeated_keys_and_orphans_are_reported(spark):
         "edges": spark.createDataFrame([("a", "b"), ("c", "d")], ["src", "dst"]),
     }
     with pytest.raises(catalog.IntegrityError, match="vertices: 1 repeated and 2 absent keys"):
-        catalog.check_integrity(graph, catalog.GRAPH_KEYS, catalog.GRAPH_REFERENCES)
+        catalog.check_integrity(graph, catalog.GRAPH_KEYS, catalog.GRAPH_FOREIGN_KEYS)
 
 
 def test_a_database_load_that_doubled_rows_is_done_again(spark, monkeypatch):
