@@ -29,6 +29,14 @@ def first_case(branches: Mapping[str, str], otherwise: str = "NULL") -> str:
     return f"CASE {whens} ELSE {otherwise} END" if branches else otherwise
 
 
+def evaluated_once(value: str) -> str:
+    """The value as a generator of one row, for a column that is costly to compute.
+
+    The optimiser copies a plain column's expression into any later filter on it, but not this.
+    """
+    return f"explode(array({value}))"
+
+
 def aliased(columns: Mapping[str, str]) -> list[str]:
     """`expression AS name` for each entry."""
     return [f"{value} AS {identifier(name)}" for name, value in columns.items()]

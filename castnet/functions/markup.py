@@ -68,8 +68,12 @@ def title_element(html: str) -> str:
 
 def element_text(element: str) -> str:
     """The decoded text in an element's markup; null where the markup is empty."""
-    text = f"regexp_replace({element}, {quote(f'(?is){MARKUP}')}, '')"
-    return f"if({element} = '', NULL, {decoded(text)})"
+    return decoded(written_text(element))
+
+
+def written_text(element: str) -> str:
+    """Like `element_text`, but not yet decoded."""
+    return f"regexp_replace(if({element} = '', NULL, {element}), {quote(f'(?is){MARKUP}')}, '')"
 
 
 def link_target(html: str, relation: str) -> str:

@@ -29,7 +29,7 @@ class Network:
     @classmethod
     def from_casts(cls, casts: DataFrame) -> "Network":
         """The network of a table with one row per video and its sorted, distinct `members`."""
-        return cls(checkpoint(count_cooccurrences(casts, "members", with_self=True)))
+        return cls(stage(count_cooccurrences(casts, "members", with_self=True)))
 
     @classmethod
     def from_ties(cls, ties: DataFrame, performers: DataFrame | None = None) -> "Network":

@@ -62,27 +62,27 @@ def network_video_search(
     slots = numbered.selectExpr(
         "slug", f"int(seed div {SEEDS_PER_ROW}) AS batch", f"seed % {SEEDS_PER_ROW} AS slot"
     )
+    at_seed = f"{vector('if(slot = {i}, 1D, 0D)', SEEDS_PER_ROW)} AS scores"
+    restarts = checkpoint(slots.selectExpr("*", at_seed, f"{1 - damping!r}D AS share"))
 
     def step(state: DataFrame) -> DataFrame:
-        flows = messenger.send(state.drop("slot"))
-        inflow = "coalesce(sum(weight / strength * scores[{i}]), 0)"
-        score = f"{damping!r}D * {inflow} + if(max(slot) = {{i}}, {1 - damping!r}D, 0)"
+        flows = messenger.send(state).selectExpr(
+            "slug", "batch", "scores", "weight", f"{damping!r}D * weight / strength AS share"
+        )
         return summarize(
-            union_all([flows, slots]),
+            union_all([flows, restarts]),
             ["slug", "batch"],
-            scores=vector(score, SEEDS_PER_ROW),
+            scores=vector("sum(share * scores[{i}])", SEEDS_PER_ROW),
             strength="sum(weight)",
             slot="max(slot)",
         )
 
-    start = (
-        tied.selectExpr("*", f"explode(sequence(0, {batches - 1})) AS batch")
-        .join(slots, ["slug", "batch"], "left")
-        .selectExpr("*", f"{vector('if(slot = {i}, 1D, 0D)', SEEDS_PER_ROW)} AS scores")
-    )
+    everyone = tied.selectExpr("*", f"explode(sequence(0, {batches - 1})) AS batch")
+    start = everyone.join(slots, ["slug", "batch"], "left").selectExpr("*", at_seed)
     with network.messenger() as messenger:
         scores = repeat(step, start, iterations)
 
+    # A seed in the cast adds minus infinity, which rules the video out for that seed.
     credits = casts.selectExpr("url", "explode(members) AS slug")
     videos = summarize(
         salted_join(credits, scores, ["slug"], fan_out=batches),

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from castnet.functions import numbers, payloads, text, times
-from castnet.functions.literals import quote
+from castnet.functions.literals import evaluated_once, quote
 from castnet.operators.reduce import RECORD_ORDER, latest, summarize, union_all
 from castnet.site import DEFAULT_SITE, SiteProfile
 from castnet.sources.scratch import checkpoint, stage
@@ -160,7 +160,7 @@ def parse_directory(entries: DataFrame) -> DataFrame:
     """Add the fields of each directory entry's JSON `payload`. Unusable ones lack a `star_name`."""
     values = payloads.json_values("payload", _DIRECTORY_ENTRY)
     star = f"{payloads.whole_object('_json')}.star"
-    return entries.selectExpr("*", f"explode(array({values})) AS _json").selectExpr(
+    return entries.selectExpr("*", f"{evaluated_once(values)} AS _json").selectExpr(
         "* EXCEPT (_json)",
         f"{star}.star_name AS star_name",
         f"{star}.star_url AS url",

@@ -9,7 +9,7 @@ from pyspark.sql.functions import expr
 
 from castnet.functions import markup, numbers, payloads, times, urls
 from castnet.functions.elements import TEXT, Selection, every, first, select_elements
-from castnet.functions.literals import aliased
+from castnet.functions.literals import aliased, evaluated_once
 from castnet.functions.text import trimmed
 from castnet.operators.clean import all_present
 from castnet.operators.extract import read_pages
@@ -149,12 +149,11 @@ def _raw_head() -> Column:
 
 
 def _with_head(pages: DataFrame) -> DataFrame:
-    return pages.selectExpr(
-        "* EXCEPT (_head)",
-        f"{markup.element_text('_head.title')} AS title",
-        f"{markup.decoded('_head.canonical')} AS url",
-        f"{markup.decoded('_head.preload')} AS img_url",
-    )
+    written = f"array({markup.written_text('_head.title')}, _head.canonical, _head.preload)"
+    decoded = f"transform({written}, written -> {markup.decoded('written')})"
+    heads = pages.selectExpr("* EXCEPT (_head)", f"{evaluated_once(decoded)} AS _head")
+    fields = (f"_head[{place}] AS {name}" for place, name in enumerate(HEAD_FIELDS))
+    return heads.selectExpr("* EXCEPT (_head)", *fields)
 
 
 def _raw_json() -> Column:
@@ -164,7 +163,7 @@ def _raw_json() -> Column:
 def _with_structured_data(pages: DataFrame) -> DataFrame:
     values = payloads.json_values("_json", _JSON_LD, single_quotes=True)
     parsed = pages.withColumn("_json", expr(values)).selectExpr(
-        "* EXCEPT (_json)", f"explode(array({payloads.whole_object('_json')})) AS _data"
+        "* EXCEPT (_json)", f"{evaluated_once(payloads.whole_object('_json'))} AS _data"
     )
     count = "get_json_object(_data.interactionStatistic, '$[0].userInteractionCount')"
     views = numbers.integer(f"replace({count}, ',', '')")

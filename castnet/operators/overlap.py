@@ -8,7 +8,7 @@ from pyspark.sql.functions import desc
 from castnet.operators.ordered import number_rows, take_spans, top_k
 from castnet.operators.reduce import summarize, union_all
 from castnet.operators.skew import Salting
-from castnet.sources.scratch import checkpoint
+from castnet.sources.scratch import checkpoint, stage
 
 # An owner's popular items are its three most widely held, among those with over 32 holders.
 POPULAR_ITEMS = 3
@@ -31,7 +31,7 @@ def top_overlaps(holdings: DataFrame, k: int, barred: DataFrame | None = None) -
     those who share just one combination of popular items with a seed all score alike, so only the
     first few in that combination's list can win. Every other shared item is found by the join.
     """
-    holdings = checkpoint(holdings)
+    holdings = stage(holdings)
     by_item = Salting.measure(holdings, ["item"], fan_out=POPULAR_HOLDERS)
     popular = checkpoint(_popular_items(holdings, by_item))
     marked = (

@@ -11,7 +11,7 @@ from castnet.operators.reduce import summarize
 from castnet.operators.requests import KEYWORDS, QUANTITY, chosen_facet, search_text, sort_choice
 from castnet.operators.skew import prune, salted_join
 from castnet.site import DEFAULT_SITE, SiteProfile
-from castnet.sources.scratch import checkpoint
+from castnet.sources.scratch import checkpoint, stage
 
 SEARCHED_COLUMNS = ("title", "production", "tags", "categories")
 SEARCHES_PER_WORD = 16
@@ -62,7 +62,7 @@ def _matches(searches: DataFrame, videos: DataFrame) -> DataFrame:
         "* EXCEPT (tags, categories)",
         f"""{text.words("concat_ws(' ', title, tags, categories)")} AS words""",
     ).selectExpr("*", "explode(array('') || words) AS word")
-    postings = checkpoint(prune(indexed, "word", lookups, "word"))
+    postings = stage(prune(indexed, "word", lookups, "word"))
     frequencies = summarize(postings, ["word"], frequency="count(*)")
     rarest = summarize(
         salted_join(lookups, frequencies, ["word"], "left"),

@@ -25,6 +25,8 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Small batches of pages keep Python workers lean and let them overlap with the scan.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Every JVM spends seconds building ICU's case tables; its own lower-casing needs none.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from castnet.functions import payloads
+from castnet.functions.literals import evaluated_once
 from castnet.sources.tables import SCHEMAS
 
 _COLUMNS = ("page_id", "url", "fetched_at", "html")
@@ -31,9 +32,8 @@ def scan_pages(
 def _json_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).where("trim(value) != ''")
     values = payloads.json_values("value", SCHEMAS["captures"])
-    # As a generator's input, each line is parsed once and not again for the later filter.
     entries = lines.selectExpr(
-        "_metadata.file_path AS source_file", "value", f"explode(array({values})) AS parsed"
+        "_metadata.file_path AS source_file", "value", f"{evaluated_once(values)} AS parsed"
     )
     fields = (f"{payloads.whole_object('parsed')}.{name} AS {name}" for name in _COLUMNS)
     return entries.selectExpr("*", *fields, f"if({_IDENTIFIED}, NULL, value) AS damaged_text")

@@ -42,9 +42,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, which gives the optimiser its true size.
 
-    A checkpoint inherits its plan's size estimate. In a loop that joins a frame with itself, that
-    number doubles in length at every step until planning stalls. `reader` is the session that
-    the result belongs to, by default the frame's own.
+    A checkpoint inherits its plan's size estimate. After an explode that is far too low, and could
+    get a large frame broadcast. In a loop that joins a frame with itself, it doubles in length at
+    every step until planning stalls. The result belongs to the `reader` session, if one is given.
     """
     path = scratch_folder(frame.sparkSession, "stage")
     frame.write.parquet(path)
