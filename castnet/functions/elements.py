@@ -24,6 +24,7 @@ from castnet.functions.markup import (
     ATTRIBUTES,
     ENTITY,
     MARKUP,
+    NAME_END,
     NAMED_ENTITIES,
     WINDOWS_CHARACTERS,
 )
@@ -43,11 +44,12 @@ VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source
 
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _MARKUP = re.compile(f"({MARKUP})", _FLAGS)
-_TAG = re.compile(rf"<(/?)([a-z][^\s/>=]*+)({ATTRIBUTES})>", _FLAGS)
+_TAG = re.compile(rf"<(/?)([a-z][^\s/>=]*+){NAME_END}({ATTRIBUTES})>", _FLAGS)
 _ATTRIBUTE = re.compile(f"({ATTRIBUTE_NAME})(?:{ATTRIBUTE_VALUE})?+", _FLAGS)
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""", _FLAGS)
 _CLASS_TOKEN = re.compile(r"\S+", _FLAGS)
 _ENTITY = re.compile(ENTITY)
+_SELECTOR = re.compile(r"[\w-]+([.#][\w-]+)*")
 
 
 class Selection(NamedTuple):
@@ -85,11 +87,16 @@ def every(selector: str, /, **fields: str | Selection) -> Selection:
 
 def select_elements(html: Column | str, selection: Selection) -> Column:
     """Read `selection` from a column of HTML in one pass over each page."""
+    for selector in selection.selectors():
+        if not _SELECTOR.fullmatch(selector):
+            raise ValueError(f"Expected a selector of the form tag.class#id, got {selector!r}")
     result_type = selection.arrow_type()
 
     def elements(pages: pa.Array) -> pa.Array:
         tags = _Tags(selection.selectors())
-        found = (_Page(page.as_py() or "", tags).select(selection) for page in pages)
+        # As in the JVM, bytes that are not UTF-8 become replacement characters, not errors.
+        encoded = (page.as_py() or b"" for page in pages.cast(pa.large_binary()))
+        found = (_Page(page.decode(errors="replace"), tags).select(selection) for page in encoded)
         slices = [pa.array(some, result_type) for some in batched(found, PAGES_PER_SLICE)]
         return pa.chunked_array(slices, result_type).combine_chunks()
 

@@ -13,7 +13,7 @@ from castnet.functions.literals import quote
 # These fragments mean the same to Java and Python, under the flags `i` and `s`.
 NAME_END = r"(?=[\s/>])"
 ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*+"""
-ATTRIBUTE_NAME = r"[^\s/>=]++"
+ATTRIBUTE_NAME = r"(?:[^\s/>=]++|(?==))"
 ATTRIBUTE_VALUE = r"""\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)["']?+"""
 ENTITY = r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]++(?:;|(?!=)))"
 
@@ -38,7 +38,7 @@ MARKUP = "|".join(
 
 NAMED_ENTITIES = {"&" + name: text for name, text in html5.items()}
 
-# HTML reads the numeric references 128 to 159 as Windows-1252.
+# HTML reads the numeric entities 128 to 159 as Windows-1252.
 WINDOWS_CHARACTERS = "".join(
     bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
 )
@@ -95,7 +95,7 @@ def script_body(html: str, media_type: str) -> str:
 
 
 def decoded(text: str) -> str:
-    """The text with its character references replaced by the characters they stand for."""
+    """The text with its entities replaced by the characters they stand for."""
     pieces = f"regexp_extract_all({text}, {quote(f'{ENTITY}|&|[^&]++')}, 0)"
     named = f"substring_index(substring_index({_ENTITY_TABLE}, piece || '=', -1), ' ', 1)"
     replacement = f"""CASE

@@ -89,7 +89,8 @@ class Network:
     ) -> DataFrame:
         """Run an algorithm with integers for slugs, which makes each of its steps cheaper.
 
-        The integers sort as the slugs do. The result's `slug` is translated back, and `also` these.
+        The integers sort as the slugs do. In the result, `slug` and the columns named in `also`
+        are translated back.
         """
         in_order = self.performers.select("slug").orderBy("slug")
         ids = checkpoint(in_order.selectExpr("slug", "monotonically_increasing_id() AS id"))

@@ -13,7 +13,7 @@ from castnet.sources.scratch import scratch_folder
 
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Options under which each format gives back exactly what was written.
+# Options under which each format gives back what was written. Only CSV turns empty text to null.
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampFormat": _INSTANT, "timeZone": "UTC", "ignoreNullFields": False},

@@ -1,7 +1,9 @@
 """The two ways of reading HTML, on markup that is made up and broken on purpose."""
 
+import random
+
 import pytest
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import array_compact, expr
 
 from castnet.functions import markup
 from castnet.functions.elements import TEXT, TRAILING_TEXT, every, first, select_elements
@@ -48,6 +50,32 @@ def test_the_element_reader_finds_the_same_anchors(spark):
     assert {page: [h for h in hrefs if h is not None] for page, hrefs in found.items()} == ANCHORS
 
 
+def test_both_readers_agree_on_random_markup(spark):
+    chance = random.Random(5)
+    tags = ["<a ", "<A\thref=", "</a", "<!--", "-->", "<script", "</script"]
+    bits = [*"<>/=\"' \n&;#x1é", "href", "amp", *tags]
+    pages = ["".join(chance.choices(bits, k=40)) for _ in range(20_000)]
+    written = markup.attribute_values("html", "a", "href")
+    in_jvm = expr(f"transform({written}, href -> {markup.decoded('href')})")
+    in_python = array_compact(select_elements("html", every("a", href="href"))["href"])
+    expected = evaluate(spark, pages, in_jvm)
+    for page, hrefs in evaluate(spark, pages, in_python).items():
+        assert hrefs == expected[page], repr(page)
+
+
+def test_bytes_that_are_not_utf8_stop_nothing(spark):
+    html = "string(binary('<nav><li><a href=a') || X'FF' || binary('>b'))"
+    pages = spark.range(1).selectExpr("id AS page_id", f"{html} AS html")
+    expected = [("a\N{REPLACEMENT CHARACTER}",)]
+    assert tuples_of(extract_blocks(pages, "nav", "li"), "href") == expected
+    assert tuples_of(extract_links(pages, choose=all_rows), "href") == expected
+
+
+def test_unsupported_selectors_are_refused():
+    with pytest.raises(ValueError, match="tag.class#id"):
+        select_elements("html", first("nav", items=every("ul > li", text=TEXT)))
+
+
 def test_titles(spark):
     titles = {
         "<title> A &amp; B\n</title><title>second</title>": " A & B\n",
