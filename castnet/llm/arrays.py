@@ -55,6 +55,25 @@ def is_new(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For hashes this is several times faster than `np.unique`."""
+    ordered = np.sort(values)
+    return ordered[is_new(ordered)]
+
+
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order of appearance, and each value's place among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
+def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of the counts of each."""
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(is_new(keys[order]))
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default=0) -> np.ndarray:
     """The value of each wanted key among distinct `keys`, or `default`."""
     places = pc.index_in(pa.array(wanted), pa.array(keys)).fill_null(len(keys)).to_numpy()

@@ -8,11 +8,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castnet.llm.context_mixing import score_documents, train_context_mixer
 from castnet.llm.decontamination import find_contamination
-from castnet.llm.documents import read_corpus_table
+from castnet.llm.documents import in_fold, read_corpus_table
+from castnet.llm.jaccard import jaccard_join
+from castnet.llm.language import identify_languages, train_language_model
 from castnet.llm.mixing import plan_mixture
+from castnet.llm.prefixes import Similarity
+from castnet.llm.quality import classify_quality
+from castnet.llm.substrings import remove_repeated_passages
 from castnet.llm.token_files import read_token_files, write_token_files
-from castnet.sources.scratch import scratch_folder
+from castnet.llm.toxicity import score_toxicity, train_toxicity_model
+from castnet.llm.unigrams import unigram_scores
+from castnet.sources.scratch import scratch_folder, stage
 
 MIXTURE = {"weights": (3, 1, 2), "budget": 1.5, "max_copies": 2}
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -27,6 +35,39 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by context mixing, and by word unigrams; a tenth is held out."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(0, 10)
+    scores = stage(score_documents(docs, train_context_mixer(docs.where(~held_out))))
+    both = unigram_scores(docs, ~held_out).join(scores.dropDuplicates(["row_key"]), "row_key")
+    return both.withColumn("held_out", held_out).select(
+        *"doc_id held_out n_tokens n_known train_tokens base_score score bits_per_byte".split()
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of a fifth of them are held out."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(0, 5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scores = score_toxicity(docs, train_toxicity_model(docs, labels))
+    return scores.withColumn("held_out", held_out).selectExpr(
+        "doc_id", "held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from the `lang` of all but a held-out quarter."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(2, 4)
+    languages = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight against those labelled good, and whether it is drawn."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return classify_quality(read_corpus_table(spark, data_dir), labels).drop("row_key")
+
+
 def token_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token files; see `export_tokens`."""
     return export_tokens(read_corpus_table(spark, data_dir), output_dir)
@@ -47,6 +88,20 @@ def export_tokens(
     return written.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.85."""
+    similarity = Similarity(shingle=4, threshold=0.85)
+    return jaccard_join(read_corpus_table(spark, data_dir), similarity, count_links=False)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 13 words that an earlier one has."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir), window=13)
+    return cleaned.selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a test item, and of which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
