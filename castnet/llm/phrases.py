@@ -1,17 +1,26 @@
 """Searching texts for whole-word phrases with pyahocorasick."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import ahocorasick
 
+# The automaton holds at most so many of a phrase's last bytes, and any before them are compared at
+# each match. pyahocorasick recurses along its keys, so a very long one would overflow the stack.
+KEY_BYTES = 1024
+
 
 class PhraseAutomaton:
     """Finds all occurrences of many phrases in one pass. A phrase is words joined by spaces."""
 
     def __init__(self, phrases: Mapping[bytes, object]):
-        self._automaton = ahocorasick.Automaton()
+        by_key = defaultdict(list)
         for phrase, value in phrases.items():
-            self._automaton.add_word(_delimited(phrase), (phrase.count(b" ") + 1, value))
+            whole = _delimited(phrase)
+            by_key[whole[-KEY_BYTES:]].append((whole, phrase.count(b" ") + 1, value))
+        self._automaton = ahocorasick.Automaton()
+        for key, entries in by_key.items():
+            self._automaton.add_word(key, entries)
         self._automaton.make_automaton()
 
     def find(self, words: Sequence[bytes]) -> Iterator[tuple[int, int, object]]:
@@ -20,10 +29,12 @@ class PhraseAutomaton:
             return
         text = _delimited(b" ".join(words))
         end = counted = 0
-        for position, (length, value) in self._automaton.iter(text):
+        for position, entries in self._automaton.iter(text):
             end += text.count(" ", counted, position)
             counted = position
-            yield end - length, end, value
+            for whole, length, value in entries:
+                if text.endswith(whole, 0, position + 1):
+                    yield end - length, end, value
 
 
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
