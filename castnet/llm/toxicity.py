@@ -48,6 +48,8 @@ EMBEDDING = 4
 LANES = 1024
 TRAINING_LANES = 64
 EMBEDDING_RATE = 0.05
+# Training hides this share of the words but not their n-grams, so that spelling alone will do.
+WORD_DROPOUT = 0.3
 
 # Rows of `ToxicityModel.evidence`. In training, a document's own label is left out of the counts.
 _WITHOUT_CLEAN, _WITHOUT_TOXIC, _ALL = range(3)
@@ -119,10 +121,13 @@ class ToxicityModel:
         vectors = self._vectors(windows, *self._entries(windows), counted)
         return vectors[:, -2:].sum(axis=1)[windows.kinds_in(slice(None))].max(axis=0)
 
-    def learn(self, texts: Sequence[bytes], labels: np.ndarray, optimiser: Adam) -> None:
+    def learn(
+        self, texts: Sequence[bytes], labels: np.ndarray, optimiser: Adam, random: np.random.Generator
+    ) -> None:
         """One step on texts of one window each, for their mean cross-entropy."""
         windows = _Windows(texts)
         entries, kinds, tape = self._entries(windows), windows.kinds_in(slice(None)), []
+        entries[0][random.random(len(entries[0])) < WORD_DROPOUT] = len(self.keys) - 1
         vectors = [self._vectors(windows, *entries, counted) for counted in range(_ALL)]
         scores, states, attention, votes = self._attend(np.stack(vectors)[labels, kinds], kinds >= 0, tape)
         d_logits = ((scores - labels) / len(labels)).astype(np.float32)
@@ -216,7 +221,7 @@ def _fit(
         for _ in range(steps // 2 if examples else 0):
             drawn = random.integers(len(examples), size=TRAINING_LANES)
             texts, labels = zip(*(examples[index] for index in drawn))
-            model.learn(texts, np.array(labels), optimiser)
+            model.learn(texts, np.array(labels), optimiser, random)
     return model
 
 
