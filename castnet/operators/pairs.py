@@ -42,9 +42,13 @@ def count_cooccurrences(
             f"if(high = low, NULL, slice({members}, high, {TILE})) AS targets",
         )
     )
+    if frame.isStreaming:
+        # A stream would remember every tile that it has merged.
+        tiles = tiles.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    else:
+        tiles = summarize(tiles, [*keys, "sources", "targets"], copies="sum(copies)")
     pairs = (
-        summarize(tiles, [*keys, "sources", "targets"], copies="sum(copies)")
-        .selectExpr("*", "explode(sources) AS src")
+        tiles.selectExpr("*", "explode(sources) AS src")
         .selectExpr(*keys, "src", "explode(coalesce(targets, sources)) AS dst", "copies")
         .where("src <= dst" if with_self else "src < dst")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castnet.site import DEFAULT_SITE, SiteProfile
 from castnet.sources.outputs import OutputFolder
-from castnet.sources.tables import read_captures, stream_table
+from castnet.sources.tables import read_captures, read_table, stream_table
 from castnet.streaming import feeds, registers
 
 
@@ -29,11 +29,13 @@ def stream_video_feed(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    full_data: bool = False,
     site: SiteProfile = DEFAULT_SITE,
 ) -> DataFrame:
-    """Emit each arriving video card together with its video's details."""
+    """Emit each arriving video card with its video's details, or with `full_data` its record."""
     arriving, stored = stream_table(spark, data_dir, "captures"), read_captures(spark, data_dir)
-    return feeds.video_feed(arriving, stored, OutputFolder(spark, output_dir), site).drain()
+    output = OutputFolder(spark, output_dir)
+    return feeds.video_feed(arriving, stored, output, site, full_data).drain()
 
 
 def stream_photo_feed(
@@ -48,6 +50,20 @@ def stream_photo_feed(
     return feeds.photo_feed(arriving, stored, OutputFolder(spark, output_dir), site).drain()
 
 
+def stream_request_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    site: SiteProfile = DEFAULT_SITE,
+) -> DataFrame:
+    """Serve every endless request as its pages arrive, by its keywords, sort and start page."""
+    arriving, stored = stream_table(spark, data_dir, "captures"), read_captures(spark, data_dir)
+    requests = read_table(spark, data_dir, "listing_requests")
+    output = OutputFolder(spark, output_dir)
+    return feeds.request_feeds(arriving, stored, requests, output, site).drain()
+
+
 def stream_capture_health(
     spark: SparkSession,
     data_dir: str,

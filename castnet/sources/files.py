@@ -14,6 +14,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""
         statuses = self._system.globStatus(self._path(pattern))

@@ -34,21 +34,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the capture log for a job that parses its pages.
+    """Read the capture log. Pages are parsed where they are read, one task for each split.
 
-    HTML compresses so well that a small log is a few splits of heavy work. Such a log is dealt out
-    to all cores. A log with enough splits of its own is parsed where it is read, never shuffled.
+    HTML compresses so well that a split is much work; `spark.sql.files.maxPartitionBytes` sizes it.
     """
-    captures = read_table(spark, data_dir, "captures")
-    cores = spark.sparkContext.defaultParallelism
-    return captures.repartition(cores) if 2 * captures.rdd.getNumPartitions() < cores else captures
+    return read_table(spark, data_dir, "captures")
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Read an input table as a stream of its arriving files."""
+    """Read an input table as a stream of its arriving files, however old they are."""
     # As a pattern, the path may name a single file; a plain path would have to be a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # By default Spark ignores a file dated a week before the newest, as a backfill's files may be.
+    return reader.option("maxFileAge", "365000d").parquet(pattern)

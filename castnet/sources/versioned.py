@@ -11,7 +11,10 @@ from castnet.operators.reduce import latest
 from castnet.operators.skew import prune
 from castnet.sources.files import Files
 
+# After every so many versions the whole table is rewritten, if the changes since the last time come
+# to this share of it. So all rewriting stays in proportion to the changes.
 SNAPSHOT_INTERVAL = 16
+SNAPSHOT_SHARE = 0.25
 
 _COMMITTED = re.compile(r"(.*/(changes|snapshot)-(\d+)-\w+)/_SUCCESS")
 
@@ -54,7 +57,7 @@ class VersionedTable:
         rows = changes.selectExpr(
             *self.schema.names, f"{version}L AS _version", f"{deleted} AS _deleted"
         )
-        is_snapshot = self.keys and len(self._needed(folders)) >= SNAPSHOT_INTERVAL
+        is_snapshot = self.keys and self._is_worth_rewriting(self._needed(folders))
         if is_snapshot:
             rows = self._resolve(self._scan(self._needed(folders)).unionByName(rows))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -63,6 +66,12 @@ class VersionedTable:
         writer.parquet(folder)
         self._written = {**folders, version: (kind, folder)}
 
+    def _is_worth_rewriting(self, paths: list[str]) -> bool:
+        if not paths or len(paths) % SNAPSHOT_INTERVAL:
+            return False
+        base, *changes = map(self._files.size, paths)
+        return sum(changes) >= SNAPSHOT_SHARE * base
+
     def _current(self, before: int | None, near: DataFrame | None) -> DataFrame:
         folders = {v: f for v, f in self._folders().items() if before is None or v < before}
         paths = self._needed(folders)

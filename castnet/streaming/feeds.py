@@ -4,29 +4,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from castnet.functions import urls
+from castnet.functions.literals import aliased, identifiers
 from castnet.operators import extract
-from castnet.operators.details import join_details, linked_video_details
+from castnet.operators import requests as planning
+from castnet.operators.details import DETAIL_FIELDS, join_details, linked_video_details
 from castnet.operators.listings import album_contents, follow_albums
 from castnet.operators.pages import distinct_captures
+from castnet.operators.reduce import union_all
+from castnet.operators.skew import prune, salted_join
 from castnet.site import DEFAULT_SITE, SiteProfile
 from castnet.sources.outputs import OutputFolder
 from castnet.sources.scratch import stage
 from castnet.sources.versioned import VersionedTable
 from castnet.streaming.job import StreamJob, append_to, checkpointed
 
-VIDEO_FEED_SCHEMA = """
-    page_id bigint, pos int, url string, title string, rating int, duration string, img_url string,
-    status string, author string, upload_date date, accurate_views bigint,
-    performers array<string>"""
-PHOTO_FEED_SCHEMA = """
-    page_id bigint, album_pos int, preview_pos int, album_url string, preview_url string,
-    photo_url string"""
+# What the video feed adds to a card, unless the whole detail record is to take its place.
+CARD_DETAILS = ("author", "upload_date", "accurate_views", "performers")
+REQUESTS_PER_LISTING = 16
 
 _EXTRACTORS = {
     "performers": extract.extract_performers,
     "videos": extract.extract_video_cards,
     "photos": extract.extract_albums,
 }
+_PLANNERS = {
+    "performers": planning.performer_listing_plans,
+    "videos": planning.video_listing_plans,
+    "photos": planning.album_listing_plans,
+}
 
 
 def stream_listing(captures: DataFrame, kind: str, site: SiteProfile = DEFAULT_SITE) -> DataFrame:
@@ -47,50 +53,132 @@ def performer_feed(
 
 
 def video_feed(
-    captures: DataFrame, stored: DataFrame, output: OutputFolder, site: SiteProfile = DEFAULT_SITE
+    captures: DataFrame,
+    stored: DataFrame,
+    output: OutputFolder,
+    site: SiteProfile = DEFAULT_SITE,
+    full_data: bool = False,
 ) -> StreamJob:
     """Append arriving video cards to `video_feed`, with details from the `stored` captures.
 
-    The stored pages are parsed once, when the job is built, and not for every batch.
+    With `full_data`, each card gives way to the whole record at its `page_url`. The stored pages
+    are parsed once, when the job is built, and not for every batch.
     """
-    fields = "page_url", "status", "author", "upload_date", "accurate_views", "performers"
-    details = stage(linked_video_details(stored, site).select(*fields))
+    fields = DETAIL_FIELDS if full_data else CARD_DETAILS
+    shown = ("page_url",) if full_data else extract.VIDEO_CARD_FIELDS
+    details = stage(linked_video_details(stored, site).select("page_url", "status", *fields))
     cards = stream_listing(captures, "videos", site).selectExpr(
-        "page_id", "pos", *extract.VIDEO_CARD_FIELDS, "url AS page_url"
-    )
-    return _append_joined(
-        cards, lambda batch: join_details(batch, details), output, "video_feed", VIDEO_FEED_SCHEMA
+        "page_id", "pos", "url AS page_url", *(() if full_data else shown)
     )
 
+    def enrich(batch: DataFrame) -> DataFrame:
+        return _with_details(batch, details).select("page_id", "pos", *shown, "status", *fields)
+
+    return _append_joined(cards, enrich, output, "video_feed")
+
 
 def photo_feed(
     captures: DataFrame, stored: DataFrame, output: OutputFolder, site: SiteProfile = DEFAULT_SITE
 ) -> StreamJob:
     """Append the photos of arriving album listings to `photo_feed`, through `stored` captures."""
     contents = stage(album_contents(stored, site))
-    albums = stream_listing(captures, "photos", site).selectExpr(
-        "page_id", "pos AS album_pos", "album_url"
-    )
-    return _append_joined(
-        albums,
-        lambda batch: follow_albums(batch, contents),
-        output,
-        "photo_feed",
-        PHOTO_FEED_SCHEMA,
-    )
+    albums = stream_listing(captures, "photos", site).select("page_id", "pos", "album_url")
 
+    def follow(batch: DataFrame) -> DataFrame:
+        return _with_photos(batch, contents).selectExpr(
+            "page_id", "pos AS album_pos", "preview_pos", "album_url", "preview_url", "photo_url"
+        )
 
-def _append_joined(
-    stream: DataFrame,
-    join: Callable[[DataFrame], DataFrame],
+    return _append_joined(albums, follow, output, "photo_feed")
+
+
+def request_feeds(
+    captures: DataFrame,
+    stored: DataFrame,
+    requests: DataFrame,
     output: OutputFolder,
-    name: str,
-    schema: str,
+    site: SiteProfile = DEFAULT_SITE,
 ) -> StreamJob:
-    """Join batch by batch: unlike a stream-static join, that can find and split hot keys."""
+    """Serve each request that has `infinity` from the arriving pages of its own listing.
+
+    Whole records are appended to `requested_performers`, `requested_videos` and
+    `requested_photos`. A video has its `card`, and a `status` and detail record if the request asks
+    for `full_data`. The job's result lists the items of all three tables by their `item_url`.
+    """
+    requests = requests.where("infinity")
+    wishes = requests.select("request_id", "kind", "full_data")
+    plans = union_all([plan(requests, site) for plan in _PLANNERS.values()])
+    plans = stage(plans.join(wishes, "request_id"))
+    details = stage(linked_video_details(stored, site))
+    contents = stage(album_contents(stored, site))
+    place = "request_id", "kind", "page_id", "page_num", "pos"
+    record = "status", *DETAIL_FIELDS
+
+    def requested(entries: DataFrame) -> DataFrame:
+        joined = salted_join(entries, plans, ["listing"], fan_out=REQUESTS_PER_LISTING)
+        return joined.where("page_num BETWEEN first_page AND coalesce(last_page, page_num)")
+
+    def performers(batch: DataFrame) -> DataFrame:
+        fields = extract.PERFORMER_FIELDS
+        return requested(batch).selectExpr(*place, "0 AS preview_pos", "url AS item_url", *fields)
+
+    def videos(batch: DataFrame) -> DataFrame:
+        card = f"struct({identifiers(extract.VIDEO_CARD_FIELDS)}) AS card"
+        cards = batch.selectExpr("listing", "page_num", "page_id", "pos", card, "url AS page_url")
+        wanted = (f"if(full_data, {field}, NULL) AS {field}" for field in record)
+        return requested(_with_details(cards, details)).selectExpr(
+            *place, "0 AS preview_pos", "page_url AS item_url", "card", *wanted
+        )
+
+    def photos(batch: DataFrame) -> DataFrame:
+        return requested(_with_photos(batch, contents)).selectExpr(
+            *place, "preview_pos", "photo_url AS item_url", "album_url", "preview_url"
+        )
+
+    paged = {"listing": urls.page_prefix("page_url"), "page_num": urls.page_number("page_url")}
+    jobs = {
+        kind: _append_joined(
+            stream_listing(captures, kind, site).selectExpr("*", *aliased(paged)),
+            serve,
+            output,
+            f"requested_{kind}",
+        )
+        for kind, serve in {"performers": performers, "videos": videos, "photos": photos}.items()
+    }
+
+    def items(kind: str) -> DataFrame:
+        shown = record if kind == "videos" else ()
+        return jobs[kind].result().select(*place, "preview_pos", "item_url", *shown)
+
+    writers = [writer for job in jobs.values() for writer in job.writers]
+    return StreamJob(writers, lambda: union_all([items(kind) for kind in jobs]))
+
+
+def _with_details(cards: DataFrame, details: DataFrame) -> DataFrame:
+    return join_details(cards, prune(details, "page_url", cards, "page_url"))
+
+
+def _with_photos(albums: DataFrame, contents: DataFrame) -> DataFrame:
+    return follow_albums(albums, prune(contents, "album_url", albums, "album_url"))
+
+
+def _append_joined(
+    stream: DataFrame, join: Callable[[DataFrame], DataFrame], output: OutputFolder, name: str
+) -> StreamJob:
+    """Join batch by batch.
+
+    Unlike a stream-static join, that can find and split hot keys, and narrow the stored side to the
+    batch's keys before anything is shuffled.
+    """
+    schema = join(output.spark.createDataFrame([], stream.schema).limit(0)).schema
     table = VersionedTable(output.spark, output.path(name), schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table.commit(join(stage(batch, output.spark)), batch_id)
+        try:
+            # Also on a replay, since state is saved only if the whole batch is run.
+            batch.persist().count()
+            table.commit(join(batch), batch_id)
+        finally:
+            batch.unpersist()
 
     return StreamJob([checkpointed(stream, output, name).foreachBatch(append)], table.read)

@@ -49,18 +49,21 @@ def append_to(stream: DataFrame, output: OutputFolder, name: str) -> StreamJob:
 
 
 def upsert_into(
-    aggregate: DataFrame, keys: Sequence[str], output: OutputFolder, name: str
+    aggregate: DataFrame, keys: Sequence[str], output: OutputFolder, name: str, gone: str = "false"
 ) -> StreamJob:
-    """Keep a table equal to a streaming aggregate, writing only the rows that a batch changes."""
+    """Keep a table equal to a streaming aggregate, less the rows that meet `gone`.
+
+    A batch writes only the rows that it changes.
+    """
     table = VersionedTable(output.spark, output.path(name), aggregate.schema, keys)
     writer = checkpointed(aggregate, output, name).outputMode("update")
-    return StreamJob([writer.foreachBatch(_committing(table))], table.read)
+    return StreamJob([writer.foreachBatch(_committing(table, gone))], table.read)
 
 
-def _committing(table: VersionedTable) -> Callable[[DataFrame, int], None]:
+def _committing(table: VersionedTable, gone: str) -> Callable[[DataFrame, int], None]:
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id >= table.next_version():
-            table.commit(batch, batch_id)
+            table.commit(batch, batch_id, gone)
         else:
             # The rows are already there, but state is saved only if the replayed batch is run.
             batch.write.save(format="noop", mode="append")

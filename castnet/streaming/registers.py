@@ -1,10 +1,14 @@
 """Tables that are kept current while records and captures arrive."""
 
+from collections.abc import Iterator
+from itertools import chain
+
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from castnet.functions import text, times
 from castnet.functions.literals import identifiers, quote
-from castnet.operators.catalog import current_videos
 from castnet.operators.clean import filter_complete
 from castnet.operators.extract import PERFORMER_FIELDS, VIDEO_CARD_FIELDS
 from castnet.operators.pages import classify_pages
@@ -12,12 +16,7 @@ from castnet.operators.pairs import count_cooccurrences
 from castnet.operators.reduce import RECORD_ORDER, summarize
 from castnet.site import DEFAULT_SITE, SiteProfile
 from castnet.sources.outputs import OutputFolder
-from castnet.sources.scratch import checkpoint
-from castnet.sources.versioned import VersionedTable
-from castnet.streaming.job import StreamJob, append_to, checkpointed, upsert_into
-
-CASTS_SCHEMA = "url string, scraped_at timestamp, record_id bigint, members array<string>"
-TIES_SCHEMA = "src string, dst string, weight bigint"
+from castnet.streaming.job import StreamJob, append_to, upsert_into
 
 _POSITION = f"struct({identifiers(RECORD_ORDER)})"
 
@@ -76,35 +75,43 @@ def capture_health(
 
 
 def coappearance_edges(records: DataFrame, output: OutputFolder) -> StreamJob:
-    """Keep `ties` equal to the network of the latest casts, which are kept in `casts`.
+    """Keep `ties` equal to the network of the latest casts.
 
-    A batch adds the pairs of each changed cast and withdraws those of the cast it replaces. Both
-    tables are read as they were before the batch, so a replay computes the same changes even if
-    one of the two had already been written.
+    Each video's cast and each tie's weight are keyed streaming state, so a batch touches only what
+    it changes: it adds the pairs of each new cast and withdraws those of the cast it replaces.
     """
-    casts = VersionedTable(output.spark, output.path("casts"), CASTS_SCHEMA, ["url"])
-    ties = VersionedTable(output.spark, output.path("ties"), TIES_SCHEMA, ["src", "dst"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        replacements = checkpoint(_newer_casts(batch, casts.read(batch_id, near=batch)))
-        signed = replacements.where("members IS DISTINCT FROM replaced").selectExpr(
-            "stack(2, members, 1, replaced, -1) AS (members, sign)"
-        )
-        changes = count_cooccurrences(signed, "members", row_weight="sign").where("weight != 0")
-        changes = checkpoint(changes.withColumnRenamed("weight", "change"))
-        updated = changes.join(ties.read(batch_id, near=changes), ["src", "dst"], "left")
-        updated = updated.selectExpr("src", "dst", "coalesce(weight, 0) + change AS weight")
-        ties.commit(updated, batch_id, deleted="weight = 0")
-        casts.commit(replacements, batch_id)
-
-    sightings = records.select("url", *RECORD_ORDER, "performers")
-    return StreamJob([checkpointed(sightings, output, "ties").foreachBatch(apply)], ties.read)
-
-
-def _newer_casts(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's casts that are their video's latest so far, with the cast each has `replaced`."""
-    previous = stored.selectExpr("url", f"{_POSITION} AS stored_at", "members AS replaced")
-    compared = current_videos(batch, "performers").join(previous, "url", "left")
-    return compared.where(f"stored_at IS NULL OR {_POSITION} > stored_at").selectExpr(
-        "url", *RECORD_ORDER, f"{text.cast_slugs('performers')} AS members", "replaced"
+    order = ["scraped", "record_id"]
+
+    # These two are nested so that they travel with the tasks, which need not import this package.
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values(order).drop_duplicates("url", keep="last")
+
+    def replace_cast(
+        _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        known = [tuple(state.get)] if state.exists else []
+        rows = (zip(*(batch[name].tolist() for name in (*order, "members"))) for batch in batches)
+        newest = max(chain(known, chain.from_iterable(rows)))
+        state.update(newest)
+        replaced = known[0][-1] if known else ""
+        if newest[-1] != replaced:
+            yield pd.DataFrame({"members": [newest[-1], replaced], "sign": [1, -1]})
+
+    sightings = records.where("url IS NOT NULL").selectExpr(
+        "url",
+        "unix_micros(scraped_at) AS scraped",
+        "record_id",
+        f"array_join({text.cast_slugs('performers')}, ' ') AS members",
     )
+    # Thinning out before the shuffle keeps a video with very many records off any one task.
+    videos = sightings.mapInPandas(thin_out, sightings.schema).groupBy("url")
+    signed = videos.applyInPandasWithState(
+        replace_cast,
+        "members string, sign bigint",
+        "scraped bigint, record_id bigint, members string",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    ).selectExpr("split(members, ' ') AS members", "sign")
+    ties = count_cooccurrences(signed, "members", row_weight="sign")
+    return upsert_into(ties, ["src", "dst"], output, "ties", gone="weight = 0")

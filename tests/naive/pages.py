@@ -277,7 +277,6 @@ class Crawl:
     def _video_list(self, slug, profile_type):
         """The pages before the end, and the page that ends the list."""
         pages = self._pages(f"{BASE}/{profile_type}/{slug}/videos?page=")
-        pages = [entry for entry in pages if entry[1]["page_kind"] == "performer_videos"]
         kept = list(takewhile(lambda entry: status_of(entry[1]["page"]) == "ok", pages))
         return kept, first_of(pages[len(kept) :])
 
@@ -481,6 +480,33 @@ class Crawl:
     def stream_photo_feed(self):
         return self._rows("album_listing", self._photo_chains, every_fetch=True)
 
+    def stream_request_feeds(self):
+        feeds = {
+            "performers": self.stream_performer_feed(),
+            "videos": self.stream_video_feed(),
+            "photos": [
+                photo | {"pos": photo["album_pos"], "url": photo["photo_url"]}
+                for photo in self.stream_photo_feed()
+            ],
+        }
+        paged = {
+            fetch["page_id"]: re.fullmatch("(?s)(.*?)([1-9][0-9]*)?", fetch["url"])
+            for fetch in self.fetches
+        }
+        for kind, feed in feeds.items():
+            listings = grouped(feed, lambda entry: paged[entry["page_id"]][1])
+            for request in table(self.data_dir, "listing_requests"):
+                if request["kind"] != kind or not request["infinity"]:
+                    continue
+                last = 2**31 - 1 if request["last_page"] is None else request["last_page"]
+                detailed = kind == "videos" and request["full_data"]
+                for entry in listings.get(listing_of(request), ()):
+                    number = int(paged[entry["page_id"]][2] or 0)
+                    row = {"preview_pos": 0, "page_num": number, "item_url": entry["url"]}
+                    row |= entry | request | NO_RECORD | {"status": None}
+                    if max(request["page"] or 1, 1) <= number <= last:
+                        yield row | self._record(entry["url"]) if detailed else row
+
     def stream_capture_health(self):
         def group(fetch):
             return fetch["fetched_at"].replace(

@@ -1,14 +1,18 @@
 """Streams give the same result whatever the arrival order, batch boundaries and restarts."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from castnet.cli import JOBS
+from castnet.operators.details import DETAIL_FIELDS
 from castnet.plans import streams
 from castnet.sources import versioned
 from castnet.sources.outputs import OutputFolder
+from castnet.sources.scratch import shared_folder
 from castnet.sources.tables import read_table, stream_table
 from castnet.streaming import feeds, registers
 from tests.naive import network, pages
@@ -64,34 +68,40 @@ def test_register_of_a_whole_table(spark, data_dir, job):
         ("stream_performer_feed", "captures", feeds.performer_feed),
         ("stream_video_feed", "captures", feeds.video_feed),
         ("stream_photo_feed", "captures", feeds.photo_feed),
+        ("stream_request_feeds", "captures", feeds.request_feeds),
         ("stream_capture_health", "captures", registers.capture_health),
         ("stream_upsert_performers", "performer_records", registers.upsert_performers),
         ("stream_new_videos", "card_records", registers.new_videos),
         ("stream_coappearance_edges", "video_records", registers.coappearance_edges),
     ],
 )
-def test_small_batches_restarts_and_replays_change_nothing(
+def test_small_batches_restarts_replays_and_old_files_change_nothing(
     cluster_like, data_set, tmp_path, monkeypatch, job, source, build
 ):
     monkeypatch.setattr(versioned, "SNAPSHOT_INTERVAL", 2)
     spark, whole = cluster_like, data_set("awkward")
     output = OutputFolder(spark, str(tmp_path / "out"))
-    at_rest = [read_table(spark, whole, source)] if build in (
-        feeds.video_feed, feeds.photo_feed
-    ) else []
-
-    def deliver(*parts):
+    stored = {
+        feeds.video_feed: [source],
+        feeds.photo_feed: [source],
+        feeds.request_feeds: [source, "listing_requests"],
+    }
+    at_rest = [read_table(spark, whole, name) for name in stored.get(build, ())]
+
+    def deliver(*parts, days_old=0):
         for part in parts:
             add_file(tmp_path, source, table(whole, source)[part::4])
+            modified = time.time() - days_old * 24 * 3600
+            os.utime(tmp_path / f"{source}.parquet" / f"{part}.parquet", (modified, modified))
         arriving = stream_table(spark, str(tmp_path), source, files_per_batch=1)
         return build(arriving, *at_rest, output).drain()
 
     deliver(0, 1)
     forget_last_commits(output.root)
-    assert_rows(deliver(2, 3), expected_rows(job, whole))
+    assert_rows(deliver(2, 3, days_old=365), expected_rows(job, whole))
 
 
-def test_ties_survive_a_stop_between_their_two_tables(spark, tmp_path, monkeypatch):
+def test_ties_survive_a_stop_just_after_they_are_written(spark, tmp_path, monkeypatch):
     def deliver(*records):
         rows = [
             {"record_id": hour, "scraped_at": instant(hour), "url": url, "performers": cast}
@@ -100,19 +110,53 @@ def test_ties_survive_a_stop_between_their_two_tables(spark, tmp_path, monkeypat
         data_dir = add_file(tmp_path, "video_records", rows)
         return tuples_of(streams.stream_coappearance_edges(spark, data_dir, str(tmp_path / "out")))
 
-    def commit_ties_only(self, *args, **options):
-        if self.path.endswith("casts"):
-            raise OSError("stopped for the test")
+    def commit_and_stop(self, *args, **options):
         commit(self, *args, **options)
+        raise OSError("stopped for the test")
 
     assert deliver((2, "v", ["a", "b"]), (3, "w", ["a", "b"])) == [("a", "b", 2)]
     commit = versioned.VersionedTable.commit
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(versioned.VersionedTable, "commit", commit_ties_only)
+        patch.setattr(versioned.VersionedTable, "commit", commit_and_stop)
         deliver((4, "v", ["a", "c"]))
     assert deliver((1, "v", ["x", "y"]), (5, "w", None)) == [("a", "c", 1)]
 
 
+@pytest.mark.parametrize(
+    ("build", "join", "key"),
+    [
+        (feeds.video_feed, "join_details", "page_url"),
+        (feeds.photo_feed, "follow_albums", "album_url"),
+    ],
+)
+def test_a_batch_joins_only_its_own_stored_rows_and_leaves_no_scratch(
+    spark, data_set, tmp_path, monkeypatch, build, join, key
+):
+    whole, original, joined = data_set("sf0.001"), getattr(feeds, join), []
+
+    def watched(batch, stored):
+        joined.append(({*tuples_of(batch, key)}, {*tuples_of(stored, key)}))
+        return original(batch, stored)
+
+    monkeypatch.setattr(feeds, join, watched)
+    add_file(tmp_path, "captures", table(whole, "captures")[::2])
+    arriving = stream_table(spark, str(tmp_path), "captures")
+    output = OutputFolder(spark, f"{tmp_path}/out")
+    job = build(arriving, read_table(spark, whole, "captures"), output)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = {*scratch.iterdir()}
+    job.drain()
+    assert set() < joined[-1][1] <= joined[-1][0]
+    assert {*scratch.iterdir()} <= before
+
+
+def test_the_video_feed_can_carry_whole_records(spark, data_set):
+    crawl = pages.crawl(data_set("awkward"))
+    result = streams.stream_video_feed(spark, crawl.data_dir, full_data=True)
+    assert result.columns == ["page_id", "pos", "page_url", "status", *DETAIL_FIELDS]
+    assert_rows(result, [card | crawl._record(card["url"]) for card in crawl.stream_video_feed()])
+
+
 def test_sightings_without_a_slug_are_set_aside(spark, tmp_path):
     slugs = ["a", "", None]
     rows = [{"record_id": n, "scraped_at": instant(), "slug": slug} for n, slug in enumerate(slugs)]
