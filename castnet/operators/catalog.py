@@ -8,7 +8,7 @@ from castnet.functions import numbers, payloads, text, times
 from castnet.functions.literals import evaluated_once, quote
 from castnet.operators.reduce import RECORD_ORDER, latest, summarize, union_all
 from castnet.site import DEFAULT_SITE, SiteProfile
-from castnet.sources.scratch import checkpoint, stage
+from castnet.sources.scratch import stage
 
 # The relational model: each table's key, and foreign keys as (table, column, parent table).
 TABLE_KEYS = {
@@ -71,7 +71,7 @@ def normalize_catalog(
     A cast member without a performer record gets a stub, so that no bridge row is orphaned.
     """
     videos = stage(current_videos(video_records))
-    cast = checkpoint(_bridge(videos, "performers", text.slug))
+    cast = stage(_bridge(videos, "performers", text.slug))
     performers = current_performers(performer_records).join(
         cast.selectExpr("target_key AS slug").distinct(), "slug", "full"
     )
@@ -127,6 +127,15 @@ def property_graph(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {"vertices": union_all(all_vertices), "edges": union_all(all_edges)}
 
 
+def graph_elements(vertices: DataFrame, edges: DataFrame, *leading: str) -> DataFrame:
+    """The vertices and edges of a property graph as one table, after some `leading` columns."""
+    as_vertex = "'vertex' AS element_kind", "label AS element_type", "id AS src", "'' AS dst"
+    as_edge = "'edge' AS element_kind", "type AS element_type", "src", "dst"
+    return union_all(
+        [vertices.selectExpr(*leading, *as_vertex, "caption"), edges.selectExpr(*leading, *as_edge)]
+    )
+
+
 def check_integrity(
     tables: Mapping[str, DataFrame],
     keys: Mapping[str, Sequence[str]],

@@ -1,4 +1,4 @@
-"""The scheduled load of each day's captured video pages, with backfill and restart."""
+"""The scheduled loads, of each day's video pages and graph changes, with backfill and restart."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -7,10 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from castnet.functions import text, times, urls
+from castnet.operators import changes
+from castnet.operators.catalog import graph_elements
 from castnet.operators.clean import filter_incomplete
 from castnet.operators.details import DETAIL_FIELDS, extract_video_details
+from castnet.operators.ordered import OrderedGroups
 from castnet.operators.pages import daily_captures
-from castnet.operators.reduce import summarize
+from castnet.operators.reduce import summarize, union_all
 from castnet.site import DEFAULT_SITE, SiteProfile
 from castnet.sources.outputs import OutputFolder, concurrently
 from castnet.sources.scratch import checkpoint
@@ -45,7 +48,7 @@ def daily_catalog_load(
     output = OutputFolder(spark, output_dir)
     ledger = VersionedTable(spark, output.path("finished_days"), LEDGER_SCHEMA, ["load_day"])
     first, last = (day and date.fromisoformat(day) for day in (first_day, last_day))
-    in_range = read_table(spark, data_dir, "captures").where(_fetched_between(first, last))
+    in_range = read_table(spark, data_dir, "captures").where(_between("fetched_at", first, last))
     fetches = checkpoint(_count_fetches(in_range, site))
 
     finished = ledger.read().selectExpr("load_day", "fetches AS fetches_loaded")
@@ -67,6 +70,59 @@ def daily_catalog_load(
     return ledger.read().join(fetches, "load_day", "left_semi")
 
 
+def daily_graph_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_day: str | None = None,
+    last_day: str | None = None,
+    reload: bool = False,
+    days_per_step: int = 366,
+) -> DataFrame:
+    """Write each UTC day's added, updated and removed vertices and edges, for a graph database.
+
+    Writes `changed_vertices` and `changed_edges`, partitioned by day, and records finished days in
+    `finished_graph_days`. A finished day is skipped unless `reload` is set or late records have
+    arrived for it or an earlier day. Returns what the files hold for the days asked for.
+    """
+    output = OutputFolder(spark, output_dir)
+    ledger_path = output.path("finished_graph_days")
+    ledger = VersionedTable(spark, ledger_path, "load_day date, records bigint", ["load_day"])
+    first, last = (day and date.fromisoformat(day) for day in (first_day, last_day))
+    in_range = f"load_day BETWEEN DATE'{first or date.min}' AND DATE'{last or date.max}'"
+    logs = [
+        read_table(spark, data_dir, name).where(_between("scraped_at", None, last))
+        for name in ("performer_records", "video_records")
+    ]
+    counts = checkpoint(_count_records_so_far(logs).where(in_range))
+    finished = ledger.read().selectExpr("load_day", "records AS records_loaded")
+    days = counts.join(finished, "load_day", "left")
+    # One row per calendar day.
+    due = sorted(days.where(f"{reload} OR records IS DISTINCT FROM records_loaded").collect())
+
+    tables = {f"changed_{name}": table for name, table in changes.graph_changes(*logs).items()}
+    for start in range(0, len(due), days_per_step):
+        step = due[start : start + days_per_step]
+        step_days = [day.load_day for day in step]
+        report = counts.where(f"load_day IN ({_dates(step_days)})")
+        if any(day.records_loaded for day in step):
+            ledger.commit(report, ledger.next_version(), deleted="true")
+        for name, table in tables.items():
+            on_days = table.where(f"load_day IN ({_dates(step_days)})")
+            output.replace_partitions(name, on_days, "load_day", step_days)
+        ledger.commit(report, ledger.next_version())
+
+    vertices, edges = (output.read(name, table.schema) for name, table in tables.items())
+    return graph_elements(vertices, edges, "load_day", "change_type").where(in_range)
+
+
+def _count_records_so_far(logs: Sequence[DataFrame]) -> DataFrame:
+    dated = union_all([log.selectExpr("record_id", changes.LOAD_DAY).distinct() for log in logs])
+    days = OrderedGroups.of(summarize(dated, ["load_day"], n="count(*)"), [], ["load_day"])
+    return days.running("records", "sum", "n").rows().drop("n")
+
+
 def _count_fetches(captures: DataFrame, site: SiteProfile) -> DataFrame:
     videos = captures.where(urls.has_kind("url", site, "video"))
     fetches = videos.selectExpr("page_id", _LOAD_DAY, "html IS NULL AS has_failed").distinct()
@@ -75,7 +131,7 @@ def _count_fetches(captures: DataFrame, site: SiteProfile) -> DataFrame:
 
 def _extract_days(captures: DataFrame, days: Sequence[date], site: SiteProfile) -> DataFrame:
     on_days = f"{times.utc_day('fetched_at')} IN ({_dates(days)})"
-    wanted = captures.where(f"{_fetched_between(min(days), max(days))} AND {on_days}")
+    wanted = captures.where(f"{_between('fetched_at', min(days), max(days))} AND {on_days}")
     return extract_video_details(wanted, site, daily_captures).selectExpr(
         _LOAD_DAY,
         "page_id",
@@ -115,10 +171,10 @@ def _report(fetches: DataFrame, records: DataFrame) -> DataFrame:
     return days.selectExpr("*", "fetches - failed - loaded_records - quarantined AS superseded")
 
 
-def _fetched_between(first: date | None, last: date | None) -> str:
+def _between(time: str, first: date | None, last: date | None) -> str:
     """A condition on the plain timestamp, by which the scan can skip files and row groups."""
-    start = f"fetched_at >= TIMESTAMP'{first}T00:00:00Z'" if first else "true"
-    end = f"fetched_at < TIMESTAMP'{last + timedelta(days=1)}T00:00:00Z'" if last else "true"
+    start = f"{time} >= TIMESTAMP'{first}T00:00:00Z'" if first else "true"
+    end = f"{time} < TIMESTAMP'{last + timedelta(days=1)}T00:00:00Z'" if last else "true"
     return f"{start} AND {end}"
 
 

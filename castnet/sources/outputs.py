@@ -1,5 +1,6 @@
 """A job's output folder and the tables in it."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -7,6 +8,7 @@ from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from castnet.sources.files import Files
 from castnet.sources.scratch import scratch_folder
@@ -37,8 +39,8 @@ FORMAT_OPTIONS = {
 class OutputFolder:
     """A folder with one subfolder per table. Without a path, it is under `spark.checkpoint.dir`.
 
-    Writing a table again replaces that table only. What was there is kept under `_replaced`, so
-    neither a failed rerun nor a mistyped output folder can destroy anything.
+    Writing a table again replaces that table only, and not before the new one is complete. What
+    was there is kept under `_replaced`, so a mistyped output folder cannot destroy anything.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -58,9 +60,19 @@ class OutputFolder:
     ) -> DataFrame:
         """Write a table and return what its files hold, read with the same schema."""
         options = {"format": file_format, **FORMAT_OPTIONS[file_format]}
-        self._make_way(name)
-        records.write.save(self.path(name), partitionBy=list(partition_by) or None, **options)
-        return self.spark.read.load(self.path(name), schema=records.schema, **options)
+        draft = path = self.path(name)
+        if self._files.exists(path):
+            draft = self.path(f"_drafts/{name}-{uuid.uuid4().hex}")
+        records.write.save(draft, partitionBy=list(partition_by) or None, **options)
+        if draft != path:
+            self._make_way(name)
+            self._files.move(draft, path)
+        return self.spark.read.load(path, schema=records.schema, **options)
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """A Parquet table, which is empty if nothing has been written to it yet."""
+        paths = [self.path(name)] if self._files.exists(self.path(name)) else []
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def write_all(
         self, tables: Mapping[str, DataFrame], file_format: str = "parquet"
