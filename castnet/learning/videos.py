@@ -1,7 +1,7 @@
 """Linear models of a video's production type and views, over hashed features.
 
-Hashing needs no vocabulary, so the model has a fixed size however many authors, performers and
-tags there are, and training is a series of gradient sums with no join or shuffle.
+Hashing needs no vocabulary, so a model has `num_features` weights however many authors, performers
+and tags there are, and training is a series of gradient sums with no join or shuffle.
 """
 
 from datetime import date
@@ -18,10 +18,9 @@ from castnet.learning import DEFAULT_CUTOFF
 from castnet.operators.catalog import current_videos
 from castnet.sources.scratch import checkpoint
 
-# The hash space grows with the training set, between these powers of two.
-MIN_HASH_BITS = 10
-MAX_HASH_BITS = 20
-MAX_ITERATIONS = 30
+# Keep this above the number of different authors, performers and labels, or they share weights.
+DEFAULT_FEATURES = 1 << 18
+# Training ends when a step improves the loss by less than this share, however long that takes.
 TOLERANCE = 1e-4
 AGE_RESOLUTION = 4
 
@@ -30,7 +29,9 @@ PRODUCTION_PRIOR = 3.0
 VIEWS_PRIOR = 10.0
 
 
-def predict_production(video_records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def predict_production(
+    video_records: DataFrame, cutoff: str = DEFAULT_CUTOFF, num_features: int = DEFAULT_FEATURES
+) -> DataFrame:
     """`(url, actual, probability, predicted)` for every current video not trained on.
 
     Training uses the labelled videos uploaded before `cutoff`. `probability` is the chance of
@@ -48,7 +49,7 @@ def predict_production(video_records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -
     training, unseen = videos.where("is_training"), videos.where("NOT is_training")
     size, has_both = training.selectExpr("count(*)", "min(label) < max(label)").first()
     if has_both:
-        hasher = _hasher(size)
+        hasher = _hasher(num_features)
         model = LogisticRegression(**_ridge(PRODUCTION_PRIOR, size)).fit(hasher.transform(training))
         unseen = model.transform(hasher.transform(unseen))
     probability = vector_to_array("probability")[1] if has_both else lit(0.5)
@@ -60,7 +61,9 @@ def predict_production(video_records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -
     )
 
 
-def predict_video_views(video_records: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def predict_video_views(
+    video_records: DataFrame, cutoff: str = DEFAULT_CUTOFF, num_features: int = DEFAULT_FEATURES
+) -> DataFrame:
     """`(url, actual_log_views, predicted_log_views)` for the videos uploaded from `cutoff` on.
 
     The target is ln(1 + views). It is learned from earlier videos' cast, labels, author and age
@@ -82,7 +85,7 @@ def predict_video_views(video_records: DataFrame, cutoff: str = DEFAULT_CUTOFF)
     training, unseen = videos.where("is_early AND label IS NOT NULL"), videos.where("NOT is_early")
     size, mean, spread = training.selectExpr("count(*)", "avg(label)", "stddev(label)").first()
     if spread:
-        hasher = _hasher(size)
+        hasher = _hasher(num_features)
         # The solver divides the penalty by the spread of the target.
         learner = LinearRegression(solver="l-bfgs", **_ridge(VIEWS_PRIOR * spread, size))
         unseen = learner.fit(hasher.transform(training)).transform(hasher.transform(unseen))
@@ -113,9 +116,8 @@ def _described_videos(video_records: DataFrame, cutoff: str) -> DataFrame:
     )
 
 
-def _hasher(training_rows: int) -> HashingTF:
-    bits = min(max(training_rows.bit_length() + 2, MIN_HASH_BITS), MAX_HASH_BITS)
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=2**bits)
+def _hasher(num_features: int) -> HashingTF:
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=num_features)
 
 
 def _ridge(prior: float, training_rows: int) -> dict:
@@ -123,6 +125,6 @@ def _ridge(prior: float, training_rows: int) -> dict:
     return {
         "regParam": prior / training_rows,
         "standardization": False,
-        "maxIter": MAX_ITERATIONS,
+        "maxIter": 2**31 - 1,
         "tol": TOLERANCE,
     }

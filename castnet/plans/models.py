@@ -9,17 +9,27 @@ from castnet.sources.tables import read_table
 
 
 def predict_production(
-    spark: SparkSession, data_dir: str, *, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: str = DEFAULT_CUTOFF,
+    num_features: int = videos.DEFAULT_FEATURES,
 ) -> DataFrame:
     """Label videos professional or homemade, so that the search facet covers unlabelled ones."""
-    return videos.predict_production(read_table(spark, data_dir, "video_records"), cutoff)
+    records = read_table(spark, data_dir, "video_records")
+    return videos.predict_production(records, cutoff, num_features)
 
 
 def predict_video_views(
-    spark: SparkSession, data_dir: str, *, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: str = DEFAULT_CUTOFF,
+    num_features: int = videos.DEFAULT_FEATURES,
 ) -> DataFrame:
     """Learn the views to expect of a video, to spot new ones that outperform."""
-    return videos.predict_video_views(read_table(spark, data_dir, "video_records"), cutoff)
+    records = read_table(spark, data_dir, "video_records")
+    return videos.predict_video_views(records, cutoff, num_features)
 
 
 def predict_partnerships(

@@ -64,6 +64,14 @@ def test_views(spark, data_dir):
         assert error < (0.8 if len(scored) >= 3000 else 1) * pvariance(a for a, _ in scored)
 
 
+@pytest.mark.parametrize("check", [test_production, test_views])
+def test_the_models_are_good_enough_on_the_largest_sample(spark, data_set, check):
+    folder = data_set("sf0.1")
+    late = [video for video in current_videos(folder).values() if period(video) == "late"]
+    assert sum((video["accurate_views"] or -1) >= 0 for video in late) >= 3000
+    check(spark, folder)
+
+
 def test_partnerships(spark, data_dir):
     old = {slug: partners for slug, partners in network_in(data_dir, "early").items() if partners}
     found = grouped(tuples_of(models.predict_partnerships(spark, data_dir)), lambda row: row[0])
