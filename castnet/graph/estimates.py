@@ -1,25 +1,24 @@
-"""Measures over all pairs of performers, estimated by searching from a sample of them.
+"""Measures over all pairs of performers, estimated by one method at every size.
 
-Every search covers the whole network; only its origins are sampled. The error depends on the size
-of the sample and not on that of the network. A network no larger than the sample is measured
-exactly.
+Closeness and separation pass a HyperLogLog sketch of every performer along the ties (Boldi et al.,
+2011). Betweenness searches the whole network from as many origins as the wanted error calls for.
 """
 
 import math
-from dataclasses import dataclass
+import random
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from castnet.functions.literals import first_case
 from castnet.graph.network import Messenger, Network, vector
-from castnet.graph.paths import WORD_BITS, search
-from castnet.operators.ordered import top_k
+from castnet.operators.ordered import number_rows
 from castnet.operators.reduce import summarize, union_all
 from castnet.sources.scratch import checkpoint
 
-# How many words of origins' bits, or how many origins' chain counts, travel in one row.
-WORDS_PER_ROW = 10
+# 2**13 registers count any number of performers with a standard error of 1.1%.
+SKETCH_BITS = 13
+# So many origins' chain counts travel in one row.
 COUNTS_PER_ROW = 32
 
 # From a performer's `chains` and the `total` credit it gets from farther out: the credit it passes
@@ -30,116 +29,118 @@ _SHARE = """aggregate(
     zip_with(chains, total, (n, onward) -> n * onward), 0D, (a, b) -> a + b) AS share"""
 
 
-@dataclass(frozen=True)
-class Origins:
-    """Sampled performers `(slug, number)`, and for each 64 numbers how many each stands for."""
-
-    rows: DataFrame
-    weights: list[float]
-
-    def weight(self, number: str) -> str:
-        """The weight of the origin with a number; 0 past the last."""
-        weights = ", ".join(f"{weight!r}D" for weight in self.weights)
-        return f"coalesce(get(array({weights}), int(({number}) div {WORD_BITS})), 0)"
-
-    def in_batches(self, size: int) -> DataFrame:
-        """`(slug, batch, slot)`."""
-        return self.rows.selectExpr(
-            "slug", f"number div {size} AS batch", f"number % {size} AS slot"
-        )
-
-
-def sample_origins(network: Network, size: int, seed: int) -> Origins:
-    """About `size` performers with ties, stratified by how many they can reach in two hops.
-
-    The few next to a hub account for most short distances, and a plain sample would catch too few
-    or too many of them. Half of the sample is shared out by head count and half by reach.
-    """
-    degrees = network.degrees.selectExpr("slug AS src", "degree")
-    partners = network.hubs.join(network.arcs, degrees, ["src"])
-    reach = summarize(partners.withColumnRenamed("dst", "slug"), ["slug"], reach="sum(degree)")
-    reach = checkpoint(reach.selectExpr("*", "int(log(8, reach)) AS stratum"))
-    strata = sorted(summarize(reach, ["stratum"], n="count(*)", mass="sum(reach)").take(WORD_BITS))
-    heads, mass = sum(s.n for s in strata), sum(s.mass for s in strata)
-
-    weights, numbering, most = [], {}, 1
-    for stratum in strata:
-        share = (stratum.n / heads + stratum.mass / mass) / 2
-        quota = WORD_BITS * math.ceil(size * share / WORD_BITS)
-        drawn = stratum.n if heads <= size else min(stratum.n, quota)
-        numbering[f"stratum = {stratum.stratum} AND seq <= {drawn}"] = (
-            f"seq - 1 + {len(weights) * WORD_BITS}"
-        )
-        weights += [stratum.n / drawn] * math.ceil(drawn / WORD_BITS)
-        most = max(most, drawn)
-
-    shuffled = top_k(reach, ["stratum"], [expr(f"xxhash64({int(seed)}L, slug)"), "slug"], most)
-    rows = shuffled.selectExpr("slug", f"int({first_case(numbering)}) AS number").dropna()
-    return Origins(checkpoint(rows), weights or [1.0])
-
-
-def approx_closeness(network: Network, sample_size: int = 1024, seed: int = 0) -> DataFrame:
+def approx_closeness(network: Network, sketch_bits: int = SKETCH_BITS, seed: int = 0) -> DataFrame:
     """`(slug, closeness)`: the mean over all other performers of 1 / distance, 0 if unreachable."""
-    reached = _reached(network, sample_origins(network, sample_size, seed))
+    reached = _reached(network, sketch_bits, seed)
     others = max(network.performers.count() - 1, 1)
-    closeness = f"least(coalesce(sum(arrived / hops), 0) / {others}, 1)"
-    return summarize(union_all([reached, network.performers]), ["slug"], closeness=closeness)
+    closeness = f"least(coalesce(sum(try_divide(arrived, hops)), 0) / {others}, 1)"
+    return summarize(reached, ["slug"], closeness=closeness)
 
 
 def approx_separation(
-    network: Network, max_hops: int = 10, sample_size: int = 1024, seed: int = 0
+    network: Network, max_hops: int = 10, sketch_bits: int = SKETCH_BITS, seed: int = 0
 ) -> DataFrame:
-    """`(hops, pairs_within, all_pairs)` for 1 to `max_hops` hops. One hop is counted exactly."""
-    reached = _reached(network, sample_origins(network, sample_size, seed), max_hops)
-    size, ties = network.links.selectExpr("count_if(src = dst)", "count_if(src != dst)").first()
-    all_pairs = math.comb(size, 2)
-    within = "coalesce(sum(if(hops BETWEEN 2 AND {i} + 1, arrived / 2, 0)), 0)"
-    totals = reached.selectExpr(f"{vector(within, max_hops)} AS farther")
-    return totals.selectExpr("posexplode(farther) AS (place, pairs)").selectExpr(
+    """`(hops, pairs_within, all_pairs)` for 1 to `max_hops` hops."""
+    reached = _reached(network, sketch_bits, seed, max_hops)
+    all_pairs = math.comb(network.performers.count(), 2)
+    within = "coalesce(sum(if(hops BETWEEN 1 AND {i} + 1, arrived / 2, 0)), 0)"
+    totals = reached.selectExpr(f"{vector(within, max_hops)} AS pairs")
+    return totals.selectExpr("posexplode(pairs) AS (place, pairs)").selectExpr(
         "place + 1 AS hops",
-        f"least({ties}L + bigint(round(pairs)), {all_pairs}L) AS pairs_within",
+        f"least(bigint(round(pairs)), {all_pairs}L) AS pairs_within",
         f"{all_pairs}L AS all_pairs",
     )
 
 
-def approx_betweenness(network: Network, sample_size: int = 256, seed: int = 0) -> DataFrame:
+def approx_betweenness(
+    network: Network,
+    error: float = 0.01,
+    relative_error: float = 0.2,
+    confidence: float = 0.95,
+    seed: int = 0,
+) -> DataFrame:
     """`(slug, betweenness)`: the mean share of others' shortest chains that pass through it.
 
     This is Brandes's algorithm (2001) from sampled origins: shortest chains are counted outwards,
     then each performer's share of those beyond it is summed inwards.
+
+    One origin estimates a betweenness b with a variance of at most b. There are enough origins to
+    stay within `error + relative_error * b` with that `confidence` at the least favourable b, which
+    is `error / relative_error`. Few performers can be near it, and all others fare better.
     """
-    origins = sample_origins(network, sample_size, seed)
+    deviations = NormalDist().inv_cdf((1 + confidence) / 2)
+    wanted = math.ceil(deviations**2 / (4 * error * relative_error))
+    origins, weight = _origins(network, wanted, seed)
     with network.messenger() as messenger:
         shares = _chain_shares(messenger, _chain_counts(messenger, origins))
     size = network.performers.count()
-    weight = origins.weight(f"batch * {COUNTS_PER_ROW}")
-    terms = [network.performers.selectExpr("slug", "0 AS batch", "0D AS share"), *shares]
-    betweenness = f"least(sum({weight} * share) / {max((size - 1) * (size - 2), 1)}D, 1)"
+    terms = [network.performers.selectExpr("slug", "0D AS share"), *shares]
+    betweenness = f"least({weight!r}D * sum(share) / {max((size - 1) * (size - 2), 1)}D, 1)"
     return summarize(union_all(terms), ["slug"], betweenness=betweenness)
 
 
-def _reached(network: Network, origins: Origins, max_hops: int | None = None) -> DataFrame:
-    """`(slug, hops, arrived)`: the estimated number of other performers at each distance."""
-    size = WORDS_PER_ROW * WORD_BITS
-    own_bit = f"if(slot div {WORD_BITS} = {{i}}, shiftleft(1L, slot % {WORD_BITS}), 0L)"
-    start = origins.in_batches(size).selectExpr("*", f"{vector(own_bit, WORDS_PER_ROW)} AS bits")
-    heads = " + ".join(
-        f"bit_count(bits[{i}]) * {origins.weight(f'batch * {size} + {i * WORD_BITS}')}"
-        for i in range(WORDS_PER_ROW)
+def _reached(
+    network: Network, sketch_bits: int, seed: int, max_hops: float = math.inf
+) -> DataFrame:
+    """`(slug, hops, arrived)`: the estimated number of performers at each distance, from 0.
+
+    A performer sends its sketch on only if the last hop has changed it.
+    """
+    own = f"hll_sketch_agg(xxhash64({int(seed)}L, slug), {sketch_bits})"
+    state = summarize(network.performers, ["slug"], sketch=own).selectExpr(
+        "*", "1L AS estimate", "1L AS within", "1L AS arrived", "true AS changed"
     )
+    arrivals = []
     with network.messenger() as messenger:
-        arrivals = search(messenger, start, max_hops, WORDS_PER_ROW)
-    return checkpoint(arrivals.where("hops > 0")).selectExpr("slug", "hops", f"{heads} AS arrived")
+        while True:
+            state = checkpoint(state)
+            changed = state.where("changed")
+            arrived = changed.selectExpr("slug", f"{len(arrivals)} AS hops", "arrived")
+            arrivals.append(checkpoint(arrived))
+            if len(arrivals) > max_hops or arrivals[-1].isEmpty():
+                return union_all(arrivals)
+            merged = summarize(
+                union_all([messenger.send(changed.select("slug", "sketch")), state]),
+                ["slug"],
+                sketch="hll_union_agg(sketch)",
+                previous="max(estimate)",
+                known="max(within)",
+            )
+            state = merged.selectExpr("*", "hll_sketch_estimate(sketch) AS estimate").selectExpr(
+                "* EXCEPT (previous, known)",
+                "greatest(known, estimate) AS within",
+                "greatest(estimate - known, 0) AS arrived",
+                "estimate != previous AS changed",
+            )
+
+
+def _origins(network: Network, wanted: int, seed: int) -> tuple[DataFrame, float]:
+    """`(slug, batch, slot)` of a systematic sample of the tied, and how many each stands for.
+
+    They are lined up by how many they reach in two hops, so that the few next to a hub are drawn
+    in their true proportion.
+    """
+    degrees = network.degrees.selectExpr("slug AS src", "degree")
+    partners = network.hubs.join(network.arcs, degrees, ["src"])
+    reach = summarize(partners.withColumnRenamed("dst", "slug"), ["slug"], reach="sum(degree)")
+    lined_up = number_rows(reach, [], ["reach", expr(f"xxhash64({int(seed)}L, slug)"), "slug"])
+    spacing = max(lined_up.count() / wanted, 1.0)
+    position = f"(number + {random.Random(seed).random() * spacing!r}D)"
+    drawn = lined_up.selectExpr("*", f"floor(({position} - 1) / {spacing!r}D) AS draw").where(
+        f"floor({position} / {spacing!r}D) > draw"
+    )
+    slots = f"draw div {COUNTS_PER_ROW} AS batch", f"draw % {COUNTS_PER_ROW} AS slot"
+    return checkpoint(drawn.selectExpr("slug", *slots)), spacing
 
 
-def _chain_counts(messenger: Messenger, origins: Origins) -> list[DataFrame]:
+def _chain_counts(messenger: Messenger, origins: DataFrame) -> list[DataFrame]:
     """Per distance, `(slug, batch, chains)`: the shortest chains from each origin that far away.
 
     Ties are undirected, so an origin that reached a performer before did so in the last two
     levels. There it adds minus infinity, which cancels whatever arrives now.
     """
     start = vector("if(slot = {i}, 1D, 0D)", COUNTS_PER_ROW)
-    level = origins.in_batches(COUNTS_PER_ROW).selectExpr("slug", "batch", f"{start} AS chains")
+    level = origins.selectExpr("slug", "batch", f"{start} AS chains")
     levels = []
     while not level.isEmpty():
         levels.append(level)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from castnet.graph.network import STEPS_PER_CHECKPOINT, Network, repeat
-from castnet.operators.reduce import summarize
+from castnet.operators.reduce import summarize, union_all
 from castnet.operators.skew import salted_join
 from castnet.sources.scratch import checkpoint, stage
 
@@ -79,15 +79,10 @@ def _connected_clusters(network: Network, depth: int) -> DataFrame:
 
 
 def _core_numbers(network: Network) -> DataFrame:
-    def step(state: DataFrame) -> DataFrame:
-        heard = messenger.send(state).where("sender = slug OR size(support) != previous")
-        told = "if(sender = slug, array(0), array(previous, size(support)))"
-        entries = heard.selectExpr(
-            "slug",
-            "if(sender = slug, support, NULL) AS support",
-            f"posexplode({told}) AS (is_new, core)",
-        )
-        netted = summarize(entries, ["slug", "support", "core"], net="sum(2 * is_new - 1)")
+    def step(state: DataFrame, changed: DataFrame) -> DataFrame:
+        heard = messenger.send(changed.selectExpr("slug", "previous", "size(support) AS now"))
+        told = heard.selectExpr("slug", "stack(2, previous, -1, now, 1) AS (core, sign)")
+        netted = summarize(union_all([told, state]), ["slug", "support", "core"], net="sum(sign)")
         inbox = summarize(
             netted,
             ["slug"],
@@ -105,9 +100,9 @@ def _core_numbers(network: Network) -> DataFrame:
     state = degrees.selectExpr(
         "slug", "0 AS previous", f"array_repeat(0L, int(least(degree, {deepest}))) AS support"
     )
-    with network.messenger(network.arcs_and_loops) as messenger:
-        while not state.where("size(support) != previous").isEmpty():
-            state = repeat(step, state, STEPS_PER_CHECKPOINT)
+    with network.messenger() as messenger:
+        while not (changed := state.where("size(support) != previous")).isEmpty():
+            state = checkpoint(step(state, changed))
     return degrees.join(state, "slug").selectExpr("slug", "degree", "size(support) AS core_number")
 
 

@@ -9,7 +9,7 @@ from castnet.graph.network import Network, repeat, vector
 from castnet.operators.ordered import number_rows, top_k
 from castnet.operators.reduce import summarize, union_all
 from castnet.operators.skew import salted_join
-from castnet.sources.scratch import checkpoint
+from castnet.sources.scratch import checkpoint, stage
 
 # So many seeds share a row, and with it every join and shuffle.
 SEEDS_PER_ROW = 16
@@ -66,21 +66,18 @@ def network_video_search(
     restarts = checkpoint(slots.selectExpr("*", at_seed, f"{1 - damping!r}D AS share"))
 
     def step(state: DataFrame) -> DataFrame:
-        flows = messenger.send(state).selectExpr(
-            "slug", "batch", "scores", "weight", f"{damping!r}D * weight / strength AS share"
-        )
         return summarize(
-            union_all([flows, restarts]),
+            union_all([messenger.send(state.drop("slot", "share")), restarts]),
             ["slug", "batch"],
             scores=vector("sum(share * scores[{i}])", SEEDS_PER_ROW),
-            strength="sum(weight)",
             slot="max(slot)",
         )
 
-    everyone = tied.selectExpr("*", f"explode(sequence(0, {batches - 1})) AS batch")
-    start = everyone.join(slots, ["slug", "batch"], "left").selectExpr("*", at_seed)
-    with network.messenger() as messenger:
-        scores = repeat(step, start, iterations)
+    # Each arc carries its share of the sender's score, so only performers reached need a row.
+    arcs = network.hubs.join(network.arcs, tied.toDF("src", "strength"), ["src"])
+    arcs = stage(arcs.selectExpr("src", "dst", f"{damping!r}D * weight / strength AS share"))
+    with network.messenger(arcs) as messenger:
+        scores = repeat(step, restarts, iterations)
 
     # A seed in the cast adds minus infinity, which rules the video out for that seed.
     credits = casts.selectExpr("url", "explode(members) AS slug")

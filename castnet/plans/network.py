@@ -140,21 +140,29 @@ def similar_performers(
     return neighbourhoods.similar_performers(_network(spark, data_dir), min_jaccard, min_common)
 
 
-def approx_closeness(spark: SparkSession, data_dir: str, *, sample_size: int = 1024) -> DataFrame:
+def approx_closeness(
+    spark: SparkSession, data_dir: str, *, sketch_bits: int = estimates.SKETCH_BITS
+) -> DataFrame:
     """Estimate how near each performer is to everyone else, as harmonic closeness."""
-    return estimates.approx_closeness(_network(spark, data_dir), sample_size)
+    return estimates.approx_closeness(_network(spark, data_dir), sketch_bits)
 
 
-def approx_betweenness(spark: SparkSession, data_dir: str, *, sample_size: int = 256) -> DataFrame:
+def approx_betweenness(
+    spark: SparkSession, data_dir: str, *, error: float = 0.01, relative_error: float = 0.2
+) -> DataFrame:
     """Estimate which performers are bridges between the others, as betweenness centrality."""
-    return estimates.approx_betweenness(_network(spark, data_dir), sample_size)
+    return estimates.approx_betweenness(_network(spark, data_dir), error, relative_error)
 
 
 def approx_separation(
-    spark: SparkSession, data_dir: str, *, max_hops: int = 10, sample_size: int = 1024
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_hops: int = 10,
+    sketch_bits: int = estimates.SKETCH_BITS,
 ) -> DataFrame:
     """Estimate how many pairs of performers lie within each number of hops."""
-    return estimates.approx_separation(_network(spark, data_dir), max_hops, sample_size)
+    return estimates.approx_separation(_network(spark, data_dir), max_hops, sketch_bits)
 
 
 def _casts(spark: SparkSession, data_dir: str) -> DataFrame:

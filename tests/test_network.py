@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from castnet.graph import estimates, groups, neighbourhoods, paths
-from castnet.graph.network import Network
+from castnet.graph.network import Messenger, Network
 from castnet.plans import network as jobs
 from tests.naive import network as naive
 from tests.naive.basics import grouped, table
@@ -182,7 +182,7 @@ def test_separation(spark, data_dir, network):
         (estimates.approx_separation, check_separation),
     ],
 )
-def test_estimates_hold_on_a_network_larger_than_their_sample(spark, estimate, check):
+def test_estimates_hold_on_a_network_with_a_hub(spark, estimate, check):
     chance = random.Random(1)
     slugs = [f"p{number}" for number in range(1500)]
     pairs = [{slug, chance.choice(slugs)} for slug in slugs * 2]
@@ -190,6 +190,29 @@ def test_estimates_hold_on_a_network_larger_than_their_sample(spark, estimate, c
     check(estimate(stored), network)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_estimates_hold_for_many_small_groups_and_one_sparse_component(spark, seed):
+    small = [{f"g{group}-{member}" for member in range(4)} for group in range(500)]
+    sparse = [{f"p{number}", f"p{number // 9}"} for number in range(1, 700)]
+    stored, network = build(spark, small + sparse)
+    check_separation(estimates.approx_separation(stored, seed=seed), network)
+    check_closeness(estimates.approx_closeness(stored, seed=seed), network)
+    check_betweenness(estimates.approx_betweenness(stored, seed=seed), network)
+
+
+def test_only_the_two_ends_of_a_chain_send_news_of_their_cores(spark, monkeypatch):
+    send, senders = Messenger.send, []
+
+    def counted(self, state):
+        senders.append(state.count())
+        return send(self, state)
+
+    monkeypatch.setattr(Messenger, "send", counted)
+    stored, _ = build(spark, [{f"p{number}", f"p{number + 1}"} for number in range(19)])
+    assert {*tuples_of(groups.network_cores(stored), "core_number")} == {(1,)}
+    assert senders == [20] + [2] * 9
+
+
 def test_a_long_chain_is_one_component(spark):
     slugs = [f"p{number:04}" for number in range(2000)]
     stored, _ = build(spark, [set(pair) for pair in pairwise(slugs)])
