@@ -85,7 +85,8 @@ def similar_performers(
     )
     similar = similar.where(f"common_partners >= {min_common} AND jaccard >= {min_jaccard!r}D")
     for end in "ab":
-        similar = similar.join(vertices.selectExpr(f"id AS {end}", f"slug AS {end}_slug"), end)
+        names = vertices.selectExpr(f"id AS {end}", f"slug AS {end}_slug")
+        similar = Salting.measure(candidates, [end]).join(similar, names, [end])
     return similar.selectExpr(
         "least(a_slug, b_slug) AS src",
         "greatest(a_slug, b_slug) AS dst",

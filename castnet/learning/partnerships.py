@@ -15,7 +15,7 @@ from castnet.learning import DEFAULT_CUTOFF
 from castnet.operators.overlap import top_overlaps
 from castnet.operators.reduce import summarize, union_all
 from castnet.operators.skew import salted_join
-from castnet.sources.scratch import checkpoint
+from castnet.sources.scratch import checkpoint, stage
 
 TRAINING_PERIOD = timedelta(days=365)
 # Before any evidence, a go-between introduces a performer to one partner once in so many periods.
@@ -75,9 +75,8 @@ def _introductions(past: Network, present: Network) -> DataFrame:
         f"if({flipped}, dst, src) AS src", f"if({flipped}, src, dst) AS other"
     )
     kind = f"struct({', '.join(_KIND)})"
-    wedges = salted_join(arcs, newcomers, ["src"]).join(
-        arcs.selectExpr("src AS other", "dst", f"{kind} AS other_kind"), ["other", "dst"]
-    )
+    closing = arcs.selectExpr("src AS other", "dst", f"{kind} AS other_kind")
+    wedges = salted_join(stage(salted_join(arcs, newcomers, ["src"])), closing, ["other", "dst"])
     successes = wedges.selectExpr(f"inline(array({kind}, other_kind))", "1 AS introduced")
     return summarize(
         union_all([successes, arcs.selectExpr(*_KIND, "partners - 1 AS chances")]),

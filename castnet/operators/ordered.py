@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql.functions import broadcast, expr, row_number
 
 from castnet.functions.literals import identifiers
-from castnet.operators.reduce import summarize
+from castnet.operators.reduce import summarize, union_all
 from castnet.operators.skew import salted_join
 from castnet.sources.scratch import checkpoint
 
@@ -91,8 +91,7 @@ def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFr
     Up to Spark's threshold, every task cuts its share of a group to `k` rows before the shuffle.
     Beyond it Spark would not, so the groups are numbered range by range instead.
     """
-    threshold = frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    if k > int(threshold):
+    if k > _group_limit(frame):
         first_rows = number_rows(frame, keys, order).where(f"number <= {k}")
         return first_rows.selectExpr("* EXCEPT (number)", "int(number) AS seq")
     if not keys:
@@ -101,6 +100,18 @@ def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFr
     return ranked.where(f"seq <= {k}")
 
 
+def top_rows(frame: DataFrame, keys: Sequence[str], order: Order, depth: str) -> DataFrame:
+    """Like `top_k`, but each group has its own `k` in the column `depth`. Store `frame` first.
+
+    Groups too deep to be cut before the shuffle are sorted apart, so they cost the others nothing.
+    """
+    is_shallow = f"{depth} <= {_group_limit(frame)}"
+    sides = is_shallow, f"NOT {is_shallow}"
+    deepest = frame.selectExpr(*(f"max(if({side}, {depth}, NULL))" for side in sides)).first()
+    parts = [top_k(frame.where(side), keys, order, k) for side, k in zip(sides, deepest) if k]
+    return union_all(parts or [top_k(frame, keys, order, 1)]).where(f"seq <= {depth}")
+
+
 def explode_range(
     frame: DataFrame, first: str, last: str, name: str, rebalance: bool = False
 ) -> DataFrame:
@@ -130,6 +141,10 @@ def take_spans(spans: DataFrame, numbered: DataFrame, keys: Sequence[str]) -> Da
     return joined.where("number BETWEEN first_number AND last_number").drop("_block")
 
 
+def _group_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def _preceding(keys: Sequence[str], order: Order, inclusive: bool):
     window = Window.partitionBy(*keys).orderBy(*order)
     return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)

@@ -1,23 +1,21 @@
-"""The sets that overlap most with a given set, found exactly and without pairing all holders."""
+"""The sets that overlap most with a given set, found exactly and without pairing all holders.
 
-from itertools import combinations
+This is the threshold algorithm (Fagin et al., 2001), for all seeds at once. A seed reads the lists
+of its items' holders from the smallest id on, a little deeper in every pass. It stops as soon as
+nobody whom it has not met can still beat its k-th best, so of a popular item's list it reads only
+the beginning. Those it has met are then looked up in the lists that it left unfinished.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import desc
 
-from castnet.operators.ordered import number_rows, take_spans, top_k
+from castnet.operators.ordered import number_rows, top_k
 from castnet.operators.reduce import summarize, union_all
-from castnet.operators.skew import Salting
-from castnet.sources.scratch import checkpoint, stage
+from castnet.operators.skew import Salting, salted_join
+from castnet.sources.scratch import stage
 
-# An owner's popular items are its three most widely held, among those with over 32 holders.
-POPULAR_ITEMS = 3
-POPULAR_HOLDERS = 32
-
-_POPULAR_SCORE = " + ".join(
-    f"if(array_contains(other_popular, get(popular, {i}).item), get(popular, {i}).weight, 0)"
-    for i in range(POPULAR_ITEMS)
-)
+FIRST_DEPTH = 32
+DEEPENING = 4
 
 
 def top_overlaps(holdings: DataFrame, k: int, barred: DataFrame | None = None) -> DataFrame:
@@ -26,79 +24,54 @@ def top_overlaps(holdings: DataFrame, k: int, barred: DataFrame | None = None) -
     `holdings` has one row per `owner` and `item`, with a positive integer `weight` and the owner's
     flag `is_seed`. The score sums the seed's weights of the items that both hold. A seed is its
     own best match unless it is among the `barred` pairs `(owner, other)`.
-
-    Joining holdings on the item would pair everyone who holds a popular one. That is needless:
-    those who share just one combination of popular items with a seed all score alike, so only the
-    first few in that combination's list can win. Every other shared item is found by the join.
     """
     holdings = stage(holdings)
-    by_item = Salting.measure(holdings, ["item"], fan_out=POPULAR_HOLDERS)
-    popular = checkpoint(_popular_items(holdings, by_item))
-    marked = (
-        Salting.measure(holdings, ["owner"])
-        .join(holdings, popular.drop("is_seed"), ["owner"], "left")
-        .selectExpr("*", "coalesce(array_contains(popular.item, item), false) AS is_popular")
-    )
-    matches = _join_matches(marked, by_item).unionByName(_list_heads(popular, k, barred))
-    scores = summarize(matches, ["owner", "other"], score="sum(weight) + max(popular_score)")
-    if barred is not None:
-        scores = scores.join(barred, ["owner", "other"], "left_anti")
+    by_item, by_owner = (Salting.measure(holdings, [key], FIRST_DEPTH) for key in ("item", "owner"))
+    lists = stage(number_rows(holdings.selectExpr("item", "owner AS other"), ["item"], ["other"]))
+    searching = holdings.where("is_seed").select("owner", "item", "weight")
+    finalists, unfinished, depth = [], [], FIRST_DEPTH
+    while True:
+        # An item's `next` holder is the first one beyond this depth, if it has any.
+        nexts = lists.where(f"number = {depth + 1}").selectExpr("item", "other AS next")
+        items = by_item.join(searching, nexts, ["item"], "left")
+        met = stage(_meet(by_item.join(items, lists.where(f"number <= {depth}"), ["item"]), barred))
+        bounds = stage(_bounds(items, met, k))
+        settled = bounds.where("settled")
+        could_win = "certain + unread >= coalesce(bar, 0)"
+        finalists.append(by_owner.join(met, settled, ["owner"]).where(could_win))
+        unfinished.append(by_owner.join(items.where("next IS NOT NULL"), settled, ["owner"]))
+        if bounds.where("NOT settled").isEmpty():
+            break
+        searching = stage(by_owner.join(searching, settled, ["owner"], "left_anti"))
+        depth *= DEEPENING
+
+    pairs = stage(union_all(finalists).selectExpr("owner", "other", "certain AS weight"))
+    left_over = union_all(unfinished).select("owner", "item", "weight")
+    questions = stage(by_owner.join(pairs.drop("weight"), left_over, ["owner"]))
+    confirmed = salted_join(questions, lists, ["other", "item"], "left_semi")
+    scores = summarize(union_all([pairs, confirmed]), ["owner", "other"], score="sum(weight)")
     best = top_k(scores, ["owner"], [desc("score"), "other"], k)
     return best.select("owner", "seq", "other", "score")
 
 
-def _popular_items(holdings: DataFrame, by_item: Salting) -> DataFrame:
-    widely_held = summarize(holdings, ["item"], holders="count(*)").where(
-        f"holders > {POPULAR_HOLDERS}"
-    )
-    candidates = by_item.join(holdings, widely_held, ["item"])
-    chosen = top_k(candidates, ["owner"], [desc("holders"), "item"], POPULAR_ITEMS)
-    return summarize(
-        chosen, ["owner", "is_seed"], popular="sort_array(collect_list(struct(item, weight)))"
+def _meet(matches: DataFrame, barred: DataFrame | None) -> DataFrame:
+    """Each pair's score as far as it is `known`, and the part from lists read to their end."""
+    met = summarize(
+        matches, ["owner", "other"], known="sum(weight)", certain="sum(if(next IS NULL, weight, 0))"
     )
+    return met if barred is None else met.join(barred, ["owner", "other"], "left_anti")
 
 
-def _join_matches(marked: DataFrame, by_item: Salting) -> DataFrame:
-    """One row per shared item, except those that are popular for both owners.
+def _bounds(items: DataFrame, met: DataFrame, k: int) -> DataFrame:
+    """For each seed: the weight of its `unread` items, its k-th score, and whether that settles it.
 
-    Of a hot item's holdings nearly all are popular ones, so those are the side that is split.
+    A stranger can score `unread` only by holding all of those items, beyond what was read of each.
     """
-    probes = marked.where("is_seed")
-    postings = marked.selectExpr(
-        "item", "owner AS other", "popular.item AS other_popular", "is_popular AS other_is_popular"
-    )
-    joined = union_all(
-        [
-            by_item.join(probes, postings.where("NOT other_is_popular"), ["item"]),
-            by_item.join(
-                postings.where("other_is_popular"), probes.where("NOT is_popular"), ["item"]
-            ),
-        ]
-    )
-    return joined.selectExpr("owner", "other", "weight", f"{_POPULAR_SCORE} AS popular_score")
-
-
-def _list_heads(popular: DataFrame, k: int, barred: DataFrame | None) -> DataFrame:
-    """For each combination of a seed's popular items, enough of its first holders to fill `k`."""
-    subsets = ", ".join(
-        f"if(size(popular) > {subset[-1]}, "
-        f"array({', '.join(f'popular[{i}].item' for i in subset)}), NULL)"
-        for size in range(1, POPULAR_ITEMS + 1)
-        for subset in combinations(range(POPULAR_ITEMS), size)
+    unread = summarize(
+        items, ["owner"], unread="sum(if(next IS NULL, 0, weight))", stranger="max(next)"
     )
-    entries = popular.selectExpr("*", f"explode(array({subsets})) AS items").where(
-        "items IS NOT NULL"
+    kth = top_k(met, ["owner"], [desc("known"), "other"], k).where(f"seq = {k}")
+    settled = "unread = 0 OR known > unread OR known = unread AND other < stranger"
+    return unread.join(kth, "owner", "left").selectExpr(
+        "owner", "unread", "known AS bar", f"({settled}) IS TRUE AS settled"
     )
-    holders = entries.selectExpr("items", "owner AS other", "popular.item AS other_popular")
-    seeds = entries.where("is_seed")
-    if barred is None:
-        lists = top_k(holders, ["items"], ["other"], k).withColumnRenamed("seq", "number")
-        spans = seeds.selectExpr("*", "1 AS first_number", f"{k} AS last_number")
-    else:
-        lists = number_rows(holders, ["items"], ["other"])
-        spans = seeds.join(summarize(barred, ["owner"], skips="count(*)"), "owner", "left")
-        spans = checkpoint(
-            spans.selectExpr("*", "1 AS first_number", f"{k} + coalesce(skips, 0) AS last_number")
-        )
-    heads = take_spans(spans, lists, ["items"])
-    return heads.selectExpr("owner", "other", "0 AS weight", f"{_POPULAR_SCORE} AS popular_score")

@@ -5,7 +5,7 @@ from pyspark.sql.functions import desc
 
 from castnet.functions import text
 from castnet.operators.catalog import current_videos
-from castnet.operators.ordered import take_spans, top_k
+from castnet.operators.ordered import take_spans, top_k, top_rows
 from castnet.operators.pairs import count_cooccurrences
 from castnet.operators.reduce import summarize
 from castnet.operators.requests import KEYWORDS, QUANTITY, chosen_facet, search_text, sort_choice
@@ -39,16 +39,20 @@ def search_videos(
         f"{sort_choice({word: word for word in site.search_sorts})} AS sort_word",
         "to_json(array(facet, sort_word) || terms) AS search",
     )
-    matches = _matches(asked.drop("request_id", "wanted").distinct(), videos)
+    asked = checkpoint(asked)
+    searches = summarize(asked, ["search", "terms", "facet", "sort_word"], depth="max(wanted)")
+    words = text.words("concat_ws(' ', title, tags, categories)")
+    videos = stage(videos.selectExpr("* EXCEPT (tags, categories)", f"{words} AS words"))
+    matches = stage(_matches(searches, videos))
     totals = summarize(matches, ["search"], total_matches="count(*)")
     spans = checkpoint(
         salted_join(asked.select("request_id", "search", "wanted"), totals, ["search"]).selectExpr(
             "*", "1 AS first_number", "least(wanted, total_matches) AS last_number"
         )
     )
-    deepest = spans.selectExpr("coalesce(max(last_number), 1)").first()[0]
-    hits = top_k(matches, ["search"], [desc("measure"), "url"], deepest)
-    answers = take_spans(spans, hits.selectExpr("*", "seq AS number"), ["search"])
+    hits = top_rows(matches, ["search"], [desc("measure"), "url"], "depth")
+    titled = hits.join(videos.select("url", "title"), "url").selectExpr("*", "seq AS number")
+    answers = take_spans(spans, titled, ["search"])
     return answers.select("request_id", "seq", "url", "title", "total_matches")
 
 
@@ -58,10 +62,7 @@ def _matches(searches: DataFrame, videos: DataFrame) -> DataFrame:
     Every video is also indexed under the empty word, which serves searches without words.
     """
     lookups = searches.selectExpr("*", "explode(if(size(terms) = 0, array(''), terms)) AS word")
-    indexed = videos.selectExpr(
-        "* EXCEPT (tags, categories)",
-        f"""{text.words("concat_ws(' ', title, tags, categories)")} AS words""",
-    ).selectExpr("*", "explode(array('') || words) AS word")
+    indexed = videos.selectExpr("url", "explode(array('') || words) AS word")
     postings = stage(prune(indexed, "word", lookups, "word"))
     frequencies = summarize(postings, ["word"], frequency="count(*)")
     rarest = summarize(
@@ -71,8 +72,9 @@ def _matches(searches: DataFrame, videos: DataFrame) -> DataFrame:
     )
     return (
         salted_join(postings, rarest, ["word"], fan_out=SEARCHES_PER_WORD)
+        .join(videos, "url")
         .where("(facet IS NULL OR facet = production) AND size(array_except(terms, words)) = 0")
-        .selectExpr("search", "url", "title", f"{_SORT_MEASURE} AS measure")
+        .selectExpr("search", "depth", "url", f"{_SORT_MEASURE} AS measure")
     )
 
 

@@ -7,9 +7,9 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql.functions import desc
 
-from castnet.operators import overlap
+from castnet.operators import ordered, overlap
 from castnet.operators.clean import filter_complete, filter_incomplete, normalize_counts
-from castnet.operators.ordered import OrderedGroups, explode_range, top_k
+from castnet.operators.ordered import OrderedGroups, explode_range, top_k, top_rows
 from castnet.operators.pairs import count_cooccurrences
 from castnet.operators.skew import prune, salted_join
 from tests.naive.basics import grouped
@@ -94,10 +94,10 @@ def test_cooccurrences_in_lists_longer_than_a_tile(spark):
 
 
 @pytest.mark.parametrize("with_barred", [False, True])
-def test_top_overlaps_are_exact_with_more_hubs_than_are_treated_apart(cluster_like, with_barred):
+def test_top_overlaps_are_exact_with_many_hubs(cluster_like, with_barred):
     chance = random.Random(3)
-    hubs = range(overlap.POPULAR_ITEMS + 3)
-    owners = range(10 * overlap.POPULAR_HOLDERS)
+    hubs = range(6)
+    owners = range(10 * overlap.FIRST_DEPTH)
     held = {
         owner: {
             item: chance.randint(1, 3)
@@ -121,6 +121,40 @@ def test_top_overlaps_are_exact_with_more_hubs_than_are_treated_apart(cluster_li
     assert tuples_of(overlap.top_overlaps(holdings, 7, pairs if with_barred else None)) == expected
 
 
+def test_the_work_of_top_overlaps_grows_in_proportion_to_the_owners(spark, monkeypatch):
+    meet, joined = overlap._meet, Counter()
+
+    def counted(matches, barred):
+        joined[owners] += matches.count()
+        return meet(matches, barred)
+
+    monkeypatch.setattr(overlap, "_meet", counted)
+    for owners in (1500, 3000):
+        # Each holds six of eight hubs, and an item that it shares with one other.
+        items = "array_except(sequence(0L, 7L), array(id % 4, 4 + id % 3)) || array(8 + id div 2)"
+        holdings = spark.range(owners).selectExpr(
+            "id AS owner", f"explode({items}) AS item", "1 AS weight", "id % 5 = 0 AS is_seed"
+        )
+        assert overlap.top_overlaps(holdings, 5).where("score >= 6").count() == owners
+    assert joined[3000] == 2 * joined[1500]
+
+
+def test_a_deep_group_is_ranked_apart_from_the_others(skewed, monkeypatch):
+    number_rows, sorted_in_full = ordered.number_rows, []
+
+    def watched(rows, *args):
+        sorted_in_full.extend(tuples_of(rows.select("key").distinct()))
+        return number_rows(rows, *args)
+
+    monkeypatch.setattr(ordered, "number_rows", watched)
+    depth = "CASE key WHEN 'hot' THEN 2 WHEN '3' THEN 1000000 ELSE 4 END"
+    rows = skewed.selectExpr("*", f"{depth} AS k")
+    groups = grouped(tuples_of(rows), lambda row: row[0]).values()
+    expected = [(*row, seq) for group in groups for seq, row in enumerate(group[: group[0][2]], 1)]
+    assert tuples_of(top_rows(rows, ["key"], ["id"], "k")) == expected
+    assert sorted_in_full == [("3",)]
+
+
 def test_each_count_format(spark):
     texts = [" 7 ", "7 Videos", "4.1M Views", "1.5Ki", "87 %", "87.5%", "1,037"]
     kinds = ["plain", "leading", "abbreviated", "percent", "grouped"]
