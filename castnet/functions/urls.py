@@ -58,10 +58,9 @@ def page_kind_tests(url: str, site: SiteProfile) -> dict[str, str]:
     def under(*paths: str) -> str:
         return f"({' OR '.join(f'startswith({url}, {quote(site.base_url + p)})' for p in paths)})"
 
-    profile = under(*site.profile_paths.values())
     return {
         "performer_listing": under(site.performers_path + "?"),
-        "performer_videos": f"({profile} AND {url} RLIKE {_video_list_pattern(site)})",
+        "performer_videos": is_video_list(url, site),
         "video_listing": under(site.videos_path + "?", site.search_path + "?"),
         "video": under(site.video_marker),
         "album_listing": under(site.albums_path),
@@ -82,6 +81,14 @@ def has_kind(url: str, site: SiteProfile, *kinds: str) -> str:
     return f"({' OR '.join(tests[kind] for kind in kinds)})"
 
 
+def is_video_list(url: str, site: SiteProfile, any_slug: bool = False) -> str:
+    """Whether a URL is a page of a video list. Only with `any_slug` may the slug hold a slash."""
+    paths = site.profile_paths.values()
+    profiles = (f"startswith({url}, {quote(site.base_url + path)})" for path in paths)
+    pattern = _video_list_pattern(site, ".+" if any_slug else "[^/]+")
+    return f"(({' OR '.join(profiles)}) AND {url} RLIKE {pattern})"
+
+
 def video_list_owner(url: str, site: SiteProfile) -> dict[str, str]:
     """The `profile_type` and `slug` in the URL of a page of a performer's video list."""
     path, slug = (f"regexp_extract({url}, {_video_list_pattern(site)}, {n})" for n in (1, 2))
@@ -103,7 +110,7 @@ def page_number(url: str) -> str:
     return f"try_cast(nullif(regexp_extract({url}, {_PAGED}, 3), '') AS int)"
 
 
-def _video_list_pattern(site: SiteProfile) -> str:
+def _video_list_pattern(site: SiteProfile, slug: str = ".+") -> str:
     base, tail = re.escape(site.base_url), re.escape(site.video_list_path)
     profiles = "|".join(map(re.escape, site.profile_paths.values()))
-    return quote(rf"^{base}({profiles})([^/]+){tail}\?page=[1-9][0-9]*\z")
+    return quote(rf"(?s)^{base}({profiles})({slug}){tail}\?page=[1-9][0-9]*\z")

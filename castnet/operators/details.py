@@ -18,7 +18,7 @@ from castnet.operators.reduce import CAPTURE_ORDER, latest
 from castnet.operators.requests import video_detail_urls
 from castnet.operators.skew import prune, salted_join
 from castnet.site import DEFAULT_SITE, Selectors, SiteProfile
-from castnet.sources.scratch import checkpoint
+from castnet.sources.scratch import stage
 
 HEAD_FIELDS = ("title", "url", "img_url")
 STRUCTURED_FIELDS = ("author", "duration", "upload_date", "accurate_views")
@@ -113,7 +113,7 @@ def enrich_video_cards(
 ) -> DataFrame:
     """Replace each card's fields with the record of the page it links to, at `page_url`."""
     linked = cards.withColumn("page_url", expr("url"))
-    linked = checkpoint(linked.drop(*DETAIL_FIELDS, *UNFILLED_FIELDS))
+    linked = stage(linked.drop(*DETAIL_FIELDS, *UNFILLED_FIELDS))
     return join_details(linked, _requested_details(linked, captures, site))
 
 

@@ -15,7 +15,7 @@ from castnet.operators.requests import (
 )
 from castnet.operators.skew import prune, salted_join
 from castnet.site import DEFAULT_SITE, SiteProfile
-from castnet.sources.scratch import checkpoint
+from castnet.sources.scratch import checkpoint, stage
 
 LAST_POSSIBLE_PAGE = 2**31 - 1
 PHOTOS_PER_ALBUM = 16
@@ -91,7 +91,7 @@ def album_contents(captures: DataFrame, site: SiteProfile = DEFAULT_SITE) -> Dat
         "pos", "preview_pos"
     )
     photos = extract.extract_photo_urls(captures, site)
-    return salted_join(checkpoint(previews), photos, ["preview_url"])
+    return salted_join(stage(previews), photos, ["preview_url"])
 
 
 def follow_albums(albums: DataFrame, contents: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def album_photos(
     """The photos that each request of kind `photos` reaches through albums and previews."""
     plans = album_listing_plans(requests, site)
     albums = extract.extract_albums(_requested_pages(captures, plans), site)
-    albums = checkpoint(albums.select("page_url", "pos", "album_url"))
+    albums = stage(albums.select("page_url", "pos", "album_url"))
     chains = follow_albums(albums, album_contents(captures, site))
     taken = take_listing(plans, chains, position="struct(pos, preview_pos)")
     return taken.select("request_id", "seq", "album_url", "preview_url", "photo_url")

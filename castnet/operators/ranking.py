@@ -14,8 +14,8 @@ from castnet.operators.skew import salted_join
 MICROS_PER_HOUR = 3600 * 10**6
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-# Sort words, in the order in which they are tried, and the measure that each sorts by. Trend,
-# subscriber and heat measures are not in the records; join them on before sorting by them.
+# Sort words, in the order in which they are tried, and the measure that each sorts by. Trend and
+# heat come from `view_gains` and `view_rates`. No record has subscribers; a caller may add them.
 PERFORMER_MEASURES = {
     "view": "view_count",
     "trend": "view_gain",
@@ -38,10 +38,11 @@ def sort_performers(
     performers: DataFrame, sort_by: str | None, k: int = 100, seed: int = 0
 ) -> DataFrame:
     """The first `k` performers under a free-text sort option; by site rank if it names none."""
-    measure = _measure(sort_by, PERFORMER_MEASURES) or "site_rank"
+    measure = sort_measure(sort_by, PERFORMER_MEASURES) or "site_rank"
     if measure == "random":
         order = _shuffled(seed)
     else:
+        _require(performers, measure, sort_by)
         order = asc_nulls_last(measure) if measure in ("site_rank", "slug") else desc(measure)
     return top_k(performers, [], [order, "slug"], k)
 
@@ -52,7 +53,13 @@ def random_performers(performers: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def trending_performers(records: DataFrame, hours: int = 720, k: int = 100) -> DataFrame:
-    """The `k` performers whose views grew most in the last `hours` of the records."""
+    """The `k` performers with the greatest `view_gains`."""
+    gains = view_gains(records, hours)
+    return top_k(gains, [], [desc("view_gain"), "slug"], k).select("seq", *gains.columns)
+
+
+def view_gains(records: DataFrame, hours: int = 720) -> DataFrame:
+    """How the views and rank of each performer changed in the last `hours` of the records."""
     newest = records.selectExpr("unix_micros(max(scraped_at))").scalar()
     counted = records.where("slug != '' AND view_count IS NOT NULL").withColumn("newest", newest)
     is_recent = f"unix_micros(scraped_at) > newest - {hours * MICROS_PER_HOUR}"
@@ -64,14 +71,13 @@ def trending_performers(records: DataFrame, hours: int = 720, k: int = 100) -> D
     compared = summarize(
         counted, ["slug"], old=last_sighting(f"NOT {is_recent}"), new=last_sighting(is_recent)
     )
-    gains = compared.where("old IS NOT NULL AND new IS NOT NULL").selectExpr(
+    return compared.where("old IS NOT NULL AND new IS NOT NULL").selectExpr(
         "slug",
         "old.view_count AS views_before",
         "new.view_count AS views_now",
         "try_subtract(new.view_count, old.view_count) AS view_gain",
         "bigint(old.site_rank) - new.site_rank AS rank_gain",
     )
-    return top_k(gains, [], [desc("view_gain"), "slug"], k).select("seq", *gains.columns)
 
 
 def video_measures(video_records: DataFrame, card_records: DataFrame, *columns: str) -> DataFrame:
@@ -90,12 +96,22 @@ def video_measures(video_records: DataFrame, card_records: DataFrame, *columns:
 
 def sort_videos(videos: DataFrame, sort_by: str | None, k: int = 100) -> DataFrame:
     """The first `k` of `video_measures` under a free-text sort option; by URL if it names none."""
-    measure = _measure(sort_by, VIDEO_MEASURES)
+    measure = sort_measure(sort_by, VIDEO_MEASURES)
+    _require(videos, measure or "url", sort_by)
     return top_k(videos, [], [desc(measure), "url"] if measure else ["url"], k)
 
 
 def hot_videos(records: DataFrame, hours: int = 24, k: int = 10) -> DataFrame:
-    """Per category, the `k` videos gaining most views a day.
+    """Per category, the `k` videos with the greatest `view_rates`."""
+    rates = view_rates(records, hours).selectExpr(
+        f"explode({text.labels('categories')}) AS category", "url", "view_gain", "views_per_day"
+    )
+    hottest = top_k(rates, ["category"], [desc("views_per_day"), "url"], k)
+    return hottest.select("category", "seq", "url", "view_gain", "views_per_day")
+
+
+def view_rates(records: DataFrame, hours: int = 24) -> DataFrame:
+    """`(url, categories, view_gain, views_per_day)`: how fast each video is gaining views.
 
     The rate runs from a video's latest count back to the last one at least `hours` older.
     """
@@ -108,19 +124,23 @@ def hot_videos(records: DataFrame, hours: int = 24, k: int = 10) -> DataFrame:
         f"now - unix_micros(scraped_at) >= {max(hours * MICROS_PER_HOUR, 1)}"
     )
     gain = "try_subtract(views_now, accurate_views)"
-    rates = latest(earlier, ["url"], RECORD_ORDER).selectExpr(
-        f"explode({text.labels('categories')}) AS category",
+    return latest(earlier, ["url"], RECORD_ORDER).selectExpr(
         "url",
+        "categories",
         f"{gain} AS view_gain",
         f"double({gain}) * {MICROS_PER_DAY} / (now - unix_micros(scraped_at)) AS views_per_day",
     )
-    hottest = top_k(rates, ["category"], [desc("views_per_day"), "url"], k)
-    return hottest.select("category", "seq", "url", "view_gain", "views_per_day")
 
 
-def _measure(sort_by: str | None, measures: Mapping[str, str]) -> str | None:
+def sort_measure(sort_by: str | None, measures: Mapping[str, str]) -> str | None:
+    """The measure of the first sort word that the free text holds."""
     return next((m for word, m in measures.items() if word in (sort_by or "").lower()), None)
 
 
+def _require(rows: DataFrame, measure: str, sort_by: str | None) -> None:
+    if measure not in rows.columns:
+        raise ValueError(f"Sorting by {sort_by!r} needs a column {measure}, which the rows lack")
+
+
 def _shuffled(seed: int) -> Column:
     return expr(f"xxhash64({int(seed)}L, slug)")

@@ -10,9 +10,9 @@ from castnet.operators.ordered import OrderedGroups
 from castnet.operators.pages import distinct_captures
 from castnet.operators.pairs import count_cooccurrences
 from castnet.operators.reduce import summarize, union_all
-from castnet.operators.skew import Salting
+from castnet.operators.skew import Salting, salted_join
 from castnet.site import DEFAULT_SITE, SiteProfile
-from castnet.sources.scratch import checkpoint
+from castnet.sources.scratch import checkpoint, stage
 
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -176,12 +176,39 @@ def category_reach(video_records: DataFrame) -> DataFrame:
 
 
 def view_quantiles(video_records: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of the current videos' views per category."""
+    """The estimated median, 90th and 99th percentile of the current videos' views per category.
+
+    The sketch works in doubles, and up to a thousand large counts round to the same one. A second
+    pass picks among those by rank, so that each result is a count that occurs.
+    """
     videos = current_videos(video_records, "accurate_views", "categories")
     counted = videos.where("accurate_views IS NOT NULL").selectExpr(
-        f"explode({text.labels('categories')}) AS category", "accurate_views"
+        f"explode({text.labels('categories')}) AS category", "accurate_views AS views"
+    )
+    counted = stage(counted)
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    listed = ", ".join(map(str, shares.values()))
+    sketch = f"approx_percentile(double(views), array({listed}), {QUANTILE_ACCURACY})"
+    compared = salted_join(counted, summarize(counted, ["category"], q=sketch), ["category"])
+    # Counts that match no estimate matter only by how many estimates they lie above.
+    places = compared.selectExpr(
+        "category",
+        "size(filter(q, e -> e < double(views))) AS above",
+        "if(array_contains(q, double(views)), views, NULL) AS views",
     )
-    quantiles = f"approx_percentile(accurate_views, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
-    return summarize(counted, ["category"], videos="count(*)", q=quantiles).selectExpr(
-        "category", "videos", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99"
+    steps = summarize(
+        summarize(places, places.columns, n="count(*)"),
+        ["category"],
+        videos="sum(n)",
+        steps="sort_array(collect_list(struct(above, views, n)))",
     )
+    # The matching count whose ranks come nearest to the wanted one.
+    nearest = """aggregate(
+        steps,
+        struct(0L AS seen, struct(double('inf') AS gap, 0L AS views) AS best),
+        (sofar, s) -> struct(sofar.seen + s.n, if(s.views IS NULL, sofar.best, least(
+            sofar.best,
+            struct(greatest(sofar.seen + 1 - {0} * videos, {0} * videos - sofar.seen - s.n) AS gap,
+                   s.views AS views))))).best.views"""
+    quantiles = (f"{nearest.format(f'{share}D')} AS {name}" for name, share in shares.items())
+    return steps.selectExpr("category", "videos", *quantiles)

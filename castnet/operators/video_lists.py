@@ -14,7 +14,7 @@ from castnet.operators.reduce import summarize, union_all
 from castnet.operators.requests import performer_video_urls
 from castnet.operators.skew import prune, salted_join
 from castnet.site import DEFAULT_SITE, SiteProfile
-from castnet.sources.scratch import checkpoint
+from castnet.sources.scratch import checkpoint, stage
 
 LIST_KEYS = ("slug", "profile_type")
 
@@ -29,10 +29,11 @@ def video_list_pages(
 ) -> DataFrame:
     """The captured pages of video lists, with `slug`, `profile_type`, `page_num` and `status`.
 
-    Given `owners`, most pages of other slugs are left unread. `with_links` adds their `hrefs`.
+    Given `owners`, their slugs count exactly as written, even with a slash, and most pages of other
+    slugs are left unread. `with_links` adds the pages' `hrefs`.
     """
     owner = urls.video_list_owner("page_url", site)
-    pages = fetched_pages(captures, site, "performer_videos")
+    pages = fetched_pages(captures.where(urls.is_video_list("url", site, owners is not None)))
     if owners is not None:
         pages = prune(pages, owner["slug"], owners, "slug")
     links = {"hrefs": extract.anchor_hrefs()} if with_links else {}
@@ -119,7 +120,7 @@ def top_performer_videos(
     listed = performers.select("seq", *LIST_KEYS, "site_rank")
     pages = checkpoint(video_list_pages(captures, site, listed, with_links=True))
     links = _video_links(_with_stops(listed, pages), pages, site)
-    links = checkpoint(links.select(*listed.columns, *_LINK_COLUMNS))
+    links = stage(links.select(*listed.columns, *_LINK_COLUMNS))
     return union_all([links, listed.join(links.select("seq").distinct(), "seq", "left_anti")])
 
 

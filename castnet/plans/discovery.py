@@ -20,10 +20,17 @@ def sort_performers(
     options: Sequence[str] = ("rank", "view", "videos", "alpha"),
     k: int = 100,
 ) -> DataFrame:
-    """List the top `k` performers under each sort option."""
+    """List the top `k` performers under each sort option.
+
+    `trend` adds the column `view_gain`. `subs` is refused, as the records count no subscribers.
+    """
+    records = read_table(spark, data_dir, "performer_records")
     measures = "site_rank", "view_count", "video_count"
-    performers = current_performers(read_table(spark, data_dir, "performer_records"), *measures)
-    return _top_lists(ranking.sort_performers, performers.select("slug", *measures), options, k)
+    performers = current_performers(records, *measures).select("slug", *measures)
+    if "view_gain" in (ranking.sort_measure(o, ranking.PERFORMER_MEASURES) for o in options):
+        gains = ranking.view_gains(records).select("slug", "view_gain")
+        performers = performers.join(gains, "slug", "left")
+    return _top_lists(ranking.sort_performers, performers, options, k)
 
 
 def random_performers(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
@@ -46,9 +53,12 @@ def sort_videos(
     options: Sequence[str] = ("view", "rate", "long", "new"),
     k: int = 100,
 ) -> DataFrame:
-    """List the top `k` videos under each sort option."""
-    videos = checkpoint(_video_measures(spark, data_dir))
-    return _top_lists(ranking.sort_videos, videos, options, k)
+    """List the top `k` videos under each sort option; `hot` adds the column `views_per_day`."""
+    videos = _video_measures(spark, data_dir)
+    if "views_per_day" in (ranking.sort_measure(o, ranking.VIDEO_MEASURES) for o in options):
+        rates = ranking.view_rates(read_table(spark, data_dir, "video_records"))
+        videos = videos.join(rates.select("url", "views_per_day"), "url", "left")
+    return _top_lists(ranking.sort_videos, checkpoint(videos), options, k)
 
 
 def hot_videos(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:

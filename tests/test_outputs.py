@@ -1,6 +1,7 @@
 """What the jobs read from and leave in folders and databases, also when rerun or stopped."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from urllib.parse import quote
@@ -94,6 +95,25 @@ def test_a_rerun_replaces_its_tables_and_nothing_else(spark, awkward, out):
     assert spark.read.parquet(f"{out}/_replaced/top_performers/*").count() == 5
 
 
+def test_a_failed_rerun_leaves_the_table_as_it_was(spark, out):
+    output = OutputFolder(spark, out)
+    output.write("numbers", spark.range(2))
+    failing = spark.range(1).selectExpr("bigint(raise_error('stopped for the test')) AS id")
+    with pytest.raises(Exception, match="stopped for the test"):
+        output.write("numbers", failing)
+    assert tuples_of(spark.read.parquet(output.path("numbers"))) == [(0,), (1,)]
+
+
+def test_a_requested_slug_may_hold_a_slash(spark, tmp_path, out):
+    add_file(tmp_path, "performer_lookups", [{"lookup_id": 1, "slug": "a/b"}])
+    page = {"url": f"{BASE}/star/a/b/videos?page=1", "html": '<a href="/watch.php?key=k">'}
+    data_dir = add_file(tmp_path, "captures", [page | {"page_id": 1, "fetched_at": instant()}])
+    links = listings.performer_videos(spark, data_dir, out)
+    assert tuples_of(links) == [("a/b", "star", 1, 0, f"{BASE}/watch.php?key=k")]
+    statuses = listings.performer_lookup_status(spark, data_dir)
+    assert tuples_of(statuses) == [(1, f"{BASE}/star/a/b/videos", "unfinished", 1)]
+
+
 def test_rejected_lookups_give_their_reason(spark, tmp_path, out):
     lookups = [("", "star"), ("a", "studio"), ("gone", "STAR"), ("gone", None), ("a", "model")]
     rows = [{"lookup_id": n, "slug": s, "profile_type": t} for n, (s, t) in enumerate(lookups)]
@@ -151,6 +171,28 @@ def test_a_database_load_that_doubled_rows_is_done_again(spark, monkeypatch):
     assert saves == ["notes", "notes"]
 
 
+def test_a_reload_keeps_the_columns_types_and_indexes_that_the_caller_chose(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", None), ("c", 9)], "name string, pos int")
+    with embedded_database(spark) as embedded:
+        options, types = {"batchsize": 500, "fetchsize": "2"}, {"name": "varchar(9)"}
+        database = replace(embedded, options=options, column_types=types)
+        load_table(database, "notes", rows, ["name"], "name", "pos")
+        connection = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(database.url)
+        connection.createStatement().execute('CREATE INDEX by_name ON notes ("name")')
+        assert tuple(load_table(database, "notes", rows, ["name"], "name", "pos")) == (3, 3, 3)
+        connection.createStatement().execute("DROP INDEX by_name")
+        connection.close()
+        assert spark.read.jdbc(database.url, "notes").columns == ["name", "pos"]
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, out, monkeypatch):
+    monkeypatch.setattr(versioned, "SNAPSHOT_INTERVAL", 2)
+    stored = versioned.VersionedTable(spark, out, "id bigint", ["id"])
+    for version, size in enumerate([100_000, 1, 1]):
+        stored.commit(spark.range(size), version)
+    assert not list(Path(out).glob("snapshot-*"))
+
+
 def test_a_versioned_table_ignores_unfinished_and_repeated_writes(spark, out, monkeypatch):
     monkeypatch.setattr(versioned, "SNAPSHOT_INTERVAL", 2)
     stored = versioned.VersionedTable(spark, out, "id bigint, value bigint", ["id"])
