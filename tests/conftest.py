@@ -79,6 +79,8 @@ def data_set(spark, tmp_path_factory):
 
     def folder(name: str) -> str:
         if not name.startswith("awkward"):
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
             return os.path.join(os.environ["TEST_DATA_DIR"], name)
         if name not in built:
             crawl = AwkwardCrawl(int(name.partition("-")[2] or 0))
