@@ -18,6 +18,7 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,12 @@ from castnet.llm.documents import DOC_ID, TEXT_BYTES
 
 # The most words whose ids a Python worker remembers, at about 130 bytes each.
 CACHED_WORDS = 1_000_000
-ENCODE_BATCH = 2048
+PORTION_BYTES = 8 << 20
+MARKED_BYTES = 2048
 TOKENS_PER_READ = 1 << 20
 
 _SHARD = "shard int, name string, dtype string, n_docs bigint, n_tokens bigint"
+_MARK = b" ~ "
 _PROBE = "It's  a\ttest, 12 of\nthem."
 
 
@@ -82,25 +85,38 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
 
 def _encode(tokenizer: Tokenizer, dtype: str, texts: Sequence[bytes]) -> list[bytes]:
-    encoded = []
-    for first in range(0, len(texts), ENCODE_BATCH):
-        strings = [text.decode(errors="replace") for text in texts[first : first + ENCODE_BATCH]]
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        encoded += [np.array(encoding.ids, dtype).tobytes() for encoding in encodings]
-    return encoded
+    # One text at a time, or the tokenizer would take more cores than the one that the task has.
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    encodings = (encode([text.decode(errors="replace")])[0] for text in texts)
+    return [np.array(encoding.ids, dtype).tobytes() for encoding in encodings]
+
+
+def _encode_words(tokenizer: Tokenizer, dtype: str, words: Sequence[bytes]) -> list[bytes]:
+    """Like `_encode`, but as one text with a mark after each word, which is much cheaper."""
+    marked = b"".join(word + _MARK for word in words)
+    mark, encoded = _encode(tokenizer, dtype, [_MARK, marked])
+    if len(mark) == np.dtype(dtype).itemsize:
+        is_mark = np.frombuffer(encoded, dtype) == np.frombuffer(mark, dtype)
+        ends = (np.flatnonzero(is_mark) * len(mark)).tolist()
+        if len(ends) == len(words):
+            return [encoded[at + len(mark) : end] for at, end in zip([-len(mark), *ends], ends)]
+    # The mark's id does not show where the words end.
+    return _encode(tokenizer, dtype, words)
 
 
 def _encode_by_word(
     tokenizer: Tokenizer, dtype: str, texts: Sequence[bytes], known: dict[bytes, bytes]
 ) -> list[bytes]:
-    split = [text.split() for text in texts]
-    unknown = list(set().union(*split).difference(known))
-    known.update(zip(unknown, _encode(tokenizer, dtype, unknown)))
-    encoded = [b"".join(map(known.__getitem__, words)) for words in split]
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    coded = split.values.view(pa.binary()).dictionary_encode()
+    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    for unknown in portions([word for word in words if word not in known], MARKED_BYTES):
+        known.update(zip(unknown, _encode_words(tokenizer, dtype, unknown)))
+    ids = pa.array([known[word] for word in words], pa.binary()).take(coded.indices)
     # Common words are met first, so the latest ones are the ones to forget.
     while len(known) > CACHED_WORDS:
         known.popitem()
-    return encoded
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
 
 def _write_shard(
@@ -126,7 +142,7 @@ def _write_shard(
         offsets.write(np.zeros(1, "<u8"))
         for batch in chain([first], batches):
             doc_ids.write(batch["doc_id"].drop_null().to_numpy().astype("<i8"))
-            for texts in portions(batch["text"].to_pylist()):
+            for texts in portions(batch["text"].to_pylist(), PORTION_BYTES):
                 encoded = [ids + end for ids in encode(tokenizer, dtype, texts)]
                 ends = n_tokens + np.cumsum([len(ids) // len(end) for ids in encoded])
                 tokens.write(b"".join(encoded))
