@@ -1,17 +1,18 @@
 """Toxicity scores from a bidirectional GRU with attention pooling, over overlapping windows.
 
 A word enters the network as its own embedding and the mean embedding of its character n-grams, so
-that unseen forms of a known stem are recognised. With each comes a log-count ratio of toxic to
-clean documents (as in Wang and Manning, 2012), which lets the network learn from few labels.
+that unseen forms of a known stem are recognised. With these come log-count ratios of toxic to
+clean documents (as in Wang and Manning, 2012), which let the network learn from few labels.
 
 A document is as toxic as its worst window. Labels are given for documents, so training picks the
 window that explains the label best: first by those ratios, later by the network's own scores.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.random import Generator
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
@@ -41,7 +42,7 @@ from castnet.llm.words import PLAIN_WORDS, Words
 
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
-GRAM_BYTES = np.array([4, 6, 8])
+GRAM_BYTES = np.array([5, 7])
 # Words and n-grams in fewer of the sampled documents are unknown to the model.
 LEAST_DOCUMENTS = 3
 EMBEDDING = 4
@@ -51,8 +52,9 @@ EMBEDDING_RATE = 0.05
 # Training hides this share of the words but not their n-grams, so that spelling alone will do.
 WORD_DROPOUT = 0.3
 
-# Rows of `ToxicityModel.evidence`. In training, a document's own label is left out of the counts.
-_WITHOUT_CLEAN, _WITHOUT_TOXIC, _ALL = range(3)
+# A training document must not count as evidence for its own label. Rows 0 and 1 of the evidence
+# leave out one document with that label; this row, for scoring, counts all.
+_ALL = 2
 
 
 class _Windows:
@@ -68,18 +70,20 @@ class _Windows:
         example[self.kinds] = np.arange(len(self.kinds))
         starts, lengths = words.starts[example], (words.ends - words.starts)[example]
         # An n-gram may take in the space before its word and the one after it, and ends there.
-        kind, place = ragged(np.maximum(lengths - 1, 1))
+        places = np.maximum(lengths + 3 - GRAM_BYTES.min(), 1)
+        kind, place = ragged(places)
         masks = LOW_BYTES[np.minimum(GRAM_BYTES, (lengths[kind] + 2 - place)[:, None])]
         self.grams = (eight_byte_view(words.joined)[starts[kind] - 1 + place, None] & masks).ravel()
-        self.bounds = offsets_of(np.maximum(lengths - 1, 1) * len(GRAM_BYTES))
+        self.bounds = offsets_of(places * len(GRAM_BYTES))
 
         beyond = np.maximum(words.counts - WINDOW_WORDS, 0)
         self.owners, number = ragged(-(-beyond // STRIDE_WORDS) + (words.counts > 0))
-        self.firsts = words.bounds[self.owners] + np.minimum(number * STRIDE_WORDS, beyond[self.owners])
+        skipped = np.minimum(number * STRIDE_WORDS, beyond[self.owners])
+        self.firsts = words.bounds[self.owners] + skipped
         self.ends = np.minimum(self.firsts + WINDOW_WORDS, words.bounds[self.owners + 1])
 
     def kinds_in(self, windows: slice) -> np.ndarray:
-        """The kinds of the words in some windows, by position and window; -1 beyond a text's end."""
+        """The kinds of the words in some windows, by position and window; -1 for no word."""
         places = self.firsts[windows] + np.arange(WINDOW_WORDS)[:, None]
         return np.where(places < self.ends[windows], self.kinds.take(places, mode="clip"), -1)
 
@@ -104,6 +108,7 @@ class ToxicityModel:
     weights: Weights
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The highest score of any window of each text."""
         windows = _Windows(texts)
         scores = np.zeros(len(texts))
         np.maximum.at(scores, windows.owners, self.window_scores(windows, _ALL))
@@ -113,23 +118,25 @@ class ToxicityModel:
         vectors = self._vectors(windows, *self._entries(windows), counted)
         scores = np.zeros(len(windows.owners))
         for start in range(0, len(scores), LANES):
-            kinds = windows.kinds_in(slice(start, start + LANES))
-            scores[start : start + LANES], *_ = self._attend(vectors.take(kinds, axis=0), kinds >= 0)
+            lanes = slice(start, start + LANES)
+            kinds = windows.kinds_in(lanes)
+            scores[lanes], *_ = self._attend(vectors.take(kinds, axis=0), kinds >= 0)
         return scores
 
     def window_evidence(self, windows: _Windows, counted: int) -> np.ndarray:
         vectors = self._vectors(windows, *self._entries(windows), counted)
-        return vectors[:, -2:].sum(axis=1)[windows.kinds_in(slice(None))].max(axis=0)
+        return vectors[:, 2 * EMBEDDING :].sum(axis=1)[windows.kinds_in(slice(None))].max(axis=0)
 
     def learn(
-        self, texts: Sequence[bytes], labels: np.ndarray, optimiser: Adam, random: np.random.Generator
+        self, texts: Sequence[bytes], labels: np.ndarray, optimiser: Adam, random: Generator
     ) -> None:
         """One step on texts of one window each, for their mean cross-entropy."""
         windows = _Windows(texts)
         entries, kinds, tape = self._entries(windows), windows.kinds_in(slice(None)), []
         entries[0][random.random(len(entries[0])) < WORD_DROPOUT] = len(self.keys) - 1
         vectors = [self._vectors(windows, *entries, counted) for counted in range(_ALL)]
-        scores, states, attention, votes = self._attend(np.stack(vectors)[labels, kinds], kinds >= 0, tape)
+        inputs = np.stack(vectors)[labels, kinds]
+        scores, states, attention, votes = self._attend(inputs, kinds >= 0, tape)
         d_logits = ((scores - labels) / len(labels)).astype(np.float32)
         d_votes = attention * d_logits
         d_heads = np.stack([d_votes * (votes - (attention * votes).sum(axis=0)), d_votes], axis=1)
@@ -158,11 +165,13 @@ class ToxicityModel:
     ) -> np.ndarray:
         """The network's input for each kind of word, followed by zeros for no word."""
         firsts, sizes = windows.bounds[:-1], np.diff(windows.bounds)
+        ratios = self.evidence[counted][grams]
         features = [
             *self.embeddings[:, words],
             *(np.add.reduceat(table[grams], firsts) / sizes for table in self.embeddings),
             self.evidence[counted][words],
-            np.maximum.reduceat(self.evidence[counted][grams], firsts),
+            np.maximum.reduceat(ratios, firsts),
+            np.add.reduceat(ratios, firsts) / sizes,
         ]
         return np.pad(np.stack(features, axis=1, dtype=np.float32), [(0, 1), (0, 0)])
 
@@ -202,10 +211,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _fit(
-    classes: Sequence[list[bytes]], hidden: int, steps: int, random: np.random.Generator
+    classes: Sequence[list[bytes]], hidden: int, steps: int, random: Generator
 ) -> ToxicityModel:
     keys, evidence = _count_evidence(classes)
-    weights = new_layer(random, 2 * EMBEDDING + 2, hidden) | {
+    weights = new_layer(random, 2 * EMBEDDING + 3, hidden) | {
         "heads": random_matrix(random, 2, 2 * hidden, scale=0.3),
         "bias": np.full(1, -2, np.float32),
     }
@@ -225,7 +234,7 @@ def _fit(
     return model
 
 
-def _worst_windows(windows: _Windows, measure, label: int) -> list[bytes]:
+def _worst_windows(windows: _Windows, measure: Callable, label: int) -> list[bytes]:
     order = np.lexsort((-measure(windows, label), windows.owners))
     worst = order[is_new(windows.owners[order])]
     return list(map(windows.words.phrase, windows.firsts[worst], windows.ends[worst]))
@@ -238,7 +247,8 @@ def _count_evidence(classes: Sequence[list[bytes]]) -> tuple[np.ndarray, np.ndar
     for label, texts in enumerate(classes):
         for portion in portions(texts):
             found, times = np.unique(_Windows(portion).features_by_text(), return_counts=True)
-            keys, counts = sum_by_key(np.append(keys, found), np.append(counts, times << 32 * label))
+            times <<= 32 * label
+            keys, counts = sum_by_key(np.append(keys, found), np.append(counts, times))
     clean, toxic = counts & 0xFFFFFFFF, counts >> 32
     odds = (toxic.sum() + 1) / (clean.sum() + 1)
     known = clean + toxic >= LEAST_DOCUMENTS
