@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # `LOW_BYTES[n]` keeps the first n bytes of a little-endian 64-bit integer.
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)

@@ -46,7 +46,7 @@ class Blocks:
         return self.count // BLOCKS_PER_BUCKET + 1
 
     def address(self, frame: DataFrame) -> DataFrame:
-        """Add the `block` of each `row_key`. Copies of a text have different keys, so they spread."""
+        """Add the `block` of each `row_key`. Copies of a text differ in id, so they spread."""
         return frame.selectExpr("*", f"pmod(xxhash64(row_key), {self.count}) AS block")
 
     def map(self, function: Callable, schema: str, notes: DataFrame | None = None) -> DataFrame:

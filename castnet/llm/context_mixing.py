@@ -25,6 +25,7 @@ from pyspark.sql.functions import expr
 from castnet.llm.arrays import (
     GOLDEN,
     LOW_BYTES,
+    Batches,
     eight_byte_view,
     factorize,
     mix,
@@ -58,8 +59,10 @@ _SIGNS = np.float32(2 * _BITS - 1)
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """`counts` is the predictors' table. `weights` are the mixer's, by gate and order, and `refiner`
-    holds corrections to log-odds, at whole numbers around 0, for each partial byte."""
+    """The predictors' table of `counts`, the mixer's `weights` by order and gate, and the map.
+
+    For each partial byte, `refiner` holds corrections to log-odds at the whole numbers around 0.
+    """
 
     orders: tuple[int, ...]
     table_bits: int
@@ -73,14 +76,15 @@ class ContextMixer:
         for number, text in enumerate(texts):
             read = _END * history + b" ".join(text.lower().split()) + _END + bytes(7 - history)
             view = eight_byte_view(read)
-            pieces += [(number, view[at : at + PIECE_BYTES]) for at in range(0, len(view), PIECE_BYTES)]
+            for start in range(0, len(view), PIECE_BYTES):
+                pieces.append((number, view[start : start + PIECE_BYTES]))
         return pieces
 
     def grams(self, pieces: Sequence[np.ndarray]) -> np.ndarray:
         return np.concatenate(pieces) & LOW_BYTES[max(self.orders) + 1]
 
     def cells(self, grams: np.ndarray) -> Iterator[np.ndarray]:
-        """For each order, the cells that count the grams' eight bits. `cell ^ 1` is the other bit's."""
+        """For each order, the cells that count the grams' bits; `cell ^ 1` is for the opposite."""
         history, last = max(self.orders), self._last_bytes(grams)
         within_nibble = (2 * _SO_FAR + _BITS)[::16, :4]
         places = np.hstack([within_nibble[last >> 4], within_nibble[last & 15]])
@@ -93,7 +97,7 @@ class ContextMixer:
             yield np.repeat(firsts, 4, axis=1) ^ places
 
     def predict(self, grams: np.ndarray, counted: int = 0) -> "_Prediction":
-        """Predict each gram's last byte. Training leaves out the one occurrence that was `counted`."""
+        """Predict each gram's last byte. Training leaves out the occurrence that was `counted`."""
         counts, inputs = self.counts.value, []
         for cells in self.cells(grams):
             right, wrong = counts.take(cells) - np.float32(counted), counts.take(cells ^ 1)
@@ -139,7 +143,8 @@ class ContextMixer:
         nats = np.zeros(len(pieces))
         for step in range(steps.max()):
             live = np.count_nonzero(steps > step)
-            given = table.take(codes[firsts[:live] + step], axis=0).reshape(live, -1, table.shape[2])
+            given = table.take(codes[firsts[:live] + step], axis=0)
+            given = given.reshape(live, 8 * STEP_BYTES, -1)
             odds = np.exp(np.clip(given @ -weights[:live, :, None], -40, 40))
             nats[order[:live]] += np.log1p(odds).sum(axis=(1, 2))
             ascent = ((odds / (1 + odds)).mT @ given)[:, 0]
@@ -163,6 +168,18 @@ class _Prediction:
     upper: np.ndarray
     refined: np.ndarray
 
+    def ascent(self, shares: np.ndarray) -> np.ndarray:
+        """Each stage's gradient of its own log-likelihood: for the weights, then the refiner."""
+
+        def summed(places: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
+            return np.bincount(places.ravel(), terms.ravel(), size)
+
+        missed, left = (shares * (1 - np.tanh(z / 2)) / 2 for z in (self.mixed, self.refined))
+        mixer = [summed(self.gates, missed * given, 8 * CONFIDENCE_LEVELS) for given in self.inputs]
+        lower = summed(self.knots, left * self.lower, 256 * MAP_KNOTS)
+        upper = summed(self.knots + 1, left * self.upper, 256 * MAP_KNOTS)
+        return np.concatenate([*mixer, lower + upper])
+
 
 def train_context_mixer(
     docs: DataFrame, orders: Sequence[int] = (1, 2, 3, 4), table_bits: int = 23
@@ -210,7 +227,7 @@ def score_documents(docs: DataFrame, model: ContextMixer) -> DataFrame:
     )
 
 
-def _count_grams(model: ContextMixer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(model: ContextMixer, batches: Batches) -> Batches:
     def counted() -> pa.RecordBatch:
         grams, times = sum_by_key(*map(np.concatenate, zip(*pending)))
         return pa.record_batch([grams.view(np.int64), times], names=["gram", "times"])
@@ -239,7 +256,7 @@ def _table(model: ContextMixer, shards: GroupedData) -> np.ndarray:
         slabs = [slab.astype(np.float32).tobytes() for slab in table.reshape(-1, SLAB_CELLS)]
         return pa.table({"slab": np.arange(len(slabs)), "counts": slabs})
 
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         total = np.zeros(SLAB_CELLS)
         for batch in batches:
             for counts in batch["counts"]:
@@ -268,16 +285,7 @@ def _fit_shard(model: ContextMixer, rows: pa.Table) -> pa.Table:
     squares = np.ones(len(parameters))
     for start in range(0, len(queue), GRAMS_PER_STEP):
         drawn = queue[start : start + GRAMS_PER_STEP]
-        found = model.predict(grams[drawn], counted=1)
-        missed, left = (shares[drawn] * (1 - np.tanh(z / 2)) / 2 for z in (found.mixed, found.refined))
-        gates, knots = found.gates.ravel(), found.knots.ravel()
-        ascent = np.concatenate(
-            [
-                *(np.bincount(gates, (missed * x).ravel(), 8 * CONFIDENCE_LEVELS) for x in found.inputs),
-                np.bincount(knots, (left * found.lower).ravel(), len(refiner))
-                + np.bincount(knots + 1, (left * found.upper).ravel(), len(refiner)),
-            ]
-        )
+        ascent = model.predict(grams[drawn], counted=1).ascent(shares[drawn])
         squares += ascent**2
         parameters += TRAINING_RATE * ascent / np.sqrt(squares)
     return pa.table({"at": np.arange(len(parameters)), "value": parameters})

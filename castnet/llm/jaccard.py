@@ -13,7 +13,6 @@ would be quadratic in a group of near copies:
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from castnet.graph.groups import network_components
 from castnet.graph.network import Network
-from castnet.llm.arrays import distinct, look_up
+from castnet.llm.arrays import Batches, distinct, look_up
 from castnet.llm.blocks import Blocks
 from castnet.llm.documents import ROW_KEY, TEXT_BYTES, with_decisions
 from castnet.llm.prefixes import Similarity, describe_sets
@@ -84,7 +83,8 @@ def _join(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFra
         .join(groups.withColumnRenamed("slug", "vertex"), "vertex", "left")
         .withColumn("component", F.coalesce("component", "vertex"))
     )
-    firsts = summarize(grouped, ["component"], first="min(struct(isnull(first_id), first_id, digest))")
+    first_text = "min(struct(first_id IS NULL, first_id, digest))"
+    firsts = summarize(grouped, ["component"], first=first_text)
     named = salted_join(grouped, firsts, ["component"])
     if count_links:
         degrees = summarize(verified, ["src"], others="sum(weight)").toDF("vertex", "others")
@@ -117,10 +117,12 @@ def _clan_cells(indexed: DataFrame, followers: DataFrame, similarity: Similarity
     seats = salted_join(followers, sized, ["leader"]).selectExpr(
         "vertex", "leader", "cells", "pmod(xxhash64(vertex), cells) AS cell", "false AS guest"
     )
-    guests = sized.selectExpr("leader", "leader", "cells", "explode(sequence(0, cells - 1))", "true")
+    guests = sized.selectExpr(
+        "leader AS vertex", "*", "explode(sequence(0, cells - 1)) AS cell", "true AS guest"
+    )
     sets = indexed.selectExpr("vertex", "struct(vertex, size, copies, shared) AS member")
     gathered = summarize(
-        seats.union(guests).join(sets, "vertex"),
+        seats.unionByName(guests).join(sets, "vertex"),
         ["leader", "cells", "cell"],
         head="any_value(if(guest, member, NULL), true)",
         members="collect_list(if(guest, NULL, member))",
@@ -171,7 +173,7 @@ def _tiles(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     return tiles.select("members", "other_members")
 
 
-def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(similarity: Similarity, batches: Batches) -> Batches:
     """For each text with links in a tile: a text they connect it to, and the rows they lead to."""
     for batch in batches:
         tiles = zip(batch["members"], batch["other_members"])

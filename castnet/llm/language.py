@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.random import Generator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +64,8 @@ class LanguageModel:
             "bias": errors.sum(axis=(0, 2))[:, None],
         }
 
-    def _label(self, symbols: np.ndarray, tape: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def _label(self, symbols: np.ndarray, tape: list | None = None) -> tuple:
+        """The states, and the languages' probabilities, at every position."""
         states = run_layer(self.weights, self.weights["bytes"].take(symbols, axis=0).mT, tape)
         return states, softmax(self.weights["output"] @ states + self.weights["bias"], axis=1)
 
@@ -120,7 +122,7 @@ def _pieces(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit(
-    texts: Sequence[bytes], names: Sequence[str], hidden: int, steps: int, random: np.random.Generator
+    texts: Sequence[bytes], names: Sequence[str], hidden: int, steps: int, random: Generator
 ) -> LanguageModel:
     languages, labels = np.unique(np.array(names, object), return_inverse=True)
     weights = new_layer(random, EMBEDDING, hidden) | {

@@ -103,11 +103,11 @@ def _plan(docs: DataFrame, weights: Weights, budget: float, cap: int, seed: int)
 def _weigh(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         cases = {
-            "source.is_null" if name is None else f"source.name = {quote(name)}": repr(float(weight))
+            "source.is_null" if name is None else f"source.name = {quote(name)}": f"{weight}D"
             for name, weight in weights.items()
         }
-        return sources.withColumn("weight", expr(f"double({first_case(cases, '0')})"))
-    cycle = ", ".join(f"{float(weight)!r}D" for weight in weights)
+        return sources.withColumn("weight", expr(first_case(cases, "0D")))
+    cycle = ", ".join(f"{weight}D" for weight in weights)
     return number_rows(sources, [], ["source"]).selectExpr(
         "source", "source_size", f"array({cycle})[int((number - 1) % {len(weights)})] AS weight"
     )
@@ -118,8 +118,8 @@ def _targets(sources: DataFrame, budget: float, cap: int) -> DataFrame:
     level = 0.0
     while True:
         has_room = f"weight * {level!r}D < {cap} * source_size"
-        left = f"{float(budget)!r}D * sum(source_size) - sum(if({has_room}, 0, {cap} * source_size))"
-        raised = sources.selectExpr(f"try_divide({left}, sum(if({has_room}, weight, 0)))").first()[0]
+        left = f"{budget}D * sum(source_size) - sum(if({has_room}, 0, {cap} * source_size))"
+        [raised] = sources.selectExpr(f"try_divide({left}, sum(if({has_room}, weight, 0)))").first()
         if raised is None or raised <= level:
             target = f"least(weight * {level!r}D, {cap} * source_size) AS target"
             return sources.selectExpr("source", "source_size", target)

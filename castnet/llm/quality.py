@@ -8,7 +8,6 @@ The features are unigrams and bigrams of words, and of word shapes. Shapes carry
 and immediate repetition over from the words that were seen to all others.
 """
 
-import math
 import string
 from collections.abc import Iterator, Sequence
 
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import desc, expr
 
-from castnet.llm.arrays import is_new, mix, portions, run_hashes
+from castnet.llm.arrays import Batches, is_new, mix, portions, run_hashes
 from castnet.llm.documents import DOC_ID, ROW_KEY, TEXT_BYTES, text_function, with_decisions
 from castnet.llm.samples import sample_labelled, uniform
 from castnet.llm.words import Words
@@ -85,7 +84,10 @@ def classify_quality(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, k: int | None = None, max_docs: int = 20_000, seed: int = 0
 ) -> DataFrame:
-    """The rows of `docs`, with all columns, that `classify_quality` selects; repeats stay together."""
+    """The rows of `docs`, with all columns, that `classify_quality` selects.
+
+    Repeated rows all stay if one of them does.
+    """
     selected = classify_quality(docs, labels, k, max_docs, seed).where("selected")
     return with_decisions(docs, selected.select("row_key").distinct()).select("row.*")
 
@@ -105,7 +107,7 @@ def _features(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _feature_counts(docs: DataFrame) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         counts = np.zeros((FAMILIES, BUCKETS), np.int64)
         for batch in batches:
             for texts in portions(batch["text"].to_pylist()):
@@ -117,8 +119,8 @@ def _feature_counts(docs: DataFrame) -> np.ndarray:
         count, "feature bigint, times bigint"
     )
     totals = summarize(partial_counts, ["feature"], times="sum(times)").toArrow()
-    counts = np.bincount(totals["feature"].to_numpy(), totals["times"].to_numpy(), FAMILIES * BUCKETS)
-    return counts.reshape(FAMILIES, BUCKETS)
+    features, times = (column.to_numpy() for column in totals.columns)
+    return np.bincount(features, times, FAMILIES * BUCKETS).reshape(FAMILIES, BUCKETS)
 
 
 def _count_good(weights: DataFrame, labels: DataFrame) -> int:
@@ -128,11 +130,9 @@ def _count_good(weights: DataFrame, labels: DataFrame) -> int:
         levelled.join(labels, "doc_id"), ["level"], good="sum(label)", bad="sum(1 - label)"
     ).toArrow()
     levels, good, bad = (column.to_numpy() for column in histogram.sort_by("level").columns)
-    if not good.any() or not bad.any():
-        return weights.count()
     gains = np.cumsum(bad - good)
-    if gains.max() <= 0:
+    if not good.any() or gains.max() <= 0:
         return weights.count()
     last_bad = gains.argmax()
     first_good = levels[min(last_bad + 1, len(levels) - 1)]
-    return levelled.where(f"level > {math.floor((levels[last_bad] + first_good) / 2)}").count()
+    return levelled.where(f"level > {(levels[last_bad] + first_good) // 2}").count()

@@ -13,8 +13,7 @@ def random_matrix(random: np.random.Generator, *shape: int, scale: float = 1.0)
 
 
 def new_layer(random: np.random.Generator, inputs: int, hidden: int) -> Weights:
-    """Weights for both directions: `gates` act on (state, input, 1), and `proposal` on (input, 1,
-    reset state)."""
+    """For each direction, `gates` on (state, input, 1) and `proposal` on (input, 1, state)."""
     return {
         "gates": random_matrix(random, 2, 2 * hidden, hidden + inputs + 1),
         "proposal": random_matrix(random, 2, hidden, inputs + 1 + hidden),
@@ -22,7 +21,7 @@ def new_layer(random: np.random.Generator, inputs: int, hidden: int) -> Weights:
 
 
 def run_layer(weights: Weights, inputs: np.ndarray, tape: list | None = None) -> np.ndarray:
-    """The forward and the backward state at each position. `tape` gets what `layer_gradients` needs."""
+    """Both directions' states at each position. `tape` gets what `layer_gradients` needs."""
     steps, width, lanes = inputs.shape
     hidden = weights["proposal"].shape[1]
     rows = np.zeros((2, hidden + width + 1 + hidden, lanes), np.float32)
@@ -49,7 +48,9 @@ def run_layer(weights: Weights, inputs: np.ndarray, tape: list | None = None) ->
     return states
 
 
-def layer_gradients(weights: Weights, tape: list, d_states: np.ndarray) -> tuple[Weights, np.ndarray]:
+def layer_gradients(
+    weights: Weights, tape: list, d_states: np.ndarray
+) -> tuple[Weights, np.ndarray]:
     """Backpropagation through time: the gradients of the layer's weights and of its inputs."""
     steps, hidden, lanes = len(tape), weights["proposal"].shape[1], d_states.shape[2]
     width = weights["proposal"].shape[2] - hidden - 1

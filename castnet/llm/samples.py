@@ -40,7 +40,8 @@ def fetch_examples(sample: DataFrame, max_docs: int, max_bytes: int) -> tuple[li
     """
     rows = sample.selectExpr(f"{TEXT_BYTES} AS text", "label", "lot")
     rows = rows.where(f"length(text) <= {max_bytes // 16}")
-    ordered = stage(summarize(rows, ["text", "label"], lot="min(lot)")).orderBy("lot", "text", "label")
+    rows = stage(summarize(rows, ["text", "label"], lot="min(lot)"))
+    ordered = rows.orderBy("lot", "text", "label")
     sizes = ordered.selectExpr("length(text)").limit(max_docs).toArrow()[0].to_pylist()
     examples = ordered.limit(sum(total <= max_bytes for total in accumulate(sizes))).toArrow()
     return examples["text"].to_pylist(), examples["label"].to_pylist()

@@ -12,7 +12,7 @@ tasks that were retried, and mean nothing.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import accumulate, chain
 
@@ -24,7 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from castnet.llm.arrays import list_array, portions
+from castnet.llm.arrays import Batches, list_array, portions
 from castnet.llm.documents import DOC_ID, TEXT_BYTES
 
 # The most words whose ids a Python worker remembers, at about 130 bytes each.
@@ -120,8 +120,8 @@ def _encode_by_word(
 
 
 def _write_shard(
-    folder: str, shared: Broadcast, dtype: str, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    folder: str, shared: Broadcast, dtype: str, end_id: int, batches: Batches
+) -> Batches:
     first = next(batches, None)
     if first is None:
         return
@@ -152,9 +152,7 @@ def _write_shard(
     yield pa.record_batch(columns, names=["shard", "name", "dtype", "n_docs", "n_tokens"])
 
 
-def _read_shards(
-    folder: str, packed: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _read_shards(folder: str, packed: bool, batches: Batches) -> Batches:
     store, path = fs.FileSystem.from_uri(folder)
     # An object store cannot be mapped; there the same ranges are fetched.
     open_file = pa.memory_map if isinstance(store, fs.LocalFileSystem) else store.open_input_file

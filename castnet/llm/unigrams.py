@@ -13,6 +13,7 @@ from castnet.llm.documents import ROW_KEY, TEXT_BYTES
 from castnet.llm.words import Words
 
 _END_TOKEN = 0
+_ROW_KEY_TYPE = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 
 
 def unigram_scores(docs: DataFrame, is_training: Column, smoothing: float = 0.1) -> DataFrame:
@@ -73,7 +74,7 @@ def _score(smoothing: float, docs: pa.Table, answers: pa.Table) -> pa.Table:
     counts = look_up(*unpack(answers, "keys", "totals"), tokens.view(np.int64))
     return pa.table(
         {
-            "row_key": docs["row_key"].cast(pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})),
+            "row_key": docs["row_key"].cast(_ROW_KEY_TYPE),
             "n_tokens": np.bincount(rows),
             "n_known": np.bincount(rows[counts > 0], minlength=len(docs)),
             "log_counts": np.bincount(rows, np.log10(counts + smoothing)),

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.functions import lit
 
+SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sa")
 # Names that the operators use for columns of their own.
 CLASHING = "row row_key block size score copies label rank digest stratum m shares".split()
 
@@ -30,15 +31,18 @@ ODD_ROWS = [
 
 
 def documents(spark, rows, *extra_columns: str):
-    """A table of `(doc_id, text, *extra_columns)` rows in three partitions, with clashing columns."""
-    schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(("text", *extra_columns), pa.string())})
+    """A table of `(doc_id, text, *extra_columns)` rows, and of clashing columns besides."""
+    texts = dict.fromkeys(("text", *extra_columns), pa.string())
+    schema = pa.schema({"doc_id": pa.int64(), **texts})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return spark.createDataFrame(table).coalesce(3).withColumns(dict.fromkeys(CLASHING, lit("mine")))
+    docs = spark.createDataFrame(table).coalesce(3)
+    return docs.withColumns(dict.fromkeys(CLASHING, lit("mine")))
 
 
-def prose(chance: random.Random, length: int, syllables=("ka", "lo", "mi", "ren", "tu", "sa")) -> str:
+def prose(chance: random.Random, length: int, syllables=SYLLABLES) -> str:
     """So many invented words."""
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(length))
+    words = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(length))
+    return " ".join(words)
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:

@@ -71,10 +71,12 @@ def test_side_by_side_scoring_equals_reading_one_text_step_by_step(model):
 def test_familiar_text_is_cheaper_and_long_texts_count_in_full(spark, model):
     chance = random.Random(-1)
     text = prose(chance, 200)
-    rows = [(1, text), (2, text.upper().replace(" ", "\n ")), (3, text[::-1]), (4, prose(chance, 200_000))]
+    texts = [text, text.upper().replace(" ", "\n "), text[::-1], prose(chance, 200_000)]
+    rows = list(enumerate(texts))
     found = rows_of(score_documents(documents(spark, rows + ODD_ROWS), model))
     assert len(found) == len(rows + ODD_ROWS)
-    assert all(10 ** (r["score"] / r["n_bytes"]) == pytest.approx(2 ** -r["bits_per_byte"]) for r in found)
+    for row in found:
+        assert 10 ** (row["score"] / row["n_bytes"]) == pytest.approx(2 ** -row["bits_per_byte"])
     plain, shouted, backwards, long = (next(r for r in found if r["doc_id"] == n) for n, _ in rows)
     assert plain["bits"] == pytest.approx(shouted["bits"])
     assert plain["bits_per_byte"] < 2 < 6 < backwards["bits_per_byte"]

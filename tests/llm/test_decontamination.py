@@ -60,7 +60,8 @@ def test_spans_point_into_the_original_text_however_long(spark):
     )
     docs = documents(spark, [(1, text)])
     [row] = rows_of(find_contamination(docs, items, item_columns=["question", "answer"]))
-    assert [text[span["start"] : span["end"]] for span in row["spans"]] == ["WHAT is\n2+2", "It's FOUR"]
+    quoted = [text[span["start"] : span["end"]] for span in row["spans"]]
+    assert quoted == ["WHAT is\n2+2", "It's FOUR"]
     assert (row["n_hit"], row["item_ids"]) == (7, ["q1"])
 
 

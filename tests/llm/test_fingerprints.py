@@ -31,6 +31,10 @@ def by_definition(text, scheme):
     return b"".join(entries)
 
 
+def numbers(first, count):
+    return " ".join(map(str, range(first, first + count)))
+
+
 def likeness(spark, pairs, scheme=OrderMinHash(entries=256)):
     rows = documents(spark, [(n, *pair) for n, pair in enumerate(pairs)], "other")
     rows = rows.withColumn("both", scheme.fingerprints("text", "other"))
@@ -49,19 +53,19 @@ def test_fingerprints_match_the_definition(spark, monkeypatch):
 def test_likeness_falls_with_edits(spark):
     chance = random.Random(2)
     text = " ".join(str(chance.random())[2:8] for _ in range(400))
-    found = likeness(spark, [(text, edited(chance, text, edits)) for edits in (0, 20, 100, 400, 5000)])
+    found = likeness(spark, [(text, edited(chance, text, n)) for n in (0, 20, 100, 400, 5000)])
     assert found == sorted(set(found), reverse=True) and found[0] == 1 and found[-1] < 0.02
 
 
 def test_order_and_repetition_count_though_the_kmers_are_the_same(spark):
-    first, second = (" ".join(map(str, numbers)) for numbers in (range(1000, 2000), range(5000, 6000)))
+    first, second = numbers(1000, 1000), numbers(5000, 1000)
     swapped, repeated = likeness(spark, [(first + second, second + first), (first, first * 2)])
     assert swapped == pytest.approx(0.5, abs=0.12)
     assert repeated == pytest.approx(0.25, abs=0.1)
 
 
 def test_the_end_of_a_long_text_counts(spark):
-    start, end, other_end = (" ".join(map(str, range(n, n + 70_000))) for n in (10**5, 10**6, 10**7))
+    start, end, other_end = (numbers(n, 70_000) for n in (10**5, 10**6, 10**7))
     [alike] = likeness(spark, [(start + end, start + other_end)], OrderMinHash())
     assert 0 < alike < 0.3
 

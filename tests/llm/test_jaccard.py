@@ -82,11 +82,12 @@ def test_sets_at_the_threshold_share_a_signature(common, threshold, seed):
 
 
 def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch):
-    tiles, make_tiles = [], jaccard._tiles
-    monkeypatch.setattr(jaccard, "_tiles", lambda *args: tiles.append(make_tiles(*args)) or tiles[0])
+    tiles, make = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda *args: tiles.append(make(*args)) or tiles[0])
     original = prose(random.Random(5), 100)
     long = " ".join(map(str, range(100_000)))
-    rows = [(n, f"{original} copy{n % 3000}") for n in range(4000)] + [(-1, long), (-2, long + " x")]
+    rows = [(n, f"{original} copy{n % 3000}") for n in range(4000)]
+    rows += [(-1, long), (-2, long + " x")]
     found = jaccard_join(documents(spark, rows), count_links=False)
     assert tuples_of(found.groupBy("component_id").count()) == [(-2, 2), (0, 4000)]
     assert tiles[0].count() == 0
@@ -98,7 +99,8 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     found = tuples_of(kept.selectExpr("doc_id", "lower(text)", "row_key"))
-    assert found == [(*row, "mine") for row in [(None, "c"), (2, "a b"), (4, "d"), (5, ""), (6, None)]]
+    expected = [(None, "c"), (2, "a b"), (4, "d"), (5, ""), (6, None)]
+    assert found == [(*row, "mine") for row in expected]
 
 
 def test_an_empty_table(spark):

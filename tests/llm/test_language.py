@@ -16,7 +16,8 @@ SYLLABLES = {"up": ("abc", "bcd", "cde"), "down": ("cba", "dcb", "edc")}
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(1)
-    rows = [(n, prose(chance, 30, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 20)]
+    names = enumerate([*SYLLABLES] * 20)
+    rows = [(n, prose(chance, 30, SYLLABLES[lang]), lang) for n, lang in names]
     rows += [(50, None, "up"), (51, "", "mute"), (None, "abc", "up"), (52, "abc", None), rows[0]]
     return train_language_model(documents(spark, rows, "lang"), steps=60)
 
@@ -40,7 +41,8 @@ def test_odd_rows(spark, model):
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).count() == 0
     untaught = train_language_model(documents(spark, [], "lang"))
-    assert tuples_of(identify_languages(documents(spark, [(1, "a")]), untaught)) == [(1, "und", 0, None)]
+    found = identify_languages(documents(spark, [(1, "a")]), untaught)
+    assert tuples_of(found) == [(1, "und", 0, None)]
 
 
 def test_the_sample_is_balanced_and_within_its_bounds(spark):

@@ -17,7 +17,7 @@ def reshared(sizes, weights, budget, cap):
     targets, left = {}, budget * sum(sizes.values())
     while rest := {source: weights[source] for source in sizes.keys() - targets}:
         shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
-        full = {source: cap * sizes[source] for source in rest if shares[source] > cap * sizes[source]}
+        full = {name: cap * sizes[name] for name in rest if shares[name] > cap * sizes[name]}
         targets |= full or shares
         left -= sum(full.values())
     return targets
@@ -40,8 +40,10 @@ def expected_targets(rows):
 def skewed_rows():
     chance = random.Random(1)
     sources = ["hot"] * 6 + ["B", "a", "é", "", None]
-    rows = [(n, "w " * int(chance.lognormvariate(4, 1)), chance.choice(sources)) for n in range(900)]
-    return [*rows, *((*row, "odd") for row in ODD_ROWS), (1000, " ", "mute"), (1001, "w " * 200_000, "long")]
+    sizes = (int(chance.lognormvariate(4, 1)) for _ in range(900))
+    rows = [(n, "w " * size, chance.choice(sources)) for n, size in enumerate(sizes)]
+    rows += [(*row, "odd") for row in ODD_ROWS]
+    return [*rows, (1000, " ", "mute"), (1001, "w " * 200_000, "long")]
 
 
 def test_rates_are_tilted_to_the_targets_and_copies_follow_them(cluster_like, skewed_rows):
@@ -54,7 +56,8 @@ def test_rates_are_tilted_to_the_targets_and_copies_follow_them(cluster_like, sk
         missed = abs(sum(row["size"] * row["copies"] for row in rows) - target)
         assert missed <= (0.01 * target if len(rows) > 50 else max(row["size"] for row in rows))
         if len(rows) > 50:
-            tilts = [math.log(r["rate"]) / r["size"] for r in rows if r["size"] > 30 and r["rate"] < 2]
+            uncapped = [row for row in rows if row["size"] > 30 and row["rate"] < 2]
+            tilts = [math.log(row["rate"]) / row["size"] for row in uncapped]
             assert tilts == pytest.approx(tilts[:1] * len(tilts), rel=0.05)
 
 

@@ -21,16 +21,17 @@ def test_weights_are_log_ratios_of_the_two_models(spark):
         return [(family, bucket) for family, (buckets, _) in families for bucket in buckets]
 
     rows = [(n, prose(random.Random(n), n) + "!" * (n % 3)) for n in range(60)] + ODD_ROWS
-    target, raw = (Counter(f for _, text in part for f in features(text)) for part in (rows[::3], rows))
+    parts = rows[::3], rows
+    target, raw = (Counter(f for _, text in part for f in features(text)) for part in parts)
     in_target, in_raw = (Counter(family for family, _ in c.elements()) for c in (target, raw))
 
     def log_ratio(feature):
         expected = raw[feature] * in_target[feature[0]] / in_raw[feature[0]]
         return math.log((target[feature] + quality.PRIOR_COUNT) / (expected + quality.PRIOR_COUNT))
 
-    docs = documents(spark, rows)
-    weights = quality.importance_weights(docs, quality.fit_importance(documents(spark, rows[::3]), docs))
-    expected = [{"doc_id": n, "log_weight": sum(map(log_ratio, features(text)))} for n, text in rows]
+    log_ratios = quality.fit_importance(*(documents(spark, part) for part in parts))
+    weights = quality.importance_weights(documents(spark, rows), log_ratios)
+    expected = [{"doc_id": n, "log_weight": sum(map(log_ratio, features(t)))} for n, t in rows]
     assert_rows(weights.drop("row_key"), expected)
 
 
@@ -40,7 +41,8 @@ def test_the_draw_follows_the_weights_and_not_the_partitioning(cluster_like):
     drawn = tuples_of(gumbel_top_k(weights, 1000).where("selected"), "doc_id")
     assert len(drawn) == 1000
     assert sum(doc_id % 2 for doc_id, in drawn) == pytest.approx(750, abs=45)
-    assert tuples_of(gumbel_top_k(weights.repartition(3), 1000).where("selected"), "doc_id") == drawn
+    again = gumbel_top_k(weights.repartition(3), 1000)
+    assert tuples_of(again.where("selected"), "doc_id") == drawn
 
 
 def test_unlabelled_junk_goes_and_prose_of_any_length_stays(spark):
@@ -49,7 +51,8 @@ def test_unlabelled_junk_goes_and_prose_of_any_length_stays(spark):
     spoilers = [str.upper, lambda text: text.replace(" ", "$$$ "), lambda text: text[:5] * 60]
     rows = [(n, prose(chance, 1 + n % 90)) for n in range(300)] + [(301, prose(chance, 20_000))]
     junk = [(n, spoilers[n % 3]("kalo " + prose(chance, 60))) for n in range(400, 490)]
-    known = [(n, int(n < 400)) for n, _ in rows + junk if n % 2 == 0] + [(None, 1), (1, None), (0, 1)]
+    known = [(n, int(n < 400)) for n, _ in rows + junk if n % 2 == 0]
+    known += [(None, 1), (1, None), (0, 1)]
     rows += [(900, None), (901, ""), (None, "ka lo"), rows[7]]
     docs = documents(spark, rows + junk)
     kept = drop_low_quality(docs, labels(spark, known))

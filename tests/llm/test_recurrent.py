@@ -27,4 +27,4 @@ def test_each_direction_sees_only_its_own_side():
     before = run_layer(weights, inputs)
     inputs[2] += 1
     changed = (run_layer(weights, inputs) != before).reshape(5, 2, 4).any(axis=2)
-    assert changed.T.tolist() == [[False, False, True, True, True], [True, True, True, False, False]]
+    assert changed.T.tolist() == [[0, 0, 1, 1, 1], [1, 1, 1, 0, 0]]

@@ -19,7 +19,8 @@ def brute_force(rows, window):
             first.setdefault(phrase, doc_id)
     for doc_id, text in rows:
         words = words_of(text)
-        starts = [at for at, phrase in windows(words) if doc_id is not None and first[phrase] < doc_id]
+        judged = windows([] if doc_id is None else words)
+        starts = [at for at, phrase in judged if first[phrase] < doc_id]
         gone = {at + shift for at in starts for shift in range(window)}
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
         yield {"doc_id": doc_id, "n_words": len(words), "n_removed": len(gone), "kept_text": kept}
@@ -58,7 +59,8 @@ def test_long_texts_are_read_to_the_end(spark):
 
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_tables_without_windows(spark, rows):
-    assert_rows(remove_repeated_passages(documents(spark, rows)).drop("removed"), brute_force(rows, 13))
+    found = remove_repeated_passages(documents(spark, rows))
+    assert_rows(found.drop("removed"), brute_force(rows, 13))
 
 
 def test_query_matches_its_sql(spark, corpus_dir):

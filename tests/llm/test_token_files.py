@@ -18,8 +18,8 @@ def tokenizer_file(name=queries.TOKENIZER_NAME):
 
 
 def encoded(path, texts, end_id):
-    encodings = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
-    return [encoding.ids + [end_id] for encoding in encodings]
+    tokenizer = Tokenizer.from_file(path)
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id] for text in texts]
 
 
 @pytest.mark.parametrize(
@@ -32,7 +32,8 @@ def test_round_trip(cluster_like, tmp_path, monkeypatch, name, by_word, end_id,
     chance, folder = random.Random(1), str(tmp_path / "with space")
     rows = [(n, prose(chance, n)) for n in chance.sample(range(60), 60)] + ODD_ROWS
     rows += [(70, "It's ~ 1~ a<|endoftext|>b ́x ΟΔΟΣ \u0085y"), (71, prose(chance, 50_000))]
-    manifest = write_token_files(documents(cluster_like, rows), folder, tokenizer_file(name), end_id, by_word)
+    docs = documents(cluster_like, rows)
+    manifest = write_token_files(docs, folder, tokenizer_file(name), end_id, by_word)
     Path(folder, "000000-lost.tokens").write_bytes(b"left by a task that failed")
 
     written = read_token_files(cluster_like, folder)
