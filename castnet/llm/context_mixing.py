@@ -45,7 +45,7 @@ SLAB_CELLS = 1 << 16
 STEP_BYTES = 128
 PIECE_BYTES = 1 << 19
 TRAINING_RATE = 0.05
-ADAPTATION_RATE = 0.01
+ADAPTATION_RATE = 0.03
 PRIOR_COUNT = 0.3
 CONFIDENCE_LEVELS = 8
 MAP_KNOTS = 25
