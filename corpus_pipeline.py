@@ -37,9 +37,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, **MIXTURE)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenize(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every row, repeats too, to token files, and return where each one is in them."""
-    return export_tokens(docs)
+    return export_tokens(docs, output_dir)
 
 
 STAGES = [
@@ -51,9 +53,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, each reading as Parquet what the one before wrote."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, each reading as Parquet what the one before wrote.
+
+    The token files go to `output_dir`, or else to a folder under `spark.checkpoint.dir`.
+    """
+    *filters, (_, export) = STAGES
     docs = read_corpus_table(spark, sf_dir)
-    for _, function in STAGES:
+    for _, function in filters:
         docs = stage(function(spark, docs, sf_dir))
-    return docs
+    return export(spark, docs, sf_dir, output_dir)
