@@ -144,16 +144,21 @@ def check_integrity(
     """Raise `IntegrityError` if a key is repeated or a foreign key finds no row.
 
     Every key that is defined or referred to must be defined exactly once, which one aggregate can
-    tell for all tables together. Unlike a join, it is indifferent to popular keys.
+    tell for all tables together. Unlike a join, it is indifferent to popular keys. Only 128-bit
+    hashes of the keys are shuffled.
     """
 
     def mentions(table: str, columns: Sequence[str], owner: str, defines: int) -> DataFrame:
-        key = f"cast(array({', '.join(columns)}) AS array<string>) AS key"
-        return tables[table].selectExpr(f"{quote(owner)} AS owner", key, f"{defines} AS defines")
+        key = ", ".join(f"string({column})" for column in columns)
+        halves = f"xxhash64(0, {key}) AS low", f"xxhash64(1, {key}) AS high"
+        return tables[table].selectExpr(
+            f"{quote(owner)} AS owner", *halves, f"{defines} AS defines"
+        )
 
     definitions = [mentions(table, columns, table, 1) for table, columns in keys.items()]
     uses = [mentions(table, [column], parent, 0) for table, column, parent in foreign_keys]
-    counts = summarize(union_all(definitions + uses), ["owner", "key"], defined="sum(defines)")
+    mentioned = union_all(definitions + uses)
+    counts = summarize(mentioned, ["owner", "low", "high"], defined="sum(defines)")
     faults = summarize(
         counts.where("defined != 1"),
         ["owner"],
