@@ -49,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         "bucket bigint, block bigint, hashes array<bigint>, doc_ids array<bigint>",
     )
     requests = posted.groupBy("bucket").applyInArrow(
-        _chain_holders, "block bigint, taker bigint, hashes array<bigint>"
+        _chain_holders, "block bigint, hashes array<bigint>, takers array<bigint>"
     )
     passages = blocks.map(
         partial(_show_passages, window), "block bigint, doc_id bigint, text binary", requests
@@ -142,12 +142,12 @@ def _chain_holders(parcels: pa.Table) -> pa.Table:
     before = np.maximum.accumulate(np.arange(len(shared)) * is_new(hashes, doc_ids)) - 1
     takers = np.flatnonzero((before >= 0) & (hashes[before] == hashes))
     takers = takers[np.lexsort((blocks[takers], blocks[before[takers]]))]
-    return pack({"block": blocks[before[takers]], "taker": blocks[takers]}, hashes=hashes[takers])
+    return pack({"block": blocks[before[takers]]}, hashes=hashes[takers], takers=blocks[takers])
 
 
 def _show_passages(window: int, docs: pa.Table, requests: pa.Table) -> pa.Table:
     windows = _Windows(docs, window)
-    hashes, takers = unpack(requests, "hashes", "taker")
+    hashes, takers = unpack(requests, "hashes", "takers")
     return windows.passages(np.searchsorted(windows.hashes, hashes.view(np.uint64)), takers)
 
 
