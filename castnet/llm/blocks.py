@@ -9,11 +9,12 @@ only once per block.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from castnet.llm.arrays import is_new, list_array
 
@@ -47,16 +48,30 @@ class Blocks:
 
     def address(self, frame: DataFrame) -> DataFrame:
         """Add the `block` of each `row_key`. Copies of a text differ in id, so they spread."""
-        return frame.selectExpr("*", f"pmod(xxhash64(row_key), {self.count}) AS block")
+        return frame.selectExpr("*", f"int(pmod(xxhash64(row_key), {self.count})) AS block")
 
     def map(self, function: Callable, schema: str, notes: DataFrame | None = None) -> DataFrame:
         """Apply a function to each block's rows, and to its `notes` if given, as Arrow tables."""
-        blocks = self.address(self.rows).groupBy("block")
+        blocks = _in_turn(self.address(self.rows), "block", self.count)
         if notes is None:
             return blocks.applyInArrow(lambda rows: function(rows), schema)
-        paired = blocks.cogroup(notes.groupBy("block"))
+        paired = blocks.cogroup(_in_turn(notes, "block", self.count))
         return paired.applyInArrow(lambda rows, its_notes: function(rows, its_notes), schema)
 
+    def by_bucket(self, function: Callable, schema: str, posted: DataFrame) -> DataFrame:
+        """Apply a function to the parcels posted to each `bucket`, as an Arrow table."""
+        buckets = _in_turn(posted, "bucket", self.buckets)
+        return buckets.applyInArrow(lambda parcels: function(parcels), schema)
+
+    def add_up(self, posted: DataFrame, at_least: int) -> DataFrame:
+        """Answer parcels `(bucket, block, keys, counts)` with each key's count over all blocks.
+
+        Keys whose total is below `at_least` are left out of the answer.
+        """
+        key_type = posted.schema["keys"].dataType.simpleString()
+        schema = f"bucket int, block int, keys {key_type}, totals array<bigint>"
+        return self.by_bucket(partial(_totals, at_least), schema, posted)
+
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each hash, by its upper half. Sorted hashes have sorted buckets."""
@@ -69,7 +84,7 @@ def pack(labels: dict[str, np.ndarray | int], **contents: np.ndarray) -> pa.Tabl
     labels = {name: np.broadcast_to(values, size) for name, values in labels.items()}
     firsts = np.flatnonzero(is_new(*labels.values()))
     lists = {name: list_array(np.append(firsts, size), values) for name, values in contents.items()}
-    return pa.table({name: values[firsts] for name, values in labels.items()} | lists)
+    return pa.table({name: np.int32(values[firsts]) for name, values in labels.items()} | lists)
 
 
 def unpack(parcels: pa.Table, *names: str) -> list[np.ndarray]:
@@ -83,23 +98,19 @@ def unpack(parcels: pa.Table, *names: str) -> list[np.ndarray]:
     ]
 
 
-def add_up(posted: DataFrame, at_least: int) -> DataFrame:
-    """Answer parcels `(bucket, block, keys, counts)` with each key's count over all blocks.
+def _in_turn(frame: DataFrame, key: str, count: int) -> GroupedData:
+    """Deal numbered groups to the partitions in turn. Hashing so few would load them unevenly."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartitionById(min(count, partitions), key).groupBy(key)
 
-    Keys whose total is below `at_least` are left out of the answer.
-    """
 
-    def answer(parcels: pa.Table) -> pa.Table:
-        keys, counts, blocks = unpack(parcels, "keys", "counts", "block")
-        order = np.argsort(keys)
-        firsts = np.flatnonzero(is_new(keys[order]))
-        sums = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-        totals = np.empty(len(keys), np.int64)
-        totals[order] = np.repeat(sums, np.diff(firsts, append=len(keys)))
-        told = totals >= at_least
-        labels = {"bucket": parcels["bucket"][0].as_py(), "block": blocks[told]}
-        return pack(labels, keys=keys[told], totals=totals[told])
-
-    key_type = posted.schema["keys"].dataType.simpleString()
-    schema = f"bucket bigint, block bigint, keys {key_type}, totals array<bigint>"
-    return posted.groupBy("bucket").applyInArrow(answer, schema)
+def _totals(at_least: int, parcels: pa.Table) -> pa.Table:
+    keys, counts, blocks = unpack(parcels, "keys", "counts", "block")
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(is_new(keys[order]))
+    sums = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+    totals = np.empty(len(keys), np.int64)
+    totals[order] = np.repeat(sums, np.diff(firsts, append=len(keys)))
+    told = totals >= at_least
+    labels = {"bucket": parcels["bucket"][0].as_py(), "block": blocks[told]}
+    return pack(labels, keys=keys[told], totals=totals[told])

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from castnet.llm.arrays import distinct, list_array, look_up, offsets_of, run_hashes
-from castnet.llm.blocks import Blocks, add_up, bucket_of, pack, unpack
+from castnet.llm.blocks import Blocks, bucket_of, pack, unpack
 from castnet.llm.words import Words
 
 # Each frequent class is split into one group for about so many of a set's shingles. Combinations
@@ -95,10 +95,10 @@ def describe_sets(blocks: Blocks, texts: DataFrame, similarity: Similarity) -> D
     chosen = blocks.address(texts)
     posted = blocks.map(
         partial(_post_shingles, similarity, blocks.buckets),
-        "bucket bigint, block bigint, keys array<int>, counts array<int>",
+        "bucket int, block int, keys array<int>, counts array<int>",
         chosen,
     )
-    notes = chosen.unionByName(add_up(posted, at_least=2), allowMissingColumns=True)
+    notes = chosen.unionByName(blocks.add_up(posted, at_least=2), allowMissingColumns=True)
     return blocks.map(partial(_describe, similarity, blocks.buckets), _DESCRIBED, notes)
 
 
@@ -142,7 +142,8 @@ def _describe(similarity: Similarity, buckets: int, docs: pa.Table, notes: pa.Ta
     sets = _shingle_sets(docs, chosen, similarity.shingle)
     sizes = np.array([len(shingles) for shingles in sets], np.int64)
     keys, totals, addresses = unpack(answers, "keys", "totals", "bucket")
-    counted = look_up(addresses << 32 | keys.view(np.uint32), totals, _counters(sets, buckets), 1)
+    counters = addresses.astype(np.int64) << 32 | keys.view(np.uint32)
+    counted = look_up(counters, totals, _counters(sets, buckets), default=1)
 
     shared, signatures = ([shingles[:0] for shingles in sets] for _ in range(2))
     centrality, ratio = np.zeros(len(sets)), similarity.ratio

@@ -46,13 +46,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     blocks = Blocks.deal(docs.selectExpr(ROW_KEY, DOC_ID, f"{TEXT_BYTES} AS text"))
     posted = blocks.map(
         partial(_post_windows, window, blocks.buckets),
-        "bucket bigint, block bigint, hashes array<bigint>, doc_ids array<bigint>",
+        "bucket int, block int, hashes array<bigint>, doc_ids array<bigint>",
     )
-    requests = posted.groupBy("bucket").applyInArrow(
-        _chain_holders, "block bigint, hashes array<bigint>, takers array<bigint>"
+    requests = blocks.by_bucket(
+        _chain_holders, "block int, hashes array<bigint>, takers array<int>", posted
     )
     passages = blocks.map(
-        partial(_show_passages, window), "block bigint, doc_id bigint, text binary", requests
+        partial(_show_passages, window), "block int, doc_id bigint, text binary", requests
     )
     cleaned = blocks.map(
         partial(_remove_passages, window),
@@ -155,8 +155,9 @@ def _first_holders(window: int, docs: pa.Table, shown: pa.Table) -> dict[bytes,
     """The phrases to search a block for, each with the smallest id known to have it."""
     windows = _Windows(docs, window)
     recurring = windows.recurring()
+    passages = pa.concat_tables([recurring, shown.cast(recurring.schema)])
     holders = {}
-    for phrase, doc_id in windows.phrases(pa.concat_tables([recurring, shown.cast(recurring.schema)])):
+    for phrase, doc_id in windows.phrases(passages):
         holders[phrase] = min(doc_id, holders.get(phrase, doc_id))
     return holders
 

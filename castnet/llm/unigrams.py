@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castnet.llm.arrays import distinct, look_up
-from castnet.llm.blocks import Blocks, add_up, bucket_of, pack, unpack
+from castnet.llm.blocks import Blocks, bucket_of, pack, unpack
 from castnet.llm.documents import ROW_KEY, TEXT_BYTES
 from castnet.llm.words import Words
 
@@ -28,15 +28,15 @@ def unigram_scores(docs: DataFrame, is_training: Column, smoothing: float = 0.1)
     blocks = Blocks.deal(docs.select(F.expr(ROW_KEY), F.expr(f"{TEXT_BYTES} AS text"), training))
     posted = blocks.map(
         partial(_post_tokens, blocks.buckets),
-        "bucket bigint, block bigint, keys array<bigint>, counts array<int>",
+        "bucket int, block int, keys array<bigint>, counts array<int>",
     )
     scored = blocks.map(
         partial(_score, smoothing),
         "row_key struct<doc_id: bigint, text_hash: bigint>, n_tokens bigint, n_known bigint, "
         "log_counts double",
-        add_up(posted, at_least=1),
+        blocks.add_up(posted, at_least=1),
     )
-    by_bucket = posted.groupBy("bucket").applyInArrow(_measure, "tokens bigint, types bigint")
+    by_bucket = blocks.by_bucket(_measure, "tokens bigint, types bigint", posted)
     corpus = by_bucket.selectExpr("struct(sum(tokens) AS tokens, sum(types) AS types)").scalar()
     mass = f"corpus.tokens + {float(smoothing)!r}D * (corpus.types + 1)"
     return scored.withColumn("corpus", corpus).selectExpr(

@@ -63,6 +63,14 @@ def test_tables_without_windows(spark, rows):
     assert_rows(found.drop("removed"), brute_force(rows, 13))
 
 
+def test_the_texts_are_read_and_shuffled_once_for_all_three_passes(small_blocks, data_set, capsys):
+    result = queries.repeated_passages(small_blocks, data_set("sf0.001"))
+    result.collect()
+    result.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert [plan.count(step) for step in ("FileScan", "- Exchange", "ReusedExchange")] == [1, 4, 2]
+
+
 def test_query_matches_its_sql(spark, corpus_dir):
     expected = run_sql(corpus_dir, REPEATED_PASSAGES_SQL)
     assert_rows(queries.repeated_passages(spark, corpus_dir), expected)
