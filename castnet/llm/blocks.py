@@ -15,8 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.functions import expr
 
 from castnet.llm.arrays import is_new, list_array
+from castnet.operators.ordered import explode_range
+from castnet.operators.reduce import summarize
+from castnet.operators.skew import MAX_HOT_KEYS
+from castnet.sources.scratch import stage
 
 BLOCK_BYTES_SETTING = "spark.castnet.blockBytes"
 DEFAULT_BLOCK_BYTES = 4 << 20
@@ -37,9 +42,19 @@ class Blocks:
 
     @classmethod
     def deal(cls, rows: DataFrame) -> "Blocks":
-        """Measure the texts, which takes a scan, and choose the number of blocks."""
+        """Measure the texts, which takes a scan, and choose the number of blocks.
+
+        Identical rows cannot be dealt apart. Where they would overfill a block they become one,
+        with their number in `repeats`; see `unfold`.
+        """
         block_bytes = int(rows.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
-        total = rows.selectExpr(f"coalesce(sum(length(text) + {ROW_BYTES}L), 0)").first()[0]
+        sizes = rows.selectExpr("xxhash64(row_key) AS key", f"length(text) + {ROW_BYTES}L AS size")
+        sizes = stage(summarize(sizes, ["key", "size"], times="count(*)"))
+        crowds = sizes.where(f"size * (times - 1) > {block_bytes}").orderBy(expr("-size * times"))
+        is_crowded = expr("xxhash64(row_key)").isin([row.key for row in crowds.take(MAX_HOT_KEYS)])
+        folded = summarize(rows.where(is_crowded), rows.columns, repeats="count(*)")
+        rows = rows.where(~is_crowded).selectExpr("*", "1L AS repeats").union(folded)
+        total = sizes.selectExpr("coalesce(sum(size * times), 0)").first()[0]
         return cls(rows, total // block_bytes + 1)
 
     @property
@@ -73,6 +88,11 @@ class Blocks:
         return self.by_bucket(partial(_totals, at_least), schema, posted)
 
 
+def unfold(results: DataFrame) -> DataFrame:
+    """Each row as often as its `repeats` say."""
+    return explode_range(results, "1", "repeats", "repeat").drop("repeats", "repeat")
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each hash, by its upper half. Sorted hashes have sorted buckets."""
     return ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)

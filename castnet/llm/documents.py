@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from castnet.llm.arrays import portions
+from castnet.sources.scratch import stage
 
 DOC_ID = "bigint(doc_id) AS doc_id"
 TEXT_BYTES = "binary(coalesce(string(text), ''))"
@@ -51,6 +52,7 @@ def text_function(
 def with_decisions(docs: DataFrame, decisions: DataFrame, key: str = ROW_KEY) -> DataFrame:
     """Join documents to `decisions`, which has each `row_key` once; those without one drop out.
 
-    A document's own columns are kept in the struct `row`, so no name of theirs can clash.
+    A document's own columns are kept in the struct `row`, so no name of theirs can clash. The
+    decisions are stored first, which lets adaptive execution split a key with very many rows.
     """
-    return docs.selectExpr(key, "struct(*) AS row").join(decisions, "row_key")
+    return docs.selectExpr(key, "struct(*) AS row").join(stage(decisions), "row_key")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from castnet.functions.literals import first_case, quote
+from castnet.llm.blocks import unfold
 from castnet.llm.documents import DOC_ID, with_decisions
 from castnet.operators.ordered import number_rows
 from castnet.operators.reduce import summarize
@@ -62,8 +63,7 @@ def plan_mixture(
     about its longest document. Which documents get the extra copy depends only on their content
     and `seed`. A document without words is kept once, and repeated rows get equal copies.
     """
-    plan = _plan(docs, weights, budget, max_copies, seed)
-    return plan.withColumn("repeat", expr("explode(sequence(1, repeats))")).select(
+    return unfold(_plan(docs, weights, budget, max_copies, seed)).select(
         "row_key.doc_id", "row_key.source", "size", "source_size", "target", "rate", "copies"
     )
 

@@ -38,8 +38,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability by context mixing and by unigrams; a tenth is held out."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(0, 10)
-    scores = stage(score_documents(docs, train_context_mixer(docs.where(~held_out))))
-    both = unigram_scores(docs, ~held_out).join(scores.dropDuplicates(["row_key"]), "row_key")
+    model = train_context_mixer(docs.where(~held_out))
+    scores = stage(score_documents(docs, model).dropDuplicates(["row_key"]))
+    both = unigram_scores(docs, ~held_out).join(scores, "row_key")
     return both.withColumn("held_out", held_out).select(
         *"doc_id held_out n_tokens n_known train_tokens base_score score bits_per_byte".split()
     )

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from castnet.llm.arrays import is_new, portions
-from castnet.llm.blocks import Blocks, bucket_of, pack, unpack
+from castnet.llm.blocks import Blocks, bucket_of, pack, unfold, unpack
 from castnet.llm.documents import DOC_ID, ROW_KEY, TEXT_BYTES
 from castnet.llm.phrases import PhraseAutomaton, merge_spans
 from castnet.llm.words import Words
@@ -56,12 +56,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     )
     cleaned = blocks.map(
         partial(_remove_passages, window),
-        "doc_id bigint, n_words bigint, "
+        "doc_id bigint, repeats bigint, n_words bigint, "
         "removed array<struct<first_word: bigint, end_word: bigint>>, kept binary",
         passages,
     )
     n_removed = "aggregate(removed, 0L, (n, span) -> n + span.end_word - span.first_word)"
-    return cleaned.selectExpr(
+    return unfold(cleaned).selectExpr(
         "doc_id", "n_words", f"{n_removed} AS n_removed", "removed", "string(kept) AS kept_text"
     )
 
@@ -174,8 +174,8 @@ def _remove_passages(window: int, docs: pa.Table, shown: pa.Table) -> pa.Table:
                 spans += merge_spans((first, end) for first, end, held in hits if held < doc_id)
     removed = [merge_spans(spans) for spans in removed]
     n_words, kept = zip(*map(_without, texts, removed))
-    columns = [docs["doc_id"], pa.array(n_words), pa.array(removed, _SPANS), pa.array(kept)]
-    return pa.table(columns, names=["doc_id", "n_words", "removed", "kept"])
+    found = {"n_words": n_words, "removed": pa.array(removed, _SPANS), "kept": kept}
+    return pa.table({"doc_id": docs["doc_id"], "repeats": docs["repeats"], **found})
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[int, bytes]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castnet.llm.arrays import distinct, look_up
-from castnet.llm.blocks import Blocks, bucket_of, pack, unpack
+from castnet.llm.blocks import Blocks, bucket_of, pack, unfold, unpack
 from castnet.llm.documents import ROW_KEY, TEXT_BYTES
 from castnet.llm.words import Words
 
@@ -33,13 +33,13 @@ def unigram_scores(docs: DataFrame, is_training: Column, smoothing: float = 0.1)
     scored = blocks.map(
         partial(_score, smoothing),
         "row_key struct<doc_id: bigint, text_hash: bigint>, n_tokens bigint, n_known bigint, "
-        "log_counts double",
+        "log_counts double, repeats bigint",
         blocks.add_up(posted, at_least=1),
     )
     by_bucket = blocks.by_bucket(_measure, "tokens bigint, types bigint", posted)
     corpus = by_bucket.selectExpr("struct(sum(tokens) AS tokens, sum(types) AS types)").scalar()
     mass = f"corpus.tokens + {float(smoothing)!r}D * (corpus.types + 1)"
-    return scored.withColumn("corpus", corpus).selectExpr(
+    return unfold(scored).withColumn("corpus", corpus).selectExpr(
         "row_key",
         "n_tokens",
         "n_known",
@@ -78,5 +78,6 @@ def _score(smoothing: float, docs: pa.Table, answers: pa.Table) -> pa.Table:
             "n_tokens": np.bincount(rows),
             "n_known": np.bincount(rows[counts > 0], minlength=len(docs)),
             "log_counts": np.bincount(rows, np.log10(counts + smoothing)),
+            "repeats": docs["repeats"],
         }
     )

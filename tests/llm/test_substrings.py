@@ -3,6 +3,8 @@ import random
 import pytest
 
 from castnet.llm import queries, substrings
+from castnet.llm.blocks import Blocks
+from castnet.llm.documents import ROW_KEY, TEXT_BYTES
 from castnet.llm.statements import REPEATED_PASSAGES_SQL
 from castnet.llm.substrings import remove_repeated_passages
 from tests.llm.support import ODD_ROWS, documents, edited, prose, run_sql, words_of
@@ -71,6 +73,13 @@ def test_the_texts_are_read_and_shuffled_once_for_all_three_passes(small_blocks,
     assert [plan.count(step) for step in ("FileScan", "- Exchange", "ReusedExchange")] == [1, 4, 2]
 
 
+def test_a_crowd_of_identical_rows_fills_no_block(small_blocks):
+    rows = [(7, "a b c d")] * 3000 + [(None, None)] * 3000 + [(n, f"{n} a b") for n in range(9)]
+    docs = documents(small_blocks, rows)
+    assert Blocks.deal(docs.selectExpr(ROW_KEY, f"{TEXT_BYTES} AS text")).rows.count() == 11
+    assert_rows(remove_repeated_passages(docs, 2).drop("removed"), brute_force(rows, 2))
+
+
 def test_query_matches_its_sql(spark, corpus_dir):
     expected = run_sql(corpus_dir, REPEATED_PASSAGES_SQL)
     assert_rows(queries.repeated_passages(spark, corpus_dir), expected)
