@@ -6,8 +6,9 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 import ahocorasick
 
 # The automaton holds at most so many of a phrase's last bytes, and any before them are compared at
-# each match. pyahocorasick recurses along its keys, so a very long one would overflow the stack.
-KEY_BYTES = 1024
+# each match. pyahocorasick recurses along its keys, so a very long one would overflow the stack,
+# and in a run of equal bytes it takes as many steps per byte as the key is long.
+KEY_BYTES = 256
 
 
 class PhraseAutomaton:

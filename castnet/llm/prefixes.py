@@ -24,6 +24,8 @@ from castnet.llm.words import Words
 # Each frequent class is split into one group for about so many of a set's shingles. Combinations
 # stay within a group, which keeps their number in proportion to the size of the set.
 SHINGLES_PER_GROUP = 8
+# Below this threshold prefixes are so long that there would be too many triples; pairs are used.
+TRIPLES_FROM = 0.7
 
 _DESCRIBED = """digest binary, first_id bigint, copies bigint, size bigint, centrality double,
     shared array<bigint>, signatures array<bigint>"""
@@ -64,7 +66,8 @@ class Similarity:
         """
         least_overlap = math.ceil(self.ratio * size)
         order = np.lexsort((shared, frequencies))
-        widths = 1 + np.searchsorted(self.class_limits, frequencies[order])
+        limits = self.class_limits[: 2 if self.threshold >= TRIPLES_FROM else 1]
+        widths = 1 + np.searchsorted(limits, frequencies[order])
         found = set()
         # Both sets of a pair must form the same groups: those for the smaller one's magnitude.
         for magnitude in range(least_overlap.bit_length() - 1, size.bit_length()):
