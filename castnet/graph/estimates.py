@@ -31,25 +31,22 @@ _SHARE = """aggregate(
 
 def approx_closeness(network: Network, sketch_bits: int = SKETCH_BITS, seed: int = 0) -> DataFrame:
     """`(slug, closeness)`: the mean over all other performers of 1 / distance, 0 if unreachable."""
-    reached = _reached(network, sketch_bits, seed)
+    balls, _ = _grow_balls(network, sketch_bits, seed)
     others = max(network.performers.count() - 1, 1)
-    closeness = f"least(coalesce(sum(try_divide(arrived, hops)), 0) / {others}, 1)"
-    return summarize(reached, ["slug"], closeness=closeness)
+    return balls.selectExpr("slug", f"least(nearness / {others}, 1) AS closeness")
 
 
 def approx_separation(
     network: Network, max_hops: int = 10, sketch_bits: int = SKETCH_BITS, seed: int = 0
 ) -> DataFrame:
     """`(hops, pairs_within, all_pairs)` for 1 to `max_hops` hops."""
-    reached = _reached(network, sketch_bits, seed, max_hops)
+    _, pairs = _grow_balls(network, sketch_bits, seed, max_hops)
     all_pairs = math.comb(network.performers.count(), 2)
-    within = "coalesce(sum(if(hops BETWEEN 1 AND {i} + 1, arrived / 2, 0)), 0)"
-    totals = reached.selectExpr(f"{vector(within, max_hops)} AS pairs")
-    return totals.selectExpr("posexplode(pairs) AS (place, pairs)").selectExpr(
-        "place + 1 AS hops",
-        f"least(bigint(round(pairs)), {all_pairs}L) AS pairs_within",
-        f"{all_pairs}L AS all_pairs",
-    )
+    rows = [
+        (hops, min(pairs[: hops + 1][-1], all_pairs), all_pairs) for hops in range(1, max_hops + 1)
+    ]
+    schema = "hops int, pairs_within bigint, all_pairs bigint"
+    return network.links.sparkSession.createDataFrame(rows, schema)
 
 
 def approx_betweenness(
@@ -79,39 +76,39 @@ def approx_betweenness(
     return summarize(union_all(terms), ["slug"], betweenness=betweenness)
 
 
-def _reached(
+def _grow_balls(
     network: Network, sketch_bits: int, seed: int, max_hops: float = math.inf
-) -> DataFrame:
-    """`(slug, hops, arrived)`: the estimated number of performers at each distance, from 0.
+) -> tuple[DataFrame, list[int]]:
+    """Each `slug`'s `nearness`, its sum of 1 / distance; and the pairs within 0, 1, ... hops.
 
-    A performer sends its sketch on only if the last hop has changed it.
+    A sketch stands for all performers within so many hops. It is sent on only if it has changed.
     """
     own = f"hll_sketch_agg(xxhash64({int(seed)}L, slug), {sketch_bits})"
-    state = summarize(network.performers, ["slug"], sketch=own).selectExpr(
-        "*", "1L AS estimate", "1L AS within", "1L AS arrived", "true AS changed"
+    balls = summarize(network.performers, ["slug"], sketch=own).selectExpr(
+        "*", "1L AS estimate", "1L AS within", "0D AS nearness", "true AS changed"
     )
-    arrivals = []
+    pairs, growing = [0], True
     with network.messenger() as messenger:
-        while True:
-            state = checkpoint(state)
-            changed = state.where("changed")
-            arrived = changed.selectExpr("slug", f"{len(arrivals)} AS hops", "arrived")
-            arrivals.append(checkpoint(arrived))
-            if len(arrivals) > max_hops or arrivals[-1].isEmpty():
-                return union_all(arrivals)
+        while growing and len(pairs) <= max_hops:
             merged = summarize(
-                union_all([messenger.send(changed.select("slug", "sketch")), state]),
+                union_all([messenger.send(balls.where("changed").select("slug", "sketch")), balls]),
                 ["slug"],
                 sketch="hll_union_agg(sketch)",
                 previous="max(estimate)",
                 known="max(within)",
+                nearness="max(nearness)",
             )
-            state = merged.selectExpr("*", "hll_sketch_estimate(sketch) AS estimate").selectExpr(
-                "* EXCEPT (previous, known)",
-                "greatest(known, estimate) AS within",
-                "greatest(estimate - known, 0) AS arrived",
-                "estimate != previous AS changed",
+            balls = checkpoint(
+                merged.selectExpr("*", "hll_sketch_estimate(sketch) AS estimate").selectExpr(
+                    "* EXCEPT (previous, known, nearness)",
+                    "greatest(known, estimate) AS within",
+                    f"nearness + greatest(estimate - known, 0) / {len(pairs)} AS nearness",
+                    "estimate != previous AS changed",
+                )
             )
+            growing, total = balls.selectExpr("bool_or(changed)", "sum(within - 1) div 2").first()
+            pairs.append(total or 0)
+    return balls, pairs
 
 
 def _origins(network: Network, wanted: int, seed: int) -> tuple[DataFrame, float]:
