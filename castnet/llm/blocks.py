@@ -119,9 +119,9 @@ def unpack(parcels: pa.Table, *names: str) -> list[np.ndarray]:
 
 
 def _in_turn(frame: DataFrame, key: str, count: int) -> GroupedData:
-    """Deal numbered groups to the partitions in turn. Hashing so few would load them unevenly."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartitionById(min(count, partitions), key).groupBy(key)
+    """Give all tasks equally many of the numbered groups. Hashing so few would not."""
+    per_task = max(1, count // int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartitionById(-(-count // per_task), key).groupBy(key)
 
 
 def _totals(at_least: int, parcels: pa.Table) -> pa.Table:
