@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from castnet.graph.network import Messenger, Network, repeat, vector
+from castnet.graph.network import Messenger, Network, repeat
 from castnet.operators.ordered import number_rows
 from castnet.operators.reduce import summarize, union_all
 from castnet.operators.skew import prune, salted_join
@@ -10,19 +10,17 @@ from castnet.sources.scratch import checkpoint
 
 WORD_BITS = 64
 
-_FROM_ORIGIN = "getbit(bits[0], bit) = 1"
+_FROM_ORIGIN = "getbit(bits, bit) = 1"
 
 
-def search(
-    messenger: Messenger, origins: DataFrame, max_hops: int | None = None, words: int = 1
-) -> DataFrame:
+def search(messenger: Messenger, origins: DataFrame, max_hops: int | None = None) -> DataFrame:
     """`(slug, batch, bits, hops)`: the origins that first reach each performer at each distance.
 
-    `origins (slug, batch, bits)` gives each origin of a batch one bit in an array of `words`
-    integers, so that one message serves them all. Ties are undirected: whoever was reached before
-    is in one of the last two frontiers, and no set of all visited is needed.
+    `origins (slug, batch, bits)` gives each origin of a batch one bit of an integer, so that one
+    message serves them all. Ties are undirected: whoever was reached before is in one of the last
+    two frontiers, and no set of all visited is needed.
     """
-    fresh = vector("bit_or(if(known, 0, bits[{i}])) & ~bit_or(if(known, bits[{i}], 0))", words)
+    fresh = "bit_or(if(known, 0, bits)) & ~bit_or(if(known, bits, 0))"
     frontier, recent, arrivals = checkpoint(origins.select("slug", "batch", "bits")), [], []
     while True:
         arrivals.append(frontier.selectExpr("*", f"{len(arrivals)} AS hops"))
@@ -31,7 +29,7 @@ def search(
         recent = [*recent[-1:], frontier.selectExpr("*", "true AS known")]
         heard = union_all([messenger.send(frontier), *recent])
         reached = summarize(heard, ["slug", "batch"], bits=fresh)
-        frontier = checkpoint(reached.where(f"bits != array_repeat(0L, {words})"))
+        frontier = checkpoint(reached.where("bits != 0"))
 
 
 def connection_distances(network: Network, requests: DataFrame) -> DataFrame:
@@ -93,7 +91,7 @@ def _with_origin_numbers(network: Network, requests: DataFrame) -> DataFrame:
 def _search_for(messenger: Messenger, asked: DataFrame) -> DataFrame:
     """Search from the requests' origins, as far as any of the requests looks."""
     farthest = asked.selectExpr("if(bool_or(max_hops IS NULL), NULL, max(max_hops))").first()[0]
-    origins = asked.selectExpr("from_slug AS slug", "batch", "array(shiftleft(1L, bit)) AS bits")
+    origins = asked.selectExpr("from_slug AS slug", "batch", "shiftleft(1L, bit) AS bits")
     return search(messenger, origins.distinct(), farthest)
 
 
