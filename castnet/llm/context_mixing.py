@@ -1,7 +1,7 @@
 """A language model that predicts text bit by bit, by logistic context mixing (Mahoney, 2005).
 
-- One predictor for each context order counts, in a hashed table, the bits that followed the last
-  so many bytes and the bits of the current byte so far.
+- One predictor for each context order counts, exactly, the bits that followed the last so many
+  bytes and the bits of the current byte so far.
 - A mixer adds up their log-odds with weights. Which set of weights it uses is gated by the place
   of the bit in its byte and by how often the longest context has been seen.
 - An adaptive probability map refines the result, given the bits of the byte so far.
@@ -18,29 +18,28 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from castnet.llm.arrays import (
-    GOLDEN,
     LOW_BYTES,
     Batches,
+    distinct,
     eight_byte_view,
     factorize,
-    mix,
     offsets_of,
     portions,
     sum_by_key,
 )
-from castnet.llm.documents import ROW_KEY, TEXT_BYTES, text_function
+from castnet.llm.blocks import Blocks, unfold
+from castnet.llm.contexts import QUESTIONS, BitCounts, answer, ask, buckets_for, count_contexts
+from castnet.llm.documents import ROW_KEY, TEXT_BYTES
 from castnet.operators.reduce import summarize
 from castnet.sources.scratch import stage
 
 GRAMS_PER_SHARD = 1 << 19
 GRAMS_PER_STEP = 512
 GRAMS_PER_LOOKUP = 4096
-SLAB_CELLS = 1 << 16
 # The weights adapt after every so many bytes of a document, and start afresh after so many.
 STEP_BYTES = 128
 PIECE_BYTES = 1 << 19
@@ -51,6 +50,7 @@ CONFIDENCE_LEVELS = 8
 MAP_KNOTS = 25
 
 _END = b"\n"
+_ROW_KEY_TYPE = pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()})
 # For each byte and each of its bits, from the highest: that bit, and a 1 followed by those before.
 _BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
 _SO_FAR = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
@@ -62,11 +62,11 @@ class ContextMixer:
     """The predictors' table of `counts`, the mixer's `weights` by order and gate, and the map.
 
     For each partial byte, `refiner` holds corrections to log-odds at the whole numbers around 0.
+    Tasks get the model without its table, and the `BitCounts` of their own grams instead.
     """
 
     orders: tuple[int, ...]
-    table_bits: int
-    counts: Broadcast | None = None
+    counts: DataFrame | None = None
     weights: np.ndarray | None = None
     refiner: np.ndarray | None = None
 
@@ -83,24 +83,15 @@ class ContextMixer:
     def grams(self, pieces: Sequence[np.ndarray]) -> np.ndarray:
         return np.concatenate(pieces) & LOW_BYTES[max(self.orders) + 1]
 
-    def cells(self, grams: np.ndarray) -> Iterator[np.ndarray]:
-        """For each order, the cells that count the grams' bits; `cell ^ 1` is for the opposite."""
-        history, last = max(self.orders), self._last_bytes(grams)
-        within_nibble = (2 * _SO_FAR + _BITS)[::16, :4]
-        places = np.hstack([within_nibble[last >> 4], within_nibble[last & 15]])
-        nibbles = np.stack([np.zeros_like(last), 1 + (last >> 4)], axis=1).view(np.uint64)
-        for order in self.orders:
-            context = (grams & LOW_BYTES[history]) >> np.uint64(8 * (history - order))
-            hashes = mix((context << 8 | np.uint64(order))[:, None] + nibbles * GOLDEN)
-            # The cells for one nibble are neighbours, so that they share a cache line.
-            firsts = (hashes >> np.uint64(65 - self.table_bits) << 1).view(np.int64)
-            yield np.repeat(firsts, 4, axis=1) ^ places
-
-    def predict(self, grams: np.ndarray, counted: int = 0) -> "_Prediction":
+    def distinct_grams(self, texts: Sequence[bytes]) -> np.ndarray:
+        parts = portions([piece for _, piece in self.pieces(texts)], 1 << 22)
+        return distinct(np.concatenate([distinct(self.grams(part)) for part in parts]))
+
+    def predict(self, grams: np.ndarray, counts: BitCounts, counted: int = 0) -> "_Prediction":
         """Predict each gram's last byte. Training leaves out the occurrence that was `counted`."""
-        counts, inputs = self.counts.value, []
-        for cells in self.cells(grams):
-            right, wrong = counts.take(cells) - np.float32(counted), counts.take(cells ^ 1)
+        inputs = []
+        for right, wrong in counts.of(grams):
+            right = right - np.float32(counted)
             inputs.append(np.log((right + PRIOR_COUNT) / (wrong + PRIOR_COUNT)))
         levels = np.minimum(np.ceil(np.log1p(right + wrong)), CONFIDENCE_LEVELS - 1)
         gates = levels.astype(np.int64) * 8 + np.arange(8)
@@ -115,21 +106,21 @@ class ContextMixer:
         refined = mixed + lower * self.refiner.take(knots) + upper * self.refiner.take(knots + 1)
         return _Prediction(inputs, gates, mixed, knots, lower, upper, refined)
 
-    def costs(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def costs(self, texts: Sequence[bytes], counts: BitCounts) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that the model reads of each text, and the bits that it needs for them."""
         numbers, pieces = zip(*self.pieces(texts))
-        bits = np.concatenate([self._adaptive_costs(part) for part in portions(pieces, 1 << 20)])
+        bits = [self._adaptive_costs(part, counts) for part in portions(pieces, 1 << 20)]
         sizes = np.bincount(numbers, list(map(len, pieces))).astype(np.int64)
-        return sizes, np.bincount(numbers, bits)
+        return sizes, np.bincount(numbers, np.concatenate(bits))
 
-    def _adaptive_costs(self, pieces: Sequence[np.ndarray]) -> np.ndarray:
+    def _adaptive_costs(self, pieces: Sequence[np.ndarray], counts: BitCounts) -> np.ndarray:
         """Read all pieces side by side, each with its own changes to the weights (AdaGrad)."""
         grams, codes = factorize(self.grams(pieces))
         # By gram and bit: the inputs and the refined log-odds. A last row, free of cost, pads.
         table = np.zeros((len(grams) + 1, 8, len(self.orders) + 1), np.float32)
         table[-1, :, -1] = 80
         for start in range(0, len(grams), GRAMS_PER_LOOKUP):
-            found = self.predict(grams[start : start + GRAMS_PER_LOOKUP])
+            found = self.predict(grams[start : start + GRAMS_PER_LOOKUP], counts)
             np.stack([*found.inputs, found.refined], axis=2, out=table[start:][: len(found.mixed)])
 
         sizes = np.array(list(map(len, pieces)))
@@ -181,34 +172,35 @@ class _Prediction:
         return np.concatenate([*mixer, lower + upper])
 
 
-def train_context_mixer(
-    docs: DataFrame, orders: Sequence[int] = (1, 2, 3, 4), table_bits: int = 23
-) -> ContextMixer:
+def train_context_mixer(docs: DataFrame, orders: Sequence[int] = (1, 2, 3, 4)) -> ContextMixer:
     """Learn from every byte of `docs`, with contexts of `orders` bytes, up to 7.
 
-    The model is a table of `2 ** table_bits` four-byte cells and a few thousand weights, whatever
-    the size of the corpus. Each shard of the grams trains the mixer and the refiner online, and
+    The model is a few thousand weights and a partitioned table, with a row for every context and
+    byte that followed it. Each shard of the grams trains the mixer and the refiner online, and
     the results are averaged. Without documents, every byte costs eight bits.
     """
-    if not 0 <= min(orders) <= max(orders) <= 7 or table_bits < 16:
-        raise ValueError("Orders go from 0 to 7, and the table needs at least 16 bits")
+    if not 0 <= min(orders) <= max(orders) <= 7:
+        raise ValueError("Orders go from 0 to 7")
     weights = np.full((len(orders), 8 * CONFIDENCE_LEVELS), 1 / len(orders), np.float32)
     refiner = np.zeros(256 * MAP_KNOTS, np.float32)
-    model = ContextMixer(tuple(sorted(orders)), table_bits, None, weights, refiner)
+    model = ContextMixer(tuple(sorted(orders)), None, weights, refiner)
     partial_counts = docs.selectExpr(f"{TEXT_BYTES} AS text").mapInArrow(
         partial(_count_grams, model), "gram bigint, times bigint"
     )
     grams = stage(summarize(partial_counts, ["gram"], times="sum(times)"))
-    shard = expr(f"pmod(xxhash64(gram), {grams.count() // GRAMS_PER_SHARD + 1})")
-    shards = grams.withColumn("shard", shard).groupBy("shard")
+    counts, shard_count = count_contexts(grams, model.orders), grams.count() // GRAMS_PER_SHARD + 1
+    shards = grams.selectExpr(f"int(pmod(xxhash64(gram), {shard_count})) AS block", "*")
+    shards, buckets = shards.groupBy("block"), buckets_for(counts, shard_count)
 
-    model = replace(model, counts=docs.sparkSession.sparkContext.broadcast(_table(model, shards)))
-    fitted = shards.applyInArrow(lambda rows: _fit_shard(model, rows), "at bigint, value float")
+    questions = shards.applyInArrow(lambda rows: _ask_for_shard(model, buckets, rows), QUESTIONS)
+    fitted = shards.cogroup(answer(questions, counts, buckets).groupBy("block")).applyInArrow(
+        lambda rows, answers: _fit_shard(model, rows, answers), "at bigint, value float"
+    )
     means = summarize(fitted, ["at"], value="avg(value)").toArrow()
     parameters = np.append(weights, refiner)
     parameters[means["at"].to_numpy()] = means["value"].to_numpy()
     weights, refiner = parameters[: weights.size].reshape(weights.shape), parameters[weights.size :]
-    return replace(model, weights=weights, refiner=refiner)
+    return replace(model, counts=counts, weights=weights, refiner=refiner)
 
 
 def score_documents(docs: DataFrame, model: ContextMixer) -> DataFrame:
@@ -217,12 +209,21 @@ def score_documents(docs: DataFrame, model: ContextMixer) -> DataFrame:
     The model reads a text's words, with A-Z lower-cased, joined by single spaces, and an end mark.
     An empty text thus has one byte. A score depends on no other row that is scored.
     """
-    costs = text_function(model.costs, "n_bytes bigint, bits double", 1 << 20)
-    return docs.select(expr(ROW_KEY), costs.alias("cost")).selectExpr(
+    blocks = Blocks.deal(docs.select(expr(ROW_KEY), expr(f"{TEXT_BYTES} AS text")))
+    mixer, buckets = replace(model, counts=None), buckets_for(model.counts, blocks.count)
+    questions = blocks.map(partial(_ask_for_block, mixer, buckets), QUESTIONS)
+    scored = blocks.map(
+        partial(_score_block, mixer),
+        "row_key struct<doc_id: bigint, text_hash: bigint>, n_bytes bigint, bits double, "
+        "repeats bigint",
+        answer(questions, model.counts, buckets),
+    )
+    return unfold(scored).selectExpr(
         "row_key.doc_id",
-        "cost.*",
-        "cost.bits / cost.n_bytes AS bits_per_byte",
-        "-cost.bits * log10(2) AS score",
+        "n_bytes",
+        "bits",
+        "bits / n_bytes AS bits_per_byte",
+        "-bits * log10(2) AS score",
         "row_key",
     )
 
@@ -244,37 +245,35 @@ def _count_grams(model: ContextMixer, batches: Batches) -> Batches:
         yield counted()
 
 
-def _table(model: ContextMixer, shards: GroupedData) -> np.ndarray:
-    """The predictors' counts. Every shard fills a table, and these are added up slab by slab."""
+def _ask_for_block(model: ContextMixer, buckets: int, docs: pa.Table) -> pa.Table:
+    grams = model.distinct_grams(docs["text"].to_pylist())
+    return ask(grams, model.orders, docs["block"][0].as_py(), buckets)
 
-    def fill(rows: pa.Table) -> pa.Table:
-        table = np.zeros(1 << model.table_bits)
-        for part in rows.to_batches(GRAMS_PER_LOOKUP):
-            times = np.repeat(part["times"].to_numpy().astype(float), 8)
-            for cells in model.cells(part["gram"].to_numpy().view(np.uint64)):
-                np.add.at(table, cells.ravel(), times)
-        slabs = [slab.astype(np.float32).tobytes() for slab in table.reshape(-1, SLAB_CELLS)]
-        return pa.table({"slab": np.arange(len(slabs)), "counts": slabs})
 
-    def add(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        total = np.zeros(SLAB_CELLS)
-        for batch in batches:
-            for counts in batch["counts"]:
-                total += np.frombuffer(counts.as_buffer(), np.float32)
-        yield pa.record_batch({"slab": [key[0]], "counts": [total.astype(np.float32).tobytes()]})
+def _score_block(model: ContextMixer, docs: pa.Table, answers: pa.Table) -> pa.Table:
+    texts = docs["text"].to_pylist()
+    counts = BitCounts(model.distinct_grams(texts), model.orders, answers)
+    sizes, bits = zip(*(model.costs(part, counts) for part in portions(texts, 1 << 20)))
+    return pa.table(
+        {
+            "row_key": docs["row_key"].cast(_ROW_KEY_TYPE),
+            "n_bytes": np.concatenate(sizes),
+            "bits": np.concatenate(bits),
+            "repeats": docs["repeats"],
+        }
+    )
+
 
-    schema = "slab bigint, counts binary"
-    slabs = shards.applyInArrow(fill, schema).groupBy("slab").applyInArrow(add, schema).toArrow()
-    table = np.zeros(((1 << model.table_bits) // SLAB_CELLS, SLAB_CELLS), np.float32)
-    for slab, counts in zip(slabs["slab"].to_pylist(), slabs["counts"]):
-        table[slab] = np.frombuffer(counts.as_buffer(), np.float32)
-    return table.ravel()
+def _ask_for_shard(model: ContextMixer, buckets: int, rows: pa.Table) -> pa.Table:
+    grams = rows["gram"].to_numpy().view(np.uint64)
+    return ask(grams, model.orders, rows["block"][0].as_py(), buckets)
 
 
-def _fit_shard(model: ContextMixer, rows: pa.Table) -> pa.Table:
+def _fit_shard(model: ContextMixer, rows: pa.Table, answers: pa.Table) -> pa.Table:
     """One online pass (AdaGrad) over a shard's grams, in which frequent ones come up more often."""
     rows = rows.sort_by("gram")
     grams, times = rows["gram"].to_numpy().view(np.uint64), rows["times"].to_numpy()
+    counts = BitCounts(grams, model.orders, answers)
     visits = np.ceil(times / times.mean()).astype(np.int64)
     shares = np.float32(times / times.mean() / visits)[:, None]
     queue = np.random.default_rng(0).permutation(np.repeat(np.arange(len(grams)), visits))
@@ -285,7 +284,7 @@ def _fit_shard(model: ContextMixer, rows: pa.Table) -> pa.Table:
     squares = np.ones(len(parameters))
     for start in range(0, len(queue), GRAMS_PER_STEP):
         drawn = queue[start : start + GRAMS_PER_STEP]
-        ascent = model.predict(grams[drawn], counted=1).ascent(shares[drawn])
+        ascent = model.predict(grams[drawn], counts, counted=1).ascent(shares[drawn])
         squares += ascent**2
         parameters += TRAINING_RATE * ascent / np.sqrt(squares)
     return pa.table({"at": np.arange(len(parameters)), "value": parameters})

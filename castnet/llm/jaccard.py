@@ -28,7 +28,7 @@ from castnet.llm.documents import ROW_KEY, TEXT_BYTES, with_decisions
 from castnet.llm.prefixes import Similarity, describe_sets
 from castnet.operators.reduce import summarize
 from castnet.operators.skew import salted_join
-from castnet.sources.scratch import stage
+from castnet.sources.scratch import release_shuffles, stage
 
 # A clan is split into cells of about so many shingles, counting each text as at least so many.
 CELL_SHINGLES = 1 << 16
@@ -67,7 +67,7 @@ def _join(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFra
     texts = summarize(members, ["digest"], row_key=first_row, copies="count(*)")
     sets = describe_sets(Blocks.deal(rows), texts, similarity)
     sets = stage(sets.withColumn("vertex", F.monotonically_increasing_id()))
-    _release_shuffles(docs)
+    release_shuffles(docs)
 
     indexed = sets.where("size(signatures) > 0")
     cells = stage(_clan_cells(indexed, _leaders(indexed), similarity))
@@ -75,7 +75,7 @@ def _join(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFra
     verified = stage(
         tiles.mapInArrow(partial(_verify, similarity), "src bigint, dst bigint, weight bigint")
     )
-    _release_shuffles(docs)
+    release_shuffles(docs)
     stars = cells.where("clan.linked").selectExpr(
         "explode(members.vertex) AS src", "clan.leader AS dst", "0L AS weight"
     )
@@ -100,11 +100,6 @@ def _join(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFra
     )
 
 
-def _release_shuffles(frame: DataFrame) -> None:
-    """Free the disk of finished steps, which Spark keeps until the next garbage collection."""
-    frame.sparkSession.sparkContext._jvm.System.gc()
-
-
 def _leaders(indexed: DataFrame) -> DataFrame:
     """`(vertex, load, leader)` for the texts that share any signature with another."""
     postings = indexed.selectExpr(

@@ -20,7 +20,7 @@ from castnet.llm.substrings import remove_repeated_passages
 from castnet.llm.token_files import read_token_files, write_token_files
 from castnet.llm.toxicity import score_toxicity, train_toxicity_model
 from castnet.llm.unigrams import unigram_scores
-from castnet.sources.scratch import scratch_folder, stage
+from castnet.sources.scratch import release_shuffles, scratch_folder, stage
 
 MIXTURE = {"weights": (3, 1, 2), "budget": 1.5, "max_copies": 2}
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -40,7 +40,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(0, 10)
     model = train_context_mixer(docs.where(~held_out))
     scores = stage(score_documents(docs, model).dropDuplicates(["row_key"]))
-    both = unigram_scores(docs, ~held_out).join(scores, "row_key")
+    base_scores = unigram_scores(docs, ~held_out)
+    release_shuffles(docs)
+    both = base_scores.join(scores, "row_key")
     return both.withColumn("held_out", held_out).select(
         *"doc_id held_out n_tokens n_known train_tokens base_score score bits_per_byte".split()
     )

@@ -49,3 +49,8 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     path = scratch_folder(frame.sparkSession, "stage")
     frame.write.parquet(path)
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+
+
+def release_shuffles(frame: DataFrame) -> None:
+    """Free the disk of finished steps, which Spark keeps until the next garbage collection."""
+    frame.sparkSession.sparkContext._jvm.System.gc()

@@ -1,13 +1,14 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql.functions import expr
 
-from castnet.llm import context_mixing, queries
+from castnet.llm import context_mixing, contexts, queries
 from castnet.llm.context_mixing import score_documents, train_context_mixer
 from castnet.llm.unigrams import unigram_scores
 from tests.llm.support import ODD_ROWS, documents, fold_of, lowered, prose, stored_rows, words_of
@@ -36,29 +37,73 @@ def plain_unigrams(rows, is_training):
 def model(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(context_mixing, "GRAMS_PER_SHARD", 300)
-        return train_context_mixer(documents(spark, CORPUS), table_bits=18)
+        patch.setattr(contexts, "COUNTS_PER_BUCKET", 1000)
+        return train_context_mixer(documents(spark, CORPUS))
+
+
+def counts_of(model, grams):
+    asked = contexts.ask(grams, model.orders, block=0, buckets=3)
+    questions = model.counts.sparkSession.createDataFrame(asked)
+    answers = contexts.answer(questions, model.counts, buckets=3)
+    return contexts.BitCounts(grams, model.orders, answers.toArrow())
+
+
+def plain_bits(text, orders):
+    """Each bit that the model reads, once for each order, after its context and the bits so far."""
+    read = b"\n" * max(orders) + text.encode() + b"\n"
+    for at in range(max(orders), len(read)):
+        bits = f"{read[at]:08b}"
+        for place in range(8):
+            yield [(read[at - order : at], bits[:place], bits[place] == "1") for order in orders]
+
+
+@pytest.mark.parametrize("orders", [(1, 2, 3, 4), (0, 7)])
+def test_contexts_share_no_counts_and_unseen_ones_have_none(small_blocks, orders):
+    # Random letters, made up for the test, give many contexts in little text.
+    chance = random.Random(7)
+    texts = ["".join(chance.choices("abcdefghij0123456789+/\0é", k=50)) for _ in range(400)]
+    read = [list(plain_bits(text, orders)) for text in texts]
+    seen = Counter(event for bits in read[:350] for events in bits for event in events)
+
+    def cost(events):
+        against = fmean(
+            math.log((seen[context, so_far, not bit] + 0.3) / (seen[context, so_far, bit] + 0.3))
+            for context, so_far, bit in events
+        )
+        return math.log2(1 + math.exp(against))
+
+    rows = list(enumerate(texts))
+    trained = train_context_mixer(documents(small_blocks, rows[:350]), orders)
+    # With even weights, no refinement and texts too short to adapt to, only the counts matter.
+    weights = np.full_like(trained.weights, 1 / len(orders))
+    even = replace(trained, weights=weights, refiner=np.zeros_like(trained.refiner))
+    scored = rows[300:] + rows[-1:] * 50
+    found = tuples_of(score_documents(documents(small_blocks, scored), even), "doc_id", "bits")
+    assert found == [(n, pytest.approx(sum(map(cost, read[n])), rel=1e-5)) for n, _ in scored]
 
 
 def test_every_bit_of_the_corpus_is_counted_once_for_each_order(model):
     size = sum(len(" ".join(words_of(text)).encode()) + 1 for _, text in CORPUS)
-    assert model.counts.value.sum(dtype=float) == 8 * size * len(model.orders)
+    assert model.counts.selectExpr("8 * sum(times)").first()[0] == 8 * size * len(model.orders)
 
 
 @pytest.mark.parametrize("context", [b"tu renka", b"\x00\xff-unseen"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
     history = context[-max(model.orders) :]
     grams = [int.from_bytes(history + bytes([byte]), "little") for byte in range(256)]
-    log_odds = model.predict(np.array(grams, np.uint64)).refined
+    grams = np.array(grams, np.uint64)
+    log_odds = model.predict(grams, counts_of(model, grams)).refined
     assert (1 / (1 + np.exp(-log_odds))).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_side_by_side_scoring_equals_reading_one_text_step_by_step(model):
     texts = [prose(random.Random(-n), n).encode() for n in (0, 3, 200, 40)] + [b"zq " * 300]
-    for text, bits in zip(texts, model.costs(texts)[1]):
+    counts = counts_of(model, model.distinct_grams(texts))
+    for text, bits in zip(texts, model.costs(texts, counts)[1]):
         grams = model.grams([piece for _, piece in model.pieces([text])])
         weights, squares, expected = np.eye(len(model.orders) + 1)[-1], 0, 0
         for start in range(0, len(grams), context_mixing.STEP_BYTES):
-            found = model.predict(grams[start : start + context_mixing.STEP_BYTES])
+            found = model.predict(grams[start : start + context_mixing.STEP_BYTES], counts)
             given = np.array([*found.inputs, found.refined], float).reshape(len(weights), -1)
             chances = 1 / (1 + np.exp(-weights @ given))
             expected -= np.log2(chances).sum()
@@ -88,7 +133,7 @@ def test_empty_tables(spark, model):
     nothing = documents(spark, [])
     assert score_documents(nothing, model).count() == 0
     assert unigram_scores(nothing, expr("true")).count() == 0
-    untaught = train_context_mixer(nothing, table_bits=16)
+    untaught = train_context_mixer(nothing)
     found = score_documents(documents(spark, [(1, "abc")]), untaught)
     assert tuples_of(found, "bits") == [(pytest.approx(32),)]
 
