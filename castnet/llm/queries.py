@@ -92,9 +92,9 @@ def export_tokens(
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, by four-word shingles and a similarity of 0.85."""
+    """Each document's group and number of near copies, by four-word shingles at 0.85 or more."""
     similarity = Similarity(shingle=4, threshold=0.85)
-    return jaccard_join(read_corpus_table(spark, data_dir), similarity, count_links=False)
+    return jaccard_join(read_corpus_table(spark, data_dir), similarity)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

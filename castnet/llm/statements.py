@@ -22,13 +22,15 @@ WITH RECURSIVE worded AS (
     SELECT src, dst
     FROM common JOIN sizes a ON a.doc_id = src JOIN sizes b ON b.doc_id = dst
     WHERE 100 * common.n >= 85 * (a.n + b.n - common.n)
+), degrees AS (
+    SELECT src AS doc_id, count(*) AS n_links FROM links WHERE src <> dst GROUP BY 1
 ), reached (doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, dst FROM reached JOIN links ON src = other
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id
-FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, coalesce(n_links, 0) AS n_links
+FROM reached JOIN sizes USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY 1, 2, 4
 """
 
 REPEATED_PASSAGES_SQL = r"""

@@ -110,3 +110,12 @@ def test_an_empty_table(spark):
 def test_query_matches_its_sql(spark, corpus_dir):
     expected = run_sql(corpus_dir, NEAR_DUPLICATE_GROUPS_SQL)
     assert_rows(queries.near_duplicate_groups(spark, corpus_dir), expected)
+
+
+def test_query_counts_the_links_within_a_group(spark, tmp_path):
+    original = prose(random.Random(5), 100)
+    rows = [(n, f"{original} copy{n % 4}") for n in range(6)] + [(6, "a b"), (7, "")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.near_duplicate_groups(spark, str(tmp_path))
+    expected = [(n, 0, 5) for n in range(6)] + [(6, 6, 0), (7, 7, 0)]
+    assert tuples_of(found, "doc_id", "component_id", "n_links") == expected
