@@ -1,23 +1,30 @@
 """Measures over all pairs of performers, estimated by one method at every size.
 
-Closeness and separation pass a HyperLogLog sketch of every performer along the ties (Boldi et al.,
+Closeness and separation pass a counting sketch of every performer along the ties (Boldi et al.,
 2011). Betweenness searches the whole network from as many origins as the wanted error calls for.
 """
 
 import math
 import random
+from itertools import accumulate
 from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from castnet.graph.network import Messenger, Network, vector
+from castnet.graph.tiles import ROWS_AT_ONCE, Tiling, pack
 from castnet.operators.ordered import number_rows
 from castnet.operators.reduce import summarize, union_all
 from castnet.sources.scratch import checkpoint
 
 # 2**13 registers count any number of performers with a standard error of 1.1%.
 SKETCH_BITS = 13
+# A register is one byte: 255 less the span that holds its turn, or 0 if it is empty. Spans start at
+# these turns. They are single turns at first, then a tenth longer each, and count as their middle.
+_SPANS = np.unique(np.floor(1.1 ** np.arange(300)).astype(np.int64))[:256]
+_TURNS = np.append(0, (_SPANS[:-1] + _SPANS[1:] - 1)[::-1] / 2)
 # So many origins' chain counts travel in one row.
 COUNTS_PER_ROW = 32
 
@@ -31,20 +38,23 @@ _SHARE = """aggregate(
 
 def approx_closeness(network: Network, sketch_bits: int = SKETCH_BITS, seed: int = 0) -> DataFrame:
     """`(slug, closeness)`: the mean over all other performers of 1 / distance, 0 if unreachable."""
-    balls, _ = _grow_balls(network, sketch_bits, seed)
+    places, rings = _grow_balls(network, sketch_bits, seed)
+    nearness = summarize(rings, ["block", "row"], nearness="sum(reached / hops)")
     others = max(network.performers.count() - 1, 1)
-    return balls.selectExpr("slug", f"least(nearness / {others}, 1) AS closeness")
+    return places.join(nearness, ["block", "row"], "left").selectExpr(
+        "slug", f"least(coalesce(nearness, 0) / {others}, 1) AS closeness"
+    )
 
 
 def approx_separation(
     network: Network, max_hops: int = 10, sketch_bits: int = SKETCH_BITS, seed: int = 0
 ) -> DataFrame:
     """`(hops, pairs_within, all_pairs)` for 1 to `max_hops` hops."""
-    _, pairs = _grow_balls(network, sketch_bits, seed, max_hops)
+    _, rings = _grow_balls(network, sketch_bits, seed, max_hops)
+    reached = dict(summarize(rings, ["hops"], reached="sum(reached)").collect())
+    within = accumulate(reached.get(hops, 0) for hops in range(1, max_hops + 1))
     all_pairs = math.comb(network.performers.count(), 2)
-    rows = [
-        (hops, min(pairs[: hops + 1][-1], all_pairs), all_pairs) for hops in range(1, max_hops + 1)
-    ]
+    rows = [(hops, min(ends // 2, all_pairs), all_pairs) for hops, ends in enumerate(within, 1)]
     schema = "hops int, pairs_within bigint, all_pairs bigint"
     return network.links.sparkSession.createDataFrame(rows, schema)
 
@@ -78,37 +88,77 @@ def approx_betweenness(
 
 def _grow_balls(
     network: Network, sketch_bits: int, seed: int, max_hops: float = math.inf
-) -> tuple[DataFrame, list[int]]:
-    """Each `slug`'s `nearness`, its sum of 1 / distance; and the pairs within 0, 1, ... hops.
+) -> tuple[DataFrame, DataFrame]:
+    """Each `slug`'s `block` and `row`; and how many that row has first `reached` in so many `hops`.
 
-    A sketch stands for all performers within so many hops. It is sent on only if it has changed.
+    A sketch stands for all performers within so many hops. Everyone is dealt to the registers in a
+    random order, and a register keeps the first turn in which it got one of those performers. The
+    share of such hits among the turns is then their share of all performers. This is exact while
+    everyone has a register to themselves. Only registers that have changed are sent on.
     """
-    own = f"hll_sketch_agg(xxhash64({int(seed)}L, slug), {sketch_bits})"
-    balls = summarize(network.performers, ["slug"], sketch=own).selectExpr(
-        "*", "1L AS estimate", "1L AS within", "0D AS nearness", "true AS changed"
+    size = max(network.performers.count(), 1)
+    registers = min(1 << sketch_bits, size)
+    order = [expr(f"xxhash64({int(seed)}L, slug)"), "slug"]
+    starts = ", ".join(f"{start}L" for start in _SPANS[_SPANS <= math.ceil(size / registers)])
+    span = f"size(filter(array({starts}), start -> start <= (number - 1) div {registers} + 1)) - 1"
+    own = number_rows(network.performers.select("slug"), [], order).selectExpr(
+        "slug", f"(number - 1) % {registers} AS `column`", f"255 - ({span}) AS value"
     )
-    pairs, growing = [0], True
-    with network.messenger() as messenger:
-        while growing and len(pairs) <= max_hops:
-            merged = summarize(
-                union_all([messenger.send(balls.where("changed").select("slug", "sketch")), balls]),
-                ["slug"],
-                sketch="hll_union_agg(sketch)",
-                previous="max(estimate)",
-                known="max(within)",
-                nearness="max(nearness)",
-            )
-            balls = checkpoint(
-                merged.selectExpr("*", "hll_sketch_estimate(sketch) AS estimate").selectExpr(
-                    "* EXCEPT (previous, known, nearness)",
-                    "greatest(known, estimate) AS within",
-                    f"nearness + greatest(estimate - known, 0) / {len(pairs)} AS nearness",
-                    "estimate != previous AS changed",
-                )
-            )
-            growing, total = balls.selectExpr("bool_or(changed)", "sum(within - 1) div 2").first()
-            pairs.append(total or 0)
-    return balls, pairs
+
+    def merge(rows: np.ndarray, heard: np.ndarray, sketches: np.ndarray) -> dict:
+        # Registers are looked up in twos. A tally holds the hits, and above them the half turns.
+        single = (2 * _TURNS).astype(np.int64) << 10 | (_TURNS > 0)
+        double, tally = np.add.outer(single, single).ravel(), np.zeros(len(rows), np.int64)
+        for first in range(0, len(rows), ROWS_AT_ONCE):
+            some = slice(first, first + ROWS_AT_ONCE)
+            old = sketches.take(rows[some], axis=0)
+            heard[some] *= (heard[some] > old).view(np.uint8)
+            grown = np.flatnonzero(heard[some].max(axis=1))
+            old = old.take(grown, axis=0)
+            sketches[rows[some][grown]] = new = np.maximum(old, heard[some].take(grown, axis=0))
+            before, after = (double.take(part.view(np.uint16)).sum(axis=1) for part in (old, new))
+            tally[first + grown] = after - before
+        changed, tally = rows[tally != 0], tally[tally != 0]
+        gained = {"row": changed, "hits": tally & 1023, "turns": (tally >> 10) / 2}
+        return {"news": pack(heard, rows), "state": pack(sketches), **gained}
+
+    fields = """news array<binary>, state array<binary>,
+        row array<bigint>, hits array<bigint>, turns array<double>"""
+    with Tiling(network, registers, np.uint8) as tiling:
+        tiles, gains = tiling.tiles_of(own).selectExpr("*", "news AS state"), []
+        while len(gains) < max_hops and _has_news(tiles):
+            tiles = tiling.step(tiles, np.maximum, tiles, merge, fields)
+            gains.append(tiles.selectExpr("* EXCEPT (news, state)", f"{len(gains) + 1} AS hops"))
+
+    turns = ", ".join(f"{turn}D" for turn in _TURNS)
+    counts = own.join(tiling.places, "slug").selectExpr(
+        "block", "row", "0 AS hops", "1L AS hits", f"array({turns})[value] AS turns"
+    )
+    if gains:
+        # A block's strips meet before they are exploded, so that only their sums are shuffled.
+        strips = union_all(gains).repartition("block", "hops")
+        gained = strips.selectExpr("block", "hops", "inline(arrays_zip(row, hits, turns))")
+        sums = summarize(gained, ["block", "row", "hops"], hits="sum(hits)", turns="sum(turns)")
+        counts = counts.unionByName(sums)
+    return tiling.places, _rings(counts, size, registers)
+
+
+def _rings(counts: DataFrame, size: int, registers: int) -> DataFrame:
+    """`(block, row, hops, reached)`, from the `hits` and `turns` that each hop adds to a sketch."""
+    so_far = "OVER (PARTITION BY block, row ORDER BY hops)"
+    hits = f"sum(hits) {so_far}"
+    # An empty register has missed in all of its turns.
+    turns = f"sum(turns) {so_far} + ({registers} - {hits}) * {size / registers!r}D"
+    return (
+        counts.selectExpr("*", f"bigint(rint({size}D * {hits} / ({turns}))) AS estimate")
+        .selectExpr("*", f"max(estimate) {so_far} AS within")
+        .selectExpr("block", "row", "hops", f"within - lag(within) {so_far} AS reached")
+        .where("hops > 0")
+    )
+
+
+def _has_news(tiles: DataFrame) -> bool:
+    return not tiles.where("news IS NOT NULL").isEmpty()
 
 
 def _origins(network: Network, wanted: int, seed: int) -> tuple[DataFrame, float]:

@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 
 import pytest
 
@@ -41,13 +43,19 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def local_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("spark")
+
+
+@pytest.fixture(scope="session")
+def spark(local_dir):
     session = build_session(
         "castnet-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.local.dir": str(local_dir),
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -58,6 +66,28 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def megabytes_shuffled(local_dir):
+    """Runs an action and gives the size of the shuffle files that appear meanwhile."""
+
+    def files() -> set:
+        return {*local_dir.glob("blockmgr-*/*/shuffle_*.data")}
+
+    def measure(action) -> float:
+        earlier, sizes, is_done = files(), {}, False
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(action)
+            while not is_done:
+                is_done = bool(wait([running], timeout=0.3).done)
+                for file in files() - earlier:
+                    with suppress(FileNotFoundError):
+                        sizes[file] = file.stat().st_size
+            running.result()
+        return sum(sizes.values()) / 1e6
+
+    return measure
+
+
 @pytest.fixture
 def cluster_like(spark, monkeypatch):
     monkeypatch.setattr("castnet.graph.network.MIN_ARCS_PER_PARTITION", 1)

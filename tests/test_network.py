@@ -33,6 +33,13 @@ def build(spark, all_casts):
     return Network.from_casts(members), naive.network_of(all_casts)
 
 
+def around_a_hub():
+    chance = random.Random(5)
+    slugs = [f"p{number}" for number in range(1200)]
+    pairs = [{slug, chance.choice(slugs)} for slug in slugs * 4]
+    return pairs + [{"hub", slug} for slug in slugs[::2]] + [{"alone"}]
+
+
 def named_groups(labels, name):
     sizes = Counter(labels.values())
     return [{"slug": s, name: label, f"{name}_size": sizes[label]} for s, label in labels.items()]
@@ -200,6 +207,22 @@ def test_estimates_hold_for_many_small_groups_and_one_sparse_component(spark, se
     check_betweenness(estimates.approx_betweenness(stored, seed=seed), network)
 
 
+def test_separation_shuffles_little(spark, megabytes_shuffled):
+    stored, network = build(spark, around_a_hub())
+    size = megabytes_shuffled(
+        lambda: check_separation(estimates.approx_separation(stored), network)
+    )
+    assert 0 < size < 8
+
+
+def test_separation_holds_when_performers_share_registers(cluster_like, monkeypatch):
+    monkeypatch.setattr("castnet.graph.tiles.MAX_BLOCK_ROWS", 4000)
+    stars = cluster_like.range(3, 30_000).selectExpr("id % 3 AS src", "id AS dst", "1 AS weight")
+    result = estimates.approx_separation(Network.from_ties(stars), max_hops=2, sketch_bits=10)
+    expected = [29_997, 3 * math.comb(10_000, 2)]
+    assert [row[1] for row in tuples_of(result)] == pytest.approx(expected, rel=0.05)
+
+
 def test_only_the_two_ends_of_a_chain_send_news_of_their_cores(spark, monkeypatch):
     send, senders = Messenger.send, []
 
