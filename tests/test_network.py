@@ -223,6 +223,18 @@ def test_separation_holds_when_performers_share_registers(cluster_like, monkeypa
     assert [row[1] for row in tuples_of(result)] == pytest.approx(expected, rel=0.05)
 
 
+def test_closeness_shuffles_little(spark, megabytes_shuffled):
+    stored, network = build(spark, around_a_hub())
+    size = megabytes_shuffled(lambda: check_closeness(estimates.approx_closeness(stored), network))
+    assert 0 < size < 8
+
+
+@pytest.mark.parametrize("slugs", ["", "ab"])
+def test_closeness_without_ties(spark, slugs):
+    stored, _ = build(spark, [{slug} for slug in slugs])
+    assert tuples_of(estimates.approx_closeness(stored)) == [(slug, 0) for slug in slugs]
+
+
 def test_only_the_two_ends_of_a_chain_send_news_of_their_cores(spark, monkeypatch):
     send, senders = Messenger.send, []
 
