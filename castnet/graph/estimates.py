@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from castnet.graph.network import Messenger, Network, vector
+from castnet.graph.network import Network
 from castnet.graph.tiles import ROWS_AT_ONCE, Tiling, pack
 from castnet.operators.ordered import number_rows
 from castnet.operators.reduce import summarize, union_all
@@ -25,15 +25,6 @@ SKETCH_BITS = 13
 # these turns. They are single turns at first, then a tenth longer each, and count as their middle.
 _SPANS = np.unique(np.floor(1.1 ** np.arange(300)).astype(np.int64))[:256]
 _TURNS = np.append(0, (_SPANS[:-1] + _SPANS[1:] - 1)[::-1] / 2)
-# So many origins' chain counts travel in one row.
-COUNTS_PER_ROW = 32
-
-# From a performer's `chains` and the `total` credit it gets from farther out: the credit it passes
-# inwards for each chain that leads to it, and its own share, summed over the origins.
-_CREDIT = """zip_with(chains, coalesce(total, array()),
-    (n, onward) -> if(n > 0, 1 / n + coalesce(onward, 0), 0)) AS credit"""
-_SHARE = """aggregate(
-    zip_with(chains, total, (n, onward) -> n * onward), 0D, (a, b) -> a + b) AS share"""
 
 
 def approx_closeness(network: Network, sketch_bits: int = SKETCH_BITS, seed: int = 0) -> DataFrame:
@@ -78,12 +69,13 @@ def approx_betweenness(
     deviations = NormalDist().inv_cdf((1 + confidence) / 2)
     wanted = math.ceil(deviations**2 / (4 * error * relative_error))
     origins, weight = _origins(network, wanted, seed)
-    with network.messenger() as messenger:
-        shares = _chain_shares(messenger, _chain_counts(messenger, origins))
-    size = network.performers.count()
-    terms = [network.performers.selectExpr("slug", "0D AS share"), *shares]
+    with Tiling(network, origins.count(), np.float64) as tiling:
+        shares = _chain_shares(tiling, _chain_counts(tiling, origins))
+    size = tiling.size
+    terms = union_all([tiling.places.selectExpr("*", "0D AS share"), *shares])
     betweenness = f"least({weight!r}D * sum(share) / {max((size - 1) * (size - 2), 1)}D, 1)"
-    return summarize(union_all(terms), ["slug"], betweenness=betweenness)
+    summed = summarize(terms, ["block", "row"], betweenness=betweenness)
+    return tiling.places.join(summed, ["block", "row"]).select("slug", "betweenness")
 
 
 def _grow_balls(
@@ -162,7 +154,7 @@ def _has_news(tiles: DataFrame) -> bool:
 
 
 def _origins(network: Network, wanted: int, seed: int) -> tuple[DataFrame, float]:
-    """`(slug, batch, slot)` of a systematic sample of the tied, and how many each stands for.
+    """`(slug, column)` of a systematic sample of the tied, and how many each stands for.
 
     They are lined up by how many they reach in two hops, so that the few next to a hub are drawn
     in their true proportion.
@@ -176,47 +168,47 @@ def _origins(network: Network, wanted: int, seed: int) -> tuple[DataFrame, float
     drawn = lined_up.selectExpr("*", f"floor(({position} - 1) / {spacing!r}D) AS draw").where(
         f"floor({position} / {spacing!r}D) > draw"
     )
-    slots = f"draw div {COUNTS_PER_ROW} AS batch", f"draw % {COUNTS_PER_ROW} AS slot"
-    return checkpoint(drawn.selectExpr("slug", *slots)), spacing
+    return checkpoint(drawn.selectExpr("slug", "draw AS `column`")), spacing
 
 
-def _chain_counts(messenger: Messenger, origins: DataFrame) -> list[DataFrame]:
-    """Per distance, `(slug, batch, chains)`: the shortest chains from each origin that far away.
+def _chain_counts(tiling: Tiling, origins: DataFrame) -> list[DataFrame]:
+    """Per distance, tiles whose `news` counts the shortest chains from each origin that far away.
 
-    Ties are undirected, so an origin that reached a performer before did so in the last two
-    levels. There it adds minus infinity, which cancels whatever arrives now.
+    Their `state` marks the origins that have reached a performer so far.
     """
-    start = vector("if(slot = {i}, 1D, 0D)", COUNTS_PER_ROW)
-    level = origins.selectExpr("slug", "batch", f"{start} AS chains")
-    levels = []
-    while not level.isEmpty():
+
+    def count(rows: np.ndarray, chains: np.ndarray, reached: np.ndarray) -> dict:
+        np.putmask(chains, (reached > 0)[rows], 0)
+        reached[rows] += chains > 0
+        return {"news": pack(chains, rows), "state": pack(reached)}
+
+    start = tiling.tiles_of(origins.selectExpr("*", "1D AS value"))
+    level, levels = start.selectExpr("*", "news AS state"), []
+    while _has_news(level):
         levels.append(level)
-        known = union_all(levels[-2:]).selectExpr(
-            "slug", "batch", "transform(chains, n -> if(n > 0, double('-inf'), 0)) AS chains"
-        )
-        heard = _add_up(messenger.send(level).select("slug", "batch", "chains").union(known))
-        level = checkpoint(
-            heard.where("array_max(total) > 0").selectExpr(
-                "slug", "batch", "transform(total, n -> greatest(n, 0)) AS chains"
-            )
-        )
+        level = tiling.step(level, np.add, level, count, "news array<binary>, state array<binary>")
     return levels
 
 
-def _chain_shares(messenger: Messenger, levels: list[DataFrame]) -> list[DataFrame]:
-    """Per distance, `(slug, batch, share)`: a performer's share of the chains going on past it."""
+def _chain_shares(tiling: Tiling, levels: list[DataFrame]) -> list[DataFrame]:
+    """Per distance, `(block, row, share)`: a performer's share of the chains going on past it.
+
+    A performer gets credit from farther out, and passes it inwards for each chain that leads to it.
+    """
+
+    def credit(rows: np.ndarray, onward: np.ndarray, chains: np.ndarray) -> dict:
+        is_here = chains > 0
+        np.putmask(onward, ~is_here[rows], 0)
+        share = np.einsum("ij,ij->i", chains[rows], onward)
+        passed = np.reciprocal(chains, out=chains, where=is_here)
+        passed[rows] += onward
+        return {"news": pack(passed), "row": rows[share != 0], "share": share[share != 0]}
+
+    fields = "news array<binary>, row array<bigint>, share array<double>"
     shares, beyond = [], None
     for level in reversed(levels[1:]):
-        if beyond is None:
-            level = level.selectExpr("*", "cast(NULL AS array<double>) AS total")
-        else:
-            level = level.join(_add_up(messenger.send(beyond), "credit"), ["slug", "batch"], "left")
-        settled = checkpoint(level.selectExpr("slug", "batch", _CREDIT, _SHARE))
-        shares.append(settled.drop("credit"))
-        beyond = settled.drop("share")
+        chains = level.selectExpr("block", "strip", "news AS state")
+        senders = level.limit(0) if beyond is None else beyond
+        beyond = tiling.step(senders, np.add, chains, credit, fields)
+        shares.append(beyond.selectExpr("block", "inline(arrays_zip(row, share))"))
     return shares
-
-
-def _add_up(messages: DataFrame, column: str = "chains") -> DataFrame:
-    total = vector(f"sum({column}[{{i}}])", COUNTS_PER_ROW)
-    return summarize(messages, ["slug", "batch"], total=total)

@@ -235,6 +235,20 @@ def test_closeness_without_ties(spark, slugs):
     assert tuples_of(estimates.approx_closeness(stored)) == [(slug, 0) for slug in slugs]
 
 
+def test_betweenness_shuffles_little(cluster_like, megabytes_shuffled):
+    stored, network = build(cluster_like, around_a_hub())
+    size = megabytes_shuffled(
+        lambda: check_betweenness(estimates.approx_betweenness(stored), network)
+    )
+    assert 0 < size < 20
+
+
+@pytest.mark.parametrize("slugs", ["", "ab"])
+def test_betweenness_without_ties(spark, slugs):
+    stored, _ = build(spark, [{slug} for slug in slugs])
+    assert tuples_of(estimates.approx_betweenness(stored)) == [(slug, 0) for slug in slugs]
+
+
 def test_only_the_two_ends_of_a_chain_send_news_of_their_cores(spark, monkeypatch):
     send, senders = Messenger.send, []
 
