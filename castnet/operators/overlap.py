@@ -1,11 +1,23 @@
 """The sets that overlap most with a given set, found exactly and without pairing all holders.
 
-This is the threshold algorithm (Fagin et al., 2001), for all seeds at once. A seed reads the lists
-of its items' holders from the smallest id on, a little deeper in every pass. It stops as soon as
-nobody whom it has not met can still beat its k-th best, so of a popular item's list it reads only
-the beginning. Those it has met are then looked up in the lists that it left unfinished.
+Seeds are dealt into blocks and holders into shards. A block gets the holders of each of its items
+once, however many of its seeds hold that item. Pairs are formed only inside the task of one block
+and one shard, and just the best `k` of a seed leave it.
+
+A task runs the threshold algorithm (Fagin et al., 2001), for many seeds at once. A seed reads the
+lists of its items' holders from the smallest id on, a little deeper in every pass, and looks up
+those it has met in the lists that it left unfinished. It stops as soon as nobody whom it has not
+met can still beat its k-th best, so of a popular item's list it reads only the beginning.
 """
 
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import desc
 
@@ -14,8 +26,23 @@ from castnet.operators.reduce import summarize, union_all
 from castnet.operators.skew import Salting, salted_join
 from castnet.sources.scratch import stage
 
+# Tasks carry the code that they need, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIRST_DEPTH = 32
 DEEPENING = 4
+# A seed reads on, rather than make more than so many look-ups for each holder that it has read.
+LOOKUPS_PER_READ = 4
+
+HOLDINGS_PER_BLOCK = 1_000_000
+HOLDINGS_PER_SHARD = 8_000_000
+MIN_BLOCKS = 12
+MIN_SHARDS = 2
+PAIRS_AT_ONCE = 1 << 17
+
+# Two numbers are sorted and searched as one, with an owner's id in these low bits.
+_ID_BITS = 38
+_ID_MASK = (1 << _ID_BITS) - 1
 
 
 def top_overlaps(holdings: DataFrame, k: int, barred: DataFrame | None = None) -> DataFrame:
@@ -26,52 +53,146 @@ def top_overlaps(holdings: DataFrame, k: int, barred: DataFrame | None = None) -
     own best match unless it is among the `barred` pairs `(owner, other)`.
     """
     holdings = stage(holdings)
-    by_item, by_owner = (Salting.measure(holdings, [key], FIRST_DEPTH) for key in ("item", "owner"))
-    lists = stage(number_rows(holdings.selectExpr("item", "owner AS other"), ["item"], ["other"]))
-    searching = holdings.where("is_seed").select("owner", "item", "weight")
-    finalists, unfinished, depth = [], [], FIRST_DEPTH
-    while True:
-        # An item's `next` holder is the first one beyond this depth, if it has any.
-        nexts = lists.where(f"number = {depth + 1}").selectExpr("item", "other AS next")
-        items = by_item.join(searching, nexts, ["item"], "left")
-        met = stage(_meet(by_item.join(items, lists.where(f"number <= {depth}"), ["item"]), barred))
-        bounds = stage(_bounds(items, met, k))
-        settled = bounds.where("settled")
-        could_win = "certain + unread >= coalesce(bar, 0)"
-        finalists.append(by_owner.join(met, settled, ["owner"]).where(could_win))
-        unfinished.append(by_owner.join(items.where("next IS NOT NULL"), settled, ["owner"]))
-        if bounds.where("NOT settled").isEmpty():
-            break
-        searching = stage(by_owner.join(searching, settled, ["owner"], "left_anti"))
-        depth *= DEEPENING
-
-    pairs = stage(union_all(finalists).selectExpr("owner", "other", "certain AS weight"))
-    left_over = union_all(unfinished).select("owner", "item", "weight")
-    questions = stage(by_owner.join(pairs.drop("weight"), left_over, ["owner"]))
-    confirmed = salted_join(questions, lists, ["other", "item"], "left_semi")
-    scores = summarize(union_all([pairs, confirmed]), ["owner", "other"], score="sum(weight)")
-    best = top_k(scores, ["owner"], [desc("score"), "other"], k)
-    return best.select("owner", "seq", "other", "score")
-
-
-def _meet(matches: DataFrame, barred: DataFrame | None) -> DataFrame:
-    """Each pair's score as far as it is `known`, and the part from lists read to their end."""
-    met = summarize(
-        matches, ["owner", "other"], known="sum(weight)", certain="sum(if(next IS NULL, weight, 0))"
+    size, seed_size = holdings.selectExpr("count(*)", "count_if(is_seed)").first()
+    blocks = max(MIN_BLOCKS, math.ceil(seed_size / HOLDINGS_PER_BLOCK))
+    shards = max(MIN_SHARDS, math.ceil(size / HOLDINGS_PER_SHARD))
+    ids = stage(number_rows(holdings.select("owner").distinct(), [], ["owner"]))
+    by_owner = Salting.measure(holdings, ["owner"])
+
+    def with_ids(frame: DataFrame, column: str) -> DataFrame:
+        joined = by_owner.join(frame, ids.toDF(column, "_id"), [column])
+        return joined.drop(column).withColumnRenamed("_id", column)
+
+    def shard(column: str) -> str:
+        # By hash, so that every shard gets its part of a seed's good matches and can stop early.
+        return f"pmod(xxhash64({column}), {shards}) AS shard"
+
+    def search(asked: pa.Table, lists: pa.Table) -> pa.Table:
+        found = np.hstack([np.empty((3, 0), np.int64), *_search(asked, lists, k)])
+        return pa.table(list(found), ["owner", "other", "score"])
+
+    holdings = stage(with_ids(holdings, "owner"))
+    block = f"owner % {blocks} AS block"
+    seeds = holdings.where("is_seed").selectExpr(block, "owner", "item", "bigint(weight) AS weight")
+    sharded = holdings.selectExpr("item", "owner", shard("owner"))
+    lists = summarize(sharded, ["item", "shard"], holders="collect_list(owner)")
+    lists = lists.join(seeds.select("item", "block").distinct(), "item")
+    # Spark must be able to tell these columns from those of the seeds.
+    lists = lists.toDF(*lists.columns)
+    if barred is None:
+        barred = holdings.selectExpr("owner", "owner AS other").limit(0)
+    else:
+        barred = with_ids(with_ids(barred.select("owner", "other"), "owner"), "other")
+    matches = seeds.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard")
+    asked = _meet(matches, barred.selectExpr("*", block, shard("other")))
+    tasks = asked.groupBy("block", "shard").cogroup(lists.groupBy("block", "shard"))
+    scores = tasks.applyInArrow(search, "owner bigint, other bigint, score bigint")
+    best = stage(top_k(scores, ["owner"], [desc("score"), "other"], k))
+    best = salted_join(best, ids.toDF("_other", "other"), ["other"])
+    return best.join(ids.toDF("_owner", "owner"), "owner").selectExpr(
+        "_owner AS owner", "seq", "_other AS other", "score"
     )
-    return met if barred is None else met.join(barred, ["owner", "other"], "left_anti")
 
 
-def _bounds(items: DataFrame, met: DataFrame, k: int) -> DataFrame:
-    """For each seed: the weight of its `unread` items, its k-th score, and whether that settles it.
+def _meet(matches: DataFrame, barred: DataFrame) -> DataFrame:
+    """What the seeds bring to each shard: their items, and the others there who are barred."""
+    return union_all([matches, barred]).select("block", "shard", "owner", "item", "weight", "other")
+
+
+def _search(asked: pa.Table, lists: pa.Table, k: int) -> Iterator[np.ndarray]:
+    """The owners, others and scores of the best pairs between one block and one shard."""
+    if not len(lists) or k < 1:
+        return
+    lengths = pc.list_value_length(lists["holders"]).to_numpy().astype(np.int64)
+    held = np.repeat(np.arange(len(lists)) << _ID_BITS, lengths)
+    held |= pc.list_flatten(lists["holders"]).to_numpy()
+    held.sort()
+    pairs = asked.filter(pc.is_valid(asked["other"]))
+    asked = asked.append_column("list", pc.index_in(asked["item"], lists["item"].combine_chunks()))
+    asked = asked.select(["owner", "list", "weight"]).drop_null().sort_by("owner")
+    owners, seeds = np.unique(asked["owner"].to_numpy(), return_inverse=True)
+    pairs = pairs.filter(pc.is_in(pairs["owner"], pa.array(owners)))
+    barred = owners.searchsorted(pairs["owner"].to_numpy()) << _ID_BITS | pairs["other"].to_numpy()
+    barred.sort()
+
+    items, weights = asked["list"].to_numpy(), asked["weight"].to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    searching, depth = np.stack([seeds, items, weights, starts[items], lengths[items]]), FIRST_DEPTH
+    while searching.size:
+        is_settled = np.zeros(len(owners), bool)
+        firsts = _firsts(searching[0])
+        work = np.cumsum(np.minimum(searching[-1], depth))[firsts] // PAIRS_AT_ONCE
+        for some in np.split(searching, firsts[_firsts(work)[1:]], axis=1):
+            settled, (seed, other, score) = _read(some, held, barred, depth, k)
+            is_settled[settled] = True
+            yield np.stack([owners[seed], other, score])[:, is_settled[seed]]
+        searching, depth = searching[:, ~is_settled[searching[0]]], depth * DEEPENING
+
+
+def _read(
+    searching: np.ndarray, held: np.ndarray, barred: np.ndarray, depth: int, k: int
+) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """One pass: the seeds that this depth settles, and the seed, other and score of the best pairs.
 
     A stranger can score `unread` only by holding all of those items, beyond what was read of each.
     """
-    unread = summarize(
-        items, ["owner"], unread="sum(if(next IS NULL, 0, weight))", stranger="max(next)"
-    )
-    kth = top_k(met, ["owner"], [desc("known"), "other"], k).where(f"seq = {k}")
-    settled = "unread = 0 OR known > unread OR known = unread AND other < stranger"
-    return unread.join(kth, "owner", "left").selectExpr(
-        "owner", "unread", "known AS bar", f"({settled}) IS TRUE AS settled"
-    )
+    seed, item, weight, start, length = searching
+    seeds, seed = np.unique(seed, return_inverse=True)
+    firsts, is_long, read = _firsts(seed), length > depth, np.minimum(length, depth)
+    unread, long_lists = np.add.reduceat(weight * is_long, firsts), np.add.reduceat(is_long, firsts)
+    stranger = np.maximum.reduceat((held[start + depth * is_long] & _ID_MASK) * is_long, firsts)
+
+    source, places = _ranges(start, read)
+    met = seeds[seed][source] << _ID_BITS | held[places] & _ID_MASK
+    order = np.argsort(met, kind="stable")
+    met, source = met[order], source[order]
+    groups = _firsts(met)
+    known = np.add.reduceat(weight[source], groups)
+    certain = np.add.reduceat((weight * ~is_long)[source], groups)
+    pairs = seed[source[groups]], met[groups] & _ID_MASK, known, certain
+    allowed = np.flatnonzero(~_contains(barred, met[groups]))
+    owner, other, known, certain = (column[allowed] for column in pairs)
+
+    _, bar, _ = _best(owner, other, known, len(seeds), k)
+    could_win = certain + unread[owner] >= bar[owner]
+    lookups = np.bincount(owner[could_win], minlength=len(seeds)) * long_lists
+    looks_up = lookups <= LOOKUPS_PER_READ * np.add.reduceat(read, firsts)
+    finalists = np.flatnonzero(could_win & looks_up[owner])
+    owner, other, score = owner[finalists], other[finalists], certain[finalists]
+    asking, places = _ranges((np.cumsum(long_lists) - long_lists)[owner], long_lists[owner])
+    source = np.flatnonzero(is_long)[places]
+    confirmed = _contains(held, item[source] << _ID_BITS | other[asking])
+    np.add.at(score, asking[confirmed], weight[source[confirmed]])
+
+    best, bar, last = _best(owner, other, score, len(seeds), k)
+    settled = looks_up & ((unread == 0) | (bar > unread) | (bar == unread) & (last < stranger))
+    return seeds[settled], (seeds[owner[best]], other[best], score[best])
+
+
+def _best(
+    owner: np.ndarray, other: np.ndarray, score: np.ndarray, owners: int, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Among sorted pairs: where each owner's best `k` are, and its k-th score and other, or 0."""
+    order = np.lexsort((-score, owner))
+    counts = np.bincount(owner, minlength=owners)
+    rank = np.arange(len(order)) - (np.cumsum(counts) - counts)[owner]
+    kth, (bar, last) = order[rank == k - 1], np.zeros((2, owners), np.int64)
+    bar[owner[kth]], last[owner[kth]] = score[kth], other[kth]
+    return order[rank < k], bar, last
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number in some ranges: which range it is in, and the number."""
+    which = np.repeat(np.arange(len(lengths)), lengths)
+    return which, np.arange(len(which)) + (starts - np.cumsum(lengths) + lengths)[which]
+
+
+def _contains(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(wanted), bool)
+    return ordered.take(ordered.searchsorted(wanted), mode="clip") == wanted

@@ -139,6 +139,42 @@ def test_the_work_of_top_overlaps_grows_in_proportion_to_the_owners(spark, monke
     assert joined[3000] == 2 * joined[1500]
 
 
+def test_the_reading_inside_tasks_grows_in_proportion_to_the_owners(spark, monkeypatch):
+    read, totals = overlap._read, {}
+    holders = spark.sparkContext.accumulator(0)
+
+    def counted(searching, held, barred, depth, k):
+        holders.add(int(searching[-1].clip(max=depth).sum()))
+        return read(searching, held, barred, depth, k)
+
+    monkeypatch.setattr(overlap, "_read", counted)
+    for owners in (1500, 3000):
+        items = "array_except(sequence(0L, 7L), array(id % 4, 4 + id % 3)) || array(8 + id div 2)"
+        holdings = spark.range(owners).selectExpr(
+            "id AS owner", f"explode({items}) AS item", "1 AS weight", "id % 5 = 0 AS is_seed"
+        )
+        assert overlap.top_overlaps(holdings, 5).where("score >= 6").count() == owners
+        totals[owners], holders.value = holders.value, 0
+    assert totals[3000] / totals[1500] == pytest.approx(2, rel=0.05)
+
+
+def test_top_overlaps_shuffle_no_pairs_when_popular_items_seldom_meet(spark, megabytes_shuffled):
+    # Each holds its row and its column of a square, so it has to read both lists to their ends.
+    holdings = spark.range(100 * 100).selectExpr(
+        "id AS owner",
+        "explode(array(id div 100, 100 + id % 100)) AS item",
+        "1 AS weight",
+        "true AS is_seed",
+    )
+
+    def search():
+        found = tuples_of(overlap.top_overlaps(holdings, 2).where("owner >= 100"))
+        owners = range(100, 100 * 100)
+        assert found == [row for o in owners for row in ((o, 1, o, 2), (o, 2, o % 100, 1))]
+
+    assert 0 < megabytes_shuffled(search) < 6
+
+
 def test_a_deep_group_is_ranked_apart_from_the_others(skewed, monkeypatch):
     number_rows, sorted_in_full = ordered.number_rows, []
 
