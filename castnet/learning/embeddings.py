@@ -1,10 +1,16 @@
 """Vectors that place performers near those they share a working circle with."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from castnet.graph.network import Network, repeat, vector
 from castnet.operators.reduce import summarize
 
+# One task sums the vectors of a block of performers, which hold at most about so many numbers.
+NUMBERS_PER_BLOCK = 1 << 24
+MIN_BLOCKS = 6
+
 # Scales the column `embedding` to length 1.
 _UNIT = """transform(
     array(sqrt(aggregate(embedding, 0D, (total, x) -> total + x * x))),
@@ -20,22 +26,34 @@ def performer_embeddings(
     of their own and their partners'. That is a random projection of the network's multi-step
     proximity matrix (Chen et al., 2019). A sender's influence falls with the square root of its
     strength, so that hubs do not pull everyone to one point.
+
+    A vector is shuffled once for each block of receivers, and only there copied to the single ties.
     """
     loops = network.performers.selectExpr("slug AS src", "slug AS dst", "1L AS weight")
+    blocks = max(MIN_BLOCKS, math.ceil(network.performers.count() * dimensions / NUMBERS_PER_BLOCK))
+    arcs = network.arcs.unionByName(loops).selectExpr(
+        "src", f"pmod(hash(dst), {blocks}) AS block", "struct(dst AS slug, weight) AS receiver"
+    )
+    routes = summarize(arcs, ["src", "block"], receivers="sort_array(collect_list(receiver))")
+    noise = vector(f"xxhash64({int(seed)}L, {{i}}, sender) / {2.0**63!r}D", dimensions)
 
     def step(state: DataFrame) -> DataFrame:
+        parcels = messenger.send(state).withColumnRenamed("slug", "block")
+        parcels = parcels.repartitionById(blocks, "block")
+        if "embedding" not in state.columns:
+            # The starting vectors follow from the slugs, so they need not travel.
+            parcels = parcels.selectExpr("*", f"{noise} AS embedding")
         blended = summarize(
-            messenger.send(state),
-            ["slug"],
+            parcels.selectExpr("block", "influence", "embedding", "inline(receivers)"),
+            ["block", "slug"],
             embedding=vector("sum(weight * influence * embedding[{i}])", dimensions),
             influence="pow(sum(weight), -0.5)",
         )
         return blended.selectExpr("slug", "influence", f"{_UNIT} AS embedding")
 
-    noise = vector(f"xxhash64({int(seed)}L, {{i}}, slug) / {2.0**63!r}D", dimensions)
-    start = network.degrees.selectExpr(
-        "slug", "pow(strength + 1, -0.5) AS influence", f"{noise} AS embedding"
-    )
-    with network.messenger(network.arcs.unionByName(loops)) as messenger:
+    start = network.degrees.selectExpr("slug", "pow(strength + 1, -0.5) AS influence")
+    if iterations < 1:
+        start = start.selectExpr("slug", "slug AS sender", f"{noise} AS embedding")
+    with network.messenger(routes.withColumnRenamed("block", "dst")) as messenger:
         vectors = repeat(step, start, iterations)
     return vectors.selectExpr("slug", "cast(embedding AS array<float>) AS embedding")

@@ -8,7 +8,7 @@ from statistics import fmean, pvariance
 
 import pytest
 
-from castnet.graph.network import Network
+from castnet.graph.network import Messenger, Network
 from castnet.learning import embeddings, partnerships, videos
 from castnet.operators.catalog import dated_casts
 from castnet.plans import models
@@ -125,6 +125,25 @@ def test_every_performer_gets_a_unit_vector(spark, data_dir):
     assert all(len(v) == 16 and math.hypot(*v) == pytest.approx(1) for _, v in found)
 
 
+def test_a_vector_travels_once_per_block_whatever_its_ties(spark, monkeypatch):
+    send, sent = Messenger.send, []
+
+    def counted(self, state):
+        sent.append(send(self, state).count())
+        return send(self, state)
+
+    slugs = [f"p{number:02}" for number in range(80)]
+    members = spark.createDataFrame([(slugs[:60],), (slugs[40:],)], "members array<string>")
+    network = Network.from_casts(members)
+    with monkeypatch.context() as patch:
+        patch.setattr(Messenger, "send", counted)
+        found = tuples_of(embeddings.performer_embeddings(network, 8))
+    assert len(sent) == 3 and max(sent) <= 6 * len(slugs)
+    monkeypatch.setattr(embeddings, "NUMBERS_PER_BLOCK", 40)
+    in_small_blocks = tuples_of(embeddings.performer_embeddings(network, 8))
+    assert in_small_blocks == [(slug, pytest.approx(vector)) for slug, vector in found]
+
+
 def test_embeddings_tell_hidden_ties_from_strangers(spark, data_set):
     network = network_of(casts(data_set("sf0.01")).values())
     ties = sorted((a, b, weight) for a in network for b, weight in network[a].items() if a < b)
