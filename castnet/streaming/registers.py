@@ -1,7 +1,7 @@
 """Tables that are kept current while records and captures arrive."""
 
+import json
 from collections.abc import Iterator
-from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,6 +18,9 @@ from castnet.site import DEFAULT_SITE, SiteProfile
 from castnet.sources.outputs import OutputFolder
 from castnet.streaming.job import StreamJob, append_to, upsert_into
 
+# Casts are kept in so many entries of state, by a hash of the URL. Progress depends on this number.
+CAST_BUCKETS = 1 << 14
+
 _POSITION = f"struct({identifiers(RECORD_ORDER)})"
 
 
@@ -77,8 +80,10 @@ def capture_health(
 def coappearance_edges(records: DataFrame, output: OutputFolder) -> StreamJob:
     """Keep `ties` equal to the network of the latest casts.
 
-    Each video's cast and each tie's weight are keyed streaming state, so a batch touches only what
-    it changes: it adds the pairs of each new cast and withdraws those of the cast it replaces.
+    The videos' casts and each tie's weight are keyed streaming state. A batch adds the pairs of
+    each new cast and withdraws those of the cast it replaces. A call into Python costs far more
+    than comparing two casts, so videos share their state in buckets. A batch reads and writes only
+    the buckets of its own videos.
     """
     order = ["scraped", "record_id"]
 
@@ -87,16 +92,22 @@ def coappearance_edges(records: DataFrame, output: OutputFolder) -> StreamJob:
         for batch in batches:
             yield batch.sort_values(order).drop_duplicates("url", keep="last")
 
-    def replace_cast(
+    def replace_casts(
         _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        known = [tuple(state.get)] if state.exists else []
-        rows = (zip(*(batch[name].tolist() for name in (*order, "members"))) for batch in batches)
-        newest = max(chain(known, chain.from_iterable(rows)))
-        state.update(newest)
-        replaced = known[0][-1] if known else ""
-        if newest[-1] != replaced:
-            yield pd.DataFrame({"members": [newest[-1], replaced], "sign": [1, -1]})
+        known = json.loads(state.get[0]) if state.exists else {}
+        replaced = {}
+        for batch in batches:
+            for url, *record in zip(*(batch[name].tolist() for name in ("url", *order, "members"))):
+                if url not in known or record > known[url]:
+                    replaced.setdefault(url, known[url][-1] if url in known else "")
+                    known[url] = record
+        if replaced:
+            state.update((json.dumps(known),))
+        changes = [(known[url][-1], old) for url, old in replaced.items() if known[url][-1] != old]
+        if changes:
+            casts = [cast for change in changes for cast in change]
+            yield pd.DataFrame({"members": casts, "sign": [1, -1] * len(changes)})
 
     sightings = records.where("url IS NOT NULL").selectExpr(
         "url",
@@ -105,11 +116,12 @@ def coappearance_edges(records: DataFrame, output: OutputFolder) -> StreamJob:
         f"array_join({text.cast_slugs('performers')}, ' ') AS members",
     )
     # Thinning out before the shuffle keeps a video with very many records off any one task.
-    videos = sightings.mapInPandas(thin_out, sightings.schema).groupBy("url")
-    signed = videos.applyInPandasWithState(
-        replace_cast,
+    videos = sightings.mapInPandas(thin_out, sightings.schema)
+    buckets = videos.selectExpr("*", f"pmod(xxhash64(url), {CAST_BUCKETS}) AS bucket")
+    signed = buckets.groupBy("bucket").applyInPandasWithState(
+        replace_casts,
         "members string, sign bigint",
-        "scraped bigint, record_id bigint, members string",
+        "casts string",
         "append",
         GroupStateTimeout.NoTimeout,
     ).selectExpr("split(members, ' ') AS members", "sign")

@@ -101,6 +101,27 @@ def test_small_batches_restarts_replays_and_old_files_change_nothing(
     assert_rows(deliver(2, 3, days_old=365), expected_rows(job, whole))
 
 
+def test_videos_share_entries_of_state_but_not_their_casts(spark, tmp_path, monkeypatch):
+    def deliver(*records):
+        rows = [
+            {"record_id": hour, "scraped_at": instant(hour), "url": url, "performers": cast}
+            for hour, url, cast in records
+        ]
+        arriving = stream_table(spark, add_file(tmp_path, "video_records", rows), "video_records")
+        job = registers.coappearance_edges(arriving, OutputFolder(spark, str(tmp_path / "out")))
+        [query] = job.start(availableNow=True)
+        query.awaitTermination()
+        assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 2
+        return tuples_of(job.result())
+
+    monkeypatch.setattr(registers, "CAST_BUCKETS", 2, raising=False)
+    assert deliver(*((10 + n, f"v{n}", ["a", "b"]) for n in range(50))) == [("a", "b", 50)]
+    batch = (1, "v0", ["x", "y"]), (70, "v1", ["a", "é"]), (71, "v2", None), (72, "v3", ["b", "a"])
+    assert deliver(*batch) == [("a", "b", 48), ("a", "é", 1)]
+    batch = (65, "v3", ["x", "y"]), (73, "v2", ["é", "a"])
+    assert deliver(*batch) == [("a", "b", 48), ("a", "é", 2)]
+
+
 def test_ties_survive_a_stop_just_after_they_are_written(spark, tmp_path, monkeypatch):
     def deliver(*records):
         rows = [
