@@ -71,7 +71,10 @@ def test_stops_ranges_and_late_records(spark, tmp_path, monkeypatch):
         ]
         data_dir = add_file(tmp_path, "video_records", rows)
         result = daily_graph_load(spark, data_dir, f"{tmp_path}/out", **options)
-        return tuples_of(result.where("element_type = 'Tag'"), "load_day", "change_type", "caption")
+        tags = result.where("element_type = 'Tag'").selectExpr("*", "substr(src, 5) AS tag")
+        for change_type, tag, caption in tuples_of(tags, "change_type", "tag", "caption"):
+            assert caption == (None if change_type == "removed" else tag)
+        return tuples_of(tags, "load_day", "change_type", "tag")
 
     monkeypatch.setattr(OutputFolder, "replace_partitions", stop_once_in_the_second_step)
     add_file(tmp_path, "performer_records", [])
