@@ -23,7 +23,7 @@ from pyspark.sql.functions import desc
 
 from castnet.operators.ordered import number_rows, top_k
 from castnet.operators.reduce import summarize, union_all
-from castnet.operators.skew import Salting, salted_join
+from castnet.operators.skew import Salting
 from castnet.sources.scratch import stage
 
 # Tasks carry the code that they need, so the package need not be installed on the executors.
@@ -86,9 +86,9 @@ def top_overlaps(holdings: DataFrame, k: int, barred: DataFrame | None = None) -
     matches = seeds.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard")
     asked = _meet(matches, barred.selectExpr("*", block, shard("other")))
     tasks = asked.groupBy("block", "shard").cogroup(lists.groupBy("block", "shard"))
-    scores = tasks.applyInArrow(search, "owner bigint, other bigint, score bigint")
-    best = stage(top_k(scores, ["owner"], [desc("score"), "other"], k))
-    best = salted_join(best, ids.toDF("_other", "other"), ["other"])
+    scores = stage(tasks.applyInArrow(search, "owner bigint, other bigint, score bigint"))
+    best = top_k(scores, ["owner"], [desc("score"), "other"], k)
+    best = Salting.measure(scores, ["other"]).join(best, ids.toDF("_other", "other"), ["other"])
     return best.join(ids.toDF("_owner", "owner"), "owner").selectExpr(
         "_owner AS owner", "seq", "_other AS other", "score"
     )
