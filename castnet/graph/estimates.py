@@ -10,11 +10,12 @@ from itertools import accumulate
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from castnet.graph.network import Network
-from castnet.graph.tiles import ROWS_AT_ONCE, Tiling, pack
+from castnet.graph.tiles import ROWS_AT_ONCE, Tiling, gains_in, pack
 from castnet.operators.ordered import number_rows
 from castnet.operators.reduce import summarize, union_all
 from castnet.sources.scratch import checkpoint
@@ -86,7 +87,7 @@ def _grow_balls(
     A sketch stands for all performers within so many hops. Everyone is dealt to the registers in a
     random order, and a register keeps the first turn in which it got one of those performers. The
     share of such hits among the turns is then their share of all performers. This is exact while
-    everyone has a register to themselves. Only registers that have changed are sent on.
+    everyone has a register to themselves. Only the strips that have changed are sent on.
     """
     size = max(network.performers.count(), 1)
     registers = min(1 << sketch_bits, size)
@@ -97,42 +98,39 @@ def _grow_balls(
         "slug", f"(number - 1) % {registers} AS `column`", f"255 - ({span}) AS value"
     )
 
-    def merge(rows: np.ndarray, heard: np.ndarray, sketches: np.ndarray) -> dict:
+    def tally(sketches: np.ndarray) -> np.ndarray:
         # Registers are looked up in twos. A tally holds the hits, and above them the half turns.
         single = (2 * _TURNS).astype(np.int64) << 10 | (_TURNS > 0)
-        double, tally = np.add.outer(single, single).ravel(), np.zeros(len(rows), np.int64)
-        for first in range(0, len(rows), ROWS_AT_ONCE):
+        double, tallies = np.add.outer(single, single).ravel(), np.zeros(len(sketches), np.int64)
+        for first in range(0, len(sketches), ROWS_AT_ONCE):
             some = slice(first, first + ROWS_AT_ONCE)
-            old = sketches.take(rows[some], axis=0)
-            heard[some] *= (heard[some] > old).view(np.uint8)
-            grown = np.flatnonzero(heard[some].max(axis=1))
-            old = old.take(grown, axis=0)
-            sketches[rows[some][grown]] = new = np.maximum(old, heard[some].take(grown, axis=0))
-            before, after = (double.take(part.view(np.uint16)).sum(axis=1) for part in (old, new))
-            tally[first + grown] = after - before
-        changed, tally = rows[tally != 0], tally[tally != 0]
-        gained = {"row": changed, "hits": tally & 1023, "turns": (tally >> 10) / 2}
-        return {"news": pack(heard, rows), "state": pack(sketches), **gained}
-
-    fields = """news array<binary>, state array<binary>,
-        row array<bigint>, hits array<bigint>, turns array<double>"""
+            tallies[some] = double.take(sketches[some].view(np.uint16)).sum(axis=1)
+        return tallies
+
+    def add_up(key: tuple, strips: pa.Table) -> pa.Table:
+        hits, turns = np.zeros(height, np.int64), np.zeros(height)
+        for rows, gained in map(gains_in, strips["gains"].to_pylist()):
+            hits[rows] += gained & 1023
+            turns[rows] += (gained >> 10) / 2
+        rows = np.flatnonzero((hits != 0) | (turns != 0))
+        block, hops = (pa.repeat(value, len(rows)) for value in key)
+        return pa.table(
+            {"block": block, "row": rows, "hops": hops, "hits": hits[rows], "turns": turns[rows]}
+        )
+
     with Tiling(network, registers, np.uint8) as tiling:
-        tiles, gains = tiling.tiles_of(own).selectExpr("*", "news AS state"), []
-        while len(gains) < max_hops and _has_news(tiles):
-            tiles = tiling.step(tiles, np.maximum, tiles, merge, fields)
-            gains.append(tiles.selectExpr("* EXCEPT (news, state)", f"{len(gains) + 1} AS hops"))
+        gains = tiling.spread_maxima(own, tally, max_hops)
+    height = tiling.shape[0]
 
     turns = ", ".join(f"{turn}D" for turn in _TURNS)
     counts = own.join(tiling.places, "slug").selectExpr(
         "block", "row", "0 AS hops", "1L AS hits", f"array({turns})[value] AS turns"
     )
-    if gains:
-        # A block's strips meet before they are exploded, so that only their sums are shuffled.
-        strips = union_all(gains).repartition("block", "hops")
-        gained = strips.selectExpr("block", "hops", "inline(arrays_zip(row, hits, turns))")
-        sums = summarize(gained, ["block", "row", "hops"], hits="sum(hits)", turns="sum(turns)")
-        counts = counts.unionByName(sums)
-    return tiling.places, _rings(counts, size, registers)
+    # A block's strips meet while they are packed, so that only their sums are shuffled as rows.
+    sums = gains.groupBy("block", "hops").applyInArrow(
+        add_up, "block int, row bigint, hops int, hits bigint, turns double"
+    )
+    return tiling.places, _rings(counts.unionByName(sums), size, registers)
 
 
 def _rings(counts: DataFrame, size: int, registers: int) -> DataFrame:

@@ -3,6 +3,9 @@
 The numbers form a matrix with a row per performer. It is cut into tiles of bounded size: a `block`
 of rows by a `strip` of columns. A tile sends every block one compressed parcel, with those of its
 rows that hold news and have a partner there. Only the receiver copies them out to the single ties.
+
+Rows of bytes grow alike as their maxima spread. A tile or parcel holds each distinct one once, and
+in sorted order, so that those that differ little are compressed together.
 """
 
 import math
@@ -19,7 +22,7 @@ from pyspark.sql.types import StructType
 from castnet.graph.network import Network, both_directions
 from castnet.operators.ordered import number_rows
 from castnet.operators.reduce import union_all
-from castnet.sources.scratch import release_shuffles, stage
+from castnet.sources.scratch import Relay, release_shuffles, stage
 
 # Tasks carry the code that they need, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,9 +35,14 @@ MIN_BLOCKS = 4
 ROWS_AT_ONCE = 512
 # The shuffles of a smaller matrix are not worth a garbage collection after every step.
 MIN_BYTES_TO_RELEASE = 1 << 28
+# Rows differ most for only a few hops. The strips of a larger matrix therefore start to spread in
+# so many waves, one step apart, and do not all need their most disk at the same time.
+WAVES = 8
 
 # Some rows of a tile, as a value of type `array<binary>`. All other rows are zero.
 Packed = list[bytes]
+# Per parcel: how many of its rows each row here is tied to, their places in it, and the parcel.
+Inbox = list[tuple[np.ndarray, np.ndarray, Packed]]
 
 
 class Tiling:
@@ -51,6 +59,7 @@ class Tiling:
         strips = max(1, math.ceil(columns / self.width))
         self.shape = math.ceil(self.size / blocks), self.width
         self._is_large = self.size * strips * STRIP_BYTES >= MIN_BYTES_TO_RELEASE
+        self._waves = min(WAVES, strips) if self._is_large else 1
         numbered = number_rows(network.performers.select("slug"), [], ["slug"])
         place = f"int((number - 1) % {blocks}) AS block", f"int((number - 1) div {blocks}) AS row"
         self.places = stage(numbered.selectExpr("slug", *place))
@@ -62,18 +71,21 @@ class Tiling:
         routes = arcs.groupBy("block", "other").applyInArrow(
             _route, "block int, other int, degrees binary, partners binary"
         )
-        routes = routes.selectExpr("*", f"explode(sequence(0, {strips - 1})) AS strip")
+        # Unless they are staged, the cache keeps the shuffles of the joins above on disk.
+        routes = stage(routes).selectExpr("*", f"explode(sequence(0, {strips - 1})) AS strip")
         cores = routes.sparkSession.sparkContext.defaultParallelism
         tasks = min(blocks * strips, max(cores, 2 * strips * self.size // MAX_BLOCK_ROWS))
         self._routes = routes.repartition(tasks, "block", "strip")
 
     def __enter__(self) -> "Tiling":
+        self._release_shuffles()
         # The optimiser relies on a cache's partitioning only once the cache is filled.
         self._routes.persist().count()
         return self
 
     def __exit__(self, *_) -> None:
         self._routes.unpersist()
+        self._release_shuffles()
 
     def tiles_of(self, cells: DataFrame) -> DataFrame:
         """`(block, strip, news)` of a matrix that is zero but for the `(slug, column, value)`."""
@@ -106,6 +118,56 @@ class Tiling:
         result has after `block` and `strip`.
         """
         shape, dtype = self.shape, self.dtype
+
+        def update(own: list[Packed], rows: np.ndarray, inbox: Inbox) -> dict:
+            state, heard = np.zeros(shape, dtype), np.zeros((len(rows), shape[1]), dtype)
+            for part in own:
+                state[_rows_in(part)] = _unpack(part, shape[1], dtype)
+            for counts, sources, parcel in inbox:
+                _deliver(heard, combine, counts[rows], sources, _unpack(parcel, shape[1], dtype))
+            return settle(rows, heard, state)
+
+        return stage(self._exchange(senders, receivers, update, fields))
+
+    def spread_maxima(
+        self, cells: DataFrame, tally: Callable[[np.ndarray], np.ndarray], max_hops: float
+    ) -> DataFrame:
+        """Hop by hop, raise each row of bytes to its partners' maxima, until none grows.
+
+        The matrix starts as `tiles_of(cells)`. `tally` gives each row of a matrix an integer that
+        changes whenever the row grows. The result is `(block, strip, hops, gains)`; see `gains_in`.
+        """
+        shape, waves = self.shape, self._waves
+        fields = "news array<binary>, state array<binary>, gains array<binary>"
+        waiting = self.tiles_of(cells).selectExpr("*", "CAST(NULL AS array<binary>) AS state")
+        tiles, growing, gains = waiting, [], []
+
+        def update(own: list[Packed], rows: np.ndarray, inbox: Inbox) -> dict:
+            return _raise_to_maxima(shape, own, rows, inbox, tally)
+
+        with Relay(cells.sparkSession) as relay:
+            while (step := len(gains)) < waves or growing:
+                starting = waiting.where(f"strip % {waves} = {step} AND {max_hops > 0}")
+                tiles = union_all([starting, tiles.where(tiles["strip"].isin(growing))])
+                # A row is stored once: as news if it has just grown, or else as state.
+                own = tiles.selectExpr("block", "strip", "stack(2, news, state) AS state")
+                tiles = relay.stage(self._exchange(tiles, own, update, fields))
+                hops = f"{step + 1} - strip % {waves} AS hops"
+                gained = tiles.selectExpr("block", "strip", hops, "gains")
+                gains.append(stage(gained.where("gains IS NOT NULL")))
+                grown = set(gains[-1].select("strip", "hops").collect())
+                growing = [strip for strip, done in grown if done < max_hops]
+        return union_all(gains)
+
+    def _exchange(
+        self,
+        senders: DataFrame,
+        receivers: DataFrame,
+        update: Callable[[list[Packed], np.ndarray, Inbox], dict],
+        fields: str,
+    ) -> DataFrame:
+        """Per tile, the `fields` that `update` makes of its states, listening rows and inbox."""
+        shape, dtype = self.shape, self.dtype
         parcel_type = StructType.fromDDL("block int, strip int, other int, news array<binary>")
         result_type = StructType.fromDDL(f"block int, strip int, {fields}")
         parcel_schema, result_schema = to_arrow_schema(parcel_type), to_arrow_schema(result_type)
@@ -113,40 +175,40 @@ class Tiling:
         def send(tiles: pa.Table, routes: pa.Table) -> pa.Table:
             parcels = []
             for tile in tiles.to_pylist():
-                rows, news = _rows_in(tile["news"]), _unpack(tile["news"], shape[1], dtype)
+                rows, cut = _rows_in(tile["news"]), _cutter(tile["news"], shape[1], dtype)
                 for route in routes.to_pylist():
                     wanted = np.isin(rows, np.flatnonzero(_inflate(route["degrees"], np.int32)))
                     if wanted.any():
                         ends = {"block": route["other"], "other": tile["block"]}
-                        parcels.append(tile | ends | {"news": pack(news[wanted], rows[wanted])})
+                        parcels.append(tile | ends | {"news": cut(wanted)})
             return pa.Table.from_pylist(parcels, parcel_schema)
 
         def receive(key: tuple, post: pa.Table, routes: pa.Table) -> pa.Table:
+            if not post.num_rows:
+                return result_schema.empty_table()
             route_to = {route["other"]: route for route in routes.to_pylist()}
-            state, inbox = np.zeros(shape, dtype), []
-            listens = np.zeros(shape[0], bool)
+            own, inbox, listens = [], [], np.zeros(shape[0], bool)
             for other, parcel in zip(post["other"].to_pylist(), post["news"].to_pylist()):
                 if other is None:
-                    state[_rows_in(parcel)] = _unpack(parcel, shape[1], dtype)
+                    own.append(parcel)
                 else:
                     counts, sources = _arcs_from(_rows_in(parcel), route_to[other], shape[0])
                     inbox.append((counts, sources, parcel))
                     listens |= counts > 0
-            rows = np.flatnonzero(listens)
-            heard = np.zeros((len(rows), shape[1]), dtype)
-            for counts, sources, parcel in inbox:
-                _deliver(heard, combine, counts[rows], sources, _unpack(parcel, shape[1], dtype))
-            tile = {"block": key[0].as_py(), "strip": key[1].as_py(), **settle(rows, heard, state)}
+            tile = {"block": key[0].as_py(), "strip": key[1].as_py()}
+            tile |= update(own, np.flatnonzero(listens), inbox)
             return pa.Table.from_pylist([tile], result_schema)
 
         news = senders.where("news IS NOT NULL").select("block", "strip", "news")
         parcels = self._with_routes(news, "degrees").applyInArrow(send, parcel_type)
         states = receivers.where("state IS NOT NULL").selectExpr("block", "strip", "state AS news")
         post = union_all([parcels, states])
-        tiles = self._with_routes(post, "degrees", "partners").applyInArrow(receive, result_type)
+        self._release_shuffles()
+        return self._with_routes(post, "degrees", "partners").applyInArrow(receive, result_type)
+
+    def _release_shuffles(self) -> None:
         if self._is_large:
-            release_shuffles(tiles)
-        return stage(tiles)
+            release_shuffles(self._routes)
 
     def _with_routes(self, tiles: DataFrame, *columns: str):
         routes = self._routes.select("block", "strip", "other", *columns)
@@ -161,26 +223,68 @@ def pack(matrix: np.ndarray, rows: np.ndarray | None = None) -> Packed | None:
     rows = (filled if rows is None else rows[filled]).astype(np.int32)
     cells = (matrix if len(filled) == len(matrix) else matrix[filled]).ravel()
     if cells.itemsize == 1:
-        return [_deflate(rows), _deflate(cells)]
+        return _pack_coded(rows, *_distinct(cells.reshape(len(rows), -1)))
     present = cells != 0
     coded = pa.array(cells[np.flatnonzero(present)]).dictionary_encode()
     parts = rows, np.packbits(present), coded.dictionary.to_numpy(), coded.indices.to_numpy()
     return [_deflate(part) for part in parts]
 
 
+def gains_in(gains: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a tile that grew in one hop, and by how much their tallies changed."""
+    return _rows_in(gains), _inflate(gains[1], np.int64)
+
+
 def _rows_in(packed: Packed) -> np.ndarray:
     return _inflate(packed[0], np.int32)
 
 
 def _unpack(packed: Packed, width: int, dtype: type) -> np.ndarray:
     if np.dtype(dtype).itemsize == 1:
-        return _inflate(packed[1], dtype).reshape(-1, width)
+        codes, values = _unpack_coded(packed, width)
+        return values[codes].view(dtype)
     present, values, codes = map(_inflate, packed[1:], (np.uint8, dtype, np.int32))
     cells = np.zeros(8 * len(present), dtype)
     cells[np.flatnonzero(np.unpackbits(present).view(bool))] = values[codes]
     return cells.reshape(-1, width)
 
 
+def _cutter(packed: Packed, width: int, dtype: type) -> Callable[[np.ndarray], Packed]:
+    """A function that packs those of these rows that a mask selects."""
+    rows = _rows_in(packed)
+    if np.dtype(dtype).itemsize == 1:
+        codes, values = _unpack_coded(packed, width)
+        return lambda wanted: _pack_coded(rows[wanted], codes[wanted], values)
+    matrix = _unpack(packed, width, dtype)
+    return lambda wanted: pack(matrix[wanted], rows[wanted])
+
+
+def _distinct(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`codes`, and the sorted distinct rows `values` for which `values[codes]` is the matrix."""
+    order = matrix.view(f"V{matrix.shape[1]}").ravel().argsort(kind="stable")
+    is_new, words = np.ones(len(order), bool), matrix.view(np.uint64)
+    for first in range(1, len(order), ROWS_AT_ONCE):
+        some = words.take(order[first - 1 : first + ROWS_AT_ONCE], axis=0)
+        is_new[first : first + ROWS_AT_ONCE] = (some[1:] != some[:-1]).any(axis=1)
+    codes = np.empty(len(order), np.int32)
+    codes[order] = np.cumsum(is_new) - 1
+    return codes, matrix.take(order[is_new], axis=0)
+
+
+def _pack_coded(rows: np.ndarray, codes: np.ndarray, values: np.ndarray) -> Packed | None:
+    """Pack `rows` that hold the bytes `values[codes]`, with only the values that they use."""
+    if not len(rows):
+        return None
+    is_used = np.bincount(codes, minlength=len(values)) > 0
+    codes = (np.cumsum(is_used, dtype=np.int32) - 1)[codes]
+    values = values if is_used.all() else values.compress(is_used, axis=0)
+    return [_deflate(part) for part in (rows.astype(np.int32), codes, values.ravel())]
+
+
+def _unpack_coded(packed: Packed, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return _inflate(packed[1], np.int32), _inflate(packed[2], np.uint8).reshape(-1, width)
+
+
 def _deflate(values: np.ndarray) -> bytes:
     # Bytes of equal significance compress better side by side.
     planes = values.view(np.uint8).reshape(-1, values.itemsize).T.ravel()
@@ -213,6 +317,50 @@ def _arcs_from(rows: np.ndarray, route: dict, height: int) -> tuple[np.ndarray,
     return np.bincount(targets[sources >= 0], minlength=height), sources[sources >= 0]
 
 
+def _raise_to_maxima(
+    shape: tuple[int, int],
+    own: list[Packed],
+    rows: np.ndarray,
+    inbox: Inbox,
+    tally: Callable[[np.ndarray], np.ndarray],
+) -> dict:
+    """One hop of a tile: as `news` the rows that grow, their `gains`, and as `state` the rest."""
+    codes, values = _whole_tile(shape, own)
+    new_codes, new_values = _distinct(_maxima(values.take(codes[rows], axis=0), rows, inbox))
+    gains = tally(new_values)[new_codes] - tally(values)[codes[rows]]
+    grew = gains != 0
+    grown = rows[grew].astype(np.int32)
+    codes[grown] = 0
+    rest = np.flatnonzero(codes)
+    return {
+        "news": _pack_coded(grown, new_codes[grew], new_values),
+        "state": _pack_coded(rest, codes[rest], values),
+        "gains": [_deflate(grown), _deflate(gains[grew].astype(np.int64))] if len(grown) else None,
+    }
+
+
+def _whole_tile(shape: tuple[int, int], parts: list[Packed]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all rows of a tile of bytes, and their values. Code 0 is the row of zeros."""
+    codes, values = np.zeros(shape[0], np.int32), [np.zeros((1, shape[1]), np.uint8)]
+    for part in parts:
+        part_codes, part_values = _unpack_coded(part, shape[1])
+        codes[_rows_in(part)] = part_codes + sum(map(len, values))
+        values.append(part_values)
+    merged, values = _distinct(np.concatenate(values))
+    return merged[codes], values
+
+
+def _maxima(matrix: np.ndarray, rows: np.ndarray, inbox: Inbox) -> np.ndarray:
+    """Raise `matrix`, which holds these `rows`, to all that they hear. Equal news counts once."""
+    for counts, sources, parcel in inbox:
+        codes, values = _unpack_coded(parcel, matrix.shape[1])
+        pairs = np.sort(np.repeat(np.arange(len(rows)) << 32, counts[rows]) | codes[sources])
+        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        heard = np.bincount(pairs >> 32, minlength=len(rows))
+        _deliver(matrix, np.maximum, heard, pairs & 0xFFFFFFFF, values)
+    return matrix
+
+
 def _deliver(
     heard: np.ndarray, combine: np.ufunc, counts: np.ndarray, sources: np.ndarray, news: np.ndarray
 ) -> None:

@@ -23,6 +23,10 @@ class Files:
         statuses = self._system.globStatus(self._path(pattern))
         return [status.getPath().toString() for status in statuses or ()]
 
+    def remove(self, path: str) -> None:
+        """Remove a scratch folder that this run has written."""
+        self._system.delete(self._path(path), True)
+
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a path that does not exist yet."""
         self._system.mkdirs(self._path(target).getParent())

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castnet.sources.files import Files
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode."""
@@ -51,6 +53,35 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
+class Relay:
+    """Stages the steps of a loop and keeps only the latest. Use it in a `with` block.
+
+    It removes only folders that it has named and written itself.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest = None
+
+    def __enter__(self) -> "Relay":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._hand_over(None)
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Store a frame. From then on, the one stored before it can no longer be read."""
+        path = scratch_folder(self._spark, "relay")
+        frame.write.parquet(path)
+        self._hand_over(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+    def _hand_over(self, path: str | None) -> None:
+        if self._latest:
+            Files(self._spark, self._latest).remove(self._latest)
+        self._latest = path
+
+
 def release_shuffles(frame: DataFrame) -> None:
     """Free the disk of finished steps, which Spark keeps until the next garbage collection."""
     frame.sparkSession.sparkContext._jvm.System.gc()

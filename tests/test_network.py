@@ -4,12 +4,14 @@ import math
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
 from castnet.graph import estimates, groups, neighbourhoods, paths
 from castnet.graph.network import Messenger, Network
 from castnet.plans import network as jobs
+from castnet.sources import scratch
 from tests.naive import network as naive
 from tests.naive.basics import grouped, table
 from tests.support import assert_rows, frame, rows_of, tuples_of
@@ -229,6 +231,47 @@ def test_closeness_shuffles_little(spark, megabytes_shuffled):
     assert 0 < size < 8
 
 
+def test_closeness_does_not_keep_the_sketches_of_every_hop(spark):
+    ties = spark.range(12_000).selectExpr(
+        "id % 4000 AS src", "pmod(xxhash64(id), 4000) AS dst", "1 AS weight"
+    )
+    stored = Network.from_ties(ties)
+    folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    before = {*folder.iterdir()}
+    result = estimates.approx_closeness(stored)
+    files = [file for made in {*folder.iterdir()} - before for file in made.glob("*.parquet")]
+    assert 0 < sum(file.stat().st_size for file in files) < 1e6
+    assert result.where("closeness > 0").count() == 4000
+
+
+def test_small_networks_stay_exact_when_sketches_spread_in_waves(cluster_like, monkeypatch):
+    monkeypatch.setattr("castnet.graph.tiles.MIN_BYTES_TO_RELEASE", 0)
+    tail = [set(pair) for pair in pairwise(["hub", "t1", "t2", "t3", "t4"])]
+    stored, network = build(cluster_like, around_a_hub() + tail + [{"x", "y"}])
+    rings = {slug: Counter(naive.distances(network, slug).values()) for slug in network}
+    closeness = {
+        slug: sum(count / hops for hops, count in ring.items() if hops) / (len(network) - 1)
+        for slug, ring in rings.items()
+    }
+    assert dict(tuples_of(estimates.approx_closeness(stored))) == pytest.approx(closeness)
+    near, far = (sum(ring[hops] for ring in rings.values()) // 2 for hops in (1, 2))
+    separation = estimates.approx_separation(stored, max_hops=2)
+    assert tuples_of(separation, "hops", "pairs_within") == [(1, near), (2, near + far)]
+
+
+def test_a_relay_removes_its_own_earlier_steps_and_nothing_else(spark):
+    kept = scratch.stage(spark.range(1))
+    folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    before, state = {*folder.iterdir()}, kept
+    with scratch.Relay(spark) as relay:
+        for _ in range(3):
+            state = relay.stage(state.selectExpr("id + 1 AS id"))
+            assert len({*folder.iterdir()} - before) == 1
+        assert tuples_of(state) == [(3,)]
+    assert {*folder.iterdir()} <= before
+    assert tuples_of(kept) == [(0,)]
+
+
 @pytest.mark.parametrize("slugs", ["", "ab"])
 def test_closeness_without_ties(spark, slugs):
     stored, _ = build(spark, [{slug} for slug in slugs])
